@@ -1,0 +1,51 @@
+"""Answers as text for people to read."""
+
+from string import Formatter
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from homereach.functions.numbers import with_fewest_decimals, with_two_decimals
+from homereach.serving.view import current_view, one_answer_per_zip
+
+# The wording of a ZIP's report and of its line in a top list. Braces name answer columns.
+REPORT = """\
+Affordability metrics for zip code {zip}:
+City: {city}
+State: {state_name}
+Median Home Value: ${median_home_value}
+FMR 1BR: ${fmr_1br}
+FMR 2BR: ${fmr_2br}
+FMR 3BR: ${fmr_3br}
+Median Household Income: ${median_household_income}
+Affordability Index: {affordability_index}
+Affordability Description: {tier_description}"""
+LIST_LINE = "Zip Code: {zip}, City: {city}, Affordability Index: {affordability_index}"
+MISSING = "None"
+
+_NUMBER_STYLES = {
+    "median_home_value": with_two_decimals,
+    "affordability_index": with_two_decimals,
+    "fmr_1br": with_fewest_decimals,
+    "fmr_2br": with_fewest_decimals,
+    "fmr_3br": with_fewest_decimals,
+    "median_household_income": with_fewest_decimals,
+}
+
+
+def rendered(template: str) -> Column:
+    """The template filled in from an answer row."""
+    pieces = []
+    for text, name, _, _ in Formatter().parse(template):
+        pieces.append(F.lit(text))
+        if name:
+            shown = _NUMBER_STYLES[name](F.col(name)) if name in _NUMBER_STYLES else F.col(name)
+            pieces.append(F.coalesce(shown, F.lit(MISSING)))
+    return F.concat(*pieces)
+
+
+def zip_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report and the one-line summary of every scored ZIP."""
+    return one_answer_per_zip(current_view(spark, data_dir)).select(
+        "zip", rendered(REPORT).alias("report"), rendered(LIST_LINE).alias("list_line")
+    )

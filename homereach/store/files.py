@@ -1,0 +1,42 @@
+"""The few file operations that Spark's writers lack, on any file system that Spark can write to."""
+
+import uuid
+
+from pyspark.sql import DataFrameWriter, SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme. The catalog would resolve a relative one differently."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def save_as_one_file(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    """Save a one-partition frame as a plain file rather than a folder of parts."""
+    file_system, target = _locate(spark, path)
+    _, staging = _locate(spark, f"{target.getParent().toString()}/_export-{uuid.uuid4().hex}")
+    try:
+        writer.save(staging.toString())
+        (part,) = file_system.globStatus(staging.suffix("/part-*"))
+        spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(
+            file_system.open(part.getPath()), file_system.create(target), file_system.getConf()
+        )
+    finally:
+        file_system.delete(staging, True)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
