@@ -1,4 +1,4 @@
-"""Affordability by county, metro and state."""
+"""Affordability by county, metro and state. Each of these reads its scores several times."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from homereach.functions.affordability import AFFORDABLE_FROM_TIER, TOP_TIER, tier_of_percentile
 from homereach.model.scoring import INDEX, TIER, score_zips
 from homereach.model.tables import current_tables
-from homereach.operators.quantiles import exact_quantiles
+from homereach.operators.joins import skew_join
+from homereach.operators.quantiles import exact_median, exact_quantiles
 from homereach.operators.ranking import with_percentile, with_standing
 from homereach.workspace import materialize
 
 
 def roll_up(scores: DataFrame) -> DataFrame:
     """The index and tier mix of every county, every state and the nation, each from its ZIPs."""
-    levels = F.explode(F.lit(["county", "state", "nation"]))
-    level = F.col("level")
-    members = materialize(scores.select("state_name", "fips", INDEX, TIER)).withColumn("level", levels)
+    place, level = ["level", "state_name", "fips"], F.col("level")
+    members = scores.withColumn("level", F.explode(F.lit(["county", "state", "nation"])))
     members = members.withColumns(
         {
             "state_name": F.when(level != "nation", F.col("state_name")),
@@ -23,30 +23,23 @@ def roll_up(scores: DataFrame) -> DataFrame:
         }
     )
     tiers = {f"tier_{tier}": F.count_if(F.col(TIER) == tier) for tier in range(1, TOP_TIER + 1)}
-    figures = {"zips": F.count("*"), "mean_index": F.avg(INDEX), **tiers}
-    place = ["level", "state_name", "fips"]
-    summary = exact_quantiles(
-        members,
-        INDEX,
-        place,
-        {"median_index": 0.5},
-        also=[figure.alias(name) for name, figure in figures.items()],
+    figures = {"mean_index": F.avg(INDEX), **tiers}
+    totals = members.groupBy(*place).agg(*(each.alias(name) for name, each in figures.items()))
+    medians = exact_median(members, F.col(INDEX), place, "median_index")
+    return skew_join(totals, medians, place, match_nulls=True).select(
+        *place, F.col("count").alias("zips"), "mean_index", "median_index", *tiers
     )
-    return summary.select(*place, "zips", "mean_index", "median_index", *tiers)
 
 
 def rank_metros(scores: DataFrame) -> DataFrame:
     """Metros by the index of their median ZIP. Equal medians share a rank."""
-    zips = materialize(
-        scores.dropna(subset=["metro"]).select("metro", "fips", "median_home_value", INDEX, TIER)
-    )
-    measures = zips.unpivot("metro", [INDEX, "median_home_value"], "measure", "value")
+    zips = scores.dropna(subset=["metro"])
     medians = (
-        exact_quantiles(measures, "value", ["metro", "measure"], {"median": 0.5})
+        exact_quantiles(zips, F.array(INDEX, "median_home_value"), ["metro"], {"median": 0.5})
         .groupBy("metro")
-        .pivot("measure", [INDEX, "median_home_value"])
+        .pivot("slot", [0, 1])
         .max("median")
-        .withColumnRenamed(INDEX, "median_index")
+        .toDF("metro", "median_index", "median_home_value")
     )
     ranked = with_standing(materialize(medians), "median_index")
     counts = zips.groupBy("metro").agg(
@@ -70,7 +63,7 @@ def tier_within_states(scores: DataFrame) -> DataFrame:
     """Each ZIP's percentile and tier among the ZIPs of its state, beside its national tier."""
     national = scores.select("zip", "state_name", INDEX, F.col(TIER).alias("national_tier"))
     return (
-        with_percentile(materialize(national), INDEX, ["state_name"], "state_percentile")
+        with_percentile(national, INDEX, ["state_name"], "state_percentile")
         .withColumn("state_tier", tier_of_percentile(F.col("state_percentile")))
         .withColumn("tier_shift", F.col("state_tier") - F.col("national_tier"))
     )

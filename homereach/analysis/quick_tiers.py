@@ -38,4 +38,5 @@ def approx_zip_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_tier_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four index values that separate the tiers, estimated for every month."""
-    return sketch_cutoffs(current_monthly_indexes(spark, data_dir), "month_end")
+    indexes = current_monthly_indexes(spark, data_dir)
+    return sketch_cutoffs(indexes.exploded(name=INDEX), "month_end")

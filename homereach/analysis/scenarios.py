@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homereach.functions.affordability import PRICE_WEIGHT, tier_on_scale
-from homereach.model.scoring import INDEX, TIER, join_areas, rank_zips, score_areas, tier_ceilings
+from homereach.model.scoring import (
+    INDEX,
+    TIER,
+    join_areas,
+    rank_zips,
+    score_areas,
+    tier_ceilings,
+    tier_zips,
+)
 from homereach.model.tables import RENT_AMOUNTS, current_tables
 
 PRICE_WEIGHTS_PCT = (0, 20, 40, 60, 80, 100)
@@ -43,7 +51,7 @@ def spread_over_areas(areas: DataFrame) -> DataFrame:
         "least_index": F.min(INDEX),
         "greatest_index": F.max(INDEX),
     }
-    scores = rank_zips(score_areas(areas), also=[c.alias(name) for name, c in extremes.items()])
+    scores = tier_zips(score_areas(areas), also=[c.alias(name) for name, c in extremes.items()])
     scale = tier_ceilings(scores)
     return scores.where(F.col("areas") > 1).select(
         "zip",

@@ -120,7 +120,9 @@ def yearly_affordability(
     return rank_zips(score_areas(join_areas(tables, by)), by=by)
 
 
-def release_diff(spark: SparkSession, data_dir: str, next_year: int = CURRENT_YEAR + 1) -> DataFrame:
+def release_diff(
+    spark: SparkSession, data_dir: str, next_year: int = CURRENT_YEAR + 1
+) -> DataFrame:
     """The current scores beside those that the next year's deliveries would publish."""
     of_next_year = F.col("data_year") == next_year
 

@@ -17,6 +17,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that this run created."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme. The catalog would resolve a relative one differently."""
     file_system, location = _locate(spark, path)

@@ -48,16 +48,13 @@ def price_index(series: MonthlySeries, turns: int = 10) -> DataFrame:
 
 def _month_sums(series: MonthlySeries) -> DataFrame:
     """``zips``, ``centred`` and ``overlap`` per state and observed month."""
-    slots = range(len(series.months))
-
-    def per_slot(template: str) -> Column:
-        return F.expr(f"array({', '.join(template.format(slot) for slot in slots)})")
-
+    per_slot = series.per_slot
+    seen = F.array_join(per_slot("if(values[{slot}] > 0, 'x', '-')"), "")
     # ZIPs observed in the same months add the same overlaps, and most are observed in all.
     patterns = (
         series.rows.dropna(subset=["state"])
-        .groupBy("state", F.array_join(per_slot("if(values[{}] > 0, 'x', '-')"), "").alias("seen"))
-        .agg(F.count("*").alias("members"), per_slot("sum(ln(values[{}]))").alias("logs"))
+        .groupBy("state", seen.alias("seen"))
+        .agg(F.count("*").alias("members"), per_slot("sum(ln(values[{slot}]))").alias("logs"))
         .withColumn("months", F.size(F.array_compact("logs")))
         .withColumn("mean_log", F.try_divide(_total(F.array_compact("logs")), F.col("months")))
     )
@@ -68,7 +65,7 @@ def _month_sums(series: MonthlySeries) -> DataFrame:
         .agg(
             F.sum("members").alias("zips"),
             F.sum(F.col("log") - F.col("mean_log")).alias("centred"),
-            per_slot("sum(if(logs[{}] IS NULL, 0, members / months))").alias("overlap"),
+            per_slot("sum(if(logs[{slot}] IS NULL, 0, members / months))").alias("overlap"),
         )
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homereach.functions.codes import cleaned_zip
+from homereach.functions.literals import constant_array
 from homereach.functions.numbers import number
 from homereach.functions.text import folded
 from homereach.model.tables import Table
@@ -55,9 +56,11 @@ class MonthlySeries:
         typed = text.select(
             cleaned_zip("regionname").alias("zip"),
             folded("state").alias("state"),
-            *(number(name).alias(name) for name in periods.values()),
+            # One loop over the cells; a column each would generate more code than the JVM compiles.
+            F.transform(F.array(*periods.values()), number).alias("amounts"),
         )
-        cells = (f"max(`{periods[day]}`)" if day in periods else "double(NULL)" for day in months)
+        greatest = {day: f"max(amounts[{place}])" for place, day in enumerate(periods)}
+        cells = (greatest.get(day, "double(NULL)") for day in months)
         rows = typed.groupBy("zip").agg(
             F.min("state").alias("state"), F.expr(f"array({', '.join(cells)})").alias("values")
         )
@@ -70,18 +73,21 @@ class MonthlySeries:
 
     def month_at(self, slot: Column | str) -> Column:
         """The month at a position of the ``values`` array."""
-        dates = ", ".join(f"DATE'{month}'" for month in self.months)
-        return F.get(F.expr(f"array({dates})"), slot)
+        return F.get(constant_array(self.months, "date"), slot)
 
-    def exploded(self, rows: DataFrame | None = None) -> DataFrame:
-        """A row per known ``home_value``, with its ``slot`` and ``month_end``.
+    def per_slot(self, template: str) -> Column:
+        """An array of one SQL expression per month, in which ``{slot}`` stands for its position."""
+        cells = (template.format(slot=slot) for slot in range(len(self.months)))
+        return F.expr(f"array({', '.join(cells)})")
+
+    def exploded(self, rows: DataFrame | None = None, name: str = "home_value") -> DataFrame:
+        """A row per known value, with its ``slot`` and ``month_end``.
 
         ``rows`` can be the series joined to other columns; joining before is the cheaper order.
         """
         rows = self.rows if rows is None else rows
-        cells = rows.select("*", F.posexplode("values").alias("slot", "home_value"))
-        known = cells.where(F.col("home_value").isNotNull())
-        return known.withColumn("month_end", self.month_at("slot"))
+        cells = rows.select("*", F.posexplode("values").alias("slot", name))
+        return cells.where(F.col(name).isNotNull()).withColumn("month_end", self.month_at("slot"))
 
 
 def _calendar_months(days: Iterable[date]) -> list[date]:

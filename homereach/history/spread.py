@@ -19,14 +19,9 @@ _ACCURACY = 1_000
 def county_quartiles(series: MonthlySeries, matched: DataFrame) -> DataFrame:
     """The exact quartiles of each county's ZIP values in every month."""
     members = matched.select("zip", "fips").dropna(subset=["fips"]).distinct()
-    placed = materialize(skew_join(members, series.rows, ["zip"]).select("fips", "values"))
-    return exact_quantiles(
-        series.exploded(placed).select("fips", "month_end", "home_value"),
-        "home_value",
-        ["fips", "month_end"],
-        QUARTILES,
-        also=[F.count("*").alias("zips")],
-        sizes=placed.groupBy("fips").count(),
+    placed = materialize(skew_join(series.rows, members, ["zip"]).select("fips", "values"))
+    return exact_quantiles(placed, F.col("values"), ["fips"], QUARTILES).select(
+        "fips", series.month_at("slot").alias("month_end"), F.col("count").alias("zips"), *QUARTILES
     )
 
 
@@ -37,12 +32,11 @@ def state_quantiles(series: MonthlySeries) -> DataFrame:
     groups for which Spark keeps sketches in memory, and make it sort all the values instead.
     """
     quantiles = ", ".join(map(str, SKETCHED_QUANTILES.values()))
-    months = ", ".join(
-        f"struct(count(values[{slot}]) AS zips, "
-        f"percentile_approx(values[{slot}], array({quantiles}), {_ACCURACY}) AS estimates)"
-        for slot in range(len(series.months))
+    months = series.per_slot(
+        "struct(count(values[{slot}]) AS zips, "
+        f"percentile_approx(values[{{slot}}], array({quantiles}), {_ACCURACY}) AS estimates)"
     )
-    sketched = series.rows.groupBy("state").agg(F.expr(f"array({months})").alias("months"))
+    sketched = series.rows.groupBy("state").agg(months.alias("months"))
     estimates = F.col("month.estimates")
     return (
         sketched.select("state", F.posexplode("months").alias("slot", "month"))

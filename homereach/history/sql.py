@@ -1,17 +1,19 @@
 """DuckDB SQL that states the monthly histories."""
 
-from homereach.functions.sql import cleaned_zip, folded, index, number, ordered_mean
+from homereach.functions.sql import cleaned_zip, index, number, ordered_mean
 from homereach.model.sql import WITH_SCORES, ranked
-from homereach.sources.sql import CLEAN_HOME_VALUES, HOME_VALUE_CELLS
+from homereach.sources.sql import CLEAN_HOME_VALUES, HOME_VALUE_CELLS, PLACE_COLUMNS
 
 VALUE_HISTORY = f"""
-SELECT {cleaned_zip("regionname")} AS zip, month_end, max({number("cell")}) AS home_value
-FROM ({HOME_VALUE_CELLS}) GROUP BY ALL HAVING zip IS NOT NULL AND home_value IS NOT NULL
+SELECT zip, month_end, max(amount) AS home_value
+FROM (
+    SELECT {cleaned_zip("regionname")} AS zip, month_end, {number("cell")} AS amount
+    FROM ({HOME_VALUE_CELLS})
+) WHERE zip IS NOT NULL AND amount IS NOT NULL GROUP BY zip, month_end
 """
 
 ZIP_STATES = f"""
-SELECT {cleaned_zip("regionname")} AS zip, min({folded("state")}) AS state
-FROM home_values GROUP BY ALL
+SELECT zip, min(state) AS state FROM (SELECT {PLACE_COLUMNS} FROM home_values) GROUP BY zip
 """
 
 _MONTH = "year(month_end) * 12 + month(month_end)"

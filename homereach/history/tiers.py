@@ -1,15 +1,21 @@
 """Scores and tiers for past months: each month's home values with today's rents and incomes."""
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from homereach.functions.affordability import TIER_EDGES, affordability_index, tier_on_scale
+from homereach.functions.literals import constant_array
 from homereach.history.series import MonthlySeries
-from homereach.model.scoring import TIER, average_by_zip, join_areas, score_areas, with_tiers
+from homereach.model.scoring import INDEX, average_by_zip, join_areas, score_areas, with_ranks
 from homereach.model.tables import Table, Tables, current_tables
+from homereach.operators.groups import split_by_size
 from homereach.operators.joins import skew_join
+from homereach.operators.means import KEPT_VALUES, ordered_array_mean
+from homereach.operators.ranking import percentile_borders
 from homereach.sources.inputs import read_input
 from homereach.store.catalog import Store
 from homereach.store.partitioned import PartitionedTable
@@ -25,68 +31,80 @@ METRICS_HISTORY = Table(
 
 UNSCORED = 0
 
+_COSTS = ("fmr_2br", "median_household_income")
 
-def monthly_indexes(tables: Tables, series: MonthlySeries) -> DataFrame:
-    """Each ZIP's index in every month for which it has a value."""
-    areas = join_areas(tables).select("zip", "fmr_2br", "median_household_income")
-    valued = series.exploded(skew_join(areas, series.rows, ["zip"]))
-    scored = score_areas(valued.withColumnRenamed("home_value", "median_home_value"))
-    return average_by_zip(scored, by=["month_end"])
+
+def monthly_indexes(tables: Tables, series: MonthlySeries) -> MonthlySeries:
+    """The series with each home value replaced by the index that it gives its ZIP.
+
+    A ZIP's rents and incomes are gathered once and every month is scored within its row. Only a
+    ZIP with too many of them to gather is scored by a row per area and month.
+    """
+    costs = materialize(join_areas(tables).select("zip", *_COSTS)).dropna()
+    few, many = split_by_size(costs, ["zip"], KEPT_VALUES)
+
+    def mean_index(value: Column) -> Column:
+        def index_in(area: Column) -> Column:
+            return affordability_index(value, area.fmr_2br, area.median_household_income)
+
+        only_area = F.when(F.size("costs") == 1, index_in(F.get("costs", 0)))
+        return only_area.otherwise(ordered_array_mean(F.transform("costs", index_in)))
+
+    gathered = few.groupBy("zip").agg(F.collect_list(F.struct(*_COSTS)).alias("costs"))
+    indexes = series.rows.join(gathered, "zip").select(
+        "zip", F.transform("values", mean_index).alias("values")
+    )
+    if many is not None:
+        valued = series.exploded(skew_join(many, series.rows, ["zip"]), name="median_home_value")
+        by_month = average_by_zip(score_areas(valued), by=["slot"]).groupBy("zip")
+        in_one_row = series.per_slot(f"max(if(slot = {{slot}}, {INDEX}, NULL))")
+        indexes = indexes.unionByName(by_month.agg(in_one_row.alias("values")))
+    return replace(series, rows=materialize(indexes))
 
 
 def current_monthly_indexes(
     spark: SparkSession, data_dir: str, months: Collection[date] | None = None
-) -> DataFrame:
+) -> MonthlySeries:
     """`monthly_indexes` of the current release, for some months or all."""
     series = MonthlySeries.from_wide(read_input(spark, data_dir, "home_values"), only=months)
     return monthly_indexes(current_tables(spark, data_dir), series)
 
 
-def monthly_tiers(indexes: DataFrame) -> DataFrame:
-    """Rank and tier the ZIPs within each month."""
-    return with_tiers(materialize(indexes), ["month_end"])
-
-
-def store_monthly_tiers(store: Store, indexes: DataFrame) -> PartitionedTable:
-    """Write these months to the metrics history, in place of what it had for them."""
+def store_monthly_tiers(store: Store, indexes: MonthlySeries) -> PartitionedTable:
+    """Rank the ZIPs within each month, and replace those months of the metrics history."""
+    cells = indexes.exploded(name=INDEX).select("month_end", "zip", INDEX)
     history = store.partitioned(METRICS_HISTORY)
-    history.replace_partitions(monthly_tiers(indexes))
+    history.replace_partitions(with_ranks(cells, ["month_end"]))
     return history
 
 
-def count_transitions(tiers: DataFrame, months_apart: int = 12) -> DataFrame:
-    """How many ZIPs went from each tier to each other between two scored months; 0 is unscored."""
-    month, tier = F.col("month"), F.col(TIER)
-    of_zip = Window.partitionBy("zip").orderBy("month")
-    neighbours = tiers.withColumn("month", F.year("month_end") * 12 + F.month("month_end")).select(
-        "*",
-        F.max(tier).over(of_zip.rangeBetween(-months_apart, -months_apart)).alias("earlier"),
-        F.max(tier).over(of_zip.rangeBetween(months_apart, months_apart)).alias("later"),
-    )
-    paths = neighbours.groupBy("month", "month_end", "earlier", TIER, "later").count()
+def count_transitions(indexes: MonthlySeries, months_apart: int = 12) -> DataFrame:
+    """How many ZIPs went from each tier to each other between two scored months; 0 is unscored.
 
-    # A scored month ends one move, and starts a move to unscored if nothing follows it.
-    arrival = F.struct(month, "month_end", F.coalesce("earlier", F.lit(UNSCORED)), tier)
-    departure = F.struct(month + months_apart, F.lit(None), tier, F.lit(UNSCORED))
-    move = "struct<month: int, month_end: date, from_tier: int, to_tier: int>"
-    both = F.array(arrival.cast(move), F.when(F.col("later").isNull(), departure.cast(move)))
+    Given each month's tier borders, a ZIP's moves can be read off its own row.
+    """
+    slots = range(len(indexes.months))
+    edges = list(TIER_EDGES.values())
+    borders = percentile_borders(indexes.exploded(name=INDEX), INDEX, edges, by=["slot"])
+    by_edge = zip(*(borders.get((slot,), [0.0] * len(TIER_EDGES)) for slot in slots))
+    ceilings = {tier: constant_array(each, "double") for tier, each in zip(TIER_EDGES, by_edge)}
+
+    def tier_in(slot: Column) -> Column:
+        scale = {tier: F.get(monthly, slot) for tier, monthly in ceilings.items()}
+        return F.coalesce(tier_on_scale(F.get("values", slot), scale), F.lit(UNSCORED))
+
+    compared = [slot for slot in slots if (slot,) in borders and (slot - months_apart,) in borders]
+    slot, zips = F.col("slot"), F.col("zips")
     moves = (
-        paths.select("count", F.inline(F.array_compact(both)))
-        .groupBy("month", "from_tier", "to_tier")
-        .agg(F.max("month_end").alias("month_end"), F.sum("count").alias("zips"))
-    )
-    of_month = Window.partitionBy("month")
-    return (
-        moves.withColumns(
-            {
-                "month_end": F.max("month_end").over(of_month),
-                "share": F.col("zips") / F.sum("zips").over(Window.partitionBy("month", "from_tier")),
-                "has_past": F.max("from_tier").over(of_month) != UNSCORED,
-            }
-        )
-        .where(F.col("month_end").isNotNull() & F.col("has_past"))
-        .select("month_end", "from_tier", "to_tier", "zips", "share")
+        indexes.rows.withColumn("slot", F.explode(F.lit(compared).cast("array<int>")))
+        .withColumns({"from_tier": tier_in(slot - months_apart), "to_tier": tier_in(slot)})
+        .groupBy(slot, "from_tier", "to_tier")
+        .agg(F.count("*").alias("zips"))
+        .where((F.col("from_tier") != UNSCORED) | (F.col("to_tier") != UNSCORED))
     )
+    share = zips / F.sum(zips).over(Window.partitionBy(slot, "from_tier"))
+    month_end = indexes.month_at(slot).alias("month_end")
+    return moves.select(month_end, "from_tier", "to_tier", zips, share.alias("share"))
 
 
 def monthly_tier_backfill(
@@ -102,4 +120,4 @@ def monthly_tier_backfill(
 
 def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How ZIPs moved between tiers over twelve months, for every month."""
-    return count_transitions(monthly_tiers(current_monthly_indexes(spark, data_dir)))
+    return count_transitions(current_monthly_indexes(spark, data_dir))

@@ -40,6 +40,7 @@ def fill_gaps(series: MonthlySeries) -> DataFrame:
     slot, before, after = F.col("slot"), F.col("before"), F.col("after")
     slots = F.sequence(F.lit(0), F.lit(len(series.months) - 1))
     known_slots = F.filter(slots, lambda other: F.get("values", other).isNotNull())
+    unpublished = sorted(set(series.months) - series.published)
     gaps = (
         series.rows.where(F.exists("values", lambda value: value.isNull()))
         .withColumn("known", known_slots)
@@ -51,7 +52,7 @@ def fill_gaps(series: MonthlySeries) -> DataFrame:
                 "after": F.array_min(F.filter("known", lambda other: other > slot)),
             }
         )
-        .where(before.isNotNull() & ~F.col("month_end").isin(*set(series.months) - series.published))
+        .where(before.isNotNull() & ~F.col("month_end").isin(unpublished))
     )
     earlier, later = F.get("values", before), F.get("values", after)
     between = earlier + (later - earlier) * (slot - before) / (after - before)

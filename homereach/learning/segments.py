@@ -36,8 +36,8 @@ def segment(zips: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("segment", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.02, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).drop("features")
+    k_means = KMeans(k=segments, seed=seed, maxIter=40, tol=0.02, predictionCol="segment")
+    return k_means.fit(vectors).transform(vectors).drop("features")
 
 
 def zip_segments(spark: SparkSession, data_dir: str) -> DataFrame:

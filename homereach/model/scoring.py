@@ -13,7 +13,7 @@ from homereach.functions import affordability
 from homereach.model.tables import COUNTIES, INCOMES, RENTS, STATES, ZIPS, Tables, current_tables
 from homereach.operators.joins import skew_join
 from homereach.operators.means import ordered_mean
-from homereach.operators.ranking import with_percentile
+from homereach.operators.ranking import percentile_borders, with_percentile
 from homereach.workspace import materialize
 
 INDEX = "affordability_index"
@@ -37,17 +37,16 @@ AREA_COLUMNS = (
 )
 
 
-def join_areas(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
-    """One row per ZIP and rent area of its county, with the county's income and names.
+def county_areas(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
+    """One row per county and rent area, with the county's income and names."""
+    counties = skew_join(tables[COUNTIES], tables[STATES], [*by, "state_fips"])
+    return skew_join(tables[RENTS], counties.join(tables[INCOMES], [*by, "fips"]), [*by, "fips"])
 
-    The four small tables are joined first, so the ZIPs go through a single join.
-    """
-    county_areas = (
-        skew_join(tables[COUNTIES], tables[STATES], [*by, "state_fips"])
-        .join(tables[INCOMES], [*by, "fips"])
-        .transform(lambda counties: skew_join(tables[RENTS], counties, [*by, "fips"]))
-    )
-    return skew_join(tables[ZIPS], county_areas, [*by, "fips"]).select(*by, *AREA_COLUMNS)
+
+def join_areas(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
+    """One row per ZIP and rent area of its county. The ZIPs go through a single join."""
+    joined = skew_join(tables[ZIPS], county_areas(tables, by), [*by, "fips"])
+    return joined.select(*by, *AREA_COLUMNS)
 
 
 def score_areas(
@@ -88,25 +87,35 @@ def average_by_zip(
     return scored.dropna(subset=["zip", INDEX]).groupBy(*by, "zip").agg(*summaries, *also)
 
 
-def with_tiers(indexes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def with_ranks(indexes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the exact ``percentile`` and the tier to stored or materialized per-ZIP indexes."""
     ranked = with_percentile(indexes, INDEX, by)
     return ranked.withColumn(TIER, affordability.tier_of_percentile(F.col("percentile")))
 
 
-def rank_zips(
-    scored: DataFrame,
-    columns: Sequence[str] = (),
-    by: Sequence[str] = (),
-    also: Sequence[Column] = (),
+def rank_zips(scored: DataFrame, columns: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
+    """`average_by_zip` with percentile and tier, within each ``by`` group or else nationally."""
+    return with_ranks(materialize(average_by_zip(scored, columns, by)), by)
+
+
+def tier_zips(
+    scored: DataFrame, columns: Sequence[str] = (), also: Sequence[Column] = ()
 ) -> DataFrame:
-    """`average_by_zip`, ranked and tiered within each ``by`` group or else nationally."""
-    return with_tiers(materialize(average_by_zip(scored, columns, by, also)), by)
+    """`average_by_zip` with the national tier that `rank_zips` gives, but no percentile.
+
+    Only the four borders have to be found, so the ZIPs are not sorted, and reading the result
+    again costs no more than a scan.
+    """
+    indexes = materialize(average_by_zip(scored, columns, also=also))
+    edges = affordability.TIER_EDGES
+    borders = percentile_borders(indexes, INDEX, list(edges.values())).get((), [])
+    tier = affordability.tier_on_scale(F.col(INDEX), dict(zip(edges, borders)))
+    return indexes.withColumn(TIER, tier)
 
 
 def score_zips(tables: Tables, columns: Sequence[str] = ()) -> DataFrame:
-    """Every scorable ZIP of the source tables with its index, percentile and national tier."""
-    return rank_zips(score_areas(join_areas(tables)), columns)
+    """Every scorable ZIP of the source tables with its index, national tier and ``columns``."""
+    return tier_zips(score_areas(join_areas(tables)), columns)
 
 
 def tier_ceilings(scores: DataFrame) -> dict[int, float]:
@@ -121,4 +130,4 @@ def score_zip_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ZIP's mean ratios and index, its exact national percentile and its tier."""
-    return score_zips(current_tables(spark, data_dir), [*ZIP_ATTRIBUTES, *RATIOS])
+    return rank_zips(score_zip_areas(spark, data_dir), [*ZIP_ATTRIBUTES, *RATIOS])

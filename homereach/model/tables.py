@@ -4,8 +4,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from homereach.functions.literals import constant_rows
 from homereach.sources.cleaning import Sources, match_counties
 from homereach.workspace import materialize_all
 
@@ -85,9 +85,8 @@ TIER_LABELS = (
 
 
 def tier_table(spark: SparkSession) -> DataFrame:
-    """The five rows of ``affordability_tiers``, as constants that need no Python worker."""
-    rows = F.array(*(F.struct(*map(F.lit, labels)) for labels in TIER_LABELS))
-    return spark.range(1, numPartitions=1).select(F.inline(rows)).toDF(*TIERS.columns)
+    """The five rows of ``affordability_tiers``."""
+    return constant_rows(spark, TIER_LABELS, TIERS.schema)
 
 
 def zip_table(homes: DataFrame, rents: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SAME = "if({0} IS NULL, NULL, {0}) = if({1} IS NULL, NULL, {1})"
+# greatest(key, key) is the key itself, in a form that the optimizer doesn't see through.
+_SAME = "greatest({0}, {0}) = greatest({1}, {1})"
 _SAME_OR_BOTH_NULL = "{0} <=> {1}"
 
 

@@ -26,3 +26,14 @@ def ordered_mean(value: Column | str) -> Column:
 
     bars = F.histogram_numeric(value, F.lit(KEPT_VALUES))
     return F.try_divide(F.aggregate(bars, F.lit(0.0), add), F.count(value))
+
+
+def ordered_array_mean(values: Column) -> Column:
+    """`ordered_mean` of the elements of one array."""
+
+    def mean(ordered: Column) -> Column:
+        total = F.aggregate(ordered, F.lit(0.0), lambda so_far, x: so_far + x)
+        return F.try_divide(total, F.size(ordered))
+
+    # As a function's argument the array is computed once, though it is used twice.
+    return F.get(F.transform(F.array(F.sort_array(F.array_compact(values))), mean), 0)

@@ -7,8 +7,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from homereach.functions.literals import constant_array
 from homereach.operators.joins import skew_join
-from homereach.operators.ranking import count_array
 from homereach.workspace import materialize
 
 # monotonically_increasing_id() keeps a row's number within its partition in the lower 33 bits.
@@ -51,7 +51,7 @@ def with_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     )
     sizes = dict(numbered.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
-    position = count_array(list(starts))[F.col("_slice")] + F.col("_row")
+    position = F.get(constant_array(starts, "long"), "_slice") + F.col("_row")
     return numbered.select(position.alias("position"), *rows.columns)
 
 

@@ -5,61 +5,73 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homereach.operators.joins import skew_join
-from homereach.operators.ranking import with_standing
-from homereach.workspace import materialize
+from homereach.operators.groups import split_by_size
+from homereach.operators.ranking import is_at, with_standing
 
-# The most values that one group may sort in memory.
-SMALL_GROUP_ROWS = 20_000
+# The most rows that one group may sort in memory.
+SMALL_GROUP_ROWS = 10_000
 
 
 def exact_quantiles(
     rows: DataFrame,
-    value: str,
+    values: Column,
     by: Sequence[str],
     quantiles: Mapping[str, float],
-    also: Sequence[Column] = (),
-    sizes: DataFrame | None = None,
     small_group_rows: int = SMALL_GROUP_ROWS,
 ) -> DataFrame:
-    """One row per group with the named, linearly interpolated quantiles of ``value``.
+    """The named, linearly interpolated quantiles of several measures at once.
 
-    Groups are counted first. Small ones are sorted as arrays; large ones are ranked across
-    tasks, and their quantiles picked by rank. ``also`` holds further aggregates for the same
-    pass. ``sizes`` saves the counting: it has some of the ``by`` columns and a ``count`` that no
-    group with those values exceeds. Values must not be null, and ``rows`` is read several times.
-    """
-    sizes = rows.groupBy(*by).count() if sizes is None else sizes
-    large_keys = sizes.where(F.col("count") > small_group_rows).drop("count")
-
-    def summarize(groups: DataFrame, value_at: Callable[[Callable], Column]) -> DataFrame:
-        picked = [_interpolate(q, value_at).alias(name) for name, q in quantiles.items()]
-        return groups.groupBy(*by).agg(*also, *picked)
-
-    def from_array(position: Callable[[Column], Column]) -> Column:
-        return F.sort_array(F.collect_list(value))[position(F.count("*"))]
-
-    def from_ranks(position: Callable[[Column], Column]) -> Column:
-        among_ties = position(F.col("rows_ranked")) - F.col("rows_below")
-        return F.max(F.when((among_ties >= 0) & (among_ties < F.col("rows_tied")), F.col(value)))
+    ``values`` is an array with each measure at its own position. The result has a row for each
+    group and ``slot`` of that array, with the ``count`` of its non-null values, if there are any.
 
-    if large_keys.isEmpty():
-        return summarize(rows, from_array)
-
-    large_keys = materialize(large_keys)
-    small = skew_join(rows, large_keys, large_keys.columns, "left_anti", match_nulls=True)
-    large = skew_join(rows, large_keys, large_keys.columns, "left_semi", match_nulls=True)
-    ranked = with_standing(materialize(large), value, by)
-    return summarize(small, from_array).unionByName(summarize(ranked, from_ranks))
+    Small groups are sorted as arrays. Large ones are ranked across tasks, and their quantiles
+    picked by rank. ``rows`` is read several times: pass a stored or materialized frame.
+    """
+    measured = rows.select(*by, values.alias("_values"))
+    small, large = split_by_size(measured, by, small_group_rows)
+    result = _pick_from_arrays(small, by, quantiles)
+    return result if large is None else result.unionByName(_pick_by_rank(large, by, quantiles))
 
 
-def _interpolate(quantile: float, value_at: Callable[[Callable], Column]) -> Column:
-    """The value at position ``quantile * (size - 1)``, counting from 0, between its neighbours."""
+def exact_median(rows: DataFrame, value: Column, by: Sequence[str], name: str) -> DataFrame:
+    """Each group's ``count`` of values and their exact median."""
+    return exact_quantiles(rows, F.array(value), by, {name: 0.5}).drop("slot")
 
-    def position(size: Column) -> Column:
-        return (size - 1) * quantile
 
-    lower = value_at(lambda size: F.floor(position(size)))
-    upper = value_at(lambda size: F.ceil(position(size)))
-    share = position(F.count("*")) % 1
-    return lower * (1 - share) + upper * share
+def _pick_from_arrays(
+    rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    def sorted_measure(slot: Column) -> Column:
+        return F.sort_array(F.array_compact(F.transform("_rows", lambda row: F.get(row, slot))))
+
+    groups = rows.groupBy(*by).agg(F.collect_list("_values").alias("_rows"))
+    measures = F.transform(F.sequence(F.lit(0), F.size(F.get("_rows", 0)) - 1), sorted_measure)
+    picked = _picks(quantiles, F.col("count"), lambda at: F.get("_sorted", at.cast("int")))
+    return (
+        groups.select(*by, F.posexplode(measures).alias("slot", "_sorted"))
+        .withColumn("count", F.size("_sorted").cast("long"))
+        .where(F.col("count") > 0)
+        .select(*by, "slot", "count", *picked)
+    )
+
+
+def _pick_by_rank(rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    cells = rows.select(*by, F.posexplode("_values").alias("slot", "_value"))
+    ranked = with_standing(
+        cells.dropna(subset=["_value"]), "_value", [*by, "slot"], near=list(quantiles.values())
+    )
+    count = F.col("rows_ranked")
+    picked = _picks(quantiles, count, lambda at: F.max(F.when(is_at(at), F.col("_value"))))
+    return ranked.groupBy(*by, "slot", count).agg(*picked).withColumnRenamed("rows_ranked", "count")
+
+
+def _picks(
+    quantiles: Mapping[str, float], count: Column, value_at: Callable[[Column], Column]
+) -> list[Column]:
+    """Each quantile: the value at position ``q * (count - 1)``, or between its neighbours."""
+    picked = []
+    for name, quantile in quantiles.items():
+        position = (count - 1) * quantile
+        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+        picked.append((lower * (1 - position % 1) + upper * (position % 1)).alias(name))
+    return picked

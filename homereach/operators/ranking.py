@@ -3,52 +3,54 @@
 The number line is cut into ranges of about equally many rows. Each range is sorted on its own,
 and a small table of range sizes turns ranks within a range into ranks within the group. The cut
 points come from a sample, and affect only the balance of the work, never the result.
+
+Throughout, values are doubles other than null and NaN, and a null ``by`` is a group of its own.
+The rows are read several times: pass a stored or materialized frame.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from homereach.functions.literals import constant_array
 from homereach.operators.joins import skew_join
+from homereach.workspace import materialize
 
-_RANGES_PER_TASK = 4
+_RANGES_PER_TASK = 16
 _MOST_RANGES = 20_000
-_SAMPLES_PER_RANGE = 32
+_SAMPLES_PER_RANGE = 16
 
 
-def with_standing(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def with_standing(
+    rows: DataFrame, value: str, by: Sequence[str] = (), near: Sequence[float] = ()
+) -> DataFrame:
     """Add where each row's ``value`` stands among the rows of its ``by`` group.
 
     ``rows_below`` counts the smaller values, ``rows_tied`` the equal ones including the row
-    itself, and ``rows_ranked`` all of them. Values must be doubles other than null and NaN. A
-    null ``by`` is a group of its own. ``rows`` is read several times: pass a stored or
-    materialized frame.
+    itself, and ``rows_ranked`` all of them. To find single quantiles, name them in ``near``:
+    only the ranges that hold them are then sorted and returned.
     """
-    cuts = _cut_points(rows, value)
-    ranged = _with_range(rows, value, cuts)
+    ranged = _with_range(rows, value)
+    place = _range_placer(ranged, by)
+    if near:
+        holds = (f"_total * {share}D - _offset BETWEEN -1 AND _size + 1" for share in near)
+        ranged = place(ranged).where(" OR ".join(holds)).select(*ranged.columns)
 
     # A cut point has a range to itself. Its rows all tie and need no sorting, so they can be
     # spread over tasks at will. Any value frequent enough to swamp a task becomes a cut point.
     all_tied = F.col("_range") % 2 == 1
-    lane = F.when(all_tied, F.pmod(F.xxhash64(*rows.columns), len(cuts) + 1)).otherwise(0)
+    lane = F.when(all_tied, F.spark_partition_id()).otherwise(0)
     in_range = Window.partitionBy(*by, "_range", "_lane").orderBy(value)
     sorted_ranges = ranged.withColumn("_lane", lane).withColumns(
         {"_below": F.rank().over(in_range) - 1, "_through": F.count("*").over(in_range)}
     )
-
-    sizes = ranged.groupBy(*by, "_range").agg(F.count("*").alias("_size"))
-    if by:
-        placed = skew_join(sorted_ranges, _offsets(sizes, by), [*by, "_range"], match_nulls=True)
-    else:
-        placed = sorted_ranges.withColumns(_literal_offsets(sizes, 2 * len(cuts) + 1))
-
     below_in_range = F.when(all_tied, 0).otherwise(F.col("_below"))
     tied = F.when(all_tied, F.col("_size")).otherwise(F.col("_through") - F.col("_below"))
-    return placed.select(
+    return place(sorted_ranges).select(
         *rows.columns,
         (F.col("_offset") + below_in_range).alias("rows_below"),
         tied.alias("rows_tied"),
@@ -62,62 +64,91 @@ def with_percentile(
     """Add the ascending rank of ``value`` over the group size; ties share their average rank.
 
     For 10, 20, 20, 30, 40 that is 0.2, 0.5, 0.5, 0.8, 1, which is neither ``percent_rank`` nor
-    ``cume_dist``. The conditions of `with_standing` apply.
+    ``cume_dist``.
+    """
+    return with_standing(rows, value, by).select(*rows.columns, _percentile().alias(name))
+
+
+def percentile_borders(
+    rows: DataFrame, value: str, shares: Sequence[float], by: Sequence[str] = ()
+) -> dict[tuple, list[float]]:
+    """For each of a few groups, the exact border that goes with each of the ascending shares.
+
+    A value's `with_percentile` is at most the share just when the value is at most the border.
+    So rows can be put in percentile bands by a comparison, without being shuffled or sorted.
     """
-    average_rank = F.col("rows_below") + (F.col("rows_tied") + 1) / 2
-    return with_standing(rows, value, by).select(
-        *rows.columns, (average_rank / F.col("rows_ranked")).alias(name)
+    share, at = F.col("_share"), F.col(value)
+    standing = with_standing(rows.select(*by, value), value, by, near=shares)
+    straddling = standing.withColumn("_share", F.explode(F.lit(list(shares)))).where(
+        is_at(F.floor(share * F.col("rows_ranked")))
     )
+    borders = {}
+    found = straddling.select(*by, share, at, _percentile() <= share).distinct().collect()
+    for *group, _, border, inside in sorted(found, key=lambda row: row["_share"]):
+        border = border if inside else math.nextafter(border, -math.inf)
+        borders.setdefault(tuple(group), []).append(border)
+    return borders
 
 
-def _cut_points(rows: DataFrame, value: str) -> list[float]:
-    spark = rows.sparkSession
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(_RANGES_PER_TASK * shuffle_tasks, _MOST_RANGES)
-    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / max(rows.count(), 1))
-    drawn = rows.select(value).sample(fraction=fraction, seed=0).collect()
-    sample = sorted(row[0] + 0.0 for row in drawn)
+def is_at(position: Column) -> Column:
+    """After `with_standing`: whether the row's value is the one at this position, from 0."""
+    among_ties = position - F.col("rows_below")
+    return (among_ties >= 0) & (among_ties < F.col("rows_tied"))
 
-    # Cut points must leave room for a range on either side.
-    cuts, taken = [], -math.inf
-    for cut in sample[:: max(1, len(sample) // ranges)]:
-        after = math.nextafter(cut, math.inf)
-        if cut > taken and after < math.inf:
-            cuts.append(cut)
-            taken = after
-    return cuts
+
+def _percentile() -> Column:
+    return F.expr("(rows_below + (rows_tied + 1) / 2) / rows_ranked")
 
 
-def _with_range(rows: DataFrame, value: str, cuts: list[float]) -> DataFrame:
+def _with_range(rows: DataFrame, value: str) -> DataFrame:
     """Number the ranges in order: even ones lie between cut points, odd ones on a cut point."""
+    cuts = _cut_points(rows, value)
     borders = [border for cut in cuts for border in (cut, math.nextafter(cut, math.inf))]
-    splits = [-math.inf, *(borders or [0.0, math.ulp(0.0)]), math.inf]
-    bucketizer = Bucketizer(splits=splits, inputCol="_value", outputCol="_range")
+    bucketizer = Bucketizer(
+        splits=[-math.inf, *borders, math.inf], inputCol="_place", outputCol="_range"
+    )
     # Adding zero turns -0.0 into 0.0; the bucketizer would tell them apart.
-    ranged = bucketizer.transform(rows.withColumn("_value", F.col(value) + 0.0))
-    return ranged.select(*rows.columns, F.col("_range").cast("int").alias("_range"))
+    ranged = bucketizer.transform(rows.withColumn("_place", F.col(value) + 0.0))
+    return ranged.select(*rows.columns, F.col("_range").cast("int"))
 
 
-def _offsets(sizes: DataFrame, by: Sequence[str]) -> DataFrame:
-    group = Window.partitionBy(*by)
-    return sizes.withColumns(
-        {
-            "_offset": F.sum("_size").over(group.orderBy("_range")) - F.col("_size"),
-            "_total": F.sum("_size").over(group),
-        }
-    )
+def _range_placer(ranged: DataFrame, by: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Count the ranges once, and return a step that places rows by those counts.
 
+    It adds the ``_size`` of a row's range, the ``_offset`` of rows in earlier ranges, and the
+    ``_total``, all within the row's group.
+    """
+    sizes = ranged.groupBy(*by, "_range").agg(F.count("*").alias("_size"))
+    if by:
+        group = Window.partitionBy(*by)
+        before = F.sum("_size").over(group.orderBy("_range")) - F.col("_size")
+        offsets = materialize(
+            sizes.withColumns({"_offset": before, "_total": F.sum("_size").over(group)})
+        )
+        return lambda rows: skew_join(rows, offsets, [*by, "_range"], match_nulls=True)
 
-def _literal_offsets(sizes: DataFrame, ranges: int) -> dict[str, Column]:
     counted = dict(sizes.collect())
-    counts = [counted.get(number, 0) for number in range(max(ranges, 3))]
-    return {
-        "_size": count_array(counts)[F.col("_range")],
-        "_offset": count_array(list(accumulate(counts, initial=0)))[F.col("_range")],
+    counts = [counted.get(number, 0) for number in range(max(counted, default=0) + 1)]
+    constants = {
+        "_size": F.get(constant_array(counts, "long"), "_range"),
+        "_offset": F.get(constant_array(accumulate(counts, initial=0), "long"), "_range"),
         "_total": F.lit(sum(counts)).cast("long"),
     }
+    return lambda rows: rows.withColumns(constants)
 
 
-def count_array(counts: Sequence[int]) -> Column:
-    """A constant array of longs, sent to the JVM in one call rather than one per element."""
-    return F.split(F.lit(",".join(map(str, counts))), ",").cast("array<long>")
+def _cut_points(rows: DataFrame, value: str) -> list[float]:
+    shuffle_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(_RANGES_PER_TASK * shuffle_tasks, _MOST_RANGES)
+    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / max(rows.count(), 1))
+    drawn = rows.select(value).sample(fraction=fraction, seed=0).collect()
+    sample = sorted(row[0] + 0.0 for row in drawn)
+
+    # Cut points must leave room for a range on either side.
+    cuts, taken = [], -math.inf
+    for cut in sample[:: max(1, len(sample) // ranges)]:
+        after = math.nextafter(cut, math.inf)
+        if cut > taken and after < math.inf:
+            cuts.append(cut)
+            taken = after
+    return cuts or [0.0]

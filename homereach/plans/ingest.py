@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homereach import files
 from homereach.model.tables import METRICS, Table
 from homereach.plans.refresh import RefreshReport, refresh
 from homereach.sources.cleaning import Sources
 from homereach.sources.deliveries import HOME_VALUES, RENTS, DeliveredLines
 from homereach.sources.inputs import read_input
 from homereach.sources.responses import ResponseRows
-from homereach.store import files
 from homereach.store.catalog import Store
 from homereach.store.csv import csv_writer
 from homereach.workspace import concurrently

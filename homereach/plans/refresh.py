@@ -117,7 +117,8 @@ def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a store's source tables, and return the stored metrics with their tiers' labels."""
     store = trial_store(current_tables(spark, data_dir), scored=False)
     stages.store_metrics(store)
-    return skew_join(store.read(METRICS), store.read(TIERS).withColumnRenamed("tier_id", TIER), [TIER])
+    labels = store.read(TIERS).withColumnRenamed("tier_id", TIER)
+    return skew_join(store.read(METRICS), labels, [TIER])
 
 
 def publish_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,27 @@
 """The stages of a refresh. Each can run alone, and run again, on the same store."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from homereach.model.scoring import RATIOS, score_zips
+from homereach.model.scoring import RATIOS, county_areas, score_areas, tier_zips
 from homereach.model.tables import (
     ALL_TABLES,
     METRICS,
     SOURCE_TABLES,
     TIERS,
+    ZIPS,
     Table,
     Tables,
     materialize_tables,
     normalize,
     tier_table,
 )
+from homereach.operators.joins import skew_join
 from homereach.quality.audit import PREVIEW_ROWS
 from homereach.quality.integrity import check_keys
 from homereach.quality.matching import match_by_name, match_totals, preview_counties
@@ -116,15 +118,17 @@ def store_sources(
 
 def store_metrics(store: Store, before_step: StepHook = announce) -> dict[str, TableReport]:
     """Score the stored source tables, then write the metrics and tiers with their snapshots."""
-    metrics = materialize(stored_scores(store))
+    metrics = stored_scores(store)
     check_keys({METRICS: metrics})
     return store_tables(store, {TIERS: tier_table(store.spark), METRICS: metrics}, before_step)
 
 
-def stored_scores(store: Store) -> DataFrame:
-    """The metrics that follow from the store's source tables as they are now."""
+def stored_scores(store: Store, columns: Sequence[str] = RATIOS) -> DataFrame:
+    """The scores that follow from the store's source tables as they are now."""
     tables = {table: store.read(table) for table in SOURCE_TABLES}
-    return METRICS.conform(score_zips(tables, RATIOS))
+    # Spark overestimates a join's size so far that it would rather broadcast the stored ZIPs.
+    areas = skew_join(tables[ZIPS], materialize(county_areas(tables)), ["fips"])
+    return tier_zips(score_areas(areas), columns)
 
 
 def store_tables(

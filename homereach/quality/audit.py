@@ -39,7 +39,8 @@ def audit_store(store: Store) -> DataFrame:
 def _figures(rows: DataFrame, key: tuple[str, ...] | None) -> DataFrame:
     first = rows.columns[0]
     least = rows.select(first).dropna().orderBy(first).limit(PREVIEW_ROWS)
-    preview = least.agg(F.array_join(F.sort_array(F.collect_list(first)).cast("array<string>"), "|"))
+    in_order = F.sort_array(F.collect_list(first)).cast("array<string>")
+    preview = least.agg(F.array_join(in_order, "|"))
     null_keys = F.count_if(any_null(key)) if key else F.lit(None).cast("long")
     counts = rows.agg(F.count("*").alias("row_count"), null_keys.alias("null_key_rows"))
     return counts.withColumn("preview", preview.scalar())

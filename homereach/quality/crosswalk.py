@@ -66,7 +66,8 @@ def build_crosswalk(rents: DataFrame, income: DataFrame, notices: DataFrame) ->
         .groupBy("fips", "method")
         .agg(F.when(F.min("least") == F.max("greatest"), F.min("least")).alias("income_fips"))
     )
-    strongest = first_row(evidence, ["fips"], [F.array_position(F.lit(list(METHODS)), F.col("method"))])
+    strength = F.array_position(F.lit(list(METHODS)), F.col("method"))
+    strongest = first_row(evidence, ["fips"], [strength])
 
     counties = first_row(lost, ["fips"], [F.asc_nulls_last("county"), F.asc_nulls_last("state")])
     method = (

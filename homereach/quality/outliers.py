@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homereach.operators.joins import skew_join
-from homereach.operators.quantiles import exact_quantiles
+from homereach.operators.quantiles import exact_median
 from homereach.sources.cleaning import homes_and_rents, match_counties
 from homereach.workspace import materialize
 
@@ -19,21 +19,13 @@ def find_outliers(matched: DataFrame, threshold: float = 3.5, least_values: int
     deviation. Counties with too few values, or with no deviation, are not judged.
     """
     values = materialize(matched.select("zip", "fips", "median_home_value").distinct()).dropna()
-    medians = materialize(
-        exact_quantiles(
-            values, "median_home_value", ["fips"], {"county_median": 0.5}, [F.count("*").alias("count")]
-        ).where(F.col("count") >= least_values)
-    )
+    medians = exact_median(values, F.col("median_home_value"), ["fips"], "county_median")
+    medians = materialize(medians.where(F.col("count") >= least_values).drop("count"))
     difference = F.col("median_home_value") - F.col("county_median")
-    counties = exact_quantiles(
-        skew_join(values, medians.drop("count"), ["fips"]).withColumn("gap", F.abs(difference)),
-        "gap",
-        ["fips", "county_median"],
-        {"county_deviation": 0.5},
-        sizes=medians.select("fips", "count"),
-    )
+    centred = skew_join(values, medians, ["fips"])
+    counties = exact_median(centred, F.abs(difference), medians.columns, "county_deviation")
     score = F.try_divide(difference * _NORMAL_DEVIATION, F.col("county_deviation"))
-    judged = skew_join(values, counties, ["fips"]).withColumn("robust_score", score)
+    judged = skew_join(values, counties.drop("count"), ["fips"]).withColumn("robust_score", score)
     return judged.where(F.abs("robust_score") > threshold)
 
 

@@ -6,9 +6,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homereach import files
 from homereach.functions.text import WHITE_SPACE
 from homereach.serving.view import ANSWER_COLUMNS, as_answers
-from homereach.store import files
 from homereach.store.csv import csv_writer
 
 log = logging.getLogger(__name__)

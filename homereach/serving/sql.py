@@ -86,8 +86,13 @@ FROM areas
 _MISSING = "'None'"
 
 
+def _unsigned_zero(column: str) -> str:
+    """Stored tables have one zero, whereas DuckDB keeps the sign of a '-0' in the source."""
+    return f"if({column} = 0, 0, {column})"
+
+
 def _amount(column: str) -> str:
-    return rf"coalesce(regexp_replace({column}::VARCHAR, '\.0$', ''), {_MISSING})"
+    return rf"coalesce(regexp_replace({_unsigned_zero(column)}::VARCHAR, '\.0$', ''), {_MISSING})"
 
 
 REPORT_TEXTS = f"""
@@ -97,7 +102,8 @@ SELECT zip,
         'Affordability metrics for zip code ' || zip || ':',
         'City: ' || coalesce(city, {_MISSING}),
         'State: ' || coalesce(state_name, {_MISSING}),
-        'Median Home Value: $' || coalesce(printf('%.2f', median_home_value), {_MISSING}),
+        'Median Home Value: $' || coalesce(
+            printf('%.2f', {_unsigned_zero("median_home_value")}), {_MISSING}),
         'FMR 1BR: $' || {_amount("fmr_1br")},
         'FMR 2BR: $' || {_amount("fmr_2br")},
         'FMR 3BR: $' || {_amount("fmr_3br")},

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homereach.model.scoring import INDEX, TIER, join_areas, rank_zips, score_areas
-from homereach.model.tables import TIER_LABELS, Tables, current_tables
+from homereach.model.scoring import INDEX, TIER, join_areas, score_areas, tier_zips
+from homereach.model.tables import ALL_TABLES, TIER_LABELS, Tables, current_tables
 from homereach.operators.joins import skew_join
 from homereach.operators.ordering import first_row
 from homereach.store.catalog import Store
@@ -46,11 +46,21 @@ def publish_view(store: Store) -> None:
         raise RuntimeError(f"{VIEW_NAME} is missing right after it was created")
 
 
+def stored_view(store: Store) -> DataFrame:
+    """The store's view. A catalog that ended with the refresh's session has to be told it anew."""
+    if not store.has(VIEW_NAME):
+        missing = [table.name for table in ALL_TABLES if not store.has(table.name)]
+        if missing:
+            raise LookupError(f"{store.root} needs a refresh; it lacks {', '.join(missing)}")
+        publish_view(store)
+    return store.read(VIEW_NAME)
+
+
 def view_rows(tables: Tables) -> DataFrame:
     """The rows that the view would show if these source tables were loaded and scored."""
     areas = materialize(join_areas(tables).select(*_AREA_COLUMNS))
     descriptions = F.lit([description for _, _, description in TIER_LABELS])
-    scores = rank_zips(score_areas(areas)).select(
+    scores = tier_zips(score_areas(areas)).select(
         "zip", INDEX, F.element_at(descriptions, F.col(TIER)).alias("description")
     )
     return skew_join(areas, scores, ["zip"])

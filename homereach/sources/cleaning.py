@@ -6,6 +6,7 @@ each table needs.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from homereach.sources.layout import (
     require_columns,
     text_columns,
 )
+from homereach.workspace import concurrently
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,8 @@ class Sources:
     def current(cls, spark: SparkSession, data_dir: str) -> "Sources":
         """The current release, from the tables in ``data_dir``."""
         names = ("home_values", "county_rents", "county_income")
-        return cls.from_raw(*(read_input(spark, data_dir, name) for name in names))
+        readers = (partial(read_input, spark, data_dir, name) for name in names)
+        return cls.from_raw(*concurrently(spark, readers))
 
 
 def home_columns(value: str) -> list[Column]:

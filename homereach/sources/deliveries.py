@@ -20,9 +20,9 @@ from homereach.workspace import materialize
 HOME_VALUES = "home_values"
 RENTS = "rents"
 
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_QUOTED = r'"[^"]*"(?:"[^"]*")*+'
 # A field and the comma after it. Matching stops at the first field with broken quoting.
-_NEXT_FIELD = rf'\G({_QUOTED}|[^",]*),'
+_NEXT_FIELD = rf'\G([^",]*|{_QUOTED}),'
 _NEXT_NAME = rf"(\s*{_QUOTED}\s*|[^,]*),"
 _FIRST_LINE = r"\A﻿?([^\n]*)"
 _PERIOD_NAME = r"(?s)\A[0-9]{4}.*-"

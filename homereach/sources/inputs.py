@@ -46,20 +46,20 @@ def read_release_csv(spark: SparkSession, path: str, multi_line: bool = False) -
 
 
 def read_delivered_files(
-    spark: SparkSession, path: str, source_name: str, data_year: int
+    spark: SparkSession, path: str, source_name: str, data_year: int | None
 ) -> DataFrame:
     """A folder of CSV deliveries, each with its own header, in the layout of ``source_files``."""
     return spark.read.text(path, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.lit(source_name).alias("source_name"),
-        F.lit(data_year).alias("data_year"),
+        F.lit(data_year).cast("int").alias("data_year"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.col("value").alias("content"),
     )
 
 
-def read_saved_responses(spark: SparkSession, path: str, data_year: int) -> DataFrame:
+def read_saved_responses(spark: SparkSession, path: str, data_year: int | None) -> DataFrame:
     """A folder of JSON answers of the income service, in the layout of ``income_responses``."""
     return read_delivered_files(spark, path, "income", data_year).select(
         F.col("file_id").alias("response_id"),

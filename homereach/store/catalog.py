@@ -17,8 +17,8 @@ import hashlib
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from homereach import files
 from homereach.model.tables import ALL_TABLES, Table
-from homereach.store import files
 from homereach.store.csv import csv_writer, read_csv
 from homereach.store.partitioned import PartitionedTable
 from homereach.workspace import scratch_folder

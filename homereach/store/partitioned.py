@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homereach import files
 from homereach.model.tables import Table
-from homereach.store import files
 
 
 @dataclass(frozen=True)

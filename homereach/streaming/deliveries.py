@@ -32,7 +32,8 @@ def ingest_rent_files(
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         delivered = DeliveredLines.split(batch)
-        with runner.cached(delivered.lines), runner.cached(check_rent_keys(delivered.rents())) as rents:
+        with runner.cached(delivered.lines):
+            rents = check_rent_keys(delivered.rents())
             keyless = unusable(rents).select("file_id", "line_no", "reason")
             store.quarantine("rent_deliveries", union_all([delivered.rejects(), keyless]), batch_id)
 

@@ -106,6 +106,6 @@ def stream_zip_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests per day and state, after streaming the whole log."""
     store = Store.at(spark)
-    scores = materialize(score_zips(current_tables(spark, data_dir), ["state_name"]))
+    scores = score_zips(current_tables(spark, data_dir), ["state_name"])
     replay(store, data_dir, ["zip_requests"], partial(count_demand, store, scores))
     return daily_demand(store)

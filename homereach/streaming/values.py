@@ -12,9 +12,9 @@ from homereach.model.scoring import (
     TIER,
     average_by_zip,
     join_areas,
-    rank_zips,
     score_areas,
     tier_ceilings,
+    tier_zips,
 )
 from homereach.model.tables import Table, Tables, current_tables
 from homereach.operators.joins import skew_join
@@ -65,7 +65,7 @@ class TierWatch:
     def __init__(self, tables: Tables):
         inputs = ("zip", "median_home_value", "fmr_2br", "median_household_income")
         areas = materialize(join_areas(tables).select(*inputs))
-        scores = materialize(rank_zips(score_areas(areas)))
+        scores = tier_zips(score_areas(areas))
         self._areas = areas.drop("median_home_value")
         self._tiers = scores.select("zip", F.col(TIER).alias("stored_tier"))
         self._scale = tier_ceilings(scores)

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homereach.model.tables import RENT_AMOUNTS, RENTS, Table, rent_table
+from homereach.model.tables import RENTS, RENT_AMOUNTS, Table, rent_table
 from homereach.operators.joins import skew_join, union_all
 from homereach.operators.ordering import SlicedWindow, first_row
 from homereach.quality.integrity import KeyConflictError, check_keys

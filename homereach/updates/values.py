@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homereach.history.series import VALUE_HISTORY, MonthlySeries, store_history
-from homereach.model.scoring import INDEX, RATIOS, TIER, score_zips
-from homereach.model.tables import METRICS, SOURCE_TABLES, ZIPS, current_tables
+from homereach.model.scoring import INDEX, RATIOS, TIER
+from homereach.model.tables import METRICS, ZIPS, current_tables
 from homereach.operators.joins import skew_join
 from homereach.operators.ordering import first_row
 from homereach.plans.refresh import trial_store
+from homereach.plans.stages import stored_scores
 from homereach.sources.feeds import checked_updates, newest_updates, unusable, usable
 from homereach.sources.inputs import read_input
 from homereach.sources.layout import newest_period
@@ -76,9 +77,8 @@ def rescore(
             partial(merge_revisions, store, raw_revisions),
         ],
     )
-    tables = {table: store.read(table) for table in SOURCE_TABLES}
     old_tiers = store.read(METRICS).select("zip", F.col(TIER).alias("old_tier"))
-    scores = score_zips(tables, ["median_home_value", *RATIOS])
+    scores = stored_scores(store, ["median_home_value", *RATIOS])
     scores = materialize(scores.join(old_tiers, "zip", "left"))
     store.replace(METRICS, scores)
     return scores.select("zip", "median_home_value", INDEX, TIER, "old_tier")
@@ -99,7 +99,9 @@ def upsert_value_history(
         .when(F.col("in_release"), "replaced")
         .otherwise("inserted")
     )
-    return history.read().select(*VALUE_HISTORY.key, "home_value", "update_id", change.alias("change"))
+    return history.read().select(
+        "zip", "month_end", "home_value", "update_id", change.alias("change")
+    )
 
 
 def incremental_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
