@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from homereach.history.series import home_value_history
 from homereach.history.tiers import monthly_tier_backfill
-from homereach.model.tables import ALL_TABLES
+from homereach.model.tables import ALL_TABLES, current_tables
 from homereach.plans import stages
-from homereach.plans.ingest import accept_responses, refresh_year
+from homereach.plans.ingest import accept_release, refresh_year
 from homereach.plans.publish import restore_tables
 from homereach.plans.refresh import refresh
 from homereach.quality.audit import audit_store
+from homereach.quality.integrity import conflict_report
 from homereach.reports import REPORTS
 from homereach.serving import texts
 from homereach.serving.exports import export_records, export_top_list
@@ -24,12 +25,15 @@ from homereach.serving.lookups import look_up_zip
 from homereach.serving.top_lists import top_in_state
 from homereach.serving.view import ANSWER_COLUMNS, publish_view, stored_view
 from homereach.session import build_session
-from homereach.sources.cleaning import Sources, typed_homes, typed_rents
-from homereach.sources.inputs import read_input, read_release_csv, read_saved_responses
+from homereach.sources.cleaning import Sources
+from homereach.sources.inputs import read_input
 from homereach.store.catalog import Store
+from homereach.streaming.live import STREAMS, start_stream
 from homereach.updates.values import merge_into_history, rescore
 from homereach.workspace import materialize, temporary_scratch
 
+_NEW_FOLDER = "a folder that doesn't exist yet"
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if input was refused or nothing was found."""
@@ -135,6 +139,17 @@ def _merge_history(spark: SparkSession, options: Namespace) -> None:
     merge_into_history(_store(spark, options), updates, options.batch)
 
 
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Run a streaming job on the Parquet files that arrive in a folder."""
+    timing = {"max_lateness": options.max_lateness, "interval": options.interval}
+    start_stream(options.name, _store(spark, options), options.landing, **timing).awaitTermination()
+
+
+def _conflicts(spark: SparkSession, options: Namespace) -> None:
+    """Write every key that would make a refresh fail, as Parquet."""
+    conflict_report(current_tables(spark, options.data)).write.parquet(options.output)
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Run a report on the input tables and write it as Parquet."""
     REPORTS[options.name](spark, options.data).write.parquet(options.output)
@@ -147,13 +162,7 @@ def _store(spark: SparkSession, options: Namespace) -> Store:
 def _sources(spark: SparkSession, options: Namespace) -> Sources:
     if options.data:
         return Sources.current(spark, options.data)
-    home_values, rents, income = options.files
-    responses = read_saved_responses(spark, income, data_year=None)
-    return Sources(
-        typed_homes(read_release_csv(spark, home_values, options.multi_line)),
-        typed_rents(read_release_csv(spark, rents, options.multi_line)),
-        accept_responses(_store(spark, options), responses, "files").income(),
-    )
+    return accept_release(_store(spark, options), *options.files, multi_line=options.multi_line)
 
 
 def _as_json() -> Column:
@@ -220,7 +229,14 @@ def _parser() -> ArgumentParser:
     command("backfill", _backfill, store, data)
     command("merge-history", _merge_history, store, data).add_argument("batch", type=int)
 
+    stream = command("stream", _stream, store)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("landing", help="folder with a subfolder for each input, named after it")
+    stream.add_argument("--interval", help="such as '1 minute'; by default stop once caught up")
+    stream.add_argument("--max-lateness", help="such as '45 days'; by default no row is too late")
+
+    command("conflicts", _conflicts, data).add_argument("output", help=_NEW_FOLDER)
     report = command("report", _report, data)
     report.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
-    report.add_argument("output", help="a folder that doesn't exist yet")
+    report.add_argument("output", help=_NEW_FOLDER)
     return parser

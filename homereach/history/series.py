@@ -29,7 +29,7 @@ VALUE_HISTORY = Table(
     "zip string, month_end date, home_value double, "
     "in_release boolean, published_at timestamp_ntz, update_id bigint",
     ("zip", "month_end"),
-    partition="month_end",
+    partitions=("month_end",),
 )
 
 

@@ -26,7 +26,7 @@ METRICS_HISTORY = Table(
     "month_end date, zip string, affordability_index double, percentile double, "
     "affordability_tier int",
     ("month_end", "zip"),
-    partition="month_end",
+    partitions=("month_end",),
 )
 
 UNSCORED = 0

@@ -43,9 +43,9 @@ def county_areas(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
     return skew_join(tables[RENTS], counties.join(tables[INCOMES], [*by, "fips"]), [*by, "fips"])
 
 
-def join_areas(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
+def join_areas(tables: Tables, by: Sequence[str] = (), how: str = "inner") -> DataFrame:
     """One row per ZIP and rent area of its county. The ZIPs go through a single join."""
-    joined = skew_join(tables[ZIPS], county_areas(tables, by), [*by, "fips"])
+    joined = skew_join(tables[ZIPS], county_areas(tables, by), [*by, "fips"], how)
     return joined.select(*by, *AREA_COLUMNS)
 
 
@@ -118,6 +118,16 @@ def score_zips(tables: Tables, columns: Sequence[str] = ()) -> DataFrame:
     return tier_zips(score_areas(join_areas(tables)), columns)
 
 
+def score_stored_zips(tables: Tables, columns: Sequence[str] = ()) -> DataFrame:
+    """`score_zips` for stored or materialized tables.
+
+    Spark knows their sizes, but overestimates the join of the county tables so far that it would
+    rather broadcast the ZIPs. Materializing that join gives it a true size too.
+    """
+    areas = skew_join(tables[ZIPS], materialize(county_areas(tables)), ["fips"])
+    return tier_zips(score_areas(areas), columns)
+
+
 def tier_ceilings(scores: DataFrame) -> dict[int, float]:
     """The greatest index in each tier: the scale on which further indexes can be placed."""
     return dict(scores.groupBy(TIER).agg(F.max(INDEX)).collect())

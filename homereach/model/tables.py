@@ -12,12 +12,15 @@ from homereach.workspace import materialize_all
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its schema as ``name type`` pairs, its key and any partition column."""
+    """A stored table: its schema as ``name type`` pairs, its key and any partition columns.
+
+    Partition columns hold dates or whole numbers, and no nulls.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...]
-    partition: str | None = None
+    partitions: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:

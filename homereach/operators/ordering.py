@@ -14,6 +14,7 @@ from homereach.workspace import materialize
 # monotonically_increasing_id() keeps a row's number within its partition in the lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
+_MAP_SIDE_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 _EARLIER = (Window.unboundedPreceding, -1)
 
 
@@ -23,9 +24,17 @@ def first_rows(
     """The first ``count`` rows of each group, with their ``position`` from 1.
 
     For a small ``count`` Spark cuts each group down on the map side, so group size is harmless.
+    Beyond that it would sort a whole group in one task, and a distributed sort is used instead.
     """
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+    if count <= int(rows.sparkSession.conf.get(_MAP_SIDE_LIMIT)):
+        position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        return rows.withColumn("position", position).where(F.col("position") <= count)
+
+    numbered = with_position(rows, [*map(F.asc, by), *order])
+    starts = numbered.groupBy(*by).agg(F.min("position").alias("_start"))
+    position = F.col("position") - F.col("_start") + 1
+    leading = skew_join(numbered, starts, by, match_nulls=True).where(position <= count)
+    return leading.select(*rows.columns, position.cast("int").alias("position"))
 
 
 def first_row(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -34,13 +43,11 @@ def first_row(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> Da
 
 
 def with_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Add ``position``: 1, 2, 3 and so on over all rows, by a distributed sort.
-
-    Rows that are equal in ``order`` share a task, so end it with a distinguishing column if very
-    many can tie.
-    """
+    """Add ``position``: 1, 2, 3 and so on over all rows, by a distributed sort."""
+    # Where a row came from breaks ties, so that a mass of equal rows is shared among tasks too.
     numbered = materialize(
-        rows.repartitionByRange(*order)
+        rows.withColumn("_slice", F.spark_partition_id())
+        .repartitionByRange(*order, "_slice")
         .sortWithinPartitions(*order)
         .withColumns(
             {

@@ -9,7 +9,7 @@ The rows are read several times: pass a stored or materialized frame.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from homereach.functions.literals import constant_array
 from homereach.operators.joins import skew_join
-from homereach.workspace import materialize
+from homereach.workspace import materialize, shuffle_tasks
 
 _RANGES_PER_TASK = 16
 _MOST_RANGES = 20_000
@@ -35,10 +35,9 @@ def with_standing(
     only the ranges that hold them are then sorted and returned.
     """
     ranged = _with_range(rows, value)
-    place = _range_placer(ranged, by)
+    sizes = _ManyGroups(ranged, by) if by else _OneGroup(ranged)
     if near:
-        holds = (f"_total * {share}D - _offset BETWEEN -1 AND _size + 1" for share in near)
-        ranged = place(ranged).where(" OR ".join(holds)).select(*ranged.columns)
+        ranged = sizes.keep_near(ranged, near)
 
     # A cut point has a range to itself. Its rows all tie and need no sorting, so they can be
     # spread over tasks at will. Any value frequent enough to swamp a task becomes a cut point.
@@ -50,7 +49,7 @@ def with_standing(
     )
     below_in_range = F.when(all_tied, 0).otherwise(F.col("_below"))
     tied = F.when(all_tied, F.col("_size")).otherwise(F.col("_through") - F.col("_below"))
-    return place(sorted_ranges).select(
+    return sizes.place(sorted_ranges).select(
         *rows.columns,
         (F.col("_offset") + below_in_range).alias("rows_below"),
         tied.alias("rows_tied"),
@@ -112,34 +111,56 @@ def _with_range(rows: DataFrame, value: str) -> DataFrame:
     return ranged.select(*rows.columns, F.col("_range").cast("int"))
 
 
-def _range_placer(ranged: DataFrame, by: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """Count the ranges once, and return a step that places rows by those counts.
+class _OneGroup:
+    """The range sizes of ungrouped rows. Their number is fixed, so they become constants."""
 
-    It adds the ``_size`` of a row's range, the ``_offset`` of rows in earlier ranges, and the
-    ``_total``, all within the row's group.
-    """
-    sizes = ranged.groupBy(*by, "_range").agg(F.count("*").alias("_size"))
-    if by:
-        group = Window.partitionBy(*by)
+    def __init__(self, ranged: DataFrame):
+        counted = dict(ranged.groupBy("_range").count().collect())
+        self._sizes = [counted.get(number, 0) for number in range(max(counted, default=0) + 1)]
+        *self._offsets, self._total = accumulate(self._sizes, initial=0)
+
+    def place(self, ranged: DataFrame) -> DataFrame:
+        """Add the range's ``_size``, the rows in earlier ranges as ``_offset``, and ``_total``."""
+        return ranged.withColumns(
+            {
+                "_size": F.get(constant_array(self._sizes, "long"), "_range"),
+                "_offset": F.get(constant_array(self._offsets, "long"), "_range"),
+                "_total": F.lit(self._total).cast("long"),
+            }
+        )
+
+    def keep_near(self, ranged: DataFrame, shares: Sequence[float]) -> DataFrame:
+        """The rows of the ranges that have a position next to one of the shares."""
+        wanted = [
+            number
+            for number, (offset, size) in enumerate(zip(self._offsets, self._sizes))
+            if any(-1 <= self._total * share - offset <= size + 1 for share in shares)
+        ]
+        return ranged.where(F.col("_range").isin(wanted))
+
+
+class _ManyGroups:
+    """`_OneGroup` for any number of groups, whose range sizes stay in a table."""
+
+    def __init__(self, ranged: DataFrame, by: Sequence[str]):
+        self._key, group = [*by, "_range"], Window.partitionBy(*by)
+        sizes = ranged.groupBy(*self._key).agg(F.count("*").alias("_size"))
         before = F.sum("_size").over(group.orderBy("_range")) - F.col("_size")
-        offsets = materialize(
+        self._table = materialize(
             sizes.withColumns({"_offset": before, "_total": F.sum("_size").over(group)})
         )
-        return lambda rows: skew_join(rows, offsets, [*by, "_range"], match_nulls=True)
 
-    counted = dict(sizes.collect())
-    counts = [counted.get(number, 0) for number in range(max(counted, default=0) + 1)]
-    constants = {
-        "_size": F.get(constant_array(counts, "long"), "_range"),
-        "_offset": F.get(constant_array(accumulate(counts, initial=0), "long"), "_range"),
-        "_total": F.lit(sum(counts)).cast("long"),
-    }
-    return lambda rows: rows.withColumns(constants)
+    def place(self, ranged: DataFrame) -> DataFrame:
+        return skew_join(ranged, self._table, self._key, "left", match_nulls=True)
+
+    def keep_near(self, ranged: DataFrame, shares: Sequence[float]) -> DataFrame:
+        near = (f"_total * {share}D - _offset BETWEEN -1 AND _size + 1" for share in shares)
+        wanted = self._table.where(" OR ".join(near)).select(*self._key)
+        return skew_join(ranged, wanted, self._key, "left_semi", match_nulls=True)
 
 
 def _cut_points(rows: DataFrame, value: str) -> list[float]:
-    shuffle_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(_RANGES_PER_TASK * shuffle_tasks, _MOST_RANGES)
+    ranges = min(_RANGES_PER_TASK * shuffle_tasks(rows.sparkSession), _MOST_RANGES)
     fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / max(rows.count(), 1))
     drawn = rows.select(value).sample(fraction=fraction, seed=0).collect()
     sample = sorted(row[0] + 0.0 for row in drawn)

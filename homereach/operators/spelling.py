@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homereach.operators.joins import skew_join
+from homereach.workspace import shuffle_tasks
 
 MAX_EDITS = 2
 
@@ -38,8 +39,9 @@ def near_spellings(typed: DataFrame, known: DataFrame, by: Sequence[str]) -> Dat
             *by, "typed", _signature(F.col("typed"), F.col("_first_grew"), F.col("_second_grew"))
         )
     )
+    # Spark's size estimates ignore explode(), so it could broadcast hundreds of times too much.
     return (
-        skew_join(index, probes, [*by, "_signature"])
+        skew_join(index, probes.hint("merge"), [*by, "_signature"])
         .select(*by, "typed", "known", F.levenshtein("typed", "known", MAX_EDITS).alias("distance"))
         .where(F.col("distance") >= 0)
         .distinct()
@@ -48,7 +50,8 @@ def near_spellings(typed: DataFrame, known: DataFrame, by: Sequence[str]) -> Dat
 
 def _with_blanked_pairs(names: DataFrame) -> DataFrame:
     last = F.lit(_SEGMENTS - 1)
-    return names.withColumn("_first", F.explode(F.sequence(F.lit(0), last - 1))).withColumn(
+    spread = names.repartition(shuffle_tasks(names.sparkSession), *names.columns)
+    return spread.withColumn("_first", F.explode(F.sequence(F.lit(0), last - 1))).withColumn(
         "_second", F.explode(F.sequence(F.col("_first") + 1, last))
     )
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from homereach import files
 from homereach.model.tables import METRICS, Table
 from homereach.plans.refresh import RefreshReport, refresh
-from homereach.sources.cleaning import Sources
+from homereach.sources.cleaning import Sources, typed_homes, typed_rents
 from homereach.sources.deliveries import HOME_VALUES, RENTS, DeliveredLines
-from homereach.sources.inputs import read_input
+from homereach.sources.inputs import read_input, read_release_csv, read_saved_responses
 from homereach.sources.responses import ResponseRows
 from homereach.store.catalog import Store
 from homereach.store.csv import csv_writer
@@ -43,6 +43,18 @@ def accept_responses(store: Store, responses: DataFrame, batch: int | str) -> Re
     return rows
 
 
+def accept_release(
+    store: Store, home_values: str, rents: str, income: str, multi_line: bool = False
+) -> Sources:
+    """The sources from the publishers' files: two paths of CSV and one of saved JSON answers."""
+    spark = store.spark
+    return Sources(
+        typed_homes(read_release_csv(spark, home_values, multi_line)),
+        typed_rents(read_release_csv(spark, rents, multi_line)),
+        accept_responses(store, read_saved_responses(spark, income, None), "release").income(),
+    )
+
+
 def refresh_year(
     store: Store, deliveries: DataFrame, responses: DataFrame, data_year: int
 ) -> RefreshReport:

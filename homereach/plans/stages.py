@@ -8,20 +8,18 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from homereach.model.scoring import RATIOS, county_areas, score_areas, tier_zips
+from homereach.model.scoring import RATIOS, score_stored_zips
 from homereach.model.tables import (
     ALL_TABLES,
     METRICS,
     SOURCE_TABLES,
     TIERS,
-    ZIPS,
     Table,
     Tables,
     materialize_tables,
     normalize,
     tier_table,
 )
-from homereach.operators.joins import skew_join
 from homereach.quality.audit import PREVIEW_ROWS
 from homereach.quality.integrity import check_keys
 from homereach.quality.matching import match_by_name, match_totals, preview_counties
@@ -93,7 +91,8 @@ def check_sources(sources: Sources) -> CheckedSources:
 def reset(store: Store) -> ResetReport:
     """Drop the view and the seven tables, create the tables empty, and verify both steps."""
     store.drop_view(VIEW_NAME)
-    concurrently(store.spark, (partial(store.drop, table) for table in ALL_TABLES))
+    for table in ALL_TABLES:
+        store.drop(table)
     left_over = sorted(store.contents())
     concurrently(store.spark, (partial(store.create, table) for table in ALL_TABLES))
     created = store.contents()
@@ -125,10 +124,7 @@ def store_metrics(store: Store, before_step: StepHook = announce) -> dict[str, T
 
 def stored_scores(store: Store, columns: Sequence[str] = RATIOS) -> DataFrame:
     """The scores that follow from the store's source tables as they are now."""
-    tables = {table: store.read(table) for table in SOURCE_TABLES}
-    # Spark overestimates a join's size so far that it would rather broadcast the stored ZIPs.
-    areas = skew_join(tables[ZIPS], materialize(county_areas(tables)), ["fips"])
-    return tier_zips(score_areas(areas), columns)
+    return score_stored_zips({table: store.read(table) for table in SOURCE_TABLES}, columns)
 
 
 def store_tables(

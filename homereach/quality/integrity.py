@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homereach.model.scoring import score_zips
+from homereach.model.scoring import score_stored_zips
 from homereach.model.tables import (
     FOREIGN_KEYS,
     METRICS,
@@ -91,4 +91,4 @@ def orphan_report(tables: Tables) -> DataFrame:
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The references of the current release that would silently vanish from the scores."""
     tables = materialize_tables(current_tables(spark, data_dir))
-    return orphan_report({**tables, METRICS: score_zips(tables), TIERS: tier_table(spark)})
+    return orphan_report({**tables, METRICS: score_stored_zips(tables), TIERS: tier_table(spark)})

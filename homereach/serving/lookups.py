@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from homereach.functions.codes import cleaned_zip
 from homereach.model.scoring import INDEX, join_areas, score_areas
-from homereach.model.tables import ZIPS, Tables, current_tables
+from homereach.model.tables import Tables, current_tables
 from homereach.operators.joins import skew_join, union_all
 from homereach.operators.ordering import SlicedWindow
 from homereach.serving.view import as_answers, current_view, one_answer_per_zip, serving_order
@@ -38,9 +38,8 @@ def unanswered_demand(requests: DataFrame, tables: Tables) -> DataFrame:
         F.min("requested_at").alias("first_requested_at"),
         F.max("requested_at").alias("last_requested_at"),
     )
-    scored = score_areas(join_areas(tables)).select("zip", F.isnotnull(INDEX).alias("scored"))
-    loaded = tables[ZIPS].select("zip", F.lit(False).alias("scored"))
-    known = scored.unionByName(loaded).groupBy("zip").agg(F.max("scored").alias("scored"))
+    loaded = score_areas(join_areas(tables, how="left"))
+    known = loaded.groupBy("zip").agg((F.count(INDEX) > 0).alias("scored"))
     reason = (
         F.when(F.col("zip").isNull(), "blank")
         .when(F.col("scored").isNotNull(), "unscored")
@@ -60,24 +59,18 @@ def values_as_of(
     timeline per ZIP, after the release's own value, and a running maximum carries the best update
     so far forward to each request.
     """
-    no_update = [
-        F.lit(None).cast("timestamp_ntz").alias("published_at"),
-        F.lit(None).cast("long").alias("update_id"),
-    ]
-    released = F.struct(
-        F.lit(base_month).alias("month_end"), *no_update, F.col("value").alias("home_value")
+    released = homes.groupBy("zip").agg(F.max("median_home_value").alias("home_value"))
+    values = union_all(
+        [
+            released.dropna(subset=["home_value"]).withColumn("month_end", F.lit(base_month)),
+            updates.where(F.col("month_end") >= base_month).distinct(),
+        ]
     )
-    updated = F.struct("month_end", "published_at", "update_id", "home_value")
+    precedence = F.struct("month_end", "published_at", "update_id", "home_value")
     # Nulls sort first: the release has no time, and at one instant updates precede requests.
     timeline = union_all(
         [
-            homes.groupBy("zip")
-            .agg(F.max("median_home_value").alias("value"))
-            .dropna(subset=["value"])
-            .select("zip", released.alias("news")),
-            updates.where(F.col("month_end") >= base_month).select(
-                "zip", F.col("received_at").alias("at"), updated.alias("news")
-            ),
+            values.select("zip", F.col("received_at").alias("at"), precedence.alias("news")),
             requests.select("zip", F.col("requested_at").alias("at"), "request_id"),
         ]
     )

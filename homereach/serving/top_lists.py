@@ -18,7 +18,7 @@ from homereach.serving.view import (
     serving_order,
 )
 from homereach.sources.inputs import read_input
-from homereach.workspace import materialize
+from homereach.workspace import materialize, shuffle_tasks
 
 # A longer list is sorted, and a longer answer is spelt out, by several tasks.
 _ROWS_FOR_ONE_TASK = 10_000
@@ -93,19 +93,20 @@ def _with_positions(sized: DataFrame) -> DataFrame:
     length, start = F.col("length"), F.col("page_start")
     page_starts = F.sequence(F.least(length, F.lit(1)), length, F.lit(_ROWS_FOR_ONE_TASK))
     page = F.sequence(start, F.least(length, start + _ROWS_FOR_ONE_TASK - 1))
-    pages = sized.withColumn("page_start", F.explode(page_starts)).hint("rebalance")
+    pages = sized.withColumn("page_start", F.explode(page_starts))
+    # Pages are small until they are spelt out, so their size must not decide the number of tasks.
+    pages = pages.repartition(shuffle_tasks(sized.sparkSession), "request_id", "page_start")
     return pages.withColumn("position", F.explode(page))
 
 
 def rank_areas(scored: DataFrame) -> DataFrame:
     """All ZIP and rent area rows in national order, with their percentile before averaging."""
     names = ("zip", "hud_area_name", "fips")
-    # The hash only keeps a mass of otherwise equal rows from being sorted by one task.
-    rows = materialize(scored.select(*names, INDEX, F.hash(*scored.columns).alias("spread")))
+    rows = materialize(scored.select(*names, INDEX))
     has_index = F.col(INDEX).isNotNull()
     ranked = with_percentile(rows.where(has_index), INDEX, name="affordability_percentile")
-    order = [F.desc_nulls_last(INDEX), *map(F.asc_nulls_last, (*names, "spread"))]
-    return with_position(union_all([ranked, rows.where(~has_index)]), order).drop("spread")
+    order = [F.desc_nulls_last(INDEX), *map(F.asc_nulls_last, names)]
+    return with_position(union_all([ranked, rows.where(~has_index)]), order)
 
 
 def _int_position(rows: DataFrame) -> DataFrame:

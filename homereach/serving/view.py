@@ -13,6 +13,7 @@ from homereach.workspace import materialize
 VIEW_NAME = "zip_affordability_view"
 
 # The county tables are joined first, so that the ZIPs pass through as few joins as possible.
+# No null county code gets as far as <=>; it gives that join a shuffle that can be split for skew.
 VIEW_QUERY = """
 SELECT zips.zip, zips.city, states.state_name, zips.median_home_value,
        rents.fmr_1br, rents.fmr_2br, rents.fmr_3br, incomes.median_household_income,

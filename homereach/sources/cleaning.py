@@ -20,6 +20,7 @@ from homereach.sources.layout import (
     HOME_VALUE_COLUMNS,
     INCOME_COLUMNS,
     RENT_COLUMNS,
+    SourceLayoutError,
     newest_period,
     require_columns,
     text_columns,
@@ -37,8 +38,16 @@ class Sources:
 
     @classmethod
     def from_raw(cls, homes: DataFrame, rents: DataFrame, income: DataFrame) -> "Sources":
-        """Check the columns of the raw sources and clean their rows."""
-        return cls(typed_homes(homes), typed_rents(rents), typed_income(income))
+        """Clean the raw sources. One `SourceLayoutError` names what any of them lacks."""
+        typed, problems = [], []
+        for clean, raw in ((typed_homes, homes), (typed_rents, rents), (typed_income, income)):
+            try:
+                typed.append(clean(raw))
+            except SourceLayoutError as problem:
+                problems.append(str(problem))
+        if problems:
+            raise SourceLayoutError("; ".join(problems))
+        return cls(*typed)
 
     @classmethod
     def current(cls, spark: SparkSession, data_dir: str) -> "Sources":

@@ -113,7 +113,8 @@ def _explode_lines(checked: DataFrame) -> DataFrame:
     )
     is_record = (F.col("line_index") > 0) & (F.col("line") != "")
     # One file can dwarf the others, so the lines are dealt out again before the costly part.
-    return exploded.where(is_record | F.col("line").isNull()).hint("rebalance")
+    kept = exploded.where(is_record | F.col("line").isNull())
+    return kept.hint("rebalance", "file_id", "line_index")
 
 
 def _split_fields(lines: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from homereach import files
+from homereach.functions.literals import constant_rows
 from homereach.model.tables import ALL_TABLES, Table
 from homereach.store.csv import csv_writer, read_csv
 from homereach.store.partitioned import PartitionedTable
@@ -39,7 +40,7 @@ class Store:
         if files.exists(spark, f"{self.root}/tables"):
             for table in ALL_TABLES:
                 if files.exists(spark, self._data_folder(table)):
-                    self.create(table)
+                    self._declare(table)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> "Store":
@@ -66,21 +67,15 @@ class Store:
         return self.spark.table(self.qualified(table if isinstance(table, str) else table.name))
 
     def create(self, table: Table) -> None:
-        """Declare a table, empty unless its folder already holds rows."""
-        files.make_folder(self.spark, self._data_folder(table))
-        self._sql(
-            f"CREATE TABLE IF NOT EXISTS {{database}}.{table.name} ({table.schema}) "
-            "USING parquet LOCATION :path",
-            path=self._data_folder(table),
-        )
+        """Create a table empty, overwriting any rows that a dropped one left in its folder."""
+        if files.exists(self.spark, self._data_folder(table)):
+            no_rows = constant_rows(self.spark, [], table.schema)
+            no_rows.write.parquet(self._data_folder(table), mode="overwrite")
+        self._declare(table)
 
     def drop(self, table: Table) -> None:
-        """Drop a table with its rows, if the store has it."""
-        if self.has(table.name):
-            # DROP TABLE alone would leave the rows of an external table to be found again.
-            no_rows = self.spark.range(0).withColumn(_EDITION, F.lit(_CURRENT))
-            no_rows.write.parquet(self._folder(table), mode="overwrite", partitionBy=_EDITION)
-            self._sql(f"DROP TABLE IF EXISTS {{database}}.{table.name}")
+        """Drop a table, if the store has it. Its rows go when `create` takes the name again."""
+        self._sql(f"DROP TABLE IF EXISTS {{database}}.{table.name}")
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Replace a table's rows and return their number.
@@ -92,16 +87,18 @@ class Store:
         counted, written = _counted(edition.sortWithinPartitions(_EDITION, *table.key))
         writer = counted.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._folder(table), mode="overwrite", partitionBy=_EDITION)
-        if written.get["rows"] == 0:
+        count = written.get["rows"]
+        if count:
+            self._declare(table)
+        else:
             # Without rows there was no partition to replace the old one.
-            table.conform(rows).limit(0).write.parquet(self._data_folder(table), mode="overwrite")
-        self._changed(table)
-        return written.get["rows"]
+            self.create(table)
+        return count
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, matching columns by name. Keys are not checked here."""
         table.conform(rows).write.parquet(self._data_folder(table), mode="append")
-        self._changed(table)
+        self._declare(table)
 
     def define_view(self, name: str, query: str) -> None:
         """Create or replace a view. ``{database}`` in the query stands for the store's own."""
@@ -151,11 +148,17 @@ class Store:
     def _data_folder(self, table: Table) -> str:
         return f"{self._folder(table)}/{_EDITION}={_CURRENT}"
 
-    def _changed(self, table: Table) -> None:
+    def _declare(self, table: Table) -> None:
+        """Make the catalog show the table's folder as it is now."""
         if self.has(table.name):
             self.spark.catalog.refreshTable(self.qualified(table.name))
-        else:
-            self.create(table)
+            return
+        files.make_folder(self.spark, self._data_folder(table))
+        self._sql(
+            f"CREATE TABLE IF NOT EXISTS {{database}}.{table.name} ({table.schema}) "
+            "USING parquet LOCATION :path",
+            path=self._data_folder(table),
+        )
 
     def _sql(self, statement: str, **arguments: str) -> DataFrame:
         return self.spark.sql(statement.format(database=f"`{self.database}`"), arguments or None)

@@ -4,29 +4,32 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from homereach import files
+from homereach.functions.literals import constant_rows
 from homereach.model.tables import Table
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A folder of Parquet files with a subfolder for each value of the partition column."""
+    """A folder of Parquet files with a level of subfolders for each of the table's partitions."""
 
     spark: SparkSession
     path: str
     table: Table
 
-    @property
-    def partition(self) -> str:
-        return self.table.partition
-
     def read(self) -> DataFrame:
         """The rows as they are now; none if nothing was written yet."""
-        files.make_folder(self.spark, self.path)
-        stored = self.spark.read.schema(self.table.schema).parquet(self.path)
-        return stored.select(*self.table.columns)
+        return self._read_folders([self.path])
+
+    def read_touched(self, changes: DataFrame) -> DataFrame:
+        """The rows that share their first partition column with one of the ``changes``.
+
+        The other partitions are not even listed, so the cost doesn't grow with the table's age.
+        """
+        column = self.table.partitions[0]
+        touched = changes.select(changes[column].cast("string")).distinct().collect()
+        return self._read_folders([f"{self.path}/{column}={value}" for (value,) in touched])
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others untouched.
@@ -35,7 +38,7 @@ class PartitionedTable:
         stops earlier changes nothing, and ``rows`` may be computed from this very table.
         """
         writer = self.table.conform(rows).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
+        writer.parquet(self.path, mode="overwrite", partitionBy=list(self.table.partitions))
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -44,7 +47,11 @@ class PartitionedTable:
 
         ``changes`` is read twice: pass a materialized frame.
         """
-        touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
-        if touched:
-            stored = self.read().where(F.col(self.partition).isin(touched))
-            self.replace_partitions(combine(stored, changes))
+        self.replace_partitions(combine(self.read_touched(changes), changes))
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not present:
+            return constant_rows(self.spark, [], self.table.schema)
+        reader = self.spark.read.schema(self.table.schema).option("basePath", self.path)
+        return reader.parquet(*present).select(*self.table.columns)

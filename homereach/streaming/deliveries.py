@@ -20,7 +20,7 @@ YEARLY_RENTS = Table(
     "data_year int, hud_area_name string, fips string, fmr_1br double, fmr_2br double, "
     "fmr_3br double, file_id bigint, deliveries bigint, received_at timestamp_ntz, batch_id bigint",
     ("data_year", "hud_area_name", "fips"),
-    partition="data_year",
+    partitions=("data_year",),
 )
 
 
@@ -30,19 +30,18 @@ def ingest_rent_files(
     """Keep each year's rents as the newest delivery has them, and quarantine what is unusable."""
     yearly = store.partitioned(YEARLY_RENTS)
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        delivered = DeliveredLines.split(batch)
-        with runner.cached(delivered.lines):
-            rents = check_rent_keys(delivered.rents())
-            keyless = unusable(rents).select("file_id", "line_no", "reason")
-            store.quarantine("rent_deliveries", union_all([delivered.rejects(), keyless]), batch_id)
+    def ingest(lines: DataFrame, batch_id: int) -> None:
+        delivered = DeliveredLines(lines)
+        rents = check_rent_keys(delivered.rents())
+        keyless = unusable(rents).select("file_id", "line_no", "reason")
+        store.quarantine("rent_deliveries", union_all([delivered.rejects(), keyless]), batch_id)
 
-            per_file = first_row(usable(rents), [*YEARLY_RENTS.key, "file_id"], [F.desc("line_no")])
-            delta = per_file.drop("line_no", "state", "county").withColumn("deliveries", F.lit(1))
-            runner.accumulate_batch(yearly, delta, batch_id, _newest_delivery())
+        per_file = first_row(usable(rents), [*YEARLY_RENTS.key, "file_id"], [F.desc("line_no")])
+        delta = per_file.drop("line_no", "state", "county").withColumn("deliveries", F.lit(1))
+        runner.accumulate_batch(yearly, delta, batch_id, _newest_delivery())
 
-    rent_files = deliveries.where(F.col("source_name") == RENTS)
-    return runner.start(rent_files, store, YEARLY_RENTS.name, ingest, interval)
+    rent_lines = DeliveredLines.split(deliveries.where(F.col("source_name") == RENTS)).lines
+    return runner.start(rent_lines, store, YEARLY_RENTS.name, ingest, interval)
 
 
 def _newest_delivery() -> list[Column]:

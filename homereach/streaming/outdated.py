@@ -5,7 +5,6 @@ and would keep all of a popular ZIP's in one task's state. Both feeds are writte
 instead, and each batch is joined to the days of that table that it can reach.
 """
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,20 +21,18 @@ from homereach.streaming.replay import replay
 ZIP_EVENTS = Table(
     "zip_events",
     "request_id bigint, update_id bigint, zip string, at timestamp_ntz, day date, "
-    "month_end date, home_value double, batch_id bigint",
+    "month_end date, home_value double, month date, batch_id bigint",
     ("request_id", "update_id"),
-    partition=runner.BATCH_ID,
+    partitions=("month", runner.BATCH_ID),
 )
 OUTDATED_ANSWERS = Table(
     "outdated_answers",
     "request_id bigint, update_id bigint, zip string, requested_at timestamp_ntz, "
     "received_at timestamp_ntz, month_end date, home_value double, batch_id bigint",
     ("request_id", "update_id"),
-    partition=runner.BATCH_ID,
+    partitions=(runner.BATCH_ID,),
 )
 
-_DAY = timedelta(days=1)
-
 
 def pair_within_a_day(request_events: DataFrame, update_events: DataFrame) -> DataFrame:
     """Each request with the updates of its ZIP that arrived in the 24 hours after it.
@@ -70,14 +67,13 @@ def flag_outdated_answers(
 
     def pair(batch: DataFrame, batch_id: int) -> None:
         runner.append_batch(events, batch, batch_id)
-        stored = events.read()
-        new = stored.where(F.col(runner.BATCH_ID) == batch_id)
-        first_day, last_day = new.agg(F.min("day"), F.max("day")).first()
-        if first_day is None:
-            return
-        near = stored.where(F.col("day").between(first_day - _DAY, last_day + _DAY))
+        either_side = F.explode(F.array(F.date_sub("day", 1), F.date_add("day", 1)))
+        reach = batch.select(either_side.alias("day"))
+        first_day, last_day = reach.agg(F.min("day"), F.max("day")).first()
+        months = reach.select(F.trunc("day", "month").alias("month"))
+        near = events.read_touched(months).where(F.col("day").between(first_day, last_day))
         earlier = near.where(F.col(runner.BATCH_ID) < batch_id)
-        found = pair_within_a_day(new, near).unionByName(pair_within_a_day(earlier, new))
+        found = pair_within_a_day(batch, near).unionByName(pair_within_a_day(earlier, batch))
         runner.append_batch(pairs, found, batch_id)
 
     both = union_all(
@@ -85,7 +81,7 @@ def flag_outdated_answers(
             typed_requests(log).withColumnRenamed("requested_at", "at"),
             usable(checked_updates(feed)).withColumnRenamed("received_at", "at"),
         ]
-    ).withColumn("day", F.to_date("at"))
+    ).withColumns({"day": F.to_date("at"), "month": F.trunc(F.to_date("at"), "month")})
     distinct = runner.once_each(both, ZIP_EVENTS.key, "at", max_lateness)
     return runner.start(distinct, store, OUTDATED_ANSWERS.name, pair, interval)
 

@@ -25,14 +25,14 @@ ANSWERED_REQUESTS = Table(
     "fmr_3br double, median_household_income double, affordability_index double, "
     "tier_description string, batch_id bigint",
     ("request_id",),
-    partition=runner.BATCH_ID,
+    partitions=(runner.BATCH_ID,),
 )
 DAILY_DEMAND = Table(
     "daily_demand",
     "day date, found boolean, state_name string, requests bigint, affordable_requests bigint, "
     "index_total double, batch_id bigint, month date",
     ("day", "found", "state_name"),
-    partition="month",
+    partitions=("month",),
 )
 
 

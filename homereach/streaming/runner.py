@@ -56,33 +56,25 @@ def start(
     handle: Callable[[DataFrame, int], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``handle``, resuming where the stream of this name stopped.
+    """Hand each non-empty micro-batch to ``handle``, resuming where this stream last stopped.
 
     The stream looks for new input at every ``interval``; without one it stops once caught up.
     """
 
-    def adaptively(batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream turns adaptive execution off, but the joins need it for hot ZIPs.
-        with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            handle(batch, batch_id)
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        # Counting reads every row, which saves the stream's state even where a join would skip
+        # its input. A stateful stream turns adaptive execution off; hot ZIPs need it back on.
+        with _cached(batch), _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            if batch.count():
+                handle(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(adaptively).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(run_batch).trigger(**trigger)
     chosen = {key: store.spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
     with _settings(store.spark, chosen):
         return writer.start(checkpointLocation=store.checkpoint_folder(name))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch's rows while they are read several times."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def append_batch(log: PartitionedTable, rows: DataFrame, batch_id: int) -> None:
     """Add a batch's rows to a table partitioned by batch; a retry replaces its own rows."""
     log.replace_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)))
@@ -96,18 +88,28 @@ def accumulate_batch(
     Rows record the last batch that changed them. A partition is swapped in whole, so one that
     shows this batch's id has all of it already, and a retry leaves it alone.
     """
-    groups = dict.fromkeys([*totals.table.key, totals.partition])
+    partitions = list(totals.table.partitions)
+    groups = dict.fromkeys([*totals.table.key, *partitions])
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        done = stored.where(F.col(BATCH_ID) == batch_id).select(totals.partition).distinct()
-        pending = changes.join(F.broadcast(done), totals.partition, "left_anti")
+        done = stored.where(F.col(BATCH_ID) == batch_id).select(partitions).distinct()
+        pending = changes.join(F.broadcast(done), partitions, "left_anti")
         both = stored.unionByName(pending.withColumn(BATCH_ID, F.lit(batch_id)))
         return both.groupBy(*groups).agg(*aggregates, F.max(BATCH_ID).alias(BATCH_ID))
 
-    with cached(delta):
+    with _cached(delta):
         totals.merge(delta, combine)
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[None]:
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

@@ -29,14 +29,14 @@ LATEST_VALUES = Table(
     "zip string, month_end date, home_value double, published_at timestamp_ntz, "
     "update_id bigint, zip_bucket int",
     ("zip",),
-    partition="zip_bucket",
+    partitions=("zip_bucket",),
 )
 TIER_ALERTS = Table(
     "tier_alerts",
     "update_id bigint, zip string, month_end date, new_index double, stored_tier int, "
     "new_tier int, batch_id bigint",
     ("update_id",),
-    partition=runner.BATCH_ID,
+    partitions=(runner.BATCH_ID,),
 )
 
 
@@ -53,8 +53,7 @@ def keep_latest_values(
     updates = LATEST_VALUES.conform(usable(checked_updates(feed)).withColumn("zip_bucket", bucket))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        with runner.cached(batch):
-            latest.merge(batch, lambda stored, new: newest_updates(stored.unionByName(new)))
+        latest.merge(batch, lambda stored, new: newest_updates(stored.unionByName(new)))
 
     return runner.start(updates, store, LATEST_VALUES.name, merge, interval)
 

@@ -75,6 +75,11 @@ def materialize_all(frames: Sequence[DataFrame]) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, (partial(materialize, rows) for rows in frames))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session's shuffles are sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

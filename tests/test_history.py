@@ -31,6 +31,11 @@ def series(spark):
     return MonthlySeries.from_wide(wide)
 
 
+def test_asking_for_months_that_the_source_lacks_gives_no_values(spark):
+    wide = frame(spark, "regionname string, state string, m_2022_01_31 string", [("1", "A", "5")])
+    assert MonthlySeries.from_wide(wide, only=[MAY]).exploded().isEmpty()
+
+
 def test_growth_never_reaches_past_a_missing_month(series):
     assert tuples(growth(series), "zip", "month_end", "month_growth", "trailing_mean") == [
         ("00001", JANUARY, None, 100),

@@ -15,7 +15,7 @@ from homereach.operators.components import connected_components
 from homereach.operators.joins import skew_join
 from homereach.operators.keys import orphans, repeated_keys
 from homereach.operators.means import KEPT_VALUES, ordered_array_mean, ordered_mean
-from homereach.operators.ordering import SlicedWindow, with_position
+from homereach.operators.ordering import SlicedWindow, first_rows, with_position
 from homereach.operators.quantiles import exact_quantiles
 from homereach.operators.ranking import percentile_borders, with_percentile
 from homereach.operators.spelling import near_spellings
@@ -122,6 +122,14 @@ def test_positions_have_no_gaps_across_tasks(spark):
     assert tuples(numbered, "position", "id") == [(n, row[0]) for n, row in enumerate(in_order, 1)]
 
 
+@pytest.mark.parametrize("count", [0, 3, 1200])
+def test_first_rows_of_each_group_for_short_and_long_lists(spark, count):
+    rows = skewed_values(3000)
+    found = first_rows(frame(spark, VALUES, rows), ["label"], [F.desc("id")], count)
+    expected = [(i, sum(other == label for _, other, _ in rows[i:])) for i, label, _ in rows]
+    assert tuples(found, "id", "position") == [row for row in expected if row[1] <= count]
+
+
 def test_sliced_windows_carry_over_between_tasks_and_past_removed_rows(spark):
     rows = [(i, label, None if i % 5 == 0 else x) for i, label, x in skewed_values(600)[7:]]
     window = SlicedWindow(by=["label"], order=["id"])

@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from homereach.history.series import MonthlySeries
-from homereach.sources.cleaning import match_counties, typed_homes, typed_rents
+from homereach.sources.cleaning import Sources, match_counties, typed_homes, typed_rents
 from homereach.sources.deliveries import DeliveredLines, check_headers
 from homereach.sources.inputs import read_delivered_files, read_release_csv
 from homereach.sources.layout import SourceLayoutError, period_columns
@@ -56,6 +56,11 @@ def test_all_missing_columns_are_named(spark):
         typed_homes(raw(spark, [*PLACE, "m_2022_13_01", "2022"]))
 
 
+def test_one_error_covers_all_sources(spark):
+    with pytest.raises(SourceLayoutError, match="no period column.*stusps.*b19013_001e"):
+        Sources.from_raw(*[raw(spark, PLACE)] * 3)
+
+
 def test_period_columns_come_in_three_spellings(spark):
     periods = period_columns(raw(spark, ["2024-02", "M_2023_12_31", "2024-01-31", "metro"]))
     assert list(periods) == [date(2023, 12, 31), date(2024, 1, 31), date(2024, 2, 29)]

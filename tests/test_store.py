@@ -12,7 +12,7 @@ from homereach.store.catalog import Store
 from homereach.workspace import concurrently, materialize, shared_folder, temporary_scratch
 from tests.building import frame, tuples
 
-MONTHLY = Table("monthly", "month int, name string", ("month", "name"), partition="month")
+MONTHLY = Table("monthly", "month int, name string", ("month", "name"), partitions=("month",))
 
 
 def states(spark, *codes):
@@ -46,17 +46,19 @@ def test_columns_are_matched_by_name_and_none_may_be_missing(spark, store):
         store.append(STATES, states(spark, "03").drop("state_name"))
 
 
-def test_another_catalog_finds_the_stored_tables_but_not_the_dropped(spark, tmp_path):
-    root = tmp_path / "it's a store 100%"
-    store = Store(spark, str(root))
+def test_another_catalog_finds_the_stored_rows_but_not_the_dropped(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "it's a store 100%"))
     store.replace(STATES, states(spark, "01"))
     store.replace(ZIPS, frame(spark, ZIPS.schema, [("00417",)]))
     store.drop(ZIPS)
     store.drop(RENTS)
+    assert store.contents() == {"state_info": "table"}
+    store.create(ZIPS)
+
     reopened = Store(spark, store.root, database=f"{store.database}_again")
-    assert reopened.contents() == {"state_info": "table"}
+    assert reopened.contents() == {"state_info": "table", "zip_info": "table"}
     assert tuples(reopened.read(STATES)) == [("01", "state 01")]
-    assert not list((root / "tables" / ZIPS.name).rglob("*.parquet"))
+    assert reopened.read(ZIPS).isEmpty()
 
 
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, store):

@@ -7,11 +7,18 @@ from urllib.parse import urlparse
 
 import pytest
 
+from homereach.model.tables import SOURCE_TABLES
 from homereach.streaming.deliveries import YEARLY_RENTS, ingest_rent_files
 from homereach.streaming.outdated import OUTDATED_ANSWERS, flag_outdated_answers
 from homereach.streaming.requests import count_demand, daily_demand
 from homereach.streaming.runner import read_feed
-from homereach.streaming.values import LATEST_VALUES, keep_latest_values
+from homereach.streaming.values import (
+    LATEST_VALUES,
+    TIER_ALERTS,
+    TierWatch,
+    keep_latest_values,
+    raise_tier_alerts,
+)
 from tests.building import frame, tuples
 
 JANUARY, FEBRUARY = date(2023, 1, 31), date(2023, 2, 28)
@@ -49,6 +56,14 @@ def test_a_late_correction_does_not_displace_a_newer_month(store, deliver):
     assert tuples(latest, "zip", "update_id") == [("00001", 1), ("00002", 4)]
 
 
+def test_a_stream_goes_on_when_no_zip_is_scored(spark, store, deliver):
+    watch = TierWatch({table: frame(spark, table.schema, []) for table in SOURCE_TABLES})
+    for number in (1, 2):
+        update = (number, "1", JANUARY, "10", NOON, NOON)
+        deliver(partial(raise_tier_alerts, store, watch), home_value_updates=[update])
+    assert store.partitioned(TIER_ALERTS).read().isEmpty()
+
+
 def test_requests_count_once_on_their_own_day(spark, store, deliver):
     scores = frame(spark, SCORES, [("00001", "a", 10, 1), ("00002", "a", 40, 4)])
     job = partial(count_demand, store, scores)
