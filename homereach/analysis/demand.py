@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homereach.serving.lookups import distinct_requests
-from homereach.sources.feeds import typed_requests
+from homereach.sources.feeds import distinct_requests, typed_requests
 from homereach.sources.inputs import read_input
 from homereach.workspace import materialize
 

@@ -9,11 +9,12 @@ from homereach.functions.affordability import PRICE_WEIGHT, tier_on_scale
 from homereach.model.scoring import (
     INDEX,
     TIER,
+    average_by_zip,
     join_areas,
     rank_zips,
     score_areas,
     tier_ceilings,
-    tier_zips,
+    with_tiers,
 )
 from homereach.model.tables import RENT_AMOUNTS, current_tables
 
@@ -51,7 +52,8 @@ def spread_over_areas(areas: DataFrame) -> DataFrame:
         "least_index": F.min(INDEX),
         "greatest_index": F.max(INDEX),
     }
-    scores = tier_zips(score_areas(areas), also=[c.alias(name) for name, c in extremes.items()])
+    named = [extreme.alias(name) for name, extreme in extremes.items()]
+    scores = with_tiers(average_by_zip(score_areas(areas), also=named))
     scale = tier_ceilings(scores)
     return scores.where(F.col("areas") > 1).select(
         "zip",

@@ -10,7 +10,7 @@ from homereach.functions.numbers import ratio
 from homereach.history.series import MonthlySeries
 from homereach.model.scoring import INDEX, TIER, join_areas, rank_zips, score_areas, score_zips
 from homereach.model.tables import current_tables, normalize
-from homereach.operators.joins import skew_join
+from homereach.operators.joins import skew_join, union_all
 from homereach.sources.cleaning import Sources, typed_homes, typed_income, typed_rents
 from homereach.sources.deliveries import RENTS, DeliveredLines
 from homereach.sources.inputs import read_input
@@ -46,11 +46,11 @@ def rents_and_income_by_year(
 
 
 def rent_burden(rents: DataFrame, income: DataFrame) -> DataFrame:
-    """Per year and county, the share of income that two bedrooms take, and both one's growth."""
+    """Per year and county, the share of income that two bedrooms take, and how both grew."""
     county_year = ["data_year", "fips"]
     areas = rents.select(*county_year, "hud_area_name", "fmr_2br").distinct()
     figures = (
-        areas.unionByName(income.select(*county_year, "median_household_income"), True)
+        union_all([areas, income.select(*county_year, "median_household_income")])
         .groupBy(*county_year)
         .agg(F.avg("fmr_2br").alias("rent"), F.max("median_household_income").alias("income"))
         .where(F.col("fips").isNotNull() & F.col("rent").isNotNull() & (F.col("income") > 0))

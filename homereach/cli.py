@@ -29,6 +29,7 @@ from homereach.sources.cleaning import Sources
 from homereach.sources.inputs import read_input
 from homereach.store.catalog import Store
 from homereach.streaming.live import STREAMS, start_stream
+from homereach.streaming.runner import StreamOptions
 from homereach.updates.values import merge_into_history, rescore
 from homereach.workspace import materialize, temporary_scratch
 
@@ -141,8 +142,8 @@ def _merge_history(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
-    timing = {"max_lateness": options.max_lateness, "interval": options.interval}
-    start_stream(options.name, _store(spark, options), options.landing, **timing).awaitTermination()
+    timing = StreamOptions(options.interval, options.max_lateness)
+    start_stream(options.name, _store(spark, options), options.landing, timing).awaitTermination()
 
 
 def _conflicts(spark: SparkSession, options: Namespace) -> None:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 # The characters with the Unicode White_Space property. Spark's trim() knows only the blank.
 WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 
@@ -25,6 +25,11 @@ def county_key(name: Column | str) -> Column:
     return F.regexp_replace(folded(name), r"(?U)\s+", " ")
 
 
+def without_last_word(key: Column | str) -> Column:
+    """A `county_key` less an ending such as 'county' or 'parish'. A single word stays."""
+    return F.regexp_replace(key, r" [^ ]*\z", "")
+
+
 def zero_padded(code: Column, width: int) -> Column:
     """A code with its leading zeros restored. Longer codes are kept whole, which lpad() is not."""
     return F.lpad(code, F.greatest(F.length(code), F.lit(width)), "0")

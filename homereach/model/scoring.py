@@ -98,21 +98,23 @@ def rank_zips(scored: DataFrame, columns: Sequence[str] = (), by: Sequence[str]
     return with_ranks(materialize(average_by_zip(scored, columns, by)), by)
 
 
-def tier_zips(
-    scored: DataFrame, columns: Sequence[str] = (), also: Sequence[Column] = ()
-) -> DataFrame:
-    """`average_by_zip` with the national tier that `rank_zips` gives, but no percentile.
+def with_tiers(indexes: DataFrame) -> DataFrame:
+    """Add the national tier that `with_ranks` gives, but no percentile.
 
     Only the four borders have to be found, so the ZIPs are not sorted, and reading the result
     again costs no more than a scan.
     """
-    indexes = materialize(average_by_zip(scored, columns, also=also))
-    edges = affordability.TIER_EDGES
+    indexes, edges = materialize(indexes), affordability.TIER_EDGES
     borders = percentile_borders(indexes, INDEX, list(edges.values())).get((), [])
     tier = affordability.tier_on_scale(F.col(INDEX), dict(zip(edges, borders)))
     return indexes.withColumn(TIER, tier)
 
 
+def tier_zips(scored: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """`average_by_zip` with the national tier."""
+    return with_tiers(average_by_zip(scored, columns))
+
+
 def score_zips(tables: Tables, columns: Sequence[str] = ()) -> DataFrame:
     """Every scorable ZIP of the source tables with its index, national tier and ``columns``."""
     return tier_zips(score_areas(join_areas(tables)), columns)

@@ -99,7 +99,7 @@ def parse_home_value_files(
 
 def parse_rent_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """All delivered rent files as one typed table; rejects are kept under ``root``."""
-    return _accept_source(spark, data_dir, root, RENTS).rents().drop("received_at")
+    return _accept_source(spark, data_dir, root, RENTS).rents()
 
 
 def decode_income_responses(

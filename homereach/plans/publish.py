@@ -11,7 +11,7 @@ from homereach.quality.audit import audit_store
 from homereach.serving.exports import export_records, export_top_list, read_records
 from homereach.serving.lookups import look_up_zip
 from homereach.serving.top_lists import top_in_state
-from homereach.serving.view import current_view
+from homereach.serving.view import view_rows
 from homereach.sources.cleaning import homes_and_rents
 from homereach.store.catalog import Store
 from homereach.workspace import concurrently, materialize, scratch_folder
@@ -46,7 +46,7 @@ def json_records_export(
 ) -> DataFrame:
     """Export every serving row as a JSON record, and return the records as read back."""
     folder = export_folder or scratch_folder(spark, "export")
-    return read_records(spark, export_records(current_view(spark, data_dir), folder))
+    return read_records(spark, export_records(view_rows(current_tables(spark, data_dir)), folder))
 
 
 def csv_snapshot_restore(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

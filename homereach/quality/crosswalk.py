@@ -1,16 +1,16 @@
-"""Finding the counties that the income survey lists under another code than the rent source.
+"""Finding the counties that the income source lists under another code than the rent source.
 
 When a county is recoded or becomes a region, the two publishers switch at different times, and
-until both have, its ZIPs find no income and go unscored. Three kinds of evidence link an old code
-to a survey code of the same state that the rent source doesn't use, strongest first:
+until both have, its ZIPs find no income and go unscored. Three kinds of evidence link such a lost
+code to a spare one, which has an income but no rents. The strongest comes first:
 
 ``rent_notice``
-    A rent notice names the county and gives that code.
+    A rent notice names the county and gives the spare code.
 ``same_name``
-    The survey has the county's name under that code, perhaps with another last word.
+    The spare code is in the same state and has the county's name, perhaps with another last word.
 ``next_code``
-    That code directly follows the old one. Counties have odd codes, and the even ones between
-    are kept for successors. A rent notice that gives the code to another county rules this out.
+    The spare code directly follows the lost one. Counties have odd codes, and the even ones
+    between are kept for successors. A notice that gives the code to another county rules this out.
 
 Evidence that points to several codes is reported as ``ambiguous`` rather than guessed at, and a
 county without any as ``unresolved``.
@@ -21,7 +21,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homereach.functions.text import county_key, zero_padded
+from homereach.functions.text import county_key, without_last_word, zero_padded
 from homereach.model.scoring import INDEX, TIER, score_zips
 from homereach.model.tables import normalize
 from homereach.operators.joins import skew_join, union_all
@@ -34,82 +34,84 @@ METHODS = ("rent_notice", "same_name", "next_code")
 
 
 def build_crosswalk(rents: DataFrame, income: DataFrame, notices: DataFrame) -> DataFrame:
-    """One row per rent county code that the survey lacks, with its ``income_fips`` if found."""
-    surveyed = income.groupBy("fips").agg(F.min("county_name").alias("income_county"))
-    named, surveyed, noticed = materialize_all(
-        [county_codes(rents), surveyed, county_codes(notices)]
-    )
+    """One row per rent county code without an income, with its ``income_fips`` if one is found."""
+    listed = income.groupBy("fips").agg(F.min("county_name").alias("income_county"))
+    rented, listed, noticed = materialize_all([county_codes(rents), listed, county_codes(notices)])
     lost, spare = materialize_all(
-        [named.join(surveyed, "fips", "left_anti"), surveyed.join(named, "fips", "left_anti")]
-    )
-    noticed = noticed.join(spare, "fips", "left_semi")
-    unnoticed = spare.join(noticed.dropna(), "fips", "left_anti")
-
-    code = F.col("fips").try_cast("long")
-    in_state = F.substring("fips", 1, 2)
-    following = zero_padded(F.when(code % 2 == 1, code + 1).cast("string"), 5)
-    # For each method: what it knows of a lost county, and the spare codes with what they offer.
-    clues = {
-        "rent_notice": ([F.col("state"), F.col("county")], noticed, ["state", "county"]),
-        "same_name": ([in_state, _stem("county")], spare, [in_state, _stem("income_county")]),
-        "next_code": ([in_state, following], unnoticed, [in_state, "fips"]),
-    }
-    wanted = union_all(_clue_rows(lost, method, *clue[0]) for method, clue in clues.items())
-    offered = union_all(_clue_rows(clue[1], method, *clue[2]) for method, clue in clues.items())
-
-    # Keeping only the least and greatest code tells one from several without pairing them all.
-    offers = offered.groupBy("method", "place", "clue").agg(
-        F.min("fips").alias("least"), F.max("fips").alias("greatest")
-    )
-    evidence = (
-        skew_join(wanted, offers, ["method", "place", "clue"])
-        .groupBy("fips", "method")
-        .agg(F.when(F.min("least") == F.max("greatest"), F.min("least")).alias("income_fips"))
+        [rented.join(listed, "fips", "left_anti"), listed.join(rented, "fips", "left_anti")]
     )
-    strength = F.array_position(F.lit(list(METHODS)), F.col("method"))
-    strongest = first_row(evidence, ["fips"], [strength])
-
+    links = _strongest_evidence(_clues_to_lost(lost), _clues_to_spare(spare, noticed))
     counties = first_row(lost, ["fips"], [F.asc_nulls_last("county"), F.asc_nulls_last("state")])
-    method = (
+    spare_names = spare.withColumnRenamed("fips", "income_fips")
+    linked = skew_join(counties.join(links, "fips", "left"), spare_names, ["income_fips"], "left")
+    outcome = (
         F.when(F.col("method").isNull(), "unresolved")
         .when(F.col("income_fips").isNull(), "ambiguous")
         .otherwise(F.col("method"))
     )
-    linked = skew_join(
-        counties.join(strongest, "fips", "left"),
-        spare.withColumnRenamed("fips", "income_fips"),
-        ["income_fips"],
-        "left",
-    )
     return linked.select(
         F.col("fips").alias("rent_fips"),
         "state",
         "county",
         "income_fips",
         "income_county",
-        method.alias("method"),
+        outcome.alias("method"),
     )
 
 
-def _clue_rows(codes: DataFrame, method: str, place: Column | str, clue: Column | str) -> DataFrame:
-    return codes.select("fips", F.lit(method), place, clue).toDF("fips", "method", "place", "clue")
-
-
-def _stem(name: str) -> Column:
-    """A county's name without a last word such as 'county', 'parish' or 'region'."""
-    return F.regexp_replace(county_key(name), r" [^ ]*\z", "")
-
-
 def apply_crosswalk(sources: Sources, crosswalk: DataFrame) -> Sources:
-    """The sources with the survey's code on the rent rows of every linked county."""
+    """The sources with the income source's code on the rent rows of every linked county."""
     links = crosswalk.select(F.col("rent_fips").alias("fips"), "income_fips")
     rents = skew_join(sources.rents, links, ["fips"], "left")
     recoded = rents.withColumn("fips", F.coalesce("income_fips", "fips")).drop("income_fips")
     return replace(sources, rents=recoded)
 
 
+def _clues_to_lost(lost: DataFrame) -> DataFrame:
+    code = F.col("fips").cast("long")
+    following = zero_padded(F.when(code % 2 == 1, code + 1).cast("string"), 5)
+    return union_all(
+        [
+            _clues(lost, "rent_notice", F.col("state"), F.col("county")),
+            _clues(lost, "same_name", _state_code(), without_last_word("county")),
+            _clues(lost, "next_code", _state_code(), following),
+        ]
+    )
+
+
+def _clues_to_spare(spare: DataFrame, noticed: DataFrame) -> DataFrame:
+    claimed = noticed.dropna().join(spare, "fips", "left_semi")
+    unclaimed = spare.join(claimed, "fips", "left_anti")
+    name = without_last_word(county_key("income_county"))
+    return union_all(
+        [
+            _clues(claimed, "rent_notice", F.col("state"), F.col("county")),
+            _clues(spare, "same_name", _state_code(), name),
+            _clues(unclaimed, "next_code", _state_code(), F.col("fips")),
+        ]
+    )
+
+
+def _clues(codes: DataFrame, method: str, state: Column, clue: Column) -> DataFrame:
+    return codes.select("fips", F.lit(method), state, clue).toDF("fips", "method", "state", "clue")
+
+
+def _state_code() -> Column:
+    return F.substring("fips", 1, 2)
+
+
+def _strongest_evidence(lost: DataFrame, spare: DataFrame) -> DataFrame:
+    """Per lost code, the best ``method`` that shares a clue, and the code if there is just one."""
+    clue = ["method", "state", "clue"]
+    # The least and greatest code tell one from several, without pairing them all.
+    offers = spare.groupBy(*clue).agg(F.min("fips").alias("least"), F.max("fips").alias("greatest"))
+    only_code = F.when(F.min("least") == F.max("greatest"), F.min("least")).alias("income_fips")
+    evidence = skew_join(lost, offers, clue).groupBy("fips", "method").agg(only_code)
+    return first_row(evidence, ["fips"], [F.array_position(F.lit(list(METHODS)), F.col("method"))])
+
+
 def county_code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The survey's code for every rent county that it lists under another one."""
+    """The income source's code for every rent county that it lists under another one."""
     return build_crosswalk(
         typed_rents(read_input(spark, data_dir, "county_rents")),
         typed_income(read_input(spark, data_dir, "county_income")),

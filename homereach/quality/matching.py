@@ -1,8 +1,9 @@
 """How well the county names of the home value source match those of the rent source."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homereach.functions.text import without_last_word
 from homereach.operators.joins import skew_join
 from homereach.operators.spelling import near_spellings
 from homereach.sources.cleaning import county_codes, homes_and_rents
@@ -49,7 +50,7 @@ def suggest_counties(homes: DataFrame, rents: DataFrame) -> DataFrame:
     codes = materialize(county_codes(rents)).dropna()
     unmatched = materialize(homes.select(*_NAME).distinct().join(codes, _NAME, "left_anti"))
     typed = unmatched.dropna().select("state", F.col("county").alias("typed"))
-    spellings = codes.select("state", "county", "fips", _spellings(F.col("county")).alias("known"))
+    spellings = codes.withColumn("known", F.explode(F.array("county", without_last_word("county"))))
 
     closest = (
         near_spellings(typed, spellings.select("state", "known").distinct(), ["state"])
@@ -66,10 +67,6 @@ def suggest_counties(homes: DataFrame, rents: DataFrame) -> DataFrame:
     )
 
 
-def _spellings(county: Column) -> Column:
-    return F.explode(F.array(county, F.regexp_replace(county, r" [^ ]*\z", "")))
-
-
 def fips_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many home value rows did and didn't get a county code, before repeats are removed."""
     return match_totals(match_by_name(*homes_and_rents(spark, data_dir)))

@@ -10,9 +10,9 @@ from homereach.model.scoring import INDEX, join_areas, score_areas
 from homereach.model.tables import Tables, current_tables
 from homereach.operators.joins import skew_join, union_all
 from homereach.operators.ordering import SlicedWindow
-from homereach.serving.view import as_answers, current_view, one_answer_per_zip, serving_order
+from homereach.serving.view import as_answers, serving_order, zip_answers
 from homereach.sources.cleaning import typed_homes
-from homereach.sources.feeds import checked_updates, typed_requests, usable
+from homereach.sources.feeds import checked_updates, distinct_requests, usable
 from homereach.sources.inputs import read_input
 from homereach.sources.layout import newest_period
 
@@ -82,15 +82,10 @@ def values_as_of(
     )
 
 
-def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged ZIP requests, cleaned, each once."""
-    return typed_requests(read_input(spark, data_dir, "zip_requests").distinct())
-
-
 def zip_lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every logged ZIP request, with those that find nothing flagged."""
     requests = distinct_requests(spark, data_dir).select("request_id", "zip")
-    return answer_requests(requests, one_answer_per_zip(current_view(spark, data_dir)))
+    return answer_requests(requests, zip_answers(current_tables(spark, data_dir)))
 
 
 def missed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:

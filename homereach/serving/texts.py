@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homereach.functions.numbers import with_fewest_decimals, with_two_decimals
-from homereach.serving.view import current_view, one_answer_per_zip
+from homereach.model.tables import current_tables
+from homereach.serving.view import zip_answers
 
 # The wording of a ZIP's report and of its line in a top list. Braces name answer columns.
 REPORT = """\
@@ -46,6 +47,6 @@ def rendered(template: str) -> Column:
 
 def zip_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report and the one-line summary of every scored ZIP."""
-    return one_answer_per_zip(current_view(spark, data_dir)).select(
+    return zip_answers(current_tables(spark, data_dir)).select(
         "zip", rendered(REPORT).alias("report"), rendered(LIST_LINE).alias("list_line")
     )

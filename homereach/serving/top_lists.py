@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from homereach.functions.text import folded
 from homereach.model.scoring import INDEX, RATIOS, score_zip_areas
+from homereach.model.tables import current_tables
 from homereach.operators.joins import skew_join, union_all
 from homereach.operators.ordering import first_rows, with_position
 from homereach.operators.ranking import with_percentile
 from homereach.serving.view import (
     ANSWER_COLUMNS,
     as_answers,
-    current_view,
     one_answer_per_zip,
     serving_order,
+    view_rows,
+    zip_answers,
 )
 from homereach.sources.inputs import read_input
 from homereach.workspace import materialize, shuffle_tasks
@@ -44,10 +46,10 @@ def top_in_state(
     return _int_position(leading_rows(answers, serving_order(), count))
 
 
-def top_in_every_state(view: DataFrame, count: int) -> DataFrame:
-    """The ``count`` most affordable different ZIPs of each named state."""
-    answers = one_answer_per_zip(view).dropna(subset=["state_name"])
-    top = first_rows(answers, ["state_name"], [F.desc(INDEX), F.asc("zip")], count)
+def top_in_every_state(answers: DataFrame, count: int) -> DataFrame:
+    """The ``count`` most affordable ZIPs of each named state, from one answer per ZIP."""
+    named = answers.dropna(subset=["state_name"])
+    top = first_rows(named, ["state_name"], [F.desc(INDEX), F.asc("zip")], count)
     return top.select("position", *ANSWER_COLUMNS)
 
 
@@ -115,14 +117,14 @@ def _int_position(rows: DataFrame) -> DataFrame:
 
 def top_zips_per_state(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The most affordable different ZIPs of every state."""
-    return top_in_every_state(current_view(spark, data_dir), count)
+    return top_in_every_state(zip_answers(current_tables(spark, data_dir)), count)
 
 
 def top_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every logged request for a state's top list."""
     logged = read_input(spark, data_dir, "top_requests")
     requests = logged.select("request_id", "state_name", "top_n").distinct()
-    return answer_top_requests(requests, current_view(spark, data_dir))
+    return answer_top_requests(requests, view_rows(current_tables(spark, data_dir)))
 
 
 def top_areas_national(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:

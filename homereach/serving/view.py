@@ -1,11 +1,12 @@
 """The serving view: a scored ZIP once for each rent area of its county, with that area's rents."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homereach.model.scoring import INDEX, TIER, join_areas, score_areas, tier_zips
-from homereach.model.tables import ALL_TABLES, TIER_LABELS, Tables, current_tables
+from homereach.model.scoring import INDEX, TIER, join_areas, score_areas, tier_zips, with_tiers
+from homereach.model.tables import ALL_TABLES, TIER_LABELS, Tables
 from homereach.operators.joins import skew_join
+from homereach.operators.means import ordered_mean
 from homereach.operators.ordering import first_row
 from homereach.store.catalog import Store
 from homereach.workspace import materialize
@@ -39,6 +40,17 @@ _AREA_COLUMNS = (
 )
 ANSWER_COLUMNS = (*_AREA_COLUMNS, INDEX, "tier_description")
 
+# What orders the rows of one ZIP.
+_TIE_BREAKERS = (
+    "fmr_2br",
+    "fmr_1br",
+    "fmr_3br",
+    "city",
+    "state_name",
+    "median_home_value",
+    "median_household_income",
+)
+
 
 def publish_view(store: Store) -> None:
     """Define the view over the store's seven tables, in place of any earlier one."""
@@ -60,16 +72,17 @@ def stored_view(store: Store) -> DataFrame:
 def view_rows(tables: Tables) -> DataFrame:
     """The rows that the view would show if these source tables were loaded and scored."""
     areas = materialize(join_areas(tables).select(*_AREA_COLUMNS))
-    descriptions = F.lit([description for _, _, description in TIER_LABELS])
-    scores = tier_zips(score_areas(areas)).select(
-        "zip", INDEX, F.element_at(descriptions, F.col(TIER)).alias("description")
-    )
+    scores = tier_zips(score_areas(areas)).select("zip", INDEX, _description().alias("description"))
     return skew_join(areas, scores, ["zip"])
 
 
-def current_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view's rows for the current release, without a store."""
-    return view_rows(current_tables(spark, data_dir))
+def zip_answers(tables: Tables) -> DataFrame:
+    """`one_answer_per_zip` of the `view_rows`, picked in the same pass that averages the index."""
+    nulls_last = (part for name in _TIE_BREAKERS for part in (F.isnull(name), F.col(name)))
+    summary = [F.min(F.struct(*nulls_last)).alias("first"), ordered_mean(INDEX).alias(INDEX)]
+    zips = score_areas(join_areas(tables)).groupBy("zip").agg(*summary).select("*", "first.*")
+    scored = zips.select(*_AREA_COLUMNS, INDEX).dropna(subset=["zip", INDEX])
+    return with_tiers(scored).withColumn("tier_description", _description()).drop(TIER)
 
 
 def as_answers(view: DataFrame) -> DataFrame:
@@ -79,11 +92,13 @@ def as_answers(view: DataFrame) -> DataFrame:
 
 def serving_order() -> list[Column]:
     """The most affordable answer first. Every column breaks ties, so the order is repeatable."""
-    leading = ("zip", "fmr_2br", "fmr_1br", "fmr_3br")
-    others = (name for name in ANSWER_COLUMNS if name not in (INDEX, *leading))
-    return [F.desc_nulls_last(INDEX), *map(F.asc_nulls_last, (*leading, *others))]
+    return [F.desc_nulls_last(INDEX), *map(F.asc_nulls_last, ("zip", *_TIE_BREAKERS))]
 
 
 def one_answer_per_zip(view: DataFrame) -> DataFrame:
     """Each ZIP's first answer in serving order: that of its cheapest rent area."""
     return first_row(as_answers(view), ["zip"], serving_order())
+
+
+def _description() -> Column:
+    return F.element_at(F.lit([description for _, _, description in TIER_LABELS]), F.col(TIER))

@@ -19,12 +19,15 @@ from homereach.workspace import materialize
 
 HOME_VALUES = "home_values"
 RENTS = "rents"
+REJECT_COLUMNS = ("file_id", "line_no", "reason", "line")
 
 _QUOTED = r'"[^"]*"(?:"[^"]*")*+'
 # A field and the comma after it. Matching stops at the first field with broken quoting.
 _NEXT_FIELD = rf'\G([^",]*|{_QUOTED}),'
 _NEXT_NAME = rf"(\s*{_QUOTED}\s*|[^,]*),"
-_FIRST_LINE = r"\A﻿?([^\n]*)"
+# The outer quotes, and doubled ones with the second captured.
+_QUOTING = r'\A"|"\z|"(")'
+_FIRST_LINE = r"\A\ufeff?([^\n]*)"
 _PERIOD_NAME = r"(?s)\A[0-9]{4}.*-"
 
 
@@ -49,20 +52,22 @@ class DeliveredLines:
         return records.select("file_id", "line_no", "data_year", "period", *home_columns("value"))
 
     def rents(self) -> DataFrame:
-        """The cleaned rent records, with the time at which their file arrived."""
+        """The cleaned rent records."""
         records = self._records(RENTS, RENT_COLUMNS)
-        return records.select("file_id", "line_no", "data_year", "received_at", *rent_columns())
+        return records.select("file_id", "line_no", "data_year", *rent_columns())
+
+    def rents_and_rejects(self) -> DataFrame:
+        """The rent files' records and rejects in one frame, with the time of their arrival."""
+        lines = _with_names(self.lines.where(F.col("source_name") == RENTS), RENT_COLUMNS)
+        return lines.select(*REJECT_COLUMNS, "data_year", "received_at", *rent_columns())
 
     def rejects(self) -> DataFrame:
         """What was set aside and why. A rejected file has no ``line_no``."""
-        rejected = self.lines.where(F.col("reason").isNotNull())
-        return rejected.select("file_id", "line_no", "reason", "line")
+        return self.lines.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
     def _records(self, source_name: str, names: Sequence[str]) -> DataFrame:
         sound = self.lines.where(F.col("reason").isNull() & (F.col("source_name") == source_name))
-        return sound.withColumns(
-            {name: _unquoted(F.get("fields", position)) for position, name in enumerate(names)}
-        )
+        return _with_names(sound, names)
 
 
 def check_headers(files: DataFrame) -> DataFrame:
@@ -118,36 +123,42 @@ def _explode_lines(checked: DataFrame) -> DataFrame:
 
 
 def _split_fields(lines: DataFrame) -> DataFrame:
-    line, fields = F.col("line"), F.col("fields")
+    """Judge each line, and keep the ``fields`` that its source needs, in their declared order."""
+    line, found = F.col("line"), F.col("found")
     reason = (
         F.when(F.col("status") != "ok", F.col("status"))
-        .when(F.concat_ws(",", fields) != line, "broken_quoting")
-        .when(F.size(fields) < F.col("width"), "too_few_fields")
-        .when(F.size(fields) > F.col("width"), "too_many_fields")
+        .when(F.concat_ws(",", found) != line, "broken_quoting")
+        .when(F.size(found) < F.col("width"), "too_few_fields")
+        .when(F.size(found) > F.col("width"), "too_many_fields")
     )
+    needed = F.transform("positions", lambda position: _unquoted(F.get(found, position)))
+    # As a generator's output these are computed once, not again by each filter on them.
+    verdict = F.inline(F.array(F.struct(reason.alias("reason"), needed.alias("fields"))))
     all_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
-    wanted = [F.get(fields, F.get("positions", slot)) for slot in range(len(RENT_COLUMNS))]
-    # As a generator's output the fields are matched once, not again by each filter on them.
-    return lines.withColumn("fields", F.explode(F.array(all_fields))).select(
+    judged = lines.withColumn("found", all_fields).select("*", verdict)
+    return judged.select(
         "file_id",
         "source_name",
         "data_year",
         "received_at",
         "period",
         (F.col("line_index") + 1).alias("line_no"),
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), line).alias("line"),
-        F.array(*wanted).alias("fields"),
+        "reason",
+        F.when(F.col("reason").isNotNull(), line).alias("line"),
+        "fields",
     )
 
 
 def _unquoted(field: Column) -> Column:
     """A field's text; null if it is empty, quoted or not."""
-    inside = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    text = F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
+    text = F.when(field.startswith('"'), F.regexp_replace(field, _QUOTING, "$1")).otherwise(field)
     return F.when(~field.isin("", '""'), text)
 
 
+def _with_names(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    return lines.withColumns({name: F.get("fields", place) for place, name in enumerate(names)})
+
+
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file: whether its header is usable, what it lacks, its newest period."""
     checked = check_headers(read_input(spark, data_dir, "source_files"))

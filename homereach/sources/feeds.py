@@ -1,12 +1,13 @@
 """Cleaning of the change feeds and the request log. It works on streams and tables alike."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homereach.functions.codes import cleaned_zip
 from homereach.functions.numbers import number
 from homereach.operators.ordering import first_row
 from homereach.sources.cleaning import rent_columns
+from homereach.sources.inputs import read_input
 
 
 def checked_updates(raw: DataFrame) -> DataFrame:
@@ -28,15 +29,14 @@ def checked_updates(raw: DataFrame) -> DataFrame:
 
 def checked_revisions(raw: DataFrame) -> DataFrame:
     """Cleaned rent notices, with the ``reason`` why one has no key, if it hasn't."""
-    return check_rent_keys(raw.select("revision_id", "published_at", *rent_columns()))
+    notices = raw.select("revision_id", "published_at", *rent_columns())
+    return notices.withColumn("reason", missing_rent_key())
 
 
-def check_rent_keys(rents: DataFrame) -> DataFrame:
-    """Add a ``reason`` to the rent rows that cannot be merged for lack of a key."""
-    reason = F.when(F.col("fips").isNull(), "no_county_code").when(
-        F.col("hud_area_name").isNull(), "no_area_name"
-    )
-    return rents.withColumn("reason", reason)
+def missing_rent_key() -> Column:
+    """Which half of its key a rent row lacks; null if it can be merged."""
+    no_code, no_name = F.col("fips").isNull(), F.col("hud_area_name").isNull()
+    return F.when(no_code, "no_county_code").when(no_name, "no_area_name")
 
 
 def usable(checked: DataFrame) -> DataFrame:
@@ -58,3 +58,8 @@ def newest_updates(updates: DataFrame) -> DataFrame:
 def typed_requests(raw: DataFrame) -> DataFrame:
     """ZIP requests with the ZIP cleaned as stored ones are. Repeated rows are still in."""
     return raw.select("request_id", "requested_at", cleaned_zip("zip_code").alias("zip"))
+
+
+def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged ZIP requests, cleaned, each once."""
+    return typed_requests(read_input(spark, data_dir, "zip_requests").distinct())

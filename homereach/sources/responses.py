@@ -70,6 +70,7 @@ def _check(responses: DataFrame) -> DataFrame:
         .when(malformed, "malformed_body")
         .when(F.least(*positions) < 0, "missing_columns")
     )
+    # As a generator's output the body is parsed once, not again for each use.
     return responses.select("*", F.inline(F.array(parsed))).select(
         "response_id",
         "data_year",

@@ -1,7 +1,8 @@
 """Parquet tables that are changed one partition at a time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,14 +23,13 @@ class PartitionedTable:
         """The rows as they are now; none if nothing was written yet."""
         return self._read_folders([self.path])
 
-    def read_touched(self, changes: DataFrame) -> DataFrame:
-        """The rows that share their first partition column with one of the ``changes``.
+    def read_partitions(self, values: Iterable[date | int]) -> DataFrame:
+        """The rows that have one of these values in the first partition column.
 
         The other partitions are not even listed, so the cost doesn't grow with the table's age.
         """
         column = self.table.partitions[0]
-        touched = changes.select(changes[column].cast("string")).distinct().collect()
-        return self._read_folders([f"{self.path}/{column}={value}" for (value,) in touched])
+        return self._read_folders([f"{self.path}/{column}={value}" for value in values])
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others untouched.
@@ -47,7 +47,8 @@ class PartitionedTable:
 
         ``changes`` is read twice: pass a materialized frame.
         """
-        self.replace_partitions(combine(self.read_touched(changes), changes))
+        touched = [row[0] for row in changes.select(self.table.partitions[0]).distinct().collect()]
+        self.replace_partitions(combine(self.read_partitions(touched), changes))
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         present = [folder for folder in folders if files.exists(self.spark, folder)]

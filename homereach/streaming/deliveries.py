@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from homereach.model.tables import RENT_AMOUNTS, Table
-from homereach.operators.joins import union_all
 from homereach.operators.ordering import first_row
-from homereach.sources.deliveries import RENTS, DeliveredLines
-from homereach.sources.feeds import check_rent_keys, unusable, usable
+from homereach.sources.deliveries import REJECT_COLUMNS, RENTS, DeliveredLines
+from homereach.sources.feeds import missing_rent_key, unusable, usable
 from homereach.store.catalog import Store
 from homereach.streaming import runner
 from homereach.streaming.replay import replay
+from homereach.streaming.runner import CATCH_UP, StreamOptions
 
 YEARLY_RENTS = Table(
     "rents_by_year",
@@ -23,30 +23,31 @@ YEARLY_RENTS = Table(
     partitions=("data_year",),
 )
 
+# What the winning delivery of a key contributes, in the order that decides which one wins.
+_DELIVERY = ("received_at", "file_id", *RENT_AMOUNTS)
+
 
 def ingest_rent_files(
-    store: Store, deliveries: DataFrame, interval: str | None = None
+    store: Store, deliveries: DataFrame, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep each year's rents as the newest delivery has them, and quarantine what is unusable."""
     yearly = store.partitioned(YEARLY_RENTS)
 
     def ingest(lines: DataFrame, batch_id: int) -> None:
-        delivered = DeliveredLines(lines)
-        rents = check_rent_keys(delivered.rents())
-        keyless = unusable(rents).select("file_id", "line_no", "reason")
-        store.quarantine("rent_deliveries", union_all([delivered.rejects(), keyless]), batch_id)
-
-        per_file = first_row(usable(rents), [*YEARLY_RENTS.key, "file_id"], [F.desc("line_no")])
-        delta = per_file.drop("line_no", "state", "county").withColumn("deliveries", F.lit(1))
+        store.quarantine("rent_deliveries", unusable(lines).select(*REJECT_COLUMNS), batch_id)
+        per_file = first_row(usable(lines), [*YEARLY_RENTS.key, "file_id"], [F.desc("line_no")])
+        delta = per_file.select(*YEARLY_RENTS.key, *_DELIVERY, F.lit(1).alias("deliveries"))
         runner.accumulate_batch(yearly, delta, batch_id, _newest_delivery())
 
-    rent_lines = DeliveredLines.split(deliveries.where(F.col("source_name") == RENTS)).lines
-    return runner.start(rent_lines, store, YEARLY_RENTS.name, ingest, interval)
+    rent_files = deliveries.where(F.col("source_name") == RENTS)
+    rent_lines = DeliveredLines.split(rent_files).rents_and_rejects()
+    checked = rent_lines.withColumn("reason", F.coalesce("reason", missing_rent_key()))
+    return runner.start(checked, store, YEARLY_RENTS.name, ingest, options)
 
 
 def _newest_delivery() -> list[Column]:
-    newest = F.max(F.struct("received_at", "file_id", *RENT_AMOUNTS))
-    kept = (newest[name].alias(name) for name in ("received_at", "file_id", *RENT_AMOUNTS))
+    newest = F.max(F.struct(*_DELIVERY))
+    kept = (newest[name].alias(name) for name in _DELIVERY)
     return [*kept, F.sum("deliveries").alias("deliveries")]
 
 

@@ -10,7 +10,7 @@ from homereach.store.catalog import Store
 from homereach.streaming.deliveries import ingest_rent_files
 from homereach.streaming.outdated import flag_outdated_answers
 from homereach.streaming.requests import count_demand, serve_lookups
-from homereach.streaming.runner import read_feed
+from homereach.streaming.runner import CATCH_UP, StreamOptions, read_feed
 from homereach.streaming.values import TierWatch, keep_latest_values, raise_tier_alerts
 from homereach.workspace import materialize
 
@@ -18,11 +18,7 @@ STREAMS = ("latest-values", "tier-alerts", "lookups", "demand", "outdated-answer
 
 
 def start_stream(
-    name: str,
-    store: Store,
-    landing: str,
-    max_lateness: str | None = None,
-    interval: str | None = None,
+    name: str, store: Store, landing: str, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Start one of `STREAMS` on the feeds in ``<landing>/<input name>``.
 
@@ -33,22 +29,21 @@ def start_stream(
     def feed(input_name: str) -> DataFrame:
         return read_feed(store.spark, f"{landing}/{input_name}", input_name)
 
-    timing = {"max_lateness": max_lateness, "interval": interval}
     match name:
         case "latest-values":
-            return keep_latest_values(store, feed("home_value_updates"), interval=interval)
+            return keep_latest_values(store, feed("home_value_updates"), options=options)
         case "tier-alerts":
             watch = TierWatch({table: store.read(table) for table in SOURCE_TABLES})
-            return raise_tier_alerts(store, watch, feed("home_value_updates"), **timing)
+            return raise_tier_alerts(store, watch, feed("home_value_updates"), options)
         case "lookups":
             answers = materialize(one_answer_per_zip(stored_view(store)))
-            return serve_lookups(store, answers, feed("zip_requests"), **timing)
+            return serve_lookups(store, answers, feed("zip_requests"), options)
         case "demand":
             scores = stored_scores(store, ["state_name"])
-            return count_demand(store, scores, feed("zip_requests"), **timing)
+            return count_demand(store, scores, feed("zip_requests"), options)
         case "outdated-answers":
             feeds = feed("zip_requests"), feed("home_value_updates")
-            return flag_outdated_answers(store, *feeds, **timing)
+            return flag_outdated_answers(store, *feeds, options)
         case "rent-files":
-            return ingest_rent_files(store, feed("source_files"), interval)
+            return ingest_rent_files(store, feed("source_files"), options)
     raise ValueError(f"No stream is called {name}; choose from {', '.join(STREAMS)}")

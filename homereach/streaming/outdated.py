@@ -5,6 +5,7 @@ and would keep all of a popular ZIP's in one task's state. Both feeds are writte
 instead, and each batch is joined to the days of that table that it can reach.
 """
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from homereach.sources.feeds import checked_updates, typed_requests, usable
 from homereach.store.catalog import Store
 from homereach.streaming import runner
 from homereach.streaming.replay import replay
+from homereach.streaming.runner import CATCH_UP, StreamOptions
 
 ZIP_EVENTS = Table(
     "zip_events",
@@ -56,22 +58,17 @@ def pair_within_a_day(request_events: DataFrame, update_events: DataFrame) -> Da
 
 
 def flag_outdated_answers(
-    store: Store,
-    log: DataFrame,
-    feed: DataFrame,
-    max_lateness: str | None = None,
-    interval: str | None = None,
+    store: Store, log: DataFrame, feed: DataFrame, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Append each pair of a request and a later update to the store, when its second row comes."""
     events, pairs = store.partitioned(ZIP_EVENTS), store.partitioned(OUTDATED_ANSWERS)
 
     def pair(batch: DataFrame, batch_id: int) -> None:
         runner.append_batch(events, batch, batch_id)
-        either_side = F.explode(F.array(F.date_sub("day", 1), F.date_add("day", 1)))
-        reach = batch.select(either_side.alias("day"))
-        first_day, last_day = reach.agg(F.min("day"), F.max("day")).first()
-        months = reach.select(F.trunc("day", "month").alias("month"))
-        near = events.read_touched(months).where(F.col("day").between(first_day, last_day))
+        days = [row.day for row in batch.select("day").distinct().collect()]
+        reach = {day + timedelta(days=step) for day in days for step in (-1, 1)}
+        months = events.read_partitions({day.replace(day=1) for day in reach})
+        near = months.where(F.col("day").between(min(reach), max(reach)))
         earlier = near.where(F.col(runner.BATCH_ID) < batch_id)
         found = pair_within_a_day(batch, near).unionByName(pair_within_a_day(earlier, batch))
         runner.append_batch(pairs, found, batch_id)
@@ -82,8 +79,8 @@ def flag_outdated_answers(
             usable(checked_updates(feed)).withColumnRenamed("received_at", "at"),
         ]
     ).withColumns({"day": F.to_date("at"), "month": F.trunc(F.to_date("at"), "month")})
-    distinct = runner.once_each(both, ZIP_EVENTS.key, "at", max_lateness)
-    return runner.start(distinct, store, OUTDATED_ANSWERS.name, pair, interval)
+    distinct = runner.once_each(both, ZIP_EVENTS.key, "at", options)
+    return runner.start(distinct, store, OUTDATED_ANSWERS.name, pair, options)
 
 
 def stream_outdated_answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from homereach.sources.inputs import read_input
 from homereach.store.catalog import Store
-from homereach.streaming.runner import read_feed
-from homereach.workspace import concurrently, scratch_folder
+from homereach.streaming.runner import StreamOptions, read_feed
+from homereach.workspace import concurrently, scratch_folder, shuffle_tasks
 
 
 def replay(
@@ -22,15 +22,17 @@ def replay(
 ) -> None:
     """Send whole archived feeds through a job, unchanged and in their order of arrival.
 
-    ``start_job`` is given one stream per feed. Each wave lands the next part of every archive
-    file, and the job is started from its checkpoint and stops when it has caught up, as it would
-    under a scheduler.
+    ``start_job`` is given one stream per feed, and ``options``. Each wave lands the next part of
+    every archive file. The job is then started from its checkpoint and stops when it has caught
+    up, as it would under a scheduler.
     """
     spark = store.spark
     row = F.col("_metadata.row_index")
     archives = {name: read_input(spark, data_dir, name) for name in feeds}
     lengths = {name: rows.agg(F.max(row) + 1).first()[0] or 1 for name, rows in archives.items()}
     folders = {name: scratch_folder(spark, name) for name in feeds}
+    # Every partition of a stream saves its state in every batch, so more than one a core is waste.
+    options = StreamOptions(tasks=min(shuffle_tasks(spark), spark.sparkContext.defaultParallelism))
 
     def land(name: str, wave: int) -> DataFrame:
         part = archives[name].where(F.floor(row * waves / lengths[name]) == wave)
@@ -39,4 +41,4 @@ def replay(
 
     for wave in range(waves):
         streams = concurrently(spark, (partial(land, name, wave) for name in feeds))
-        start_job(*streams).awaitTermination()
+        start_job(*streams, options=options).awaitTermination()

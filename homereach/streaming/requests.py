@@ -11,12 +11,12 @@ from homereach.model.scoring import INDEX, TIER, score_zips
 from homereach.model.tables import Table, current_tables
 from homereach.operators.joins import skew_join
 from homereach.serving.lookups import answer_requests
-from homereach.serving.view import current_view, one_answer_per_zip
+from homereach.serving.view import zip_answers
 from homereach.sources.feeds import typed_requests
 from homereach.store.catalog import Store
 from homereach.streaming import runner
 from homereach.streaming.replay import replay
-from homereach.workspace import materialize
+from homereach.streaming.runner import CATCH_UP, StreamOptions
 
 ANSWERED_REQUESTS = Table(
     "answered_requests",
@@ -37,11 +37,7 @@ DAILY_DEMAND = Table(
 
 
 def serve_lookups(
-    store: Store,
-    answers: DataFrame,
-    log: DataFrame,
-    max_lateness: str | None = None,
-    interval: str | None = None,
+    store: Store, answers: DataFrame, log: DataFrame, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Append each request's answer to the store, from a table of one answer per ZIP."""
     answered = store.partitioned(ANSWERED_REQUESTS)
@@ -49,16 +45,12 @@ def serve_lookups(
     def answer(batch: DataFrame, batch_id: int) -> None:
         runner.append_batch(answered, answer_requests(batch, answers), batch_id)
 
-    requests = _new_requests(log, max_lateness)
-    return runner.start(requests, store, ANSWERED_REQUESTS.name, answer, interval)
+    requests = _new_requests(log, options)
+    return runner.start(requests, store, ANSWERED_REQUESTS.name, answer, options)
 
 
 def count_demand(
-    store: Store,
-    scores: DataFrame,
-    log: DataFrame,
-    max_lateness: str | None = None,
-    interval: str | None = None,
+    store: Store, scores: DataFrame, log: DataFrame, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep counts of requests per day and state in the store. Late rows add to their own day."""
     demand = store.partitioned(DAILY_DEMAND)
@@ -80,8 +72,8 @@ def count_demand(
         )
         runner.accumulate_batch(demand, delta, batch_id, [F.sum(n).alias(n) for n in parts])
 
-    requests = _new_requests(log, max_lateness)
-    return runner.start(requests, store, DAILY_DEMAND.name, count, interval)
+    requests = _new_requests(log, options)
+    return runner.start(requests, store, DAILY_DEMAND.name, count, options)
 
 
 def daily_demand(store: Store) -> DataFrame:
@@ -91,14 +83,14 @@ def daily_demand(store: Store) -> DataFrame:
     return counts.select(*DAILY_DEMAND.key, "requests", "affordable_requests", mean_index)
 
 
-def _new_requests(log: DataFrame, max_lateness: str | None) -> DataFrame:
-    return typed_requests(runner.once_each(log, ["request_id"], "requested_at", max_lateness))
+def _new_requests(log: DataFrame, options: StreamOptions) -> DataFrame:
+    return typed_requests(runner.once_each(log, ["request_id"], "requested_at", options))
 
 
 def stream_zip_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every request, after streaming the whole log."""
     store = Store.at(spark)
-    answers = materialize(one_answer_per_zip(current_view(spark, data_dir)))
+    answers = zip_answers(current_tables(spark, data_dir))
     replay(store, data_dir, ["zip_requests"], partial(serve_lookups, store, answers))
     return store.partitioned(ANSWERED_REQUESTS).read().drop(runner.BATCH_ID)
 

@@ -4,8 +4,10 @@ After a failure Spark runs the last micro-batch again under the same id. Both si
 id, so a repeated batch leaves what a single run would.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,29 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
+
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a stream runs.
+
+    ``interval``
+        How often to look for new input, such as '1 minute'. By default it stops once caught up.
+    ``max_lateness``
+        How long to remember ids for dropping redelivered rows, such as '45 days'; later rows may
+        be lost. By default every id is remembered, and no row is too late.
+    ``tasks``
+        Its number of shuffle partitions, which the first start fixes. By default the session's.
+    """
+
+    interval: str | None = None
+    max_lateness: str | None = None
+    tasks: int | None = None
+
+
+CATCH_UP = StreamOptions()
+
 
 def read_feed(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000
@@ -35,17 +60,13 @@ def read_feed(
 
 
 def once_each(
-    stream: DataFrame, ids: Sequence[str], event_time: str, max_lateness: str | None
+    stream: DataFrame, ids: Sequence[str], event_time: str, options: StreamOptions
 ) -> DataFrame:
-    """Drop redelivered rows.
-
-    By default every id is remembered, so no row is lost or doubled however late it comes. With a
-    ``max_lateness`` such as '45 days' the state stays bounded, and later rows may be dropped.
-    """
-    if max_lateness is None:
+    """Drop redelivered rows."""
+    if options.max_lateness is None:
         return stream.dropDuplicates(list(ids))
     timed = stream.withColumn("_time", F.col(event_time).cast("timestamp"))
-    watermarked = timed.withWatermark("_time", max_lateness)
+    watermarked = timed.withWatermark("_time", options.max_lateness)
     return watermarked.dropDuplicatesWithinWatermark(list(ids)).drop("_time")
 
 
@@ -54,12 +75,9 @@ def start(
     store: Store,
     name: str,
     handle: Callable[[DataFrame, int], None],
-    interval: str | None,
+    options: StreamOptions,
 ) -> StreamingQuery:
-    """Hand each non-empty micro-batch to ``handle``, resuming where this stream last stopped.
-
-    The stream looks for new input at every ``interval``; without one it stops once caught up.
-    """
+    """Hand each non-empty micro-batch to ``handle``, resuming where this stream last stopped."""
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         # Counting reads every row, which saves the stream's state even where a join would skip
@@ -68,10 +86,13 @@ def start(
             if batch.count():
                 handle(batch, batch_id)
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run_batch).trigger(**trigger)
     chosen = {key: store.spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
-    with _settings(store.spark, chosen):
+    if options.tasks:
+        chosen["spark.sql.shuffle.partitions"] = str(options.tasks)
+    # A stream copies the session's settings as it starts, so they change only for that moment.
+    with _starting, _settings(store.spark, chosen):
         return writer.start(checkpointLocation=store.checkpoint_folder(name))
 
 

@@ -22,6 +22,7 @@ from homereach.sources.feeds import checked_updates, newest_updates, usable
 from homereach.store.catalog import Store
 from homereach.streaming import runner
 from homereach.streaming.replay import replay
+from homereach.streaming.runner import CATCH_UP, StreamOptions
 from homereach.workspace import materialize
 
 LATEST_VALUES = Table(
@@ -41,7 +42,7 @@ TIER_ALERTS = Table(
 
 
 def keep_latest_values(
-    store: Store, feed: DataFrame, buckets: int = 8, interval: str | None = None
+    store: Store, feed: DataFrame, buckets: int = 8, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep each ZIP's newest value in the store.
 
@@ -55,7 +56,7 @@ def keep_latest_values(
     def merge(batch: DataFrame, _batch_id: int) -> None:
         latest.merge(batch, lambda stored, new: newest_updates(stored.unionByName(new)))
 
-    return runner.start(updates, store, LATEST_VALUES.name, merge, interval)
+    return runner.start(updates, store, LATEST_VALUES.name, merge, options)
 
 
 class TierWatch:
@@ -83,21 +84,17 @@ class TierWatch:
 
 
 def raise_tier_alerts(
-    store: Store,
-    watch: TierWatch,
-    feed: DataFrame,
-    max_lateness: str | None = None,
-    interval: str | None = None,
+    store: Store, watch: TierWatch, feed: DataFrame, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Append an alert to the store for each update that would change its ZIP's tier."""
     alerts = store.partitioned(TIER_ALERTS)
     updates = usable(checked_updates(feed))
     return runner.start(
-        runner.once_each(updates, ["update_id"], "received_at", max_lateness),
+        runner.once_each(updates, ["update_id"], "received_at", options),
         store,
         TIER_ALERTS.name,
         lambda batch, batch_id: runner.append_batch(alerts, watch.alerts(batch), batch_id),
-        interval,
+        options,
     )
 
 

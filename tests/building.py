@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from homereach.sources.inputs import DECLARED_SCHEMAS
 
 # Deliberately corrupted cells.
-_ODD_AMOUNTS = ("0", "-0", "-1200", "0.125", "1e-3", "1e999", " 750　", "1.2.3", "", "0x10")
+_ODD_AMOUNTS = ("0", "-0", "-1200", "0.125", "1e-3", "1e999", "750\u3000", "1.2.3", "", "0x10")
 _ODD_TEXTS = (" ", "NA", "#1", 'a "b", \\c', "two\r\nlines", "\U0001f3e0", "～", "Ünïcode")
 
 

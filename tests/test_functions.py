@@ -23,7 +23,7 @@ def test_white_space_is_that_of_unicode():
 
 
 def test_stripping_leaves_null_rather_than_nothing(spark):
-    cases = {"\t a  B\xa0　": "a  B", "": None, "\n\xa0": None, None: None, "NA": "NA"}
+    cases = {"\t a  B\xa0\u3000": "a  B", "": None, "\n\xa0": None, None: None, "NA": "NA"}
     check(spark, text.stripped("x"), cases)
 
 

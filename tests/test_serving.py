@@ -63,7 +63,7 @@ def test_a_request_sees_what_had_arrived_by_its_own_instant(spark, many_tasks):
 
 def test_json_records_keep_nulls_and_awkward_text(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not part of the export")
-    row = {"zip": "00417", "city": ' "É"\\\r\n \0', "affordability_index": 0.1 + 0.2}
+    row = {"zip": "00417", "city": ' "É"\\\r\n\u2028\0', "affordability_index": 0.1 + 0.2}
     export_records(frame(spark, VIEW, [{"zip": "stale"}]), str(tmp_path))
     view = frame(spark, VIEW, [row, row])
     records = read_records(spark, export_records(view, str(tmp_path)))

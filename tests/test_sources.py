@@ -82,7 +82,7 @@ def test_a_name_gets_each_of_its_codes_and_null_names_none(spark):
 def test_headers_are_judged_one_by_one(spark):
     files = deliveries(
         spark,
-        '﻿"2023-12-31", CountyName ,"a,b",METRO,"State",city,regionname,2023-01-31\r\n',
+        '\ufeff"2023-12-31", CountyName ,"a,b",METRO,"State",city,regionname,2023-01-31\r\n',
         "regionname,city,state,metro,countyname,2023",
         "state,regionname,2023-12",
         None,

@@ -76,7 +76,7 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, store):
 
 
 def test_snapshots_lose_nothing(spark, store):
-    pieces = ['"', "\\", ",", "\n", "\r", " ", "#", "a", "﻿", "\0"]
+    pieces = ['"', "\\", ",", "\n", "\r", " ", "#", "a", "\ufeff", "\0"]
     texts = ["".join(each) for size in range(4) for each in itertools.product(pieces, repeat=size)]
     texts += [None, "NA", "null", "hud_area_name", "00417", "é\U0001f3e0", "x" * 100_000]
     amounts = itertools.cycle([0.1 + 0.2, None, 5e-324, sys.float_info.max, -950.0, 1e23])

@@ -11,7 +11,7 @@ from homereach.model.tables import SOURCE_TABLES
 from homereach.streaming.deliveries import YEARLY_RENTS, ingest_rent_files
 from homereach.streaming.outdated import OUTDATED_ANSWERS, flag_outdated_answers
 from homereach.streaming.requests import count_demand, daily_demand
-from homereach.streaming.runner import read_feed
+from homereach.streaming.runner import StreamOptions, read_feed
 from homereach.streaming.values import (
     LATEST_VALUES,
     TIER_ALERTS,
@@ -78,7 +78,8 @@ def test_requests_count_once_on_their_own_day(spark, store, deliver):
 
 
 def test_a_lateness_limit_drops_only_what_is_later(spark, store, deliver):
-    job = partial(count_demand, store, frame(spark, SCORES, []), max_lateness="2 days")
+    limited = StreamOptions(max_lateness="2 days")
+    job = partial(count_demand, store, frame(spark, SCORES, []), options=limited)
     deliver(job, zip_requests=[(1, NOON, "1")])
     deliver(job, zip_requests=[(1, NOON, "1"), (2, NOON - HOUR, "1"), (3, NOON - 99 * HOUR, "1")])
     assert tuples(daily_demand(store), "day", "requests") == [(NOON.date(), 2)]
