@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homereach.history.series import home_value_history
-from homereach.history.tiers import monthly_tier_backfill
+from homereach.history.series import MonthlySeries, store_history
+from homereach.history.tiers import current_monthly_indexes, store_monthly_tiers
 from homereach.model.tables import ALL_TABLES, current_tables
 from homereach.plans import stages
 from homereach.plans.ingest import accept_release, refresh_year
@@ -71,8 +71,9 @@ def _reset(spark: SparkSession, options: Namespace) -> None:
 
 def _load_sources(spark: SparkSession, options: Namespace) -> None:
     """Check and store the five source tables."""
-    checked = stages.check_sources(_sources(spark, options))
-    _print_counts(stages.store_sources(_store(spark, options), checked))
+    store, checked = _store(spark, options), stages.check_sources(_sources(spark, options))
+    stages.check_nothing_is_emptied(store, checked)
+    _print_counts(stages.store_sources(store, checked))
 
 
 def _load_metrics(spark: SparkSession, options: Namespace) -> None:
@@ -128,10 +129,14 @@ def _rescore(spark: SparkSession, options: Namespace) -> None:
     rescore(_store(spark, options), updates, notices, options.base_month)
 
 
-def _backfill(spark: SparkSession, options: Namespace) -> None:
-    """Store the monthly histories of home values and of tiers."""
-    home_value_history(spark, options.data, options.store)
-    monthly_tier_backfill(spark, options.data, options.store)
+def _backfill_tiers(spark: SparkSession, options: Namespace) -> None:
+    """Store every month's indexes and tiers."""
+    store_monthly_tiers(_store(spark, options), current_monthly_indexes(spark, options.data))
+
+
+def _load_history(spark: SparkSession, options: Namespace) -> None:
+    """Store a release's monthly values, in place of all values and updates for those months."""
+    store_history(_store(spark, options), MonthlySeries.current(spark, options.data))
 
 
 def _merge_history(spark: SparkSession, options: Namespace) -> None:
@@ -227,7 +232,8 @@ def _parser() -> ArgumentParser:
     command("rescore", _rescore, store, data).add_argument(
         "base_month", type=date.fromisoformat, help="the stored release's month, as YYYY-MM-DD"
     )
-    command("backfill", _backfill, store, data)
+    command("backfill-tiers", _backfill_tiers, store, data)
+    command("load-history", _load_history, store, data)
     command("merge-history", _merge_history, store, data).add_argument("batch", type=int)
 
     stream = command("stream", _stream, store)

@@ -1,6 +1,7 @@
 """The few file operations that Spark's writers lack, on any file system that Spark can write to."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -17,6 +18,22 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file; nothing if there is no such file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that this run created."""
     file_system, location = _locate(spark, path)

@@ -14,7 +14,7 @@ from homereach.workspace import materialize_all
 class Table:
     """A stored table: its schema as ``name type`` pairs, its key and any partition columns.
 
-    Partition columns hold dates or whole numbers, and no nulls.
+    Partition columns hold dates or whole numbers.
     """
 
     name: str

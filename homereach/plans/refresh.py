@@ -54,6 +54,7 @@ def refresh(
     """
     try:
         checked = stages.check_sources(sources)
+        stages.check_nothing_is_emptied(store, checked)
         stages.reset(store)
         tables = stages.store_sources(store, checked, before_step)
         tables |= stages.store_metrics(store, before_step)

@@ -88,6 +88,19 @@ def check_sources(sources: Sources) -> CheckedSources:
     return CheckedSources(tables, sources.income.distinct(), match)
 
 
+def check_nothing_is_emptied(store: Store, checked: CheckedSources) -> None:
+    """Refuse to replace stored rows by none, as when every file of a source was rejected."""
+    emptied = [
+        table.name
+        for table, rows in checked.tables.items()
+        if store.has(table.name) and rows.isEmpty() and not store.read(table).isEmpty()
+    ]
+    if emptied:
+        raise ValueError(
+            f"The sources have no rows for {', '.join(emptied)}; reset the store first to allow it"
+        )
+
+
 def reset(store: Store) -> ResetReport:
     """Drop the view and the seven tables, create the tables empty, and verify both steps."""
     store.drop_view(VIEW_NAME)

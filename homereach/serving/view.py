@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homereach.model.scoring import INDEX, TIER, join_areas, score_areas, tier_zips, with_tiers
-from homereach.model.tables import ALL_TABLES, TIER_LABELS, Tables
+from homereach.model.tables import TIER_LABELS, Tables
 from homereach.operators.joins import skew_join
 from homereach.operators.means import ordered_mean
 from homereach.operators.ordering import first_row
@@ -60,12 +60,9 @@ def publish_view(store: Store) -> None:
 
 
 def stored_view(store: Store) -> DataFrame:
-    """The store's view. A catalog that ended with the refresh's session has to be told it anew."""
+    """The store's view. There is none before the first refresh, or while one is unfinished."""
     if not store.has(VIEW_NAME):
-        missing = [table.name for table in ALL_TABLES if not store.has(table.name)]
-        if missing:
-            raise LookupError(f"{store.root} needs a refresh; it lacks {', '.join(missing)}")
-        publish_view(store)
+        raise LookupError(f"{store.root} has no {VIEW_NAME}; it needs a complete refresh")
     return store.read(VIEW_NAME)
 
 

@@ -28,6 +28,7 @@ _NEXT_NAME = rf"(\s*{_QUOTED}\s*|[^,]*),"
 # The outer quotes, and doubled ones with the second captured.
 _QUOTING = r'\A"|"\z|"(")'
 _FIRST_LINE = r"\A\ufeff?([^\n]*)"
+# Deliveries head their months with plain dates: four digits first, and a dash somewhere after.
 _PERIOD_NAME = r"(?s)\A[0-9]{4}.*-"
 
 
@@ -151,7 +152,8 @@ def _split_fields(lines: DataFrame) -> DataFrame:
 
 def _unquoted(field: Column) -> Column:
     """A field's text; null if it is empty, quoted or not."""
-    text = F.when(field.startswith('"'), F.regexp_replace(field, _QUOTING, "$1")).otherwise(field)
+    quoted = field.startswith('"') & field.endswith('"')
+    text = F.when(quoted, F.regexp_replace(field, _QUOTING, "$1")).otherwise(field)
     return F.when(~field.isin("", '""'), text)
 
 

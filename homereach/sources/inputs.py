@@ -38,11 +38,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_release_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """One release of home values or rents as CSV, every column as text.
 
-    All files of the release must have the same header; a different one is an error rather than
-    a silently mislabelled month. Set ``multi_line`` only if fields hold line breaks, because
-    Spark cannot split such files.
+    A file with another header, or a line with surplus fields, is an error rather than a silently
+    mislabelled month. Set ``multi_line`` if, and only if, fields hold line breaks: Spark cannot
+    split such files among tasks.
     """
-    return spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=multi_line)
+    layout = reader.csv(path).schema
+    return reader.csv(path, layout, maxColumns=len(layout))
 
 
 def read_delivered_files(

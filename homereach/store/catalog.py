@@ -7,12 +7,15 @@
     <root>/snapshots/<name>/                CSV copies
     <root>/quarantine/<name>/               rejected input, with reasons
     <root>/checkpoints/<name>/              progress of the streams
+    <root>/views.json                       the views that are published
 
-The folder is the truth. Opening a store declares the tables found there, so it works the same
-with a shared metastore and with a catalog that ends with the session.
+The folder is the truth. Opening a store declares the tables and views found there, so it works the
+same with a shared metastore and with a catalog that ends with the session.
 """
 
 import hashlib
+import json
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +39,8 @@ class Store:
         self.root = files.absolute(spark, root)
         digest = hashlib.sha256(self.root.encode()).hexdigest()
         self.database = database or f"homereach_{digest[:12]}"
-        self._sql("CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", path=self.root)
-        if files.exists(spark, f"{self.root}/tables"):
-            for table in ALL_TABLES:
-                if files.exists(spark, self._data_folder(table)):
-                    self._declare(table)
+        self._declare_database()
+        self._declare_contents()
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> "Store":
@@ -103,9 +103,13 @@ class Store:
     def define_view(self, name: str, query: str) -> None:
         """Create or replace a view. ``{database}`` in the query stands for the store's own."""
         self._sql(f"CREATE OR REPLACE VIEW {{database}}.{name} AS {query}")
+        self._record_views(self._recorded_views() | {name: query})
 
     def drop_view(self, name: str) -> None:
         """Drop a view, if the store has it."""
+        views = self._recorded_views()
+        if views.pop(name, None):
+            self._record_views(views)
         self._sql(f"DROP VIEW IF EXISTS {{database}}.{name}")
 
     def partitioned(self, table: Table) -> PartitionedTable:
@@ -120,6 +124,11 @@ class Store:
         """Save rows as a folder of CSV files, in place of the earlier snapshot of that name."""
         csv_writer(rows).mode("overwrite").save(self.snapshot_folder(name))
 
+    def renew_snapshot(self, table: Table) -> None:
+        """Bring a table's snapshot up to date, if it has one."""
+        if files.exists(self.spark, self.snapshot_folder(table.name)):
+            self.write_snapshot(table.name, self.read(table))
+
     def read_snapshot(self, table: Table) -> DataFrame:
         """A table's typed rows, from its snapshot alone."""
         return read_csv(self.spark, self.snapshot_folder(table.name), table.schema)
@@ -148,6 +157,20 @@ class Store:
     def _data_folder(self, table: Table) -> str:
         return f"{self._folder(table)}/{_EDITION}={_CURRENT}"
 
+    def _declare_database(self) -> None:
+        self._sql("CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", path=self.root)
+        location = self.spark.catalog.getDatabase(self.database).locationUri
+        if self.root not in (location, files.absolute(self.spark, unquote(location))):
+            raise ValueError(f"Database {self.database} belongs to {location}, not {self.root}")
+
+    def _declare_contents(self) -> None:
+        stored = [t for t in ALL_TABLES if files.exists(self.spark, self._data_folder(t))]
+        for table in stored:
+            self._declare(table)
+        if len(stored) == len(ALL_TABLES):
+            for name, query in self._recorded_views().items():
+                self._sql(f"CREATE VIEW IF NOT EXISTS {{database}}.{name} AS {query}")
+
     def _declare(self, table: Table) -> None:
         """Make the catalog show the table's folder as it is now."""
         if self.has(table.name):
@@ -160,6 +183,12 @@ class Store:
             path=self._data_folder(table),
         )
 
+    def _recorded_views(self) -> dict[str, str]:
+        return json.loads(files.read_text(self.spark, f"{self.root}/views.json") or "{}")
+
+    def _record_views(self, views: dict[str, str]) -> None:
+        files.write_text(self.spark, f"{self.root}/views.json", json.dumps(views))
+
     def _sql(self, statement: str, **arguments: str) -> DataFrame:
         return self.spark.sql(statement.format(database=f"`{self.database}`"), arguments or None)
 

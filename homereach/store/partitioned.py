@@ -10,6 +10,8 @@ from homereach import files
 from homereach.functions.literals import constant_rows
 from homereach.model.tables import Table
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -23,13 +25,14 @@ class PartitionedTable:
         """The rows as they are now; none if nothing was written yet."""
         return self._read_folders([self.path])
 
-    def read_partitions(self, values: Iterable[date | int]) -> DataFrame:
+    def read_partitions(self, values: Iterable[date | int | None]) -> DataFrame:
         """The rows that have one of these values in the first partition column.
 
         The other partitions are not even listed, so the cost doesn't grow with the table's age.
         """
         column = self.table.partitions[0]
-        return self._read_folders([f"{self.path}/{column}={value}" for value in values])
+        names = (_NULL_PARTITION if value is None else value for value in values)
+        return self._read_folders([f"{self.path}/{column}={name}" for name in names])
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others untouched.

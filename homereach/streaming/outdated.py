@@ -79,7 +79,8 @@ def flag_outdated_answers(
             usable(checked_updates(feed)).withColumnRenamed("received_at", "at"),
         ]
     ).withColumns({"day": F.to_date("at"), "month": F.trunc(F.to_date("at"), "month")})
-    distinct = runner.once_each(both, ZIP_EVENTS.key, "at", options)
+    timed = both.dropna(subset=["at"])
+    distinct = runner.once_each(timed, ZIP_EVENTS.key, "at", options)
     return runner.start(distinct, store, OUTDATED_ANSWERS.name, pair, options)
 
 

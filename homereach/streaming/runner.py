@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from homereach.operators.joins import skew_join
 from homereach.sources.inputs import DECLARED_SCHEMAS
 from homereach.store.catalog import Store
 from homereach.store.partitioned import PartitionedTable
@@ -40,7 +41,9 @@ class StreamOptions:
         How long to remember ids for dropping redelivered rows, such as '45 days'; later rows may
         be lost. By default every id is remembered, and no row is too late.
     ``tasks``
-        Its number of shuffle partitions, which the first start fixes. By default the session's.
+        Its number of shuffle partitions. By default the session's.
+
+    A stream's first start fixes its ``tasks``, and whether it has a ``max_lateness``.
     """
 
     interval: str | None = None
@@ -113,8 +116,9 @@ def accumulate_batch(
     groups = dict.fromkeys([*totals.table.key, *partitions])
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        # At most one row for each touched partition.
         done = stored.where(F.col(BATCH_ID) == batch_id).select(partitions).distinct()
-        pending = changes.join(F.broadcast(done), partitions, "left_anti")
+        pending = skew_join(changes, F.broadcast(done), partitions, "left_anti", match_nulls=True)
         both = stored.unionByName(pending.withColumn(BATCH_ID, F.lit(batch_id)))
         return both.groupBy(*groups).agg(*aggregates, F.max(BATCH_ID).alias(BATCH_ID))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from homereach.history.series import VALUE_HISTORY, MonthlySeries, store_history
 from homereach.model.scoring import INDEX, RATIOS, TIER
-from homereach.model.tables import METRICS, ZIPS, current_tables
+from homereach.model.tables import METRICS, RENTS, ZIPS, current_tables
 from homereach.operators.joins import skew_join
 from homereach.operators.ordering import first_row
 from homereach.plans.refresh import trial_store
@@ -81,6 +81,7 @@ def rescore(
     scores = stored_scores(store, ["median_home_value", *RATIOS])
     scores = materialize(scores.join(old_tiers, "zip", "left"))
     store.replace(METRICS, scores)
+    concurrently(store.spark, (partial(store.renew_snapshot, t) for t in (ZIPS, RENTS, METRICS)))
     return scores.select("zip", "median_home_value", INDEX, TIER, "old_tier")
 
 

@@ -59,8 +59,9 @@ def test_a_stream_catches_up_with_its_landing_folder(refreshed, small_data, tmp_
 
 
 def test_audit_and_export(spark, refreshed, small_data, tmp_path, capsys):
-    run("audit", "--store", refreshed.root)
-    assert "1|2|3|4|5" in capsys.readouterr().out
+    run("audit", "--store", refreshed.root, "--database", "audited_later")
+    audit = capsys.readouterr().out
+    assert (audit.count("true"), audit.count("false")) == (8, 0)
     run("export", tmp_path, "--store", refreshed.root)
     exported = capsys.readouterr().out.strip()
     assert_matches_sql(read_records(spark, exported), small_data, JSON_RECORDS)
@@ -71,7 +72,8 @@ def test_a_store_is_rescored_and_then_refreshed_from_deliveries(store, small_dat
     run("refresh", *where)
     run("rescore", "2022-12-31", *where)
     tiers = ["zip", "affordability_tier"]
-    assert_columns_match_sql(store.read(METRICS), tiers, small_data, updates_sql.RESCORED)
+    for metrics in (store.read(METRICS), store.read_snapshot(METRICS)):
+        assert_columns_match_sql(metrics, tiers, small_data, updates_sql.RESCORED)
     run("refresh-year", 2023, *where)
     assert_matches_sql(store.read(METRICS), small_data, DELIVERED_METRICS)
     assert not store.read_quarantine("source_files").isEmpty()
@@ -79,7 +81,8 @@ def test_a_store_is_rescored_and_then_refreshed_from_deliveries(store, small_dat
 
 def test_histories_are_backfilled_and_merged_into(store, small_data):
     where = ("--store", store.root, "--data", small_data)
-    run("backfill", *where)
+    run("backfill-tiers", *where)
+    run("load-history", *where)
     run("merge-history", 1, *where)
     assert_matches_sql(store.partitioned(METRICS_HISTORY).read(), small_data, MONTHLY_TIERS)
     history, columns = store.partitioned(VALUE_HISTORY).read(), ["zip", "month_end", "home_value"]

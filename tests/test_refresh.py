@@ -164,12 +164,21 @@ def test_conflicting_keys_are_refused_before_anything_is_dropped(refreshed, sour
     assert_complete(store)
 
 
-def test_a_stopped_refresh_runs_no_later_stage_and_can_be_run_again(spark, store, sources):
+def test_a_source_without_rows_does_not_wipe_the_store(refreshed, sources):
+    store, _ = refreshed
+    with pytest.raises(ValueError, match="no rows for zip_info"):
+        refresh(store, replace(sources, homes=sources.homes.limit(0)))
+    assert_complete(store)
+
+
+def test_a_stopped_refresh_runs_no_later_stage_and_can_be_run_again(spark, refreshed, sources):
+    store, _ = refreshed
     with pytest.raises(RefreshStopped):
         refresh(store, sources, stop_before({RENTS.name, INCOMES.name}))
     filled = {name for name, count in stages.row_counts(store).items() if count}
     assert filled == {STATES.name, COUNTIES.name, ZIPS.name}
     assert not store.has(VIEW_NAME)
+    assert not Store(spark, store.root, database="opened_meanwhile").has(VIEW_NAME)
     refresh(Store(spark, store.root), sources)
     assert_complete(store)
 

@@ -83,7 +83,7 @@ def test_headers_are_judged_one_by_one(spark):
     files = deliveries(
         spark,
         '\ufeff"2023-12-31", CountyName ,"a,b",METRO,"State",city,regionname,2023-01-31\r\n',
-        "regionname,city,state,metro,countyname,2023",
+        'regionname,city,state,metro,countyname,2023,"2023-12-31" margin',
         "state,regionname,2023-12",
         None,
     ).union(deliveries(spark, HOMES_HEADER, source_name="weather"))
@@ -139,6 +139,16 @@ def test_files_on_disk_with_different_months_are_not_mixed_up(spark, tmp_path):
         read_release_csv(spark, str(tmp_path)).collect()
 
 
+def test_a_release_may_have_short_lines_but_no_long_ones(spark, tmp_path):
+    release = tmp_path / "release.csv"
+    release.write_text(f"{HOMES_HEADER},2023-10-31\n1,a,b,c,d,10,9\n2,short\n")
+    homes = typed_homes(read_release_csv(spark, str(release)))
+    assert tuples(homes, "zip", "median_home_value") == [("00001", 10), ("00002", None)]
+    release.write_text(f"{HOMES_HEADER},2023-10-31\n1,unquoted, comma,b,c,d,10,9\n")
+    with pytest.raises(Exception, match="MALFORMED_CSV_RECORD"):
+        typed_homes(read_release_csv(spark, str(release))).collect()
+
+
 def test_only_complete_responses_with_the_exact_header_are_decoded(spark):
     header, row = '["NAME","B19013_001E","state","county"]', '["A, B","1","01","003"]'
     sound = f"[{header},{row}]"

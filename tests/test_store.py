@@ -61,17 +61,22 @@ def test_another_catalog_finds_the_stored_rows_but_not_the_dropped(spark, tmp_pa
     assert reopened.read(ZIPS).isEmpty()
 
 
+def test_a_database_cannot_be_shared_by_two_folders(spark, store, tmp_path):
+    with pytest.raises(ValueError, match="belongs to"):
+        Store(spark, str(tmp_path / "other"), store.database)
+
+
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, store):
     table = store.partitioned(MONTHLY)
     assert table.read().isEmpty()
-    table.replace_partitions(frame(spark, MONTHLY.schema, [(1, "a"), (2, "b")]))
+    table.replace_partitions(frame(spark, MONTHLY.schema, [(1, "a"), (2, "b"), (None, "x")]))
     untouched = {path for path in table.read().inputFiles() if "month=1" in path}
-    changes = frame(spark, MONTHLY.schema, [(2, "c"), (3, "d")])
+    changes = frame(spark, MONTHLY.schema, [(2, "c"), (3, "d"), (None, "y")])
 
     with pytest.raises(Exception, match="lost"):
         table.merge(changes, lambda stored, new: failing_midway(stored.union(new), "name"))
     table.merge(changes, lambda stored, new: stored.union(new))
-    assert tuples(table.read()) == [(1, "a"), (2, "b"), (2, "c"), (3, "d")]
+    assert tuples(table.read()) == list(zip([1, 2, 2, 3, None, None], "abcdxy"))
     assert untouched < set(table.read().inputFiles())
 
 

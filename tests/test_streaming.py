@@ -94,7 +94,8 @@ def test_a_pair_is_found_once_whichever_row_comes_second(store, deliver):
     deliver(job, zip_requests=[(1, NOON, "1")], home_value_updates=[update(1, HOUR)])
     updates = [update(1, HOUR), update(2, 24 * HOUR), update(3, too_late), update(4, 0 * HOUR)]
     deliver(job, crash=True, zip_requests=[(1, NOON, "1")], home_value_updates=updates)
-    deliver(job, zip_requests=[(2, NOON + 2 * HOUR, "00001"), (3, NOON)], home_value_updates=[])
+    late = [(2, NOON + 2 * HOUR, "00001"), (3, NOON, None), (4, None, "1")]
+    deliver(job, zip_requests=late, home_value_updates=[])
     pairs = store.partitioned(OUTDATED_ANSWERS).read()
     assert tuples(pairs, "request_id", "update_id") == [(1, 1), (1, 2), (2, 2), (2, 3)]
 
