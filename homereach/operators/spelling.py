@@ -50,7 +50,7 @@ def near_spellings(typed: DataFrame, known: DataFrame, by: Sequence[str]) -> Dat
 
 def _with_blanked_pairs(names: DataFrame) -> DataFrame:
     last = F.lit(_SEGMENTS - 1)
-    spread = names.repartition(shuffle_tasks(names.sparkSession), *names.columns)
+    spread = names.repartition(shuffle_tasks(names.sparkSession), F.xxhash64(*names.columns))
     return spread.withColumn("_first", F.explode(F.sequence(F.lit(0), last - 1))).withColumn(
         "_second", F.explode(F.sequence(F.col("_first") + 1, last))
     )

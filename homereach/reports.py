@@ -5,7 +5,7 @@ from homereach.history import price_index, spread, tiers, trends
 from homereach.learning import forecast, segments, values
 from homereach.learning.tiers import predict_missing_tiers
 from homereach.model import scoring
-from homereach.quality import coverage, crosswalk, integrity, matching, outliers, parsing
+from homereach.quality import coverage, crosswalk, integrity, matching, outliers, parsing, recovery
 from homereach.serving import lookups, texts, top_lists
 
 REPORTS = {
@@ -26,6 +26,7 @@ REPORTS = {
         matching.county_name_suggestions,
         crosswalk.county_code_crosswalk,
         crosswalk.recoded_zip_scores,
+        recovery.recovered_zip_scores,
         integrity.orphan_keys,
         coverage.scoring_audit,
         coverage.unscored_zip_reasons,

@@ -24,25 +24,13 @@ state_lists AS (
 )
 """
 
-VIEW_ROWS = f"{WITH_VIEW} SELECT * FROM view_rows"
-
-ONE_ZIP = f"{WITH_VIEW} SELECT * FROM first_answers WHERE zip = '00417'"
-
-TOP_OF_ONE_STATE = f"""
-{WITH_VIEW} SELECT * FROM state_lists WHERE state_name = 'veldoria' AND position <= 10
-"""
-
-JSON_RECORDS = f"{WITH_VIEW} SELECT *, 10 AS member_count FROM answers"
-
-TIMED_ANSWERS = f"""
+ZIP_ANSWERS = f"""
 {WITH_VIEW}
-SELECT request_id, requested_at, requests.zip, first_answers.zip IS NOT NULL AS found,
+SELECT request_id, requests.zip, first_answers.zip IS NOT NULL AS found,
        first_answers.* EXCLUDE (zip)
 FROM ({REQUESTS}) AS requests LEFT JOIN first_answers ON requests.zip = first_answers.zip
 """
 
-ZIP_ANSWERS = f"SELECT * EXCLUDE (requested_at) FROM ({TIMED_ANSWERS})"
-
 TOP_LIST_ANSWERS = f"""
 {WITH_VIEW},
 asked AS (

@@ -2,8 +2,20 @@
 
 from homereach.functions.sql import index, ordered_mean, tier_among
 from homereach.model.sql import WITH_SCORES
+from homereach.serving.sql import ZIP_ANSWERS
 from homereach.sources.sql import RENT_RECORDS, REQUESTS, USABLE_UPDATES
 
+LATEST_VALUES = f"""
+SELECT zip, month_end, home_value, published_at, update_id FROM ({USABLE_UPDATES})
+QUALIFY row_number() OVER (
+    PARTITION BY zip ORDER BY month_end DESC, published_at DESC, update_id DESC) = 1
+"""
+
+TIMED_ANSWERS = f"""
+SELECT request_id, requested_at, answers.* EXCLUDE (request_id)
+FROM ({ZIP_ANSWERS}) AS answers JOIN ({REQUESTS}) AS requests USING (request_id)
+"""
+
 DAILY_DEMAND = f"""
 {WITH_SCORES}
 SELECT requested_at::DATE AS day, affordability_index IS NOT NULL AS found, state_name,

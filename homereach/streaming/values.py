@@ -66,17 +66,16 @@ class TierWatch:
         inputs = ("zip", "median_home_value", "fmr_2br", "median_household_income")
         areas = materialize(join_areas(tables).select(*inputs))
         scores = tier_zips(score_areas(areas))
-        self._areas = areas.drop("median_home_value")
-        self._tiers = scores.select("zip", F.col(TIER).alias("stored_tier"))
+        tiers = scores.select("zip", F.col(TIER).alias("stored_tier"))
+        self._areas = materialize(skew_join(areas.drop("median_home_value"), tiers, ["zip"]))
         self._scale = tier_ceilings(scores)
 
     def alerts(self, updates: DataFrame) -> DataFrame:
         """Of distinct, usable updates, those whose value would put the ZIP in another tier."""
         values = updates.withColumnRenamed("home_value", "median_home_value")
         scored = score_areas(skew_join(values, self._areas, ["zip"]))
-        indexes = average_by_zip(scored, by=["update_id", "month_end"])
         return (
-            skew_join(indexes, self._tiers, ["zip"])
+            average_by_zip(scored, by=["update_id", "month_end", "stored_tier"])
             .withColumn("new_tier", tier_on_scale(F.col(INDEX), self._scale))
             .where(F.col("new_tier") != F.col("stored_tier"))
             .withColumnRenamed(INDEX, "new_index")

@@ -3,6 +3,7 @@
 from homereach.history.sql import VALUE_HISTORY
 from homereach.model.sql import ZIP_SCORES, scoring, source_tables
 from homereach.sources.sql import CLEAN_RENTS, NEWEST_MONTH, RENT_NOTICES, USABLE_UPDATES
+from homereach.streaming.sql import LATEST_VALUES
 
 _RENT_COLUMNS = "hud_area_name, fips, fmr_1br, fmr_2br, fmr_3br"
 _HAS_KEY = "hud_area_name IS NOT NULL AND fips IS NOT NULL"
@@ -55,12 +56,6 @@ SELECT zip, month_end, coalesce(winners.home_value, stored.home_value) AS home_v
 FROM ({VALUE_HISTORY}) AS stored FULL JOIN winners USING (zip, month_end)
 """
 
-LATEST_VALUES = f"""
-SELECT zip, month_end, home_value, published_at, update_id FROM ({USABLE_UPDATES})
-QUALIFY row_number() OVER (
-    PARTITION BY zip ORDER BY month_end DESC, published_at DESC, update_id DESC) = 1
-"""
-
 RESCORED = f"""
 WITH {source_tables()},
 new_rents AS ({MERGED_RENTS}),

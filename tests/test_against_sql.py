@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns what that SQL does."""
 
+import re
+
 import pytest
 
 from homereach.analysis import alternatives, demand, markets, places, scenarios, years
@@ -25,8 +27,12 @@ from homereach.updates import rents, values
 from homereach.updates import sql as updates_sql
 from tests.comparing import assert_matches_sql
 
+DOES_NOT_SCALE = re.compile(
+    r"Cartesian|NestedLoopJoin|Python|Pandas|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
+)
+
 KEYS_CHECKED = {
-    refresh.full_refresh: serving_sql.VIEW_ROWS,
+    refresh.full_refresh: plans_sql.VIEW_ROWS,
     refresh.load_source_tables: plans_sql.SOURCE_TABLE_ROWS,
     refresh.refresh_restart: plans_sql.STORED_ZIPS,
 }
@@ -44,11 +50,11 @@ KEYS_UNCHECKED = {
     scoring.score_zip_areas: model_sql.AREA_SCORES,
     scoring.zip_scores: model_sql.ZIP_SCORES,
     refresh.load_metrics: plans_sql.LABELLED_METRICS,
-    refresh.publish_serving_view: serving_sql.VIEW_ROWS,
+    refresh.publish_serving_view: plans_sql.VIEW_ROWS,
     refresh.reset_store: plans_sql.COLUMNS_AFTER_RESET,
-    publish.zip_lookup: serving_sql.ONE_ZIP,
-    publish.top_zips_export: serving_sql.TOP_OF_ONE_STATE,
-    publish.json_records_export: serving_sql.JSON_RECORDS,
+    publish.zip_lookup: plans_sql.ONE_ZIP,
+    publish.top_zips_export: plans_sql.TOP_OF_ONE_STATE,
+    publish.json_records_export: plans_sql.JSON_RECORDS,
     publish.csv_snapshot_restore: plans_sql.RESTORED_ROWS,
     publish.load_audit: plans_sql.STORE_AUDIT,
     lookups.zip_lookup_batch: serving_sql.ZIP_ANSWERS,
@@ -91,8 +97,8 @@ KEYS_UNCHECKED = {
     rents.rent_versions: updates_sql.RENT_VERSIONS,
     values.upsert_value_history: updates_sql.MERGED_HISTORY,
     values.incremental_rescore: updates_sql.RESCORED,
-    stream_latest_values: updates_sql.LATEST_VALUES,
-    stream_zip_lookups: serving_sql.TIMED_ANSWERS,
+    stream_latest_values: streaming_sql.LATEST_VALUES,
+    stream_zip_lookups: streaming_sql.TIMED_ANSWERS,
     stream_daily_demand: streaming_sql.DAILY_DEMAND,
     stream_file_ingest: streaming_sql.YEARLY_RENTS,
     stream_tier_alerts: streaming_sql.TIER_ALERTS,
@@ -112,5 +118,8 @@ def test_job_refuses_repeated_keys(spark, rough_data, job):
 
 
 @pytest.mark.parametrize("job", KEYS_UNCHECKED)
-def test_job_on_rough_input(spark, rough_data, job):
-    assert_matches_sql(job(spark, rough_data), rough_data, KEYS_UNCHECKED[job])
+def test_job_on_rough_input(spark, rough_data, job, capsys):
+    result = job(spark, rough_data)
+    result.explain()
+    assert not DOES_NOT_SCALE.search(capsys.readouterr().out)
+    assert_matches_sql(result, rough_data, KEYS_UNCHECKED[job])

@@ -9,10 +9,9 @@ from homereach.history.series import VALUE_HISTORY
 from homereach.history.sql import MONTHLY_TIERS
 from homereach.history.tiers import METRICS_HISTORY
 from homereach.model.tables import METRICS
-from homereach.plans.sql import DELIVERED_METRICS
+from homereach.plans.sql import DELIVERED_METRICS, JSON_RECORDS
 from homereach.quality.sql import MATCH_TOTALS
 from homereach.serving.exports import read_records
-from homereach.serving.sql import JSON_RECORDS, TIMED_ANSWERS
 from homereach.store.catalog import Store
 from homereach.streaming import sql as streaming_sql
 from homereach.streaming.deliveries import YEARLY_RENTS
@@ -23,9 +22,9 @@ from homereach.updates import sql as updates_sql
 from tests.comparing import assert_matches_sql
 
 STREAM_RESULTS = {
-    "latest-values": (LATEST_VALUES, updates_sql.LATEST_VALUES),
+    "latest-values": (LATEST_VALUES, streaming_sql.LATEST_VALUES),
     "tier-alerts": (TIER_ALERTS, streaming_sql.TIER_ALERTS),
-    "lookups": (ANSWERED_REQUESTS, TIMED_ANSWERS),
+    "lookups": (ANSWERED_REQUESTS, streaming_sql.TIMED_ANSWERS),
     "demand": (DAILY_DEMAND, streaming_sql.DAILY_DEMAND),
     "outdated-answers": (OUTDATED_ANSWERS, streaming_sql.OUTDATED_ANSWERS),
     "rent-files": (YEARLY_RENTS, streaming_sql.YEARLY_RENTS),

@@ -1,6 +1,7 @@
 import itertools
 import sys
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,6 +113,13 @@ def test_scratch_tables_are_shared_and_go_with_their_scope(spark):
     assert kept.count() == 3
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     done = []
     with pytest.raises(ZeroDivisionError):
