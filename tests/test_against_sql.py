@@ -1,6 +1,7 @@
 """Every job whose result SQL can state returns what that SQL does."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -106,6 +107,16 @@ KEYS_UNCHECKED = {
 }
 
 
+@pytest.fixture(scope="module")
+def started_jobs(request, spark, rough_data):
+    """Run the selected jobs a few at a time; one alone leaves most cores idle on tiny input."""
+    tests = (test for test in request.session.items if "started_jobs" in test.fixturenames)
+    pool = ThreadPoolExecutor(max_workers=4)
+    jobs = (test.callspec.params["job"] for test in tests)
+    yield {job: pool.submit(job, spark, rough_data) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", KEYS_CHECKED)
 def test_job_on_sound_keys(spark, small_data, job):
     assert_matches_sql(job(spark, small_data), small_data, KEYS_CHECKED[job])
@@ -118,8 +129,8 @@ def test_job_refuses_repeated_keys(spark, rough_data, job):
 
 
 @pytest.mark.parametrize("job", KEYS_UNCHECKED)
-def test_job_on_rough_input(spark, rough_data, job, capsys):
-    result = job(spark, rough_data)
+def test_job_on_rough_input(rough_data, started_jobs, job, capsys):
+    result = started_jobs[job].result()
     result.explain()
     assert not DOES_NOT_SCALE.search(capsys.readouterr().out)
     assert_matches_sql(result, rough_data, KEYS_UNCHECKED[job])
