@@ -111,7 +111,7 @@ def decode_income_responses(
 
 
 def income_snapshots(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Snapshot the cleaned incomes of every survey year, and return them as read back."""
+    """Snapshot the cleaned incomes of every year, and return them as read back."""
     store = Store.at(spark, root)
     rows = accept_responses(store, read_input(spark, data_dir, "income_responses"), "all")
     return snapshot_income_by_year(store, rows.income())

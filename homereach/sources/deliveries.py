@@ -124,7 +124,7 @@ def _explode_lines(checked: DataFrame) -> DataFrame:
 
 
 def _split_fields(lines: DataFrame) -> DataFrame:
-    """Judge each line, and keep the ``fields`` that its source needs, in their declared order."""
+    """Check each line, and keep the ``fields`` that its source needs, in their declared order."""
     line, found = F.col("line"), F.col("found")
     reason = (
         F.when(F.col("status") != "ok", F.col("status"))

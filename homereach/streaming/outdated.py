@@ -65,6 +65,7 @@ def flag_outdated_answers(
 
     def pair(batch: DataFrame, batch_id: int) -> None:
         runner.append_batch(events, batch, batch_id)
+        # A batch's days are bounded by the calendar, however many rows it has.
         days = [row.day for row in batch.select("day").distinct().collect()]
         reach = {day + timedelta(days=step) for day in days for step in (-1, 1)}
         months = events.read_partitions({day.replace(day=1) for day in reach})
