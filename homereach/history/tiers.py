@@ -19,7 +19,7 @@ from homereach.operators.ranking import percentile_borders
 from homereach.sources.inputs import read_input
 from homereach.store.catalog import Store
 from homereach.store.partitioned import PartitionedTable
-from homereach.workspace import materialize
+from homereach.workspace import materialize, shuffle_tasks
 
 METRICS_HISTORY = Table(
     "metrics_history",
@@ -55,7 +55,9 @@ def monthly_indexes(tables: Tables, series: MonthlySeries) -> MonthlySeries:
         "zip", F.transform("values", mean_index).alias("values")
     )
     if many is not None:
-        valued = series.exploded(skew_join(many, series.rows, ["zip"]), name="median_home_value")
+        # The join leaves a ZIP's rows together, so deal them out before months multiply them.
+        dealt = skew_join(many, series.rows, ["zip"]).repartition(shuffle_tasks(many.sparkSession))
+        valued = series.exploded(dealt, name="median_home_value")
         by_month = average_by_zip(score_areas(valued), by=["slot"]).groupBy("zip")
         in_one_row = series.per_slot(f"max(if(slot = {{slot}}, {INDEX}, NULL))")
         indexes = indexes.unionByName(by_month.agg(in_one_row.alias("values")))
