@@ -29,9 +29,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 def discard(spark: SparkSession, path: str) -> None:

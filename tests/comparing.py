@@ -23,11 +23,9 @@ INPUTS = (
 def run_sql(data_dir: str, query: str, **results: DataFrame) -> pa.Table:
     """Run a query over the inputs in ``data_dir`` and any named Spark results."""
     with duckdb.connect() as connection:
-        for name in INPUTS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(pattern)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(pattern)).create_view(path.stem)
         for name, rows in results.items():
             connection.register(name, rows.toArrow())
         return connection.sql(query).to_arrow_table()
