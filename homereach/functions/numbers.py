@@ -14,6 +14,9 @@ _UNTIDY_NUMERAL = r"(?U)\A\s*([0-9.eE+-]+)\s*\z"
 
 # Room for every decimal that a double can have.
 _OPTIONAL_DECIMALS = "0." + "#" * 340
+# Room for its up to 309 whole digits.
+_GROUPS, _GROUP_DIGITS = 18, 18
+_GROUP_BASE = 10**_GROUP_DIGITS
 
 
 def finite(value: Column) -> Column:
@@ -47,9 +50,39 @@ def number(text: Column | str) -> Column:
 
 def with_two_decimals(value: Column) -> Column:
     """Text with two decimals. The exact double is rounded, ties to even: 0.125 gives '0.12'."""
-    return F.call_function("format_number", value, F.lit("0.00"))
+    # Spark prints the shortest digits that identify a double, which in a large one stop before
+    # the cents. There the whole part and the fraction are printed separately.
+    cents = _formatted(value % 1, "0.00").cast("decimal(3, 2)")
+    return (
+        F.when(F.abs(value) < 1e12, _formatted(value, "0.00"))
+        .when(F.abs(value) < 2.0**62, (value.cast("long") + cents).cast("string"))
+        .when(value.isNotNull(), F.concat(_all_digits(value), F.lit(".00")))
+    )
 
 
 def with_fewest_decimals(value: Column) -> Column:
     """Text without an exponent, and without decimals if the value is whole."""
-    return F.call_function("format_number", value + 0.0, F.lit(_OPTIONAL_DECIMALS))
+    return _formatted(value + 0.0, _OPTIONAL_DECIMALS)
+
+
+def _formatted(value: Column, pattern: str) -> Column:
+    return F.call_function("format_number", value, F.lit(pattern))
+
+
+def _all_digits(huge: Column) -> Column:
+    """A double beyond 64-bit integers, spelt out by doubling its mantissa in groups of digits."""
+
+    def doubled(groups: Column, _: Column) -> Column:
+        def with_carry(group: Column, at: Column) -> Column:
+            carry = F.when(2 * F.get(groups, at + 1) >= _GROUP_BASE, 1).otherwise(0)
+            return 2 * group % _GROUP_BASE + carry
+
+        return F.transform(groups, with_carry)
+
+    doublings = F.floor(F.log2(F.abs(huge))) - 55
+    mantissa = (F.abs(huge) / F.pow(F.lit(2), doublings)).cast("long")
+    start = F.array_append(F.array_repeat(F.lit(0).cast("long"), _GROUPS - 1), mantissa)
+    groups = F.aggregate(F.sequence(F.lit(1), doublings), start, doubled)
+    spelt = F.transform(groups, lambda group: F.lpad(group.cast("string"), _GROUP_DIGITS, "0"))
+    sign = F.when(huge < 0, "-").otherwise("")
+    return F.concat(sign, F.ltrim(F.array_join(spelt, ""), F.lit("0")))

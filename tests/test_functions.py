@@ -81,6 +81,15 @@ def test_amounts_are_shown_as_python_would(spark):
     assert fewest == [f"{Decimal(repr(amount)).normalize():f}" for amount in amounts]
 
 
+def test_huge_amounts_show_their_exact_digits(spark):
+    chance = random.Random(5)
+    amounts = [1e15 + 0.25, -1e15 - 0.125, 1e12 + 0.999, 2.0**62, -1e23, 1.7976931348623157e308]
+    amounts += [chance.uniform(-1, 1) * 10.0**power for power in [*range(10, 22)] * 50]
+    amounts += [chance.random() * 10.0**power for power in range(22, 309)]
+    shown = evaluate(spark, numbers.with_two_decimals(F.col("x")), [*amounts, None], "double")
+    assert shown == [*(f"{amount:.2f}" for amount in amounts), None]
+
+
 @pytest.mark.parametrize(
     ("value", "rent", "income", "index"),
     [
