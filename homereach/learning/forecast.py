@@ -1,7 +1,7 @@
 """Forecasts of home values from each ZIP's recent growth.
 
 For every horizon one regression, shared by all ZIPs, learns how growth over the last months
-carries on. It is trained on earlier starting months whose outcome was known at the time of the
+carries on. It is trained on every starting month whose outcome was known at the time of the
 forecast, so a backtest sees nothing of the months that it predicts.
 """
 
@@ -24,7 +24,6 @@ RUNS = {"live": 0, "backtest": 3}
 
 _LOOKBACKS = {f"growth_{months}": months for months in (1, 2, 3, 6, 12)}
 _FEATURES = (*_LOOKBACKS, "growth_a_year_ago")
-_TRAINING_STARTS = 2
 # Faster change, in logarithms per month, is taken for an error in the data and held back.
 _FASTEST_GROWTH = 0.05
 
@@ -38,7 +37,7 @@ def forecast(series: MonthlySeries) -> DataFrame:
     tasks = rows.select("*", F.inline(listed).alias("run", "horizon", "start"))
     start, horizon = F.col("start"), F.col("horizon")
 
-    earlier_starts = F.sequence(start - horizon - _TRAINING_STARTS + 1, start - horizon)
+    earlier_starts = F.when(start >= horizon, F.sequence(F.lit(0), start - horizon))
     examples = _with_features(tasks.withColumn("start", F.explode(earlier_starts)))
     examples = examples.withColumn("label", _growth(start, start + horizon))
     models = fitting.least_squares(examples, _FEATURES, "label", by=["run", "horizon"])
