@@ -67,6 +67,11 @@ def apply_crosswalk(sources: Sources, crosswalk: DataFrame) -> Sources:
     return replace(sources, rents=recoded)
 
 
+def weakest_method() -> Column:
+    """Aggregate: the weakest ``method`` among some links, so that a guess never passes as proof."""
+    return F.max_by("method", _weakness()).alias("recode_method")
+
+
 def _clues_to_lost(lost: DataFrame) -> DataFrame:
     code = F.col("fips").cast("long")
     following = zero_padded(F.when(code % 2 == 1, code + 1).cast("string"), 5)
@@ -107,7 +112,11 @@ def _strongest_evidence(lost: DataFrame, spare: DataFrame) -> DataFrame:
     offers = spare.groupBy(*clue).agg(F.min("fips").alias("least"), F.max("fips").alias("greatest"))
     only_code = F.when(F.min("least") == F.max("greatest"), F.min("least")).alias("income_fips")
     evidence = skew_join(lost, offers, clue).groupBy("fips", "method").agg(only_code)
-    return first_row(evidence, ["fips"], [F.array_position(F.lit(list(METHODS)), F.col("method"))])
+    return first_row(evidence, ["fips"], [_weakness()])
+
+
+def _weakness() -> Column:
+    return F.array_position(F.lit(list(METHODS)), F.col("method"))
 
 
 def county_code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +129,15 @@ def county_code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recoded_zip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """National scores once recoded counties are linked; ``recoded`` marks the ZIPs gained."""
+    """National scores once recoded counties are linked.
+
+    ``recoded`` marks the ZIPs gained, and ``recode_method`` names the weakest evidence behind
+    their county's link.
+    """
     crosswalk = materialize(county_code_crosswalk(spark, data_dir))
     sources = apply_crosswalk(Sources.current(spark, data_dir), crosswalk)
     scores = score_zips(normalize(sources), ["fips"]).select("zip", "fips", INDEX, TIER)
-    new_codes = crosswalk.select(F.col("income_fips").alias("fips"), F.lit(True).alias("recoded"))
-    return skew_join(scores, new_codes.distinct(), ["fips"], "left").fillna({"recoded": False})
+    new_codes = crosswalk.groupBy(F.col("income_fips").alias("fips")).agg(
+        F.lit(True).alias("recoded"), weakest_method()
+    )
+    return skew_join(scores, new_codes, ["fips"], "left").fillna({"recoded": False})

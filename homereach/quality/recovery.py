@@ -21,7 +21,7 @@ from homereach.model.scoring import (
 )
 from homereach.model.tables import normalize
 from homereach.operators.joins import skew_join
-from homereach.quality.crosswalk import apply_crosswalk, county_code_crosswalk
+from homereach.quality.crosswalk import apply_crosswalk, county_code_crosswalk, weakest_method
 from homereach.quality.matching import suggest_counties
 from homereach.sources.cleaning import Sources, match_counties
 from homereach.sources.inputs import read_input
@@ -53,7 +53,8 @@ def score_repaired(
 
     homes = skew_join(homes, suggestions, ["state", "county"], "left")
     homes = homes.withColumn("rent_fips", F.coalesce("fips", "suggested_fips"))
-    homes = skew_join(homes, crosswalk.select("rent_fips", "income_fips"), ["rent_fips"], "left")
+    links = crosswalk.select("rent_fips", "income_fips", "method").dropna()
+    homes = skew_join(homes, links, ["rent_fips"], "left")
     homes = skew_join(homes, recent, ["zip"], "left").withColumns(
         {
             "fips": F.coalesce("income_fips", "rent_fips"),
@@ -64,9 +65,9 @@ def score_repaired(
 
     areas = skew_join(homes, county_areas(normalize(apply_crosswalk(sources, crosswalk))), ["fips"])
     used = [(F.count(column) > 0).alias(repair) for repair, column in REPAIRS.items()]
-    repaired = average_by_zip(score_areas(areas), ["fips"], also=used)
-    tier = tier_on_scale(F.col(INDEX), tier_ceilings(scores))
-    return repaired.select("zip", "fips", INDEX, tier.alias("provisional_tier"), *REPAIRS)
+    repaired = average_by_zip(score_areas(areas), ["fips"], also=[*used, weakest_method()])
+    tier = tier_on_scale(F.col(INDEX), tier_ceilings(scores)).alias("provisional_tier")
+    return repaired.select("zip", "fips", INDEX, tier, *REPAIRS, "recode_method")
 
 
 def recovered_zip_scores(spark: SparkSession, data_dir: str, carry_months: int = 3) -> DataFrame:

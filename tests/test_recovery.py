@@ -37,8 +37,8 @@ def test_each_repair_and_their_combination_give_a_provisional_score(spark, tmp_p
 
     cheap, dear = (pytest.approx(100 / 0.68), 5), (pytest.approx(100 / 6.08), 3)
     assert tuples(recovered_zip_scores(spark, str(tmp_path), carry_months=1)) == [
-        ("00003", "01001", *cheap, True, False, False),
-        ("00004", "01120", *cheap, False, True, False),
-        ("00005", "01001", *dear, False, False, True),
-        ("00006", "01120", *cheap, True, True, True),
+        ("00003", "01001", *cheap, True, False, False, None),
+        ("00004", "01120", *cheap, False, True, False, "same_name"),
+        ("00005", "01001", *dear, False, False, True, None),
+        ("00006", "01120", *cheap, True, True, True, "same_name"),
     ]
