@@ -19,7 +19,7 @@ from homereach.functions.numbers import number
 from homereach.functions.text import folded
 from homereach.model.tables import Table
 from homereach.sources.inputs import read_input
-from homereach.sources.layout import SourceLayoutError, period_columns, text_columns
+from homereach.sources.layout import period_columns, text_columns
 from homereach.store.catalog import Store
 from homereach.store.partitioned import PartitionedTable
 
@@ -37,8 +37,8 @@ VALUE_HISTORY = Table(
 class MonthlySeries:
     """One row per ``zip``, with its ``state`` and a ``values`` array that follows ``months``.
 
-    ``months`` has no calendar gaps; ``published`` holds those that the source has a column for.
-    A value is null where the ZIP has none.
+    ``published`` holds the months that the source has a column for. A value is null where the ZIP
+    has none.
     """
 
     rows: DataFrame
@@ -47,11 +47,24 @@ class MonthlySeries:
 
     @classmethod
     def from_wide(cls, raw: DataFrame, only: Collection[date] | None = None) -> "MonthlySeries":
-        """Read the wide source, or ``only`` some months. Where rows disagree, the greatest wins."""
-        periods = period_columns(raw)
-        months = _calendar_months(periods)
-        if only is not None:
-            periods = {day: name for day, name in periods.items() if day in only}
+        """The wide source, or ``only`` some dates, with exactly one slot per calendar month.
+
+        Of several dated columns in one month, the last stands for it. Where a ZIP's rows disagree,
+        the greatest value wins.
+        """
+        dated = period_columns(raw)
+        wanted = [day for day in dated if only is None or day in only]
+        months = _calendar_months([*dated, *wanted])
+        return cls._read(raw, {day: dated[day] for day in wanted if day in months}, months)
+
+    @classmethod
+    def of_every_date(cls, raw: DataFrame) -> "MonthlySeries":
+        """The wide source with a slot for each dated column, for jobs that need no calendar."""
+        dated = period_columns(raw)
+        return cls._read(raw, dated, list(dated))
+
+    @classmethod
+    def _read(cls, raw: DataFrame, periods: dict[date, str], months: list[date]) -> "MonthlySeries":
         text = text_columns(raw, ["regionname", "state", *periods.values()], "home_values")
         typed = text.select(
             cleaned_zip("regionname").alias("zip"),
@@ -91,11 +104,8 @@ class MonthlySeries:
 
 
 def _calendar_months(days: Iterable[date]) -> list[date]:
-    """One date for every month from the first to the last, the given one where there is one."""
-    given = {}
-    for day in days:
-        if given.setdefault(day.year * 12 + day.month - 1, day) != day:
-            raise SourceLayoutError(f"home_values has two period columns in {day:%Y-%m}")
+    """One date for every month from the first to the last, the last given where there is one."""
+    given = {day.year * 12 + day.month - 1: day for day in days}
     months = []
     for count in range(min(given), max(given) + 1):
         year, month = count // 12, count % 12 + 1
@@ -111,7 +121,13 @@ def store_history(store: Store, series: MonthlySeries) -> PartitionedTable:
     return history
 
 
+def load_history(store: Store, data_dir: str) -> PartitionedTable:
+    """`store_history` for every dated column of the current release."""
+    raw = read_input(store.spark, data_dir, "home_values")
+    return store_history(store, MonthlySeries.of_every_date(raw))
+
+
 def home_value_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store every ZIP's monthly values as a long table, and return it."""
-    history = store_history(Store.at(spark, root), MonthlySeries.current(spark, data_dir))
+    history = load_history(Store.at(spark, root), data_dir)
     return history.read().select("zip", "month_end", "home_value")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homereach.history.series import MonthlySeries
-from homereach.operators.joins import skew_join
 from homereach.operators.quantiles import exact_quantiles
 from homereach.sources.cleaning import homes_and_rents, match_counties
 from homereach.workspace import materialize
@@ -19,7 +18,7 @@ _ACCURACY = 1_000
 def county_quartiles(series: MonthlySeries, matched: DataFrame) -> DataFrame:
     """The exact quartiles of each county's ZIP values in every month."""
     members = matched.select("zip", "fips").dropna(subset=["fips"]).distinct()
-    placed = materialize(skew_join(series.rows, members, ["zip"]).select("fips", "values"))
+    placed = materialize(series.rows.join(members, "zip").select("fips", "values"))
     return exact_quantiles(placed, F.col("values"), ["fips"], QUARTILES).select(
         "fips", series.month_at("slot").alias("month_end"), F.col("count").alias("zips"), *QUARTILES
     )

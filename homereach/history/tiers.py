@@ -14,7 +14,7 @@ from homereach.model.scoring import INDEX, average_by_zip, join_areas, score_are
 from homereach.model.tables import Table, Tables, current_tables
 from homereach.operators.groups import split_by_size
 from homereach.operators.joins import skew_join
-from homereach.operators.means import KEPT_VALUES, ordered_array_mean
+from homereach.operators.means import ordered_array_mean
 from homereach.operators.ranking import percentile_borders
 from homereach.sources.inputs import read_input
 from homereach.store.catalog import Store
@@ -32,16 +32,18 @@ METRICS_HISTORY = Table(
 UNSCORED = 0
 
 _COSTS = ("fmr_2br", "median_household_income")
+_AREAS_IN_A_ROW = 256
 
 
 def monthly_indexes(tables: Tables, series: MonthlySeries) -> MonthlySeries:
     """The series with each home value replaced by the index that it gives its ZIP.
 
     A ZIP's rents and incomes are gathered once and every month is scored within its row. Only a
-    ZIP with too many of them to gather is scored by a row per area and month.
+    ZIP with too many of them to gather is scored by a row per area and month. Both ways add the
+    same numbers in the same order, and give the same bits.
     """
     costs = materialize(join_areas(tables).select("zip", *_COSTS)).dropna()
-    few, many = split_by_size(costs, ["zip"], KEPT_VALUES)
+    few, many = split_by_size(costs, ["zip"], _AREAS_IN_A_ROW)
 
     def mean_index(value: Column) -> Column:
         def index_in(area: Column) -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from homereach.functions import affordability
 from homereach.model.tables import COUNTIES, INCOMES, RENTS, STATES, ZIPS, Tables, current_tables
 from homereach.operators.joins import skew_join
-from homereach.operators.means import ordered_mean
-from homereach.operators.ranking import percentile_borders, with_percentile
+from homereach.operators.means import ordered_means
+from homereach.operators.ranking import materialize_with_cuts, percentile_borders, with_percentile
 from homereach.workspace import materialize
 
 INDEX = "affordability_index"
@@ -39,8 +39,9 @@ AREA_COLUMNS = (
 
 def county_areas(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
     """One row per county and rent area, with the county's income and names."""
-    counties = skew_join(tables[COUNTIES], tables[STATES], [*by, "state_fips"])
-    return skew_join(tables[RENTS], counties.join(tables[INCOMES], [*by, "fips"]), [*by, "fips"])
+    county = [*by, "fips"]
+    areas = tables[COUNTIES].join(tables[INCOMES], county).join(tables[RENTS], county)
+    return skew_join(areas, tables[STATES], [*by, "state_fips"])
 
 
 def join_areas(tables: Tables, by: Sequence[str] = (), how: str = "inner") -> DataFrame:
@@ -80,22 +81,24 @@ def average_by_zip(
     Of the further ``columns``, ratios are averaged too, and the others take their least value,
     which matters only when a ZIP's rows disagree. ``also`` holds any other aggregates.
     """
-    summaries = [
-        (ordered_mean(name) if name in (*RATIOS, INDEX) else F.min(name)).alias(name)
-        for name in (*columns, INDEX)
-    ]
-    return scored.dropna(subset=["zip", INDEX]).groupBy(*by, "zip").agg(*summaries, *also)
+    averaged = [name for name in (*columns, INDEX) if name in (*RATIOS, INDEX)]
+    least = [F.min(name).alias(name) for name in columns if name not in averaged]
+    areas = scored.dropna(subset=["zip", INDEX])
+    zips = ordered_means(areas, [*by, "zip"], averaged, [*least, *also])
+    leading = [*by, "zip", *columns, INDEX]
+    return zips.select(*leading, *(name for name in zips.columns if name not in leading))
 
 
-def with_ranks(indexes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def with_ranks(indexes: DataFrame, by: Sequence[str] = (), cuts: Sequence[float] = ()) -> DataFrame:
     """Add the exact ``percentile`` and the tier to stored or materialized per-ZIP indexes."""
-    ranked = with_percentile(indexes, INDEX, by)
+    ranked = with_percentile(indexes, INDEX, by, cuts=cuts)
     return ranked.withColumn(TIER, affordability.tier_of_percentile(F.col("percentile")))
 
 
 def rank_zips(scored: DataFrame, columns: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
     """`average_by_zip` with percentile and tier, within each ``by`` group or else nationally."""
-    return with_ranks(materialize(average_by_zip(scored, columns, by)), by)
+    indexes, cuts = materialize_with_cuts(average_by_zip(scored, columns, by), INDEX)
+    return with_ranks(indexes, by, cuts)
 
 
 def with_tiers(indexes: DataFrame) -> DataFrame:
@@ -104,8 +107,9 @@ def with_tiers(indexes: DataFrame) -> DataFrame:
     Only the four borders have to be found, so the ZIPs are not sorted, and reading the result
     again costs no more than a scan.
     """
-    indexes, edges = materialize(indexes), affordability.TIER_EDGES
-    borders = percentile_borders(indexes, INDEX, list(edges.values())).get((), [])
+    indexes, cuts = materialize_with_cuts(indexes, INDEX)
+    edges = affordability.TIER_EDGES
+    borders = percentile_borders(indexes, INDEX, list(edges.values()), cuts=cuts).get((), [])
     tier = affordability.tier_on_scale(F.col(INDEX), dict(zip(edges, borders)))
     return indexes.withColumn(TIER, tier)
 

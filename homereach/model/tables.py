@@ -65,6 +65,19 @@ METRICS = Table(
 SOURCE_TABLES = (STATES, COUNTIES, INCOMES, ZIPS, RENTS)
 ALL_TABLES = (*SOURCE_TABLES, TIERS, METRICS)
 
+# The change that now holds for each key, so that an older one that arrives later can be told.
+APPLIED_NOTICES = Table(
+    "applied_rent_notices",
+    f"{RENTS.schema}, published_at timestamp_ntz, revision_id bigint, change string",
+    RENTS.key,
+)
+APPLIED_UPDATES = Table(
+    "applied_value_updates",
+    "zip string, month_end date, home_value double, published_at timestamp_ntz, update_id bigint",
+    ZIPS.key,
+)
+CHANGES_SINCE_RELEASE = (APPLIED_NOTICES, APPLIED_UPDATES)
+
 RENT_AMOUNTS = ("fmr_1br", "fmr_2br", "fmr_3br")
 
 # Child table, its column, and the parent table whose key that column holds.
@@ -108,9 +121,12 @@ def normalize(sources: Sources, by: Sequence[str] = ()) -> dict[Table, DataFrame
     Only identical rows are merged. Rows that disagree under one key all stay, for the key check
     to find. ``by`` columns, such as a year, keep several releases apart in one set of tables.
     """
-    from_income = (STATES, COUNTIES, INCOMES)
+    # The survey has a row per county, so one shuffle by county serves a distinct and its join.
+    by_county = sources.income.repartition(*by, "fips")
     return {
-        **{table: sources.income.select(*by, *table.columns).distinct() for table in from_income},
+        STATES: sources.income.select(*by, *STATES.columns).distinct(),
+        COUNTIES: by_county.select(*by, *COUNTIES.columns).distinct(),
+        INCOMES: by_county.select(*by, *INCOMES.columns).distinct(),
         ZIPS: zip_table(sources.homes, sources.rents, by),
         RENTS: rent_table(sources.rents, by),
     }

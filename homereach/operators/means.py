@@ -1,35 +1,32 @@
-"""A mean that doesn't depend on row order."""
+"""Means that don't depend on row order.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+Ranks compare doubles exactly, and the last bit of ``avg`` depends on the order in which rows
+arrive, so equal groups could land in different tiers. Here values are added in ascending order.
+"""
 
-# The most values that a group keeps in memory, whatever its size.
-KEPT_VALUES = 256
+from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-def ordered_mean(value: Column | str) -> Column:
-    """Aggregate: the mean of the non-null values, added in ascending order.
 
-    Ranks compare doubles exactly, and the last bit of ``avg`` depends on the order in which rows
-    arrive, so equal groups could land in different tiers from one run to the next.
+def ordered_means(
+    rows: DataFrame, by: Sequence[str], columns: Sequence[str], also: Sequence[Column] = ()
+) -> DataFrame:
+    """Per group, the mean of each column's non-null values, and the aggregates in ``also``.
 
-    The values are gathered in a histogram rather than a list. It is sorted, combines on the map
-    side and holds up to ``KEPT_VALUES`` values unchanged. In a larger group it replaces close
-    neighbours by their weighted mean, so every value still counts and only the last bits of the
-    result can differ.
+    The sums run over rows sorted within the group, after a single shuffle. A sort spills to disk,
+    so a group of any size is added up in the same way and never has to fit in memory.
     """
-
-    def add(total: Column, bar: Column) -> Column:
-        copies = F.array_repeat(bar.x, bar.y.cast("int"))
-        one_by_one = F.aggregate(copies, total, lambda so_far, x: so_far + x)
-        return F.when(bar.y.between(2, KEPT_VALUES), one_by_one).otherwise(total + bar.x * bar.y)
-
-    bars = F.histogram_numeric(value, F.lit(KEPT_VALUES))
-    return F.try_divide(F.aggregate(bars, F.lit(0.0), add), F.count(value))
+    all_rows = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    group = all_rows.partitionBy(*by)
+    totals = {f"_total_{name}": F.sum(name).over(group.orderBy(name)) for name in columns}
+    means = (F.try_divide(F.max(f"_total_{name}"), F.count(name)).alias(name) for name in columns)
+    return rows.withColumns(totals).groupBy(*by).agg(*means, *also)
 
 
 def ordered_array_mean(values: Column) -> Column:
-    """`ordered_mean` of the elements of one array."""
+    """The same mean of the elements of one array."""
 
     def mean(ordered: Column) -> Column:
         total = F.aggregate(ordered, F.lit(0.0), lambda so_far, x: so_far + x)

@@ -14,10 +14,23 @@ from homereach.workspace import materialize
 # monotonically_increasing_id() keeps a row's number within its partition in the lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
+# A longer list of leading rows is sorted by several tasks.
+_ROWS_FOR_ONE_TASK = 10_000
+
 _MAP_SIDE_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 _EARLIER = (Window.unboundedPreceding, -1)
 
 
+def leading_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
+    """The first ``count`` rows in ``order``, with their ``position`` from 1."""
+    if count < 0:
+        raise ValueError(f"The length of a top list cannot be negative: {count}")
+    if count > _ROWS_FOR_ONE_TASK:
+        return with_position(rows, order).where(F.col("position") <= count)
+    position = F.row_number().over(Window.orderBy(*order)).cast("long").alias("position")
+    return rows.orderBy(*order).limit(count).select(position, *rows.columns)
+
+
 def first_rows(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column], count: int
 ) -> DataFrame:

@@ -2,10 +2,11 @@
 
 The number line is cut into ranges of about equally many rows. Each range is sorted on its own,
 and a small table of range sizes turns ranks within a range into ranks within the group. The cut
-points come from a sample, and affect only the balance of the work, never the result.
+points come from a sketch, and affect only the balance of the work, never the result.
 
 Throughout, values are doubles other than null and NaN, and a null ``by`` is a group of its own.
-The rows are read several times: pass a stored or materialized frame.
+The rows are read several times: pass a stored frame, or one from `materialize_with_cuts` along
+with its ``cuts``.
 """
 
 import math
@@ -13,7 +14,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from homereach.functions.literals import constant_array
@@ -22,11 +23,22 @@ from homereach.workspace import materialize, shuffle_tasks
 
 _RANGES_PER_TASK = 16
 _MOST_RANGES = 20_000
-_SAMPLES_PER_RANGE = 16
+_SKETCH_POINTS_PER_RANGE = 4
+
+
+def materialize_with_cuts(rows: DataFrame, value: str) -> tuple[DataFrame, list[float]]:
+    """The rows materialized, and cut points for ranking them that are found during the write."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, _even_quantiles(rows, value).alias("quantiles")))
+    return stored, _cut_points(seen.get["quantiles"])
 
 
 def with_standing(
-    rows: DataFrame, value: str, by: Sequence[str] = (), near: Sequence[float] = ()
+    rows: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    near: Sequence[float] = (),
+    cuts: Sequence[float] = (),
 ) -> DataFrame:
     """Add where each row's ``value`` stands among the rows of its ``by`` group.
 
@@ -34,7 +46,8 @@ def with_standing(
     itself, and ``rows_ranked`` all of them. To find single quantiles, name them in ``near``:
     only the ranges that hold them are then sorted and returned.
     """
-    ranged = _with_range(rows, value)
+    cuts = cuts or _cut_points(rows.agg(_even_quantiles(rows, value)).first()[0])
+    ranged = _with_range(rows, value, cuts)
     sizes = _ManyGroups(ranged, by) if by else _OneGroup(ranged)
     if near:
         ranged = sizes.keep_near(ranged, near)
@@ -58,18 +71,27 @@ def with_standing(
 
 
 def with_percentile(
-    rows: DataFrame, value: str, by: Sequence[str] = (), name: str = "percentile"
+    rows: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    name: str = "percentile",
+    cuts: Sequence[float] = (),
 ) -> DataFrame:
     """Add the ascending rank of ``value`` over the group size; ties share their average rank.
 
     For 10, 20, 20, 30, 40 that is 0.2, 0.5, 0.5, 0.8, 1, which is neither ``percent_rank`` nor
     ``cume_dist``.
     """
-    return with_standing(rows, value, by).select(*rows.columns, _percentile().alias(name))
+    standing = with_standing(rows, value, by, cuts=cuts)
+    return standing.select(*rows.columns, _percentile().alias(name))
 
 
 def percentile_borders(
-    rows: DataFrame, value: str, shares: Sequence[float], by: Sequence[str] = ()
+    rows: DataFrame,
+    value: str,
+    shares: Sequence[float],
+    by: Sequence[str] = (),
+    cuts: Sequence[float] = (),
 ) -> dict[tuple, list[float]]:
     """For each of a few groups, the exact border that goes with each of the ascending shares.
 
@@ -77,7 +99,7 @@ def percentile_borders(
     So rows can be put in percentile bands by a comparison, without being shuffled or sorted.
     """
     share, at = F.col("_share"), F.col(value)
-    standing = with_standing(rows.select(*by, value), value, by, near=shares)
+    standing = with_standing(rows.select(*by, value), value, by, near=shares, cuts=cuts)
     straddling = standing.withColumn("_share", F.explode(F.lit(list(shares)))).where(
         is_at(F.floor(share * F.col("rows_ranked")))
     )
@@ -99,9 +121,8 @@ def _percentile() -> Column:
     return F.expr("(rows_below + (rows_tied + 1) / 2) / rows_ranked")
 
 
-def _with_range(rows: DataFrame, value: str) -> DataFrame:
+def _with_range(rows: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:
     """Number the ranges in order: even ones lie between cut points, odd ones on a cut point."""
-    cuts = _cut_points(rows, value)
     borders = [border for cut in cuts for border in (cut, math.nextafter(cut, math.inf))]
     bucketizer = Bucketizer(
         splits=[-math.inf, *borders, math.inf], inputCol="_place", outputCol="_range"
@@ -159,15 +180,16 @@ class _ManyGroups:
         return skew_join(ranged, wanted, self._key, "left_semi", match_nulls=True)
 
 
-def _cut_points(rows: DataFrame, value: str) -> list[float]:
+def _even_quantiles(rows: DataFrame, value: str) -> Column:
     ranges = min(_RANGES_PER_TASK * shuffle_tasks(rows.sparkSession), _MOST_RANGES)
-    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / max(rows.count(), 1))
-    drawn = rows.select(value).sample(fraction=fraction, seed=0).collect()
-    sample = sorted(row[0] + 0.0 for row in drawn)
+    shares = constant_array((step / ranges for step in range(ranges)), "double")
+    return F.percentile_approx(F.col(value) + 0.0, shares, ranges * _SKETCH_POINTS_PER_RANGE)
+
 
-    # Cut points must leave room for a range on either side.
+def _cut_points(quantiles: list[float] | None) -> list[float]:
+    """The different quantiles that leave room for a range on either side."""
     cuts, taken = [], -math.inf
-    for cut in sample[:: max(1, len(sample) // ranges)]:
+    for cut in quantiles or []:
         after = math.nextafter(cut, math.inf)
         if cut > taken and after < math.inf:
             cuts.append(cut)

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homereach.model.scoring import INDEX, TIER, join_areas, score_areas, tier_zips, with_tiers
-from homereach.model.tables import TIER_LABELS, Tables
+from homereach.model.tables import ALL_TABLES, COUNTIES, INCOMES, RENTS, TIER_LABELS, ZIPS, Tables
 from homereach.operators.joins import skew_join
-from homereach.operators.means import ordered_mean
+from homereach.operators.means import ordered_means
 from homereach.operators.ordering import first_row
 from homereach.store.catalog import Store
 from homereach.workspace import materialize
@@ -19,13 +19,13 @@ VIEW_QUERY = """
 SELECT zips.zip, zips.city, states.state_name, zips.median_home_value,
        rents.fmr_1br, rents.fmr_2br, rents.fmr_3br, incomes.median_household_income,
        metrics.affordability_index, tiers.description
-FROM {database}.county_info AS counties
-JOIN {database}.state_info AS states USING (state_fips)
-JOIN {database}.acs_income_info AS incomes USING (fips)
-JOIN {database}.hud_rent_info AS rents USING (fips)
-JOIN {database}.zip_info AS zips ON zips.fips <=> counties.fips
-JOIN {database}.affordability_metrics AS metrics USING (zip)
-JOIN {database}.affordability_tiers AS tiers ON tiers.tier_id = metrics.affordability_tier
+FROM {county_info} AS counties
+JOIN {state_info} AS states USING (state_fips)
+JOIN {acs_income_info} AS incomes USING (fips)
+JOIN {hud_rent_info} AS rents USING (fips)
+JOIN {zip_info} AS zips ON zips.fips <=> counties.fips
+JOIN {affordability_metrics} AS metrics USING (zip)
+JOIN {affordability_tiers} AS tiers ON tiers.tier_id = metrics.affordability_tier
 """
 
 _AREA_COLUMNS = (
@@ -54,18 +54,34 @@ _TIE_BREAKERS = (
 
 def publish_view(store: Store) -> None:
     """Define the view over the store's seven tables, in place of any earlier one."""
-    store.define_view(VIEW_NAME, VIEW_QUERY)
+    stored = {table.name: f"{{database}}.{table.name}" for table in ALL_TABLES}
+    store.define_view(VIEW_NAME, VIEW_QUERY.format(**stored))
     if not store.has(VIEW_NAME):
         raise RuntimeError(f"{VIEW_NAME} is missing right after it was created")
 
 
 def stored_view(store: Store) -> DataFrame:
     """The store's view. There is none before the first refresh, or while one is unfinished."""
-    if not store.has(VIEW_NAME):
-        raise LookupError(f"{store.root} has no {VIEW_NAME}; it needs a complete refresh")
+    _require_view(store)
     return store.read(VIEW_NAME)
 
 
+def stored_view_of_zip(store: Store, code: Column) -> DataFrame:
+    """One ZIP's rows of the store's view, without scanning or shuffling whole county tables.
+
+    Spark cannot carry a filter on the ZIP over to the county code. So the code is read first, and
+    pushed into the scans of the county tables.
+    """
+    _require_view(store)
+    tables, is_zip = {table.name: store.read(table) for table in ALL_TABLES}, F.col("zip") == code
+    least, greatest = tables[ZIPS.name].where(is_zip).agg(F.min("fips"), F.max("fips")).first()
+    fips = F.col("fips")
+    # Only a store with unchecked keys can give a ZIP several counties.
+    in_county = fips == least if least == greatest else fips.between(least, greatest)
+    tables |= {t.name: tables[t.name].where(in_county) for t in (COUNTIES, INCOMES, RENTS)}
+    return store.spark.sql(VIEW_QUERY, **tables).where(is_zip)
+
+
 def view_rows(tables: Tables) -> DataFrame:
     """The rows that the view would show if these source tables were loaded and scored."""
     areas = materialize(join_areas(tables).select(*_AREA_COLUMNS))
@@ -76,9 +92,9 @@ def view_rows(tables: Tables) -> DataFrame:
 def zip_answers(tables: Tables) -> DataFrame:
     """`one_answer_per_zip` of the `view_rows`, picked in the same pass that averages the index."""
     nulls_last = (part for name in _TIE_BREAKERS for part in (F.isnull(name), F.col(name)))
-    summary = [F.min(F.struct(*nulls_last)).alias("first"), ordered_mean(INDEX).alias(INDEX)]
-    zips = score_areas(join_areas(tables)).groupBy("zip").agg(*summary).select("*", "first.*")
-    scored = zips.select(*_AREA_COLUMNS, INDEX).dropna(subset=["zip", INDEX])
+    areas = score_areas(join_areas(tables)).dropna(subset=["zip"])
+    zips = ordered_means(areas, ["zip"], [INDEX], [F.min(F.struct(*nulls_last)).alias("first")])
+    scored = zips.select("*", "first.*").select(*_AREA_COLUMNS, INDEX).dropna(subset=[INDEX])
     return with_tiers(scored).withColumn("tier_description", _description()).drop(TIER)
 
 
@@ -97,5 +113,10 @@ def one_answer_per_zip(view: DataFrame) -> DataFrame:
     return first_row(as_answers(view), ["zip"], serving_order())
 
 
+def _require_view(store: Store) -> None:
+    if not store.has(VIEW_NAME):
+        raise LookupError(f"{store.root} has no {VIEW_NAME}; it needs a complete refresh")
+
+
 def _description() -> Column:
     return F.element_at(F.lit([description for _, _, description in TIER_LABELS]), F.col(TIER))

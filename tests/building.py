@@ -36,6 +36,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(cell is None, cell) for cell in row])
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def write_rough_copy(data_dir: str, folder: Path, seed: int = 7) -> str:
     """Copy the inputs, adding exact repeats and rows that repeat a key with odd or null cells."""
     chance = random.Random(seed)

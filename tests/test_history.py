@@ -1,12 +1,15 @@
+import random
 from datetime import date
+from functools import reduce
+from operator import add
 
 import pytest
 
-from homereach.history.series import MonthlySeries
-from homereach.history.tiers import monthly_indexes, monthly_tier_backfill
+from homereach.history.series import MonthlySeries, store_history
+from homereach.history.tiers import monthly_indexes, monthly_tier_backfill, store_monthly_tiers
 from homereach.history.trends import falls, fill_gaps, growth
+from homereach.model.scoring import INDEX, TIER, join_areas, rank_zips, score_areas
 from homereach.model.tables import COUNTIES, INCOMES, RENTS, STATES, ZIPS
-from homereach.operators.means import KEPT_VALUES
 from tests.building import frame, tuples
 
 JANUARY, FEBRUARY = date(2022, 1, 31), date(2022, 2, 28)
@@ -60,25 +63,50 @@ def test_the_worst_fall_outlasts_a_recovery(series):
     ]
 
 
-def test_a_zip_with_very_many_areas_is_scored_like_any_other(spark, series):
-    rents = {"00001": range(1, KEPT_VALUES + 50), "00002": [7, 9, 11]}
+def tables_with_rents(spark, rents):
+    """A county for each ZIP, with these rents, an income of 500 and a home value of 100."""
     contents = {
         STATES: [("s", "state")],
         COUNTIES: [(code, "county", "s") for code in rents],
         INCOMES: [(code, 500) for code in rents],
-        ZIPS: [{"zip": code, "fips": code} for code in rents],
+        ZIPS: [{"zip": code, "fips": code, "median_home_value": 100} for code in rents],
         RENTS: [(f"area {rent}", code, None, rent) for code in rents for rent in rents[code]],
     }
-    tables = {table: frame(spark, table.schema, rows) for table, rows in contents.items()}
-    indexes = monthly_indexes(tables, series).exploded(name="index")
-    found = tuples(indexes, "zip", "month_end", "index")
+    return {table: frame(spark, table.schema, rows) for table, rows in contents.items()}
+
 
-    def mean_index(code, value):
-        indexes = [100 / (0.6 * value / 500 + 0.4 * rent * 12 / 500) for rent in rents[code]]
-        return pytest.approx(sum(indexes) / len(indexes), rel=1e-12)
+def mean_index(value, rents):
+    indexes = [100 / (0.6 * (value / 500) + 0.4 * (rent * 12 / 500)) for rent in rents]
+    return reduce(add, sorted(indexes)) / len(indexes)
 
+
+def test_a_zip_with_very_many_areas_is_scored_like_any_other(spark, series):
+    rents = {"00001": range(1, 700), "00002": [7, 9, 11]}
+    indexes = monthly_indexes(tables_with_rents(spark, rents), series).exploded(name="index")
     values = tuples(series.exploded(), "zip", "month_end", "home_value")
-    assert found == [(code, month, mean_index(code, value)) for code, month, value in values]
+    assert tuples(indexes, "zip", "month_end", "index") == [
+        (code, month, mean_index(value, rents[code])) for code, month, value in values
+    ]
+
+
+def test_zips_with_the_same_700_rents_in_any_order_tie_exactly(spark, store):
+    chance = random.Random(1)
+    amounts = [chance.uniform(1, 90) for _ in range(700)]
+    rents = {f"0000{n}": chance.sample(amounts, 700) for n in range(10)}
+    tables, homes = tables_with_rents(spark, rents), [(code, "a", "100") for code in rents]
+    wide = frame(spark, "regionname string, state string, m_2022_01_31 string", homes)
+    monthly = store_monthly_tiers(store, monthly_indexes(tables, MonthlySeries.from_wide(wide)))
+    for scores in (rank_zips(score_areas(join_areas(tables))), monthly.read()):
+        assert tuples(scores, INDEX, TIER) == [(mean_index(100, amounts), 3)] * 10
+
+
+def test_two_dates_in_one_month_are_both_stored_and_the_later_stands_for_it(spark, store):
+    columns = "regionname string, state string, m_2022_01_31 string, m_2022_01_15 string"
+    wide = frame(spark, columns, [("1", "a", "20", "10")])
+    history = store_history(store, MonthlySeries.of_every_date(wide)).read()
+    assert tuples(history, "month_end", "home_value") == [(date(2022, 1, 15), 10), (JANUARY, 20)]
+    monthly = MonthlySeries.from_wide(wide).exploded()
+    assert tuples(monthly, "month_end", "home_value") == [(JANUARY, 20)]
 
 
 def test_backfilling_one_month_again_replaces_that_month_alone(spark, small_data, store):

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from homereach.operators.components import connected_components
 from homereach.operators.joins import skew_join
 from homereach.operators.keys import orphans, repeated_keys
-from homereach.operators.means import KEPT_VALUES, ordered_array_mean, ordered_mean
-from homereach.operators.ordering import SlicedWindow, first_rows, with_position
+from homereach.operators.means import ordered_array_mean, ordered_means
+from homereach.operators.ordering import SlicedWindow, first_rows, leading_rows, with_position
 from homereach.operators.quantiles import exact_quantiles
-from homereach.operators.ranking import percentile_borders, with_percentile
+from homereach.operators.ranking import materialize_with_cuts, percentile_borders, with_percentile
 from homereach.operators.spelling import near_spellings
 from tests.building import frame, tuples
 
@@ -99,20 +99,36 @@ def test_means_are_the_same_to_the_last_bit_in_any_order(spark):
     chance = random.Random(2)
     groups = {
         size: chance.choices([chance.uniform(1, 99) for _ in range(size)], k=size)
-        for size in [*range(1, 40), KEPT_VALUES]
+        for size in [*range(1, 40), 700]
     }
     rows = [(size, x) for size, xs in groups.items() for x in [*xs, None]] + [(0, None)]
     chance.shuffle(rows)
     expected = {size: reduce(add, sorted(xs)) / size for size, xs in groups.items()} | {0: None}
-    grouped = frame(spark, "size int, x double", rows).repartition(5).groupBy("size")
-    assert dict(grouped.agg(ordered_mean("x")).collect()) == expected
-    assert dict(grouped.agg(ordered_array_mean(F.collect_list("x"))).collect()) == expected
+    given = frame(spark, "size int, x double", rows).repartition(5)
+    assert dict(ordered_means(given, ["size"], ["x"]).collect()) == expected
+    of_arrays = given.groupBy("size").agg(ordered_array_mean(F.collect_list("x")))
+    assert dict(of_arrays.collect()) == expected
 
 
-def test_the_mean_of_a_huge_group_counts_every_value(spark):
-    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 2.5D, sqrt(id)) AS x")
-    ours, plain = rows.agg(ordered_mean("x"), F.avg("x")).first()
-    assert ours == pytest.approx(plain, rel=1e-12)
+def test_each_column_of_a_huge_group_is_added_in_its_own_order(spark):
+    rows = spark.range(60_000).selectExpr("id < 0 AS key", "if(id % 3 = 0, 2.1D, sqrt(id)) AS x")
+    rows = rows.withColumn("y", 1 / F.col("x"))
+    _, *columns = zip(*rows.collect())
+    expected = [reduce(add, sorted(values)) / 60_000 for values in columns]
+    assert tuples(ordered_means(rows, ["key"], ["x", "y"])) == [(False, *expected)]
+
+
+def test_a_hot_value_becomes_a_cut_point_during_the_write(spark):
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, 0.5D, id) AS x")
+    stored, cuts = materialize_with_cuts(rows, "x")
+    assert 0.5 in cuts and len(cuts) > 50
+    assert tuples(with_percentile(stored, "x", cuts=cuts)) == tuples(with_percentile(rows, "x"))
+
+
+def test_a_list_longer_than_its_in_memory_input_is_numbered_without_gaps(spark):
+    rows = frame(spark, "id int", [(n,) for n in range(9000)])
+    numbered = leading_rows(rows, [F.desc("id")], 10_000)
+    assert tuples(numbered) == [(n + 1, 8999 - n) for n in range(9000)]
 
 
 def test_positions_have_no_gaps_across_tasks(spark):
