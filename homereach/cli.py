@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homereach.history.series import MonthlySeries, store_history
+from homereach.history.series import load_history
 from homereach.history.tiers import current_monthly_indexes, store_monthly_tiers
 from homereach.model.tables import ALL_TABLES, current_tables
 from homereach.plans import stages
@@ -71,9 +71,8 @@ def _reset(spark: SparkSession, options: Namespace) -> None:
 
 def _load_sources(spark: SparkSession, options: Namespace) -> None:
     """Check and store the five source tables."""
-    store, checked = _store(spark, options), stages.check_sources(_sources(spark, options))
-    stages.check_nothing_is_emptied(store, checked)
-    _print_counts(stages.store_sources(store, checked))
+    sources = _sources(spark, options)
+    _print_counts(stages.store_sources(_store(spark, options), sources).tables)
 
 
 def _load_metrics(spark: SparkSession, options: Namespace) -> None:
@@ -101,7 +100,7 @@ def _audit(spark: SparkSession, options: Namespace) -> None:
 
 def _lookup(spark: SparkSession, options: Namespace) -> None:
     """Print one ZIP's metrics."""
-    answer = look_up_zip(stored_view(_store(spark, options)), options.zip)
+    answer = look_up_zip(_store(spark, options), options.zip)
     if not _print_answers(answer, _as_json() if options.json else texts.rendered(texts.REPORT)):
         raise LookupError(f"No metrics for ZIP {options.zip}")
 
@@ -111,8 +110,11 @@ def _top(spark: SparkSession, options: Namespace) -> None:
     view = stored_view(_store(spark, options))
     top = materialize(top_in_state(view, options.state, options.count, options.one_row_per_zip))
     line = _as_json() if options.json else texts.rendered(texts.LIST_LINE)
-    if not _print_answers(top.orderBy("position"), line):
+    if top.isEmpty():
         raise LookupError(f"No ZIPs to list for {options.state}")
+    if not options.json:
+        print(texts.LIST_HEADING.format(top_n=options.count, state=options.state.strip()))
+    _print_answers(top.orderBy("position"), line)
     if options.export:
         print(export_top_list(top, options.state, options.count, options.export))
 
@@ -126,7 +128,7 @@ def _rescore(spark: SparkSession, options: Namespace) -> None:
     """Apply the value updates and rent notices to the store, and score it again."""
     updates = read_input(spark, options.data, "home_value_updates")
     notices = read_input(spark, options.data, "rent_revisions")
-    rescore(_store(spark, options), updates, notices, options.base_month)
+    rescore(_store(spark, options), updates, notices, options.base_month, options.batch)
 
 
 def _backfill_tiers(spark: SparkSession, options: Namespace) -> None:
@@ -136,7 +138,7 @@ def _backfill_tiers(spark: SparkSession, options: Namespace) -> None:
 
 def _load_history(spark: SparkSession, options: Namespace) -> None:
     """Store a release's monthly values, in place of all values and updates for those months."""
-    store_history(_store(spark, options), MonthlySeries.current(spark, options.data))
+    load_history(_store(spark, options), options.data)
 
 
 def _merge_history(spark: SparkSession, options: Namespace) -> None:
@@ -168,7 +170,7 @@ def _store(spark: SparkSession, options: Namespace) -> Store:
 def _sources(spark: SparkSession, options: Namespace) -> Sources:
     if options.data:
         return Sources.current(spark, options.data)
-    return accept_release(_store(spark, options), *options.files, multi_line=options.multi_line)
+    return accept_release(_store(spark, options), *options.files)
 
 
 def _as_json() -> Column:
@@ -199,7 +201,6 @@ def _parser() -> ArgumentParser:
     either = sources.add_mutually_exclusive_group(required=True)
     either.add_argument("--data", help="folder of Parquet input tables")
     either.add_argument("--files", nargs=3, metavar=("HOME_VALUES_CSV", "RENTS_CSV", "INCOME_JSON"))
-    sources.add_argument("--multi-line", action="store_true", help="CSV fields hold line breaks")
 
     answers = ArgumentParser(add_help=False)
     answers.add_argument("--json", action="store_true", help="print JSON records, not text")
@@ -229,7 +230,9 @@ def _parser() -> ArgumentParser:
     top.add_argument("--export", metavar="FOLDER", help="also save the list there as CSV")
 
     command("export", _export, store).add_argument("folder")
-    command("rescore", _rescore, store, data).add_argument(
+    changes = command("rescore", _rescore, store, data)
+    changes.add_argument("--batch", default="all", help="the name under which rejects are kept")
+    changes.add_argument(
         "base_month", type=date.fromisoformat, help="the stored release's month, as YYYY-MM-DD"
     )
     command("backfill-tiers", _backfill_tiers, store, data)

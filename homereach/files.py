@@ -18,6 +18,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of a folder's entries; none if there is no such folder."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file; nothing if there is no such file."""
     file_system, location = _locate(spark, path)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from homereach import files
 from homereach.model.tables import METRICS, Table
-from homereach.plans.refresh import RefreshReport, refresh
+from homereach.plans.refresh import refresh
+from homereach.plans.stages import LoadReport
 from homereach.sources.cleaning import Sources, typed_homes, typed_rents
 from homereach.sources.deliveries import HOME_VALUES, RENTS, DeliveredLines
 from homereach.sources.inputs import read_input, read_release_csv, read_saved_responses
@@ -43,21 +44,19 @@ def accept_responses(store: Store, responses: DataFrame, batch: int | str) -> Re
     return rows
 
 
-def accept_release(
-    store: Store, home_values: str, rents: str, income: str, multi_line: bool = False
-) -> Sources:
+def accept_release(store: Store, home_values: str, rents: str, income: str) -> Sources:
     """The sources from the publishers' files: two paths of CSV and one of saved JSON answers."""
     spark = store.spark
     return Sources(
-        typed_homes(read_release_csv(spark, home_values, multi_line)),
-        typed_rents(read_release_csv(spark, rents, multi_line)),
+        typed_homes(read_release_csv(spark, home_values)),
+        typed_rents(read_release_csv(spark, rents)),
         accept_responses(store, read_saved_responses(spark, income, None), "release").income(),
     )
 
 
 def refresh_year(
     store: Store, deliveries: DataFrame, responses: DataFrame, data_year: int
-) -> RefreshReport:
+) -> LoadReport:
     """Refresh the store from one year's files and responses. Rejected input doesn't stop it."""
     of_year, batch = F.col("data_year") == data_year, f"refresh-{data_year}"
     lines, rows = concurrently(

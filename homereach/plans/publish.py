@@ -25,7 +25,7 @@ def restore_tables(store: Store, tables: Sequence[Table]) -> dict[str, int]:
 
 def zip_lookup(spark: SparkSession, data_dir: str, zip_code: str = "417") -> DataFrame:
     """Store the current release, then answer one ZIP from its serving view."""
-    return look_up_zip(publish_serving_view(spark, data_dir), zip_code)
+    return look_up_zip(trial_store(current_tables(spark, data_dir)), zip_code)
 
 
 def top_zips_export(

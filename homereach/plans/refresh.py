@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,39 +31,42 @@ from homereach.workspace import concurrently
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class RefreshReport:
-    """What a successful refresh matched and stored."""
-
-    match: stages.MatchReport
-    tables: dict[str, stages.TableReport]
-
-
 class RefreshStopped(RuntimeError):
     """A refresh was told to stop. Running it again completes the store."""
 
 
 def refresh(
     store: Store, sources: Sources, before_step: stages.StepHook = stages.announce
-) -> RefreshReport:
+) -> stages.LoadReport:
     """Replace the store's seven tables, their snapshots and the serving view.
 
-    Bad input is refused before anything is dropped. The view goes first and comes back last, so
-    a refresh that stops midway never serves a half-built store, and only needs running again.
+    The old release is served while the new one is written, checked and scored. Only then is the
+    store emptied and filled again, which moves no data. The view goes first and comes back last,
+    so a refresh that stops midway never serves a mixed store, and only needs running again.
     """
     try:
-        checked = stages.check_sources(sources)
-        stages.check_nothing_is_emptied(store, checked)
-        stages.reset(store)
-        tables = stages.store_sources(store, checked, before_step)
-        tables |= stages.store_metrics(store, before_step)
+        checked = stages.check_sources(store, sources)
+        scored, tables = concurrently(
+            store.spark,
+            [
+                partial(stages.stage_metrics, store, checked.tables),
+                partial(stages.snapshot_sources, store, checked),
+            ],
+        )
+        tables |= stages.snapshot_tables(store, scored)
+
+        store.drop_view(VIEW_NAME)
+        for table in ALL_TABLES:
+            store.withdraw(table)
+        stages.publish_sources(store, checked, before_step)
+        stages.publish_tables(store, scored, before_step)
         before_step(VIEW_NAME)
         publish_view(store)
     except Exception as error:
         log.error("The refresh of %s failed: %s", store.root, error)
         raise
     log.info("The refresh of %s succeeded", store.root)
-    return RefreshReport(checked.match, tables)
+    return stages.LoadReport(checked.match, checked.cleaned_previews, tables)
 
 
 def stop_before(names: Collection[str]) -> stages.StepHook:
@@ -110,7 +112,7 @@ def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) ->
 def load_source_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Check and store the five source tables, and return all their rows."""
     store = Store.at(spark, root)
-    stages.store_sources(store, stages.check_sources(Sources.current(spark, data_dir)))
+    stages.store_sources(store, Sources.current(spark, data_dir))
     return stacked({table: store.read(table) for table in SOURCE_TABLES})
 
 

@@ -42,7 +42,9 @@ _DELIVERED = [
     for rows in (HOME_VALUE_RECORDS, RENT_RECORDS, INCOME_BY_YEAR)
 ]
 
-DELIVERED_METRICS = f"WITH {source_tables(*_DELIVERED)}, {scoring()} SELECT {_METRICS} FROM scores"
+WITH_DELIVERED_SCORES = f"WITH {source_tables(*_DELIVERED)}, {scoring()}"
+
+DELIVERED_METRICS = f"{WITH_DELIVERED_SCORES} SELECT {_METRICS} FROM scores"
 
 # To follow WITH_SCORES.
 TABLE_SIZES = """

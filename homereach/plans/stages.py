@@ -1,44 +1,51 @@
-"""The stages of a refresh. Each can run alone, and run again, on the same store."""
+"""The stages of a refresh. Each can run alone, and run again, on the same store.
+
+A table is written once, as its next edition. It is checked and scored there, and publishing it
+then moves no data.
+"""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from homereach.model.scoring import RATIOS, score_stored_zips
 from homereach.model.tables import (
     ALL_TABLES,
+    CHANGES_SINCE_RELEASE,
     METRICS,
+    RENTS,
     SOURCE_TABLES,
     TIERS,
+    ZIPS,
     Table,
     Tables,
-    materialize_tables,
     normalize,
     tier_table,
 )
 from homereach.quality.audit import PREVIEW_ROWS
 from homereach.quality.integrity import check_keys
-from homereach.quality.matching import match_by_name, match_totals, preview_counties
+from homereach.quality.matching import preview_counties
+from homereach.quality.previews import preview
 from homereach.serving.view import VIEW_NAME
-from homereach.sources.cleaning import Sources
-from homereach.store.catalog import Store
+from homereach.sources.cleaning import Sources, match_counties
+from homereach.store.catalog import Edition, Store
 from homereach.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
 INCOME_SNAPSHOT = "cleaned_income"
 
-# Told the name of each table or view before it is written. It can stop the job by raising.
+# Told the name of each table or view before it is published. It can stop the job by raising.
 StepHook = Callable[[str], None]
 
 
 def announce(name: str) -> None:
     """The default `StepHook`."""
-    log.info("Writing %s", name)
+    log.info("Publishing %s", name)
 
 
 @dataclass(frozen=True)
@@ -58,6 +65,15 @@ class TableReport:
     preview: list[Row]
 
 
+@dataclass(frozen=True)
+class LoadReport:
+    """What a load matched, the first cleaned rows of home values and rents, and what it stored."""
+
+    match: MatchReport
+    cleaned_previews: dict[str, list[Row]]
+    tables: dict[str, TableReport]
+
+
 @dataclass(frozen=True)
 class ResetReport:
     """What was still there after dropping, and what was not there after creating."""
@@ -68,94 +84,130 @@ class ResetReport:
 
 @dataclass(frozen=True)
 class CheckedSources:
-    """Source tables that are computed, have sound keys, and can safely replace stored ones."""
+    """Source tables that are staged and have sound keys, and what cleaning them has shown."""
 
-    tables: Tables
+    editions: Mapping[Table, Edition]
     cleaned_income: DataFrame
     match: MatchReport
+    cleaned_previews: dict[str, list[Row]]
 
+    @property
+    def tables(self) -> Tables:
+        """The staged rows."""
+        return {table: edition.rows for table, edition in self.editions.items()}
 
-def check_sources(sources: Sources) -> CheckedSources:
-    """Normalize the sources and check all five keys, without touching any store."""
 
-    def checked_tables() -> Tables:
-        tables = materialize_tables(normalize(sources))
-        check_keys(tables)
-        return tables
+def check_sources(store: Store, sources: Sources) -> CheckedSources:
+    """Normalize and stage the sources and check all five keys. Nothing that is published changes.
 
-    spark = sources.homes.sparkSession
-    tables, match = concurrently(spark, [checked_tables, partial(_report_match, sources)])
-    return CheckedSources(tables, sources.income.distinct(), match)
+    Sources that would replace stored rows by none are refused too, as happens when every file of
+    one of them was rejected.
+    """
+    others = {table: rows for table, rows in normalize(sources).items() if table != ZIPS}
+    (zips, match, homes_preview), rents_preview, *staged = concurrently(
+        store.spark,
+        [
+            partial(_stage_zips, store, sources),
+            preview(sources.rents.select("state", "county", *RENTS.columns).distinct()).collect,
+            *(partial(store.stage, table, rows) for table, rows in others.items()),
+        ],
+    )
+    previews = {"home_values": homes_preview, "rents": rents_preview}
+    log.info("The cleaned sources start with %s", previews)
+    editions = {edition.table: edition for edition in (zips, *staged)}
+    checked = CheckedSources(editions, sources.income.distinct(), match, previews)
+    check_keys(checked.tables)
+    _check_nothing_is_emptied(store, editions.values())
+    return checked
+
+
+def stage_metrics(store: Store, tables: Tables) -> list[Edition]:
+    """Score stored or staged source tables, and stage the tiers and the metrics."""
+    return concurrently(
+        store.spark,
+        [
+            lambda: store.stage(TIERS, tier_table(store.spark)),
+            lambda: store.stage(METRICS, score_stored_zips(tables, RATIOS)),
+        ],
+    )
 
 
-def check_nothing_is_emptied(store: Store, checked: CheckedSources) -> None:
-    """Refuse to replace stored rows by none, as when every file of a source was rejected."""
-    emptied = [
-        table.name
-        for table, rows in checked.tables.items()
-        if store.has(table.name) and rows.isEmpty() and not store.read(table).isEmpty()
-    ]
-    if emptied:
-        raise ValueError(
-            f"The sources have no rows for {', '.join(emptied)}; reset the store first to allow it"
-        )
+def publish_tables(
+    store: Store, editions: Iterable[Edition], before_step: StepHook = announce
+) -> None:
+    """Make staged editions current."""
 
+    def publish(edition: Edition) -> None:
+        before_step(edition.table.name)
+        store.publish(edition)
 
-def reset(store: Store) -> ResetReport:
-    """Drop the view and the seven tables, create the tables empty, and verify both steps."""
-    store.drop_view(VIEW_NAME)
-    for table in ALL_TABLES:
-        store.drop(table)
-    left_over = sorted(store.contents())
-    concurrently(store.spark, (partial(store.create, table) for table in ALL_TABLES))
-    created = store.contents()
-    report = ResetReport(left_over, [t.name for t in ALL_TABLES if t.name not in created])
-    log.info("Reset the store. Left over: %s. Missing: %s", report.left_over, report.missing)
-    return report
+    concurrently(store.spark, (partial(publish, edition) for edition in editions))
 
 
-def store_sources(
+def publish_sources(
     store: Store, checked: CheckedSources, before_step: StepHook = announce
-) -> dict[str, TableReport]:
-    """Write the five source tables, with snapshots of them and of the cleaned income."""
+) -> None:
+    """Make a new release current. Changes that were applied to the old one no longer hold."""
+    for table in CHANGES_SINCE_RELEASE:
+        store.drop(table)
+    publish_tables(store, checked.editions.values(), before_step)
+
+
+def snapshot_tables(store: Store, editions: Iterable[Edition]) -> dict[str, TableReport]:
+    """Write the CSV snapshots of editions side by side, and report on each."""
+
+    def snapshot(edition: Edition) -> tuple[str, TableReport]:
+        table = edition.table
+        store.write_snapshot(table.name, edition.rows)
+        first = edition.rows.orderBy(*map(F.asc_nulls_last, table.key)).take(PREVIEW_ROWS)
+        log.info("Stored %d rows for %s, starting with %s", edition.count, table.name, first)
+        return table.name, TableReport(edition.count, first)
+
+    return dict(concurrently(store.spark, (partial(snapshot, edition) for edition in editions)))
+
+
+def snapshot_sources(store: Store, checked: CheckedSources) -> dict[str, TableReport]:
+    """`snapshot_tables` of the five source tables, and a snapshot of the cleaned income."""
     reports, _ = concurrently(
         store.spark,
         [
-            partial(store_tables, store, checked.tables, before_step),
+            partial(snapshot_tables, store, checked.editions.values()),
             partial(store.write_snapshot, INCOME_SNAPSHOT, checked.cleaned_income),
         ],
     )
     return reports
 
 
-def store_metrics(store: Store, before_step: StepHook = announce) -> dict[str, TableReport]:
-    """Score the stored source tables, then write the metrics and tiers with their snapshots."""
-    metrics = stored_scores(store)
-    check_keys({METRICS: metrics})
-    return store_tables(store, {TIERS: tier_table(store.spark), METRICS: metrics}, before_step)
+def reset(store: Store) -> ResetReport:
+    """Drop the view and the seven tables with their data, create the tables empty, and verify."""
+    store.drop_view(VIEW_NAME)
+    dropped = (*ALL_TABLES, *CHANGES_SINCE_RELEASE)
+    concurrently(store.spark, (partial(store.drop, table) for table in dropped))
+    left_over = sorted(store.contents())
+    concurrently(store.spark, (partial(store.create, table) for table in ALL_TABLES))
+    created = store.contents()
+    report = ResetReport(left_over, [t.name for t in ALL_TABLES if t.name not in created])
+    log.info("Reset the store. Left over: %s. Missing: %s", report.left_over, report.missing)
+    return report
 
 
-def stored_scores(store: Store, columns: Sequence[str] = RATIOS) -> DataFrame:
-    """The scores that follow from the store's source tables as they are now."""
-    return score_stored_zips({table: store.read(table) for table in SOURCE_TABLES}, columns)
+def store_sources(store: Store, sources: Sources) -> LoadReport:
+    """Check and store the five source tables, with their snapshots."""
+    checked = check_sources(store, sources)
+    publish_sources(store, checked)
+    return LoadReport(checked.match, checked.cleaned_previews, snapshot_sources(store, checked))
 
 
-def store_tables(
-    store: Store, tables: Tables, before_step: StepHook = announce
-) -> dict[str, TableReport]:
-    """Replace tables and their snapshots side by side, and report on each as stored."""
+def store_metrics(store: Store) -> dict[str, TableReport]:
+    """Score the stored source tables, and store the metrics and tiers with their snapshots."""
+    editions = stage_metrics(store, {table: store.read(table) for table in SOURCE_TABLES})
+    publish_tables(store, editions)
+    return snapshot_tables(store, editions)
 
-    def store_table(table: Table) -> TableReport:
-        before_step(table.name)
-        count = store.replace(table, tables[table])
-        stored = store.read(table)
-        store.write_snapshot(table.name, stored)
-        preview = stored.orderBy(*map(F.asc_nulls_last, table.key)).take(PREVIEW_ROWS)
-        log.info("Stored %d rows in %s, starting with %s", count, table.name, preview)
-        return TableReport(count, preview)
 
-    reports = concurrently(store.spark, (partial(store_table, table) for table in tables))
-    return {table.name: report for table, report in zip(tables, reports)}
+def stored_scores(store: Store, columns: Sequence[str] = RATIOS) -> DataFrame:
+    """The scores that follow from the store's source tables as they are now."""
+    return score_stored_zips({table: store.read(table) for table in SOURCE_TABLES}, columns)
 
 
 def row_counts(store: Store) -> dict[str, int]:
@@ -167,11 +219,34 @@ def row_counts(store: Store) -> dict[str, int]:
     return dict(concurrently(store.spark, (partial(count, table) for table in ALL_TABLES)))
 
 
-def _report_match(sources: Sources) -> MatchReport:
-    names = materialize(match_by_name(sources.homes, sources.rents))
-    totals = match_totals(names).first()
-    sample = preview_counties(names.where(F.col("codes") == 0)).collect()
-    log.info("%d home value rows got a county code, %d didn't", totals.matched, totals.unmatched)
+def _stage_zips(store: Store, sources: Sources) -> tuple[Edition, MatchReport, list[Row]]:
+    """The ZIP table, the match report and the preview, from one pass over the wide source."""
+    homes = sources.homes.select("zip", "city", "state", "metro", "county", "median_home_value")
+    counted = match_counties(homes.groupBy(*homes.columns).count(), sources.rents)
+    has_code, seen = F.col("fips").isNotNull(), Observation()
+    totals = (
+        F.zeroifnull(F.sum(F.when(case, F.col("count")))).alias(name)
+        for name, case in (("matched", has_code), ("unmatched", ~has_code))
+    )
+    cleaned = materialize(counted.observe(seen, *totals)).drop("count")
+    edition, sample, first_rows = concurrently(
+        store.spark,
+        [
+            partial(store.stage, ZIPS, cleaned.select(*ZIPS.columns).distinct()),
+            preview_counties(cleaned.where(~has_code).select("state", "county").distinct()).collect,
+            preview(cleaned).collect,
+        ],
+    )
+    match = MatchReport(**seen.get, unmatched_counties=sample)
+    log.info("%d home value rows got a county code, %d didn't", match.matched, match.unmatched)
     if sample:
         log.info("Counties without a code include %s", [tuple(row) for row in sample])
-    return MatchReport(totals.matched, totals.unmatched, sample)
+    return edition, match, first_rows
+
+
+def _check_nothing_is_emptied(store: Store, editions: Iterable[Edition]) -> None:
+    empty = (edition.table for edition in editions if not edition.count)
+    if emptied := [table.name for table in empty if not store.read_or_empty(table).isEmpty()]:
+        raise ValueError(
+            f"The sources have no rows for {', '.join(emptied)}; reset the store first to allow it"
+        )

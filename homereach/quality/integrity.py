@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homereach.model.scoring import score_stored_zips
@@ -48,11 +48,20 @@ class KeyConflictError(ValueError):
 
 def check_keys(tables: Tables) -> None:
     """Raise `KeyConflictError`, naming every table in which rows share a key."""
-    spark = next(iter(tables.values())).sparkSession
-    found = concurrently(spark, (partial(_conflict, table, rows) for table, rows in tables.items()))
-    conflicts = {table.name: conflict for table, conflict in zip(tables, found) if conflict}
-    if conflicts:
-        raise KeyConflictError(conflicts)
+    keys = union_all(
+        rows.dropna(subset=table.key).select(_named_key(table)) for table, rows in tables.items()
+    )
+    if repeated_keys(keys, ["key"]).isEmpty():
+        return
+    details = (partial(_conflict, table, rows) for table, rows in tables.items())
+    found = zip(tables, concurrently(keys.sparkSession, details))
+    raise KeyConflictError({table.name: conflict for table, conflict in found if conflict})
+
+
+def _named_key(table: Table) -> Column:
+    """A key in a form that is the same for all tables, so that one shuffle checks them all."""
+    parts = (F.col(name).cast("string") for name in table.key)
+    return F.array(F.lit(table.name), *parts).alias("key")
 
 
 def _conflict(table: Table, rows: DataFrame) -> Conflict | None:

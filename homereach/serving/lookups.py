@@ -10,16 +10,17 @@ from homereach.model.scoring import INDEX, join_areas, score_areas
 from homereach.model.tables import Tables, current_tables
 from homereach.operators.joins import skew_join, union_all
 from homereach.operators.ordering import SlicedWindow
-from homereach.serving.view import as_answers, serving_order, zip_answers
+from homereach.serving.view import as_answers, serving_order, stored_view_of_zip, zip_answers
 from homereach.sources.cleaning import typed_homes
 from homereach.sources.feeds import checked_updates, distinct_requests, usable
 from homereach.sources.inputs import read_input
 from homereach.sources.layout import newest_period
+from homereach.store.catalog import Store
 
 
-def look_up_zip(view: DataFrame, zip_code: str) -> DataFrame:
+def look_up_zip(store: Store, zip_code: str) -> DataFrame:
     """One ZIP's answer; no row if it is unknown or unscored. Leading zeros may be left out."""
-    matches = view.where(F.col("zip") == cleaned_zip(F.lit(zip_code)))
+    matches = stored_view_of_zip(store, cleaned_zip(F.lit(zip_code)))
     return as_answers(matches).orderBy(*serving_order()).limit(1)
 
 

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homereach.functions.numbers import with_fewest_decimals, with_two_decimals
+from homereach.functions.text import stripped
 from homereach.model.tables import current_tables
-from homereach.serving.view import zip_answers
+from homereach.serving.top_lists import answer_top_requests
+from homereach.serving.view import view_rows, zip_answers
+from homereach.sources.feeds import distinct_top_requests
 
-# The wording of a ZIP's report and of its line in a top list. Braces name answer columns.
+# The wording of a ZIP's report and of a top list. Braces name columns.
 REPORT = """\
 Affordability metrics for zip code {zip}:
 City: {city}
@@ -22,25 +25,29 @@ Median Household Income: ${median_household_income}
 Affordability Index: {affordability_index}
 Affordability Description: {tier_description}"""
 LIST_LINE = "Zip Code: {zip}, City: {city}, Affordability Index: {affordability_index}"
+LIST_HEADING = "Top {top_n} affordable zip codes in {state}:"
+NO_LIST = "Failed to retrieve top affordable zip codes for state {state}."
 MISSING = "None"
 
-_NUMBER_STYLES = {
+_STYLES = {
     "median_home_value": with_two_decimals,
     "affordability_index": with_two_decimals,
     "fmr_1br": with_fewest_decimals,
     "fmr_2br": with_fewest_decimals,
     "fmr_3br": with_fewest_decimals,
     "median_household_income": with_fewest_decimals,
+    "top_n": lambda digits: F.ltrim(digits, F.lit("0")),
+    "state": stripped,
 }
 
 
 def rendered(template: str) -> Column:
-    """The template filled in from an answer row."""
+    """The template filled in from a row."""
     pieces = []
     for text, name, _, _ in Formatter().parse(template):
         pieces.append(F.lit(text))
         if name:
-            shown = _NUMBER_STYLES[name](F.col(name)) if name in _NUMBER_STYLES else F.col(name)
+            shown = _STYLES[name](F.col(name)) if name in _STYLES else F.col(name)
             pieces.append(F.coalesce(shown, F.lit(MISSING)))
     return F.concat(*pieces)
 
@@ -50,3 +57,25 @@ def zip_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return zip_answers(current_tables(spark, data_dir)).select(
         "zip", rendered(REPORT).alias("report"), rendered(LIST_LINE).alias("list_line")
     )
+
+
+def print_top_lists(requests: DataFrame, view: DataFrame) -> DataFrame:
+    """``(request_id, position, line)`` for distinct requests: a heading at 0, then the places.
+
+    A request without an answer gets only the line that says so.
+    """
+    as_typed = requests.withColumn("state", F.col("state_name"))
+    answers = answer_top_requests(as_typed, view, echo=["state", "top_n"])
+    position = F.col("position")
+    opening = F.when(position == 0, rendered(NO_LIST)).when(position == 1, rendered(LIST_HEADING))
+    lines = F.array(
+        F.struct(F.lit(0).alias("position"), opening.alias("line")),
+        F.struct(position, F.when(position > 0, rendered(LIST_LINE)).alias("line")),
+    )
+    return answers.select("request_id", F.inline(lines)).dropna(subset=["line"])
+
+
+def top_list_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The printed answer to every logged request for a state's top list."""
+    requests = distinct_top_requests(spark, data_dir)
+    return print_top_lists(requests, view_rows(current_tables(spark, data_dir)))

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homereach.functions.text import folded
 from homereach.model.scoring import INDEX, RATIOS, score_zip_areas
 from homereach.model.tables import current_tables
 from homereach.operators.joins import skew_join, union_all
-from homereach.operators.ordering import first_rows, with_position
+from homereach.operators.ordering import first_rows, leading_rows, with_position
 from homereach.operators.ranking import with_percentile
 from homereach.serving.view import (
     ANSWER_COLUMNS,
@@ -19,24 +19,13 @@ from homereach.serving.view import (
     view_rows,
     zip_answers,
 )
-from homereach.sources.inputs import read_input
+from homereach.sources.feeds import distinct_top_requests
 from homereach.workspace import materialize, shuffle_tasks
 
-# A longer list is sorted, and a longer answer is spelt out, by several tasks.
+# A longer answer is spelt out by several tasks.
 _ROWS_FOR_ONE_TASK = 10_000
 
 
-def leading_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
-    """The first ``count`` rows in ``order``, with their ``position`` from 1."""
-    if count < 0:
-        raise ValueError(f"The length of a top list cannot be negative: {count}")
-    if count > _ROWS_FOR_ONE_TASK:
-        return with_position(rows, order).where(F.col("position") <= count)
-    # A sorted limit ends in one sorted partition, in which the generated ids count from 0.
-    top = rows.orderBy(*order).limit(count)
-    return top.select((F.monotonically_increasing_id() + 1).alias("position"), *rows.columns)
-
-
 def top_in_state(
     view: DataFrame, state: str, count: int, one_row_per_zip: bool = False
 ) -> DataFrame:
@@ -53,12 +42,15 @@ def top_in_every_state(answers: DataFrame, count: int) -> DataFrame:
     return top.select("position", *ANSWER_COLUMNS)
 
 
-def answer_top_requests(requests: DataFrame, view: DataFrame) -> DataFrame:
+def answer_top_requests(
+    requests: DataFrame, view: DataFrame, echo: Sequence[str] = ()
+) -> DataFrame:
     """Answer distinct ``(request_id, state_name, top_n)`` requests, as typed, all at once.
 
     The view is numbered once, state after state. An answer is then a run of those numbers, which
     is fetched by an equi-join, so a request costs its own length and not that of its state.
-    A request without an answer gets one row at position 0 that says why.
+    A request without an answer gets one row at position 0 that says why. The request's columns
+    in ``echo`` are repeated on each of its rows.
     """
     numbered = with_position(as_answers(view), [F.asc("state_name"), *serving_order()])
     numbered = numbered.withColumnRenamed("position", "row_id")
@@ -69,6 +61,7 @@ def answer_top_requests(requests: DataFrame, view: DataFrame) -> DataFrame:
     valid = F.coalesce(F.col("top_n").rlike(r"\A[0-9]+\z"), F.lit(False))
     asked = requests.select(
         "request_id",
+        *echo,
         folded("state_name").alias("state_name"),
         # A double, because N can have any number of digits.
         F.when(valid, F.col("top_n").cast("double")).alias("wanted"),
@@ -77,12 +70,13 @@ def answer_top_requests(requests: DataFrame, view: DataFrame) -> DataFrame:
     length = F.when(answerable, F.least("wanted", "available").cast("long")).otherwise(0)
     status = F.when(F.col("wanted").isNull(), "invalid").when(length > 0, "ok").otherwise("empty")
     sized = skew_join(asked, states, ["state_name"], "left").select(
-        "request_id", "rows_before", status.alias("status"), length.alias("length")
+        "request_id", *echo, "rows_before", status.alias("status"), length.alias("length")
     )
 
     position = F.col("position")
     slots = _with_positions(sized).select(
         "request_id",
+        *echo,
         position.cast("int").alias("position"),
         "status",
         F.when(position > 0, F.col("rows_before") + position).alias("row_id"),
@@ -122,8 +116,7 @@ def top_zips_per_state(spark: SparkSession, data_dir: str, count: int = 10) -> D
 
 def top_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every logged request for a state's top list."""
-    logged = read_input(spark, data_dir, "top_requests")
-    requests = logged.select("request_id", "state_name", "top_n").distinct()
+    requests = distinct_top_requests(spark, data_dir)
     return answer_top_requests(requests, view_rows(current_tables(spark, data_dir)))
 
 

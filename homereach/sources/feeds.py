@@ -63,3 +63,9 @@ def typed_requests(raw: DataFrame) -> DataFrame:
 def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged ZIP requests, cleaned, each once."""
     return typed_requests(read_input(spark, data_dir, "zip_requests").distinct())
+
+
+def distinct_top_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged requests for top lists, as typed, each once."""
+    logged = read_input(spark, data_dir, "top_requests")
+    return logged.select("request_id", "state_name", "top_n").distinct()

@@ -35,16 +35,27 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_release_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_release_csv(spark: SparkSession, path: str) -> DataFrame:
     """One release of home values or rents as CSV, every column as text.
 
     A file with another header, or a line with surplus fields, is an error rather than a silently
-    mislabelled month. Set ``multi_line`` if, and only if, fields hold line breaks: Spark cannot
-    split such files among tasks.
+    mislabelled month. A quoted line break leaves a line with an odd number of quotes. A first
+    pass finds the files that have one; only those are read whole, and the rest is split among
+    tasks.
     """
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=multi_line)
-    layout = reader.csv(path).schema
-    return reader.csv(path, layout, maxColumns=len(layout))
+    file = F.col("_metadata.file_path")
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    broken_lines = spark.read.text(path).where(quotes % 2 == 1)
+    with_breaks = [row[0] for row in broken_lines.select(file).distinct().collect()]
+
+    dialect = {"header": True, "escape": '"', "enforceSchema": False}
+    layout = spark.read.csv(path, multiLine=bool(with_breaks), **dialect).schema
+
+    def read(whole: bool) -> DataFrame:
+        rows = spark.read.csv(path, layout, maxColumns=len(layout), multiLine=whole, **dialect)
+        return rows.where(file.isin(with_breaks) == whole)
+
+    return read(False).union(read(True)) if with_breaks else read(False)
 
 
 def read_delivered_files(

@@ -1,5 +1,6 @@
 """Saved answers of the income service: JSON arrays of rows, the first of which is the header."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,6 @@ from homereach.workspace import materialize
 HEADER_NAMES = ("NAME", "B19013_001E", "state", "county")
 
 _FIRST_ERROR_STATUS = 400
-_ENVELOPE = "rows array<array<string>>, complete boolean, unparsed string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -52,13 +52,16 @@ class ResponseRows:
 
 
 def _check(responses: DataFrame) -> DataFrame:
-    # from_json() ignores whatever follows the first value; inside an envelope that is an error.
-    enveloped = F.concat(F.lit('{"rows":'), "body", F.lit(',"complete":true}'))
-    parsed = F.from_json(enveloped, _ENVELOPE, _STRICT_JSON)
-    rows = F.col("rows")
+    # from_json() ignores whatever follows the first value. So the body goes into a list, where the
+    # very next value must be a mark that no body can know.
+    mark = f"end_{uuid.uuid4().hex}"
+    enveloped = F.concat(F.lit(f'{{"{mark}":['), "body", F.lit(f',[["{mark}"]]]}}'))
+    layout = f"{mark} array<array<array<string>>>, unparsed string"
+    parsed = F.from_json(enveloped, layout, _STRICT_JSON)
+    rows = F.get(mark, 0)
     malformed = (
         F.col("unparsed").isNotNull()
-        | F.col("complete").isNull()
+        | ~F.get(mark, 1).eqNullSafe(F.array(F.array(F.lit(mark))))
         | rows.isNull()
         | F.exists(rows, lambda row: row.isNull())
     )
@@ -74,7 +77,7 @@ def _check(responses: DataFrame) -> DataFrame:
     return responses.select("*", F.inline(F.array(parsed))).select(
         "response_id",
         "data_year",
-        "rows",
+        rows.alias("rows"),
         reason.alias("reason"),
         F.size(header).alias("width"),
         F.array(*positions).alias("positions"),
@@ -98,4 +101,6 @@ def _explode_rows(checked: DataFrame) -> DataFrame:
             F.coalesce("reason", wrong_length).alias("reason"),
             *cells,
         )
+        # One response can dwarf the others, so its rows are dealt out before they are cleaned.
+        .hint("rebalance", "response_id", "row_no")
     )

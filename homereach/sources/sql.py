@@ -16,7 +16,7 @@ PLACE_COLUMNS = f"""
     {stripped("metro")} AS metro, {county_key("countyname")} AS county
 """
 
-_INCOME_COLUMNS = f"""
+INCOME_COLUMNS = f"""
     {zero_padded("state", 2)} || {zero_padded("county", 3)} AS fips,
     state AS state_fips, county AS county_fips, name AS county_full_name,
     {folded("regexp_extract(name, '^[^,]*')")} AS county_name,
@@ -38,7 +38,7 @@ FROM ({HOME_VALUE_CELLS}) WHERE month_end = {NEWEST_MONTH}
 
 CLEAN_RENTS = f"SELECT DISTINCT {RENT_COLUMNS} FROM county_rents"
 
-CLEAN_INCOME = f"SELECT DISTINCT {_INCOME_COLUMNS} FROM county_income"
+CLEAN_INCOME = f"SELECT DISTINCT {INCOME_COLUMNS} FROM county_income"
 
 
 def with_county_codes(homes: str, rents: str) -> str:
@@ -61,7 +61,7 @@ def _fields(line: str) -> str:
     return f"[nullif({unquoted}, '') FOR field IN {found}]"
 
 
-_HEADERS = rf"""
+SPLIT_FILES = rf"""
 WITH split AS (
     SELECT *, regexp_split_to_array(
         regexp_replace(coalesce(content, ''), '^\x{{FEFF}}', ''), '\r?\n') AS lines,
@@ -89,7 +89,7 @@ FROM named
 """
 
 FILE_HEADERS = f"""
-SELECT file_id, source_name, status, missing_columns, newest_period FROM ({_HEADERS})
+SELECT file_id, source_name, status, missing_columns, newest_period FROM ({SPLIT_FILES})
 """
 
 
@@ -103,7 +103,7 @@ def _records(source_name: str, *titles: str) -> str:
         FROM (
             SELECT file_id, data_year, newest_period, titles,
                    unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
-            FROM ({_HEADERS}) WHERE status = 'ok' AND source_name = '{source_name}'
+            FROM ({SPLIT_FILES}) WHERE status = 'ok' AND source_name = '{source_name}'
         )
         WHERE line_no > 1 AND regexp_full_match(line, '{_FIELD}(,{_FIELD})*')
     )
@@ -139,7 +139,7 @@ SELECT response_id, row_no::INT AS row_no, data_year,
 FROM listed WHERE row_no > 0 AND len(cells) = len(titles)
 """
 
-INCOME_BY_YEAR = f"SELECT DISTINCT data_year, {_INCOME_COLUMNS} FROM ({INCOME_RESPONSE_ROWS})"
+INCOME_BY_YEAR = f"SELECT DISTINCT data_year, {INCOME_COLUMNS} FROM ({INCOME_RESPONSE_ROWS})"
 
 USABLE_UPDATES = f"""
 SELECT DISTINCT * FROM (

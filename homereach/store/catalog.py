@@ -2,12 +2,16 @@
 
 ::
 
-    <root>/tables/<name>/edition=current/   keyed tables, replaced as a whole
-    <root>/partitioned/<name>/              histories and the tables that streams keep current
-    <root>/snapshots/<name>/                CSV copies
-    <root>/quarantine/<name>/               rejected input, with reasons
-    <root>/checkpoints/<name>/              progress of the streams
-    <root>/views.json                       the views that are published
+    <root>/tables/<name>/        keyed tables, replaced as a whole
+    <root>/partitioned/<name>/   histories and logs, replaced a partition at a time
+    <root>/layered/<name>/       keyed tables that streams keep current
+    <root>/snapshots/<name>/     CSV copies
+    <root>/quarantine/<name>/    rejected input, with reasons
+    <root>/checkpoints/<name>/   progress of the streams
+    <root>/views.json            the views that are published
+
+A keyed table has two folders of Parquet files and a record of which one is current. New rows are
+written to the other, can be checked there, and take effect when the record changes.
 
 The folder is the truth. Opening a store declares the tables and views found there, so it works the
 same with a shared metastore and with a catalog that ends with the session.
@@ -15,20 +19,32 @@ same with a shared metastore and with a catalog that ends with the session.
 
 import hashlib
 import json
+from collections.abc import Callable
+from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from homereach import files
 from homereach.functions.literals import constant_rows
 from homereach.model.tables import ALL_TABLES, Table
 from homereach.store.csv import csv_writer, read_csv
+from homereach.store.layered import LayeredTable
 from homereach.store.partitioned import PartitionedTable
-from homereach.workspace import scratch_folder
+from homereach.store.record import Record
+from homereach.workspace import scratch_folder, write_counted
+
+_EDITIONS = ("edition-a", "edition-b")
+
 
-# Spark stages an overwrite only when it replaces partitions, so a table is a single partition.
-_EDITION, _CURRENT = "edition", "current"
+@dataclass(frozen=True)
+class Edition:
+    """Rows that are completely written for a table, but that no reader of the store sees yet."""
+
+    table: Table
+    name: str
+    rows: DataFrame
+    count: int
 
 
 class Store:
@@ -66,39 +82,67 @@ class Store:
         """A table or view as it is now. Read it again after changing it."""
         return self.spark.table(self.qualified(table if isinstance(table, str) else table.name))
 
-    def create(self, table: Table) -> None:
-        """Create a table empty, overwriting any rows that a dropped one left in its folder."""
-        if files.exists(self.spark, self._data_folder(table)):
-            no_rows = constant_rows(self.spark, [], table.schema)
-            no_rows.write.parquet(self._data_folder(table), mode="overwrite")
-        self._declare(table)
+    def read_or_empty(self, table: Table) -> DataFrame:
+        """A table as it is now, or no rows if the store lacks it."""
+        if self.has(table.name):
+            return self.read(table)
+        return constant_rows(self.spark, [], table.schema)
 
-    def drop(self, table: Table) -> None:
-        """Drop a table, if the store has it. Its rows go when `create` takes the name again."""
-        self._sql(f"DROP TABLE IF EXISTS {{database}}.{table.name}")
+    def stage(self, table: Table, rows: DataFrame) -> Edition:
+        """Write a table's next edition. The current one is untouched, so ``rows`` may read it.
+
+        Files are sorted by the last key column, which is the one that lookups filter on, and have
+        a Bloom filter for it. A lookup thus reads one page of one file, with no shuffle to pay.
+        """
+        current = self._record(table.name).read().get("edition")
+        name = next(edition for edition in _EDITIONS if edition != current)
+        folder = self._folder(table.name, name)
+        bloom_filter = {
+            f"parquet.bloom.filter.enabled#{table.key[-1]}": "true",
+            "parquet.bloom.filter.adaptive.enabled": "true",
+        }
+        ordered = table.conform(rows).sortWithinPartitions(*reversed(table.key))
+        count = write_counted(ordered, folder, **bloom_filter)
+        return Edition(table, name, self.spark.read.schema(table.schema).parquet(folder), count)
+
+    def publish(self, edition: Edition) -> None:
+        """Make a staged edition the table's current one. No data is moved."""
+        table, content = edition.table, {"schema": edition.table.schema, "edition": edition.name}
+        self._record(table.name).write(content)
+        self._declare(table.name, **content)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
-        """Replace a table's rows and return their number.
+        """`stage` and `publish` a table's rows, and return their number."""
+        edition = self.stage(table, rows)
+        self.publish(edition)
+        return edition.count
 
-        The old rows stay readable until the new ones are completely written, so ``rows`` may be
-        computed from them. Each file is sorted by key, which lets lookups skip most of it.
-        """
-        edition = table.conform(rows).withColumn(_EDITION, F.lit(_CURRENT))
-        counted, written = _counted(edition.sortWithinPartitions(_EDITION, *table.key))
-        writer = counted.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder(table), mode="overwrite", partitionBy=_EDITION)
-        count = written.get["rows"]
-        if count:
-            self._declare(table)
-        else:
-            # Without rows there was no partition to replace the old one.
-            self.create(table)
-        return count
+    def create(self, table: Table) -> None:
+        """Create a table empty."""
+        self.replace(table, constant_rows(self.spark, [], table.schema))
+
+    def withdraw(self, table: Table) -> None:
+        """Take a table out of the store, if it is there, but leave a staged edition usable."""
+        record = self._record(table.name)
+        if record.read():
+            record.write({})
+            self._sql(f"DROP TABLE IF EXISTS {{database}}.{table.name}")
+
+    def drop(self, table: Table) -> None:
+        """Drop a table with the rows of both its editions, if the store has it."""
+        self.withdraw(table)
+        for folder in (self._folder(table.name, edition) for edition in _EDITIONS):
+            if files.exists(self.spark, folder):
+                write_counted(constant_rows(self.spark, [], table.schema), folder)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, matching columns by name. Keys are not checked here."""
-        table.conform(rows).write.parquet(self._data_folder(table), mode="append")
-        self._declare(table)
+        if content := self._record(table.name).read():
+            folder = self._folder(table.name, content["edition"])
+            table.conform(rows).write.parquet(folder, mode="append")
+            self._declare(table.name, **content)
+        else:
+            self.replace(table, rows)
 
     def define_view(self, name: str, query: str) -> None:
         """Create or replace a view. ``{database}`` in the query stands for the store's own."""
@@ -116,6 +160,10 @@ class Store:
         """A table of this store whose partitions are replaced singly."""
         return PartitionedTable(self.spark, f"{self.root}/partitioned/{table.name}", table)
 
+    def layered(self, table: Table, resolve: Callable[[DataFrame], DataFrame]) -> LayeredTable:
+        """A table of this store that takes batches of changes without being rewritten."""
+        return LayeredTable(self.spark, f"{self.root}/layered/{table.name}", table, resolve)
+
     def snapshot_folder(self, name: str) -> str:
         """Where the CSV snapshot of this name is."""
         return f"{self.root}/snapshots/{name}"
@@ -139,9 +187,7 @@ class Store:
         Running the same job, or the same ``batch`` of it, again replaces its earlier rejects.
         """
         path = f"{self.root}/quarantine/{name}" + ("" if batch is None else f"/batch={batch}")
-        counted, written = _counted(rejects)
-        counted.write.parquet(path, mode="overwrite")
-        return written.get["rows"]
+        return write_counted(rejects, path)
 
     def read_quarantine(self, name: str) -> DataFrame:
         """The rejects kept under this name, of all batches."""
@@ -151,11 +197,11 @@ class Store:
         """Where the stream of this name records its progress."""
         return f"{self.root}/checkpoints/{name}"
 
-    def _folder(self, table: Table) -> str:
-        return f"{self.root}/tables/{table.name}"
+    def _folder(self, name: str, edition: str) -> str:
+        return f"{self.root}/tables/{name}/{edition}"
 
-    def _data_folder(self, table: Table) -> str:
-        return f"{self._folder(table)}/{_EDITION}={_CURRENT}"
+    def _record(self, name: str) -> Record:
+        return Record(self.spark, f"{self.root}/tables/{name}")
 
     def _declare_database(self) -> None:
         self._sql("CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", path=self.root)
@@ -164,24 +210,24 @@ class Store:
             raise ValueError(f"Database {self.database} belongs to {location}, not {self.root}")
 
     def _declare_contents(self) -> None:
-        stored = [t for t in ALL_TABLES if files.exists(self.spark, self._data_folder(t))]
-        for table in stored:
-            self._declare(table)
-        if len(stored) == len(ALL_TABLES):
+        stored = set()
+        for name in files.names_in(self.spark, f"{self.root}/tables"):
+            if content := self._record(name).read():
+                self._declare(name, **content)
+                stored.add(name)
+            elif name.isidentifier():
+                self._sql(f"DROP TABLE IF EXISTS {{database}}.{name}")
+        if stored >= {table.name for table in ALL_TABLES}:
             for name, query in self._recorded_views().items():
                 self._sql(f"CREATE VIEW IF NOT EXISTS {{database}}.{name} AS {query}")
 
-    def _declare(self, table: Table) -> None:
-        """Make the catalog show the table's folder as it is now."""
-        if self.has(table.name):
-            self.spark.catalog.refreshTable(self.qualified(table.name))
-            return
-        files.make_folder(self.spark, self._data_folder(table))
-        self._sql(
-            f"CREATE TABLE IF NOT EXISTS {{database}}.{table.name} ({table.schema}) "
-            "USING parquet LOCATION :path",
-            path=self._data_folder(table),
-        )
+    def _declare(self, name: str, schema: str, edition: str) -> None:
+        """Make the catalog show this edition of a table as it is now."""
+        if self.has(name):
+            statement = f"ALTER TABLE {{database}}.{name} SET"
+        else:
+            statement = f"CREATE TABLE IF NOT EXISTS {{database}}.{name} ({schema}) USING parquet"
+        self._sql(f"{statement} LOCATION :path", path=self._folder(name, edition))
 
     def _recorded_views(self) -> dict[str, str]:
         return json.loads(files.read_text(self.spark, f"{self.root}/views.json") or "{}")
@@ -191,9 +237,3 @@ class Store:
 
     def _sql(self, statement: str, **arguments: str) -> DataFrame:
         return self.spark.sql(statement.format(database=f"`{self.database}`"), arguments or None)
-
-
-def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """Count rows while they are written, instead of reading them again."""
-    written = Observation()
-    return rows.observe(written, F.count("*").alias("rows")), written

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homereach.model.tables import RENTS, RENT_AMOUNTS, Table, rent_table
-from homereach.operators.joins import skew_join, union_all
+from homereach.model.tables import APPLIED_NOTICES, RENT_AMOUNTS, RENTS, Table, rent_table
+from homereach.operators.joins import union_all
 from homereach.operators.ordering import SlicedWindow, first_row
 from homereach.quality.integrity import KeyConflictError, check_keys
 from homereach.sources.cleaning import typed_rents
@@ -50,22 +50,24 @@ def latest_notices(revisions: DataFrame) -> DataFrame:
     return first_row(revisions, RENTS.key, [F.desc("published_at"), F.desc("revision_id")])
 
 
-def merge_revisions(store: Store, raw_revisions: DataFrame) -> DataFrame:
-    """Give each area and county the rents of its latest notice, and return what was applied.
+def merge_revisions(store: Store, raw_revisions: DataFrame, batch: int | str = "all") -> DataFrame:
+    """Give each area and county the rents of its latest notice, and return the notices that hold.
 
-    Pass all notices since the release: the table doesn't record which one set a rent. Notices
-    without a key are quarantined. The result has the key, the ``change`` and the ``revision_id``.
+    The store remembers those notices until its next release, so batches can come in any order and
+    any number of times. Notices without a key are quarantined. The result has the key, the
+    ``change`` to the table as this batch found it, and the ``revision_id``.
     """
-    revisions = materialize(checked_revisions(raw_revisions))
-    rejected = store.quarantine("rent_revisions", unusable(revisions))
-    log.info("Quarantined %d rent notices without a key", rejected)
+    revisions, key = checked_revisions(raw_revisions), list(RENTS.key)
+    rejected = store.quarantine("rent_revisions", unusable(revisions), batch)
+    log.info("Quarantined %d rent notices of batch %s", rejected, batch)
 
-    stored, key = store.read(RENTS), list(RENTS.key)
-    latest = latest_notices(usable(revisions))
+    stored, earlier = store.read(RENTS), store.read_or_empty(APPLIED_NOTICES).drop("change")
+    latest = latest_notices(union_all([usable(revisions), earlier]))
     known = stored.select(*key).distinct().withColumn("change", F.lit("replaced"))
-    winners = materialize(latest.join(known, key, "left").fillna({"change": "inserted"}))
-    kept = skew_join(stored, winners.select(*key), key, "left_anti")
-    store.replace(RENTS, kept.unionByName(RENTS.conform(winners)))
+    store.replace(APPLIED_NOTICES, latest.join(known, key, "left").fillna({"change": "inserted"}))
+
+    winners = store.read(APPLIED_NOTICES)
+    store.replace(RENTS, stored.join(winners, key, "left_anti").unionByName(RENTS.conform(winners)))
     return winners.select(*key, "change", "revision_id")
 
 
@@ -105,7 +107,7 @@ def upsert_rents(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.at(spark)
     store.replace(RENTS, current_rent_table(spark, data_dir))
     applied = merge_revisions(store, read_input(spark, data_dir, "rent_revisions"))
-    return skew_join(store.read(RENTS), applied, RENTS.key, "left").fillna({"change": "kept"})
+    return store.read(RENTS).join(applied, list(RENTS.key), "left").fillna({"change": "kept"})
 
 
 def rent_versions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -7,10 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homereach.history.series import VALUE_HISTORY, MonthlySeries, store_history
+from homereach.history.series import VALUE_HISTORY, load_history
 from homereach.model.scoring import INDEX, RATIOS, TIER
-from homereach.model.tables import METRICS, RENTS, ZIPS, current_tables
-from homereach.operators.joins import skew_join
+from homereach.model.tables import APPLIED_UPDATES, METRICS, RENTS, ZIPS, current_tables
 from homereach.operators.ordering import first_row
 from homereach.plans.refresh import trial_store
 from homereach.plans.stages import stored_scores
@@ -53,19 +52,27 @@ def _newer_values(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return newer.select(*key, "in_release", "version.*")
 
 
-def revalue_zips(store: Store, raw_updates: DataFrame, base_month: date) -> None:
-    """Give each stored ZIP its newest updated value, unless that is older than ``base_month``."""
-    updates = accept_updates(store, raw_updates, "revalue").where(F.col("month_end") >= base_month)
-    newest = newest_updates(updates).select("zip", "home_value")
-    zips = skew_join(store.read(ZIPS), newest, ["zip"], "left")
+def revalue_zips(store: Store, raw_updates: DataFrame, base_month: date, batch: int | str) -> None:
+    """Give each stored ZIP its newest updated value, unless that is older than ``base_month``.
+
+    The store remembers that update until its next release, so batches can come in any order.
+    """
+    arrived = APPLIED_UPDATES.conform(accept_updates(store, raw_updates, f"revalue-{batch}"))
+    known = arrived.unionByName(store.read_or_empty(APPLIED_UPDATES))
+    store.replace(APPLIED_UPDATES, newest_updates(known.where(F.col("month_end") >= base_month)))
+    zips = store.read(ZIPS).join(store.read(APPLIED_UPDATES), "zip", "left")
     value = F.coalesce("home_value", "median_home_value")
     store.replace(ZIPS, zips.withColumn("median_home_value", value))
 
 
 def rescore(
-    store: Store, raw_updates: DataFrame, raw_revisions: DataFrame, base_month: date
+    store: Store,
+    raw_updates: DataFrame,
+    raw_revisions: DataFrame,
+    base_month: date,
+    batch: int | str = "all",
 ) -> DataFrame:
-    """Apply all changes since the release to the stored tables and bring the scores up to date.
+    """Apply a batch of changes to the stored tables and bring the scores up to date.
 
     Tiers are national, so every ZIP is ranked again, also those that didn't change. Returns the
     new scores, each with the ``old_tier`` that the store had before.
@@ -73,8 +80,8 @@ def rescore(
     concurrently(
         store.spark,
         [
-            partial(revalue_zips, store, raw_updates, base_month),
-            partial(merge_revisions, store, raw_revisions),
+            partial(revalue_zips, store, raw_updates, base_month, batch),
+            partial(merge_revisions, store, raw_revisions, batch),
         ],
     )
     old_tiers = store.read(METRICS).select("zip", F.col(TIER).alias("old_tier"))
@@ -90,7 +97,7 @@ def upsert_value_history(
 ) -> DataFrame:
     """Store the history, merge the update feed in two batches, and return every value."""
     store = Store.at(spark)
-    history = store_history(store, MonthlySeries.current(spark, data_dir))
+    history = load_history(store, data_dir)
     feed = read_input(spark, data_dir, "home_value_updates")
     early = F.to_date("received_at") < second_batch_from
     for batch, arrived in enumerate([early, ~early], start=1):

@@ -5,17 +5,19 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from homereach import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_open_scopes: list[list[str]] = []
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,23 +39,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
     application = spark.sparkContext.applicationId
     path = f"{shared_folder(spark).rstrip('/')}/homereach-{application}/{label}-{uuid.uuid4().hex}"
-    for made in _open_scopes:
+    if (made := _scope.get()) is not None:
         made.append(path)
     return path
 
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Delete, on leaving, the scratch folders that this process made meanwhile.
+    """Delete, on leaving, the scratch folders that the block made, also through `concurrently`.
 
     Results are lazy and read from those folders, so write or collect them inside the block.
     """
     made: list[str] = []
-    _open_scopes.append(made)
+    outer = _scope.set(made)
     try:
         yield
     finally:
-        _open_scopes.pop()
+        _scope.reset(outer)
         for path in made:
             files.discard(spark, path)
 
@@ -75,6 +77,14 @@ def materialize_all(frames: Sequence[DataFrame]) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, (partial(materialize, rows) for rows in frames))
 
 
+def write_counted(rows: DataFrame, path: str, **options: str) -> int:
+    """Write Parquet in place of what is at ``path``, counting the rows on their way there."""
+    written = Observation()
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    counted.write.options(**options).parquet(path, mode="overwrite")
+    return written.get["rows"]
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session's shuffles are sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -86,5 +96,8 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     All actions end before the first failure is raised, so none is left running behind.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in running]

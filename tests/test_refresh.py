@@ -4,21 +4,24 @@ percentiles fall on the tier edges. All places and figures are made up."""
 import csv
 import json
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from homereach import cli
+from homereach.model.scoring import score_zip_areas
 from homereach.model.tables import ALL_TABLES, COUNTIES, INCOMES, METRICS, RENTS, STATES, ZIPS
 from homereach.plans import stages
 from homereach.plans.refresh import RefreshStopped, refresh, stop_before
 from homereach.quality.integrity import KeyConflictError, orphan_report
+from homereach.serving.lookups import look_up_zip
 from homereach.serving.view import VIEW_NAME
 from homereach.sources.cleaning import Sources, typed_homes, typed_rents
 from homereach.sources.inputs import read_release_csv, read_saved_responses
 from homereach.sources.responses import ResponseRows
 from homereach.store.catalog import Store
-from tests.building import tuples
+from tests.building import plan_of, tuples
 
 FILES = {
     "homes.csv": """\
@@ -135,6 +138,32 @@ def test_a_refresh_stores_the_scores_and_reports_on_them(refreshed):
     assert {name: table.rows for name, table in report.tables.items()} == ROW_COUNTS
     first_zips = [row.zip for row in report.tables["zip_info"].preview]
     assert first_zips == ["01201", "01202", "06001", "30001", "30002"]
+    assert [row.zip for row in report.cleaned_previews["home_values"]] == first_zips
+    areas = [row.hud_area_name for row in report.cleaned_previews["rents"]]
+    assert areas == ["Area B1", "Area B2", "Area A", "Area E", "Area F"]
+
+
+def test_the_old_release_is_served_until_the_new_one_is_scored(refreshed, sources, monkeypatch):
+    store, _ = refreshed
+    monkeypatch.setattr(stages, "score_stored_zips", Mock(side_effect=OSError("lost")))
+    with pytest.raises(OSError, match="lost"):
+        refresh(store, sources)
+    assert_complete(store)
+
+
+def test_a_lookup_pushes_its_keys_into_the_scans(refreshed, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.maxMetadataStringLength": 999})
+    steps = plan_of(look_up_zip(refreshed[0], "1201")).splitlines()
+    pushed = dict.fromkeys([COUNTIES, INCOMES, RENTS], "fips,25003")
+    for table, key in (pushed | dict.fromkeys([ZIPS, METRICS], "zip,01201")).items():
+        (scan,) = (line for line in steps if f".{table.name}[" in line)
+        assert f"EqualTo({key})" in scan
+
+
+def test_the_county_tables_share_their_shuffles(spark, small_data, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert plan_of(score_zip_areas(spark, small_data)).count("Exchange hashpartitioning") <= 13
 
 
 def test_rows_without_a_parent_are_stored_and_reported(refreshed):
@@ -230,9 +259,11 @@ def test_a_zip_takes_a_place_per_rent_area_unless_told_otherwise(command):
         "Zip Code: 01201, City: Dton, Affordability Index: 39.69",
         "Zip Code: 01202, City: Dton, Affordability Index: 20.33",
     )
-    assert command("top", "Eastmark", "2") == (0, [first, first])
-    assert command("top", "Eastmark", "2", "--one-row-per-zip") == (0, [first, second])
-    assert command("top", "Eastmark", str(10**12)) == (0, [first, first, second, second])
+    two, all_of_them = (f"Top {count} affordable zip codes in Eastmark:" for count in (2, 10**12))
+    assert command("top", "Eastmark", "2") == (0, [two, first, first])
+    assert command("top", " Eastmark", "02", "--one-row-per-zip") == (0, [two, first, second])
+    everything = [all_of_them, first, first, second, second]
+    assert command("top", "Eastmark", str(10**12)) == (0, everything)
 
 
 def test_a_top_list_is_exported_as_one_file_unless_it_is_empty(command, tmp_path):

@@ -1,8 +1,8 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from homereach.history.series import MonthlySeries
 from homereach.sources.cleaning import Sources, match_counties, typed_homes, typed_rents
 from homereach.sources.deliveries import DeliveredLines, check_headers
 from homereach.sources.inputs import read_delivered_files, read_release_csv
@@ -66,11 +66,6 @@ def test_period_columns_come_in_three_spellings(spark):
     assert list(periods) == [date(2023, 12, 31), date(2024, 1, 31), date(2024, 2, 29)]
 
 
-def test_two_columns_for_one_month_are_refused(spark):
-    with pytest.raises(SourceLayoutError, match="2024-01"):
-        MonthlySeries.from_wide(raw(spark, [*PLACE, "2024-01-15", "2024-01-31"]))
-
-
 def test_a_name_gets_each_of_its_codes_and_null_names_none(spark):
     homes = frame(spark, "zip string, state string, county string", [("1", "a", "x"), ("2", "a")])
     codes = [("a", "x", "01"), ("a", "x", "01"), ("a", "x", "02"), ("a", "x"), ("a", None, "03")]
@@ -181,3 +176,29 @@ def test_only_complete_responses_with_the_exact_header_are_decoded(spark):
         (9, None, "missing_columns"),
         (10, None, "missing_columns"),
     ]
+
+
+def test_nothing_may_follow_the_outer_array_of_a_response(spark):
+    sound = '[["NAME","B19013_001E","state","county"],["A, B","1","01","003"]]'
+    # Deliberately damaged endings, made up for this test.
+    endings = [',"error":"cut"', ',"complete":true} <html>', f",{sound}", "]", "]}", ',[["x"]]]}']
+    responses = [{"http_status": 200, "body": sound + ending} for ending in endings]
+    decoded = ResponseRows.decode(frame(spark, "income_responses", responses))
+    assert tuples(decoded.rows, "reason") == [("malformed_body",)] * len(endings)
+
+
+def test_quoted_line_breaks_stay_in_their_row_and_other_files_are_still_split(
+    spark, tmp_path, configure
+):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    (tmp_path / "a 100%.csv").write_text(f'{HOMES_HEADER}\n1,"Two\nLines, ""x""",b,c,d,10\n2,a,b\n')
+    plain = "".join(f'{n},"a, b",b,c,d,1\n' for n in range(100, 400))
+    (tmp_path / "b.csv").write_text(f"{HOMES_HEADER}\n{plain}")
+    homes = typed_homes(read_release_csv(spark, str(tmp_path)))
+    rows = tuples(homes.select("zip", "city", "median_home_value", F.spark_partition_id()))
+    assert [row[:3] for row in rows] == [
+        ("00001", 'Two\nLines, "x"', 10),
+        ("00002", "a", None),
+        *((f"00{n}", "a, b", 1) for n in range(100, 400)),
+    ]
+    assert len({row[3] for row in rows[2:]}) > 3

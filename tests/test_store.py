@@ -1,8 +1,10 @@
 import itertools
 import sys
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from homereach import files
 from homereach.model.tables import RENTS, STATES, ZIPS, Table
 from homereach.quality.audit import audit_store
 from homereach.store.catalog import Store
+from homereach.store.record import Record
+from homereach.updates.rents import RENT_VERSIONS
 from homereach.workspace import concurrently, materialize, shared_folder, temporary_scratch
 from tests.building import frame, tuples
 
@@ -54,12 +58,45 @@ def test_another_catalog_finds_the_stored_rows_but_not_the_dropped(spark, tmp_pa
     store.drop(ZIPS)
     store.drop(RENTS)
     assert store.contents() == {"state_info": "table"}
-    store.create(ZIPS)
+    store.replace(RENT_VERSIONS, frame(spark, RENT_VERSIONS.schema, [("area", "01001", 1)]))
 
     reopened = Store(spark, store.root, database=f"{store.database}_again")
-    assert reopened.contents() == {"state_info": "table", "zip_info": "table"}
+    assert reopened.contents() == {"state_info": "table", "rent_versions": "table"}
     assert tuples(reopened.read(STATES)) == [("01", "state 01")]
-    assert reopened.read(ZIPS).isEmpty()
+    assert tuples(reopened.read(RENT_VERSIONS), "fips", "version") == [("01001", 1)]
+    left = tmp_path.glob("*/tables/zip_info/*/*.parquet")
+    assert not sum(pq.read_metadata(path).num_rows for path in left)
+
+
+def test_a_staged_edition_is_unseen_until_it_is_published(spark, store):
+    store.replace(STATES, states(spark, "01"))
+    edition = store.stage(STATES, states(spark, "02"))
+    assert tuples(Store(spark, store.root).read(STATES), "state_fips") == [("01",)]
+    store.publish(edition)
+    assert store.read(STATES).inputFiles() == edition.rows.inputFiles()
+    assert tuples(store.read(STATES), "state_fips") == [("02",)]
+
+
+def test_a_record_that_was_cut_off_falls_back_on_the_one_before(spark, tmp_path):
+    record = Record(spark, str(tmp_path))
+    assert record.read() == {}
+    for number in (1, 2, 3):
+        record.write({"number": number})
+    files.write_text(spark, f"{tmp_path}/_record-0.json", '[4, {"num')
+    assert record.read() == {"number": 3}
+
+
+def test_small_batches_never_rewrite_a_large_layer(spark, store):
+    totals = Table("totals", "id bigint, n bigint", ("id",))
+    table = store.layered(totals, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    assert table.read().isEmpty()
+    table.add(spark.range(1000).withColumn("n", F.lit(1)), 0)
+    large = set(table.read().inputFiles())
+    for batch_id in [*range(1, 12), 11]:
+        table.add(spark.range(2).withColumn("n", F.lit(1)), batch_id)
+    assert tuples(table.read()) == [(number, 12 if number < 2 else 1) for number in range(1000)]
+    now = set(table.read().inputFiles())
+    assert large < now and len({Path(path).parent for path in now}) == 5
 
 
 def test_a_database_cannot_be_shared_by_two_folders(spark, store, tmp_path):
@@ -113,6 +150,14 @@ def test_scratch_tables_are_shared_and_go_with_their_scope(spark):
     assert kept.count() == 3
 
 
+def test_a_scratch_scope_covers_its_own_actions_but_no_other_thread(spark):
+    with temporary_scratch(spark), ThreadPoolExecutor() as pool:
+        foreign = pool.submit(materialize, spark.range(3)).result()
+        (own,) = concurrently(spark, [lambda: materialize(spark.range(3)).inputFiles()[0]])
+    assert not files.exists(spark, own)
+    assert foreign.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None

@@ -1,15 +1,19 @@
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
 from homereach.history.series import VALUE_HISTORY, MonthlySeries, store_history
-from homereach.model.tables import METRICS, RENTS, ZIPS, current_tables
+from homereach.model.tables import METRICS, RENTS, ZIPS, current_tables, materialize_tables
 from homereach.plans.refresh import trial_store
+from homereach.plans.stages import store_sources
 from homereach.quality.integrity import KeyConflictError
+from homereach.sources.cleaning import Sources
 from homereach.sources.feeds import checked_revisions, usable
 from homereach.sources.inputs import read_input
 from homereach.updates.rents import append_checked, build_versions, merge_revisions
 from homereach.updates.values import merge_into_history, rescore
+from homereach.workspace import concurrently
 from tests.building import frame, tuples
 
 NOVEMBER, DECEMBER = date(2022, 11, 30), date(2022, 12, 31)
@@ -96,3 +100,27 @@ def test_rescoring_twice_leaves_the_same_store(spark, small_data):
     (moved_first, first), (moved_again, second) = states
     assert (moved_first, moved_again) == (True, False)
     assert first == second
+
+
+def test_feeds_split_in_two_leave_the_same_store_in_either_order(spark, small_data):
+    tables = materialize_tables(current_tables(spark, small_data))
+    feeds = [read_input(spark, small_data, f) for f in ("home_value_updates", "rent_revisions")]
+
+    def store_after(*batches):
+        store = trial_store(tables)
+        for number, batch in enumerate(batches):
+            rescore(store, *(feed.where(batch) for feed in feeds), DECEMBER, number)
+        return [tuples(store.read(table)) for table in (ZIPS, RENTS, METRICS)]
+
+    early, late = "month(published_at) < 5", "month(published_at) >= 5"
+    orders = [["true"], [early, late], [late, early]]
+    whole, forwards, backwards = concurrently(spark, (partial(store_after, *o) for o in orders))
+    assert whole == forwards == backwards
+
+
+def test_a_new_release_forgets_the_notices_of_the_old_one(spark, store, small_data):
+    store.replace(RENTS, rents(spark, ("a", "01001", 5)))
+    merge_revisions(store, notices(spark, (1, day(9), "a", "10")))
+    store_sources(store, Sources.current(spark, small_data))
+    applied = merge_revisions(store, notices(spark, (2, day(1), "a", "20")))
+    assert tuples(applied, "revision_id") == [(2,)]
