@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +11,7 @@ from homereach.operators.ordering import first_row
 from homereach.sources.deliveries import REJECT_COLUMNS, RENTS, DeliveredLines
 from homereach.sources.feeds import missing_rent_key, unusable, usable
 from homereach.store.catalog import Store
+from homereach.store.layered import LayeredTable
 from homereach.streaming import runner
 from homereach.streaming.replay import replay
 from homereach.streaming.runner import CATCH_UP, StreamOptions
@@ -18,26 +19,29 @@ from homereach.streaming.runner import CATCH_UP, StreamOptions
 YEARLY_RENTS = Table(
     "rents_by_year",
     "data_year int, hud_area_name string, fips string, fmr_1br double, fmr_2br double, "
-    "fmr_3br double, file_id bigint, deliveries bigint, received_at timestamp_ntz, batch_id bigint",
+    "fmr_3br double, file_id bigint, deliveries bigint, received_at timestamp_ntz",
     ("data_year", "hud_area_name", "fips"),
-    partitions=("data_year",),
 )
 
 # What the winning delivery of a key contributes, in the order that decides which one wins.
 _DELIVERY = ("received_at", "file_id", *RENT_AMOUNTS)
 
 
+def yearly_rents(store: Store) -> LayeredTable:
+    """The store's table of each year's rents."""
+    return store.layered(YEARLY_RENTS, _newest_delivery)
+
+
 def ingest_rent_files(
     store: Store, deliveries: DataFrame, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep each year's rents as the newest delivery has them, and quarantine what is unusable."""
-    yearly = store.partitioned(YEARLY_RENTS)
 
     def ingest(lines: DataFrame, batch_id: int) -> None:
         store.quarantine("rent_deliveries", unusable(lines).select(*REJECT_COLUMNS), batch_id)
         per_file = first_row(usable(lines), [*YEARLY_RENTS.key, "file_id"], [F.desc("line_no")])
         delta = per_file.select(*YEARLY_RENTS.key, *_DELIVERY, F.lit(1).alias("deliveries"))
-        runner.accumulate_batch(yearly, delta, batch_id, _newest_delivery())
+        yearly_rents(store).add(delta, batch_id)
 
     rent_files = deliveries.where(F.col("source_name") == RENTS)
     rent_lines = DeliveredLines.split(rent_files).rents_and_rejects()
@@ -45,14 +49,14 @@ def ingest_rent_files(
     return runner.start(checked, store, YEARLY_RENTS.name, ingest, options)
 
 
-def _newest_delivery() -> list[Column]:
+def _newest_delivery(rows: DataFrame) -> DataFrame:
     newest = F.max(F.struct(*_DELIVERY))
     kept = (newest[name].alias(name) for name in _DELIVERY)
-    return [*kept, F.sum("deliveries").alias("deliveries")]
+    return rows.groupBy(*YEARLY_RENTS.key).agg(*kept, F.sum("deliveries").alias("deliveries"))
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rents of every year, after streaming all deliveries."""
     store = Store.at(spark)
     replay(store, data_dir, ["source_files"], partial(ingest_rent_files, store))
-    return store.partitioned(YEARLY_RENTS).read().drop("received_at", runner.BATCH_ID)
+    return yearly_rents(store).read().drop("received_at")

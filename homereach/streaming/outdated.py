@@ -16,6 +16,7 @@ from homereach.model.tables import Table
 from homereach.operators.joins import skew_join, union_all
 from homereach.sources.feeds import checked_updates, typed_requests, usable
 from homereach.store.catalog import Store
+from homereach.store.partitioned import PartitionedTable
 from homereach.streaming import runner
 from homereach.streaming.replay import replay
 from homereach.streaming.runner import CATCH_UP, StreamOptions
@@ -23,9 +24,9 @@ from homereach.streaming.runner import CATCH_UP, StreamOptions
 ZIP_EVENTS = Table(
     "zip_events",
     "request_id bigint, update_id bigint, zip string, at timestamp_ntz, day date, "
-    "month_end date, home_value double, month date, batch_id bigint",
+    "month_end date, home_value double, batch_id bigint",
     ("request_id", "update_id"),
-    partitions=("month", runner.BATCH_ID),
+    partitions=("day", runner.BATCH_ID),
 )
 OUTDATED_ANSWERS = Table(
     "outdated_answers",
@@ -36,24 +37,41 @@ OUTDATED_ANSWERS = Table(
 )
 
 
-def pair_within_a_day(request_events: DataFrame, update_events: DataFrame) -> DataFrame:
-    """Each request with the updates of its ZIP that arrived in the 24 hours after it.
+def events_in_reach(events: PartitionedTable, batch: DataFrame) -> DataFrame:
+    """The stored events of the batch's own days and of the days next to those."""
+    # A batch's days are bounded by the calendar, however many rows it has.
+    days = [row.day for row in batch.select("day").distinct().collect()]
+    return events.read_partitions({day + timedelta(step) for day in days for step in (-1, 0, 1)})
 
-    The day is part of the join key, so a request meets only two days of updates.
+
+def new_pairs(batch: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
+    """The pairs of a request and an update within the 24 hours after it that a batch completes.
+
+    ``stored`` includes the batch, and is read once. A new request looks for updates on its day
+    and the next; a new update for requests of earlier batches on its day and the one before.
     """
-    requests = request_events.dropna(subset=["request_id"]).select(
-        "request_id", "zip", "day", F.col("at").alias("requested_at")
+    is_request = F.col("request_id").isNotNull()
+    event = F.struct("request_id", "update_id", "at", "month_end", "home_value")
+    other_day = F.date_add("day", F.when(is_request, 1).otherwise(-1))
+    seeking = batch.select(
+        "zip",
+        F.explode(F.array("day", other_day)).alias("day"),
+        (~is_request).alias("finds_request"),
+        event.alias("own"),
+    )
+    sought = stored.where(~is_request | (F.col(runner.BATCH_ID) < batch_id)).select(
+        "zip", "day", is_request.alias("finds_request"), event.alias("found")
     )
-    updates = update_events.dropna(subset=["update_id"]).select(
-        "update_id",
+    request = F.expr("if(finds_request, found, own)")
+    update = F.expr("if(finds_request, own, found)")
+    pairs = skew_join(seeking, sought, ["zip", "day", "finds_request"]).select(
         "zip",
-        F.explode(F.array("day", F.date_sub("day", 1))).alias("day"),
-        F.col("at").alias("received_at"),
-        "month_end",
-        "home_value",
+        request.request_id.alias("request_id"),
+        request.at.alias("requested_at"),
+        update.at.alias("received_at"),
+        *(update[name].alias(name) for name in ("update_id", "month_end", "home_value")),
     )
     asked, arrived = F.col("requested_at"), F.col("received_at")
-    pairs = skew_join(requests, updates, ["zip", "day"])
     return pairs.where((arrived > asked) & (arrived <= asked + F.expr("INTERVAL 24 HOURS")))
 
 
@@ -64,14 +82,8 @@ def flag_outdated_answers(
     events, pairs = store.partitioned(ZIP_EVENTS), store.partitioned(OUTDATED_ANSWERS)
 
     def pair(batch: DataFrame, batch_id: int) -> None:
-        runner.append_batch(events, batch, batch_id)
-        # A batch's days are bounded by the calendar, however many rows it has.
-        days = [row.day for row in batch.select("day").distinct().collect()]
-        reach = {day + timedelta(days=step) for day in days for step in (-1, 1)}
-        months = events.read_partitions({day.replace(day=1) for day in reach})
-        near = months.where(F.col("day").between(min(reach), max(reach)))
-        earlier = near.where(F.col(runner.BATCH_ID) < batch_id)
-        found = pair_within_a_day(batch, near).unionByName(pair_within_a_day(earlier, batch))
+        runner.append_batch(events, batch.hint("rebalance", "day"), batch_id)
+        found = new_pairs(batch, events_in_reach(events, batch), batch_id)
         runner.append_batch(pairs, found, batch_id)
 
     both = union_all(
@@ -79,7 +91,7 @@ def flag_outdated_answers(
             typed_requests(log).withColumnRenamed("requested_at", "at"),
             usable(checked_updates(feed)).withColumnRenamed("received_at", "at"),
         ]
-    ).withColumns({"day": F.to_date("at"), "month": F.trunc(F.to_date("at"), "month")})
+    ).withColumn("day", F.to_date("at"))
     timed = both.dropna(subset=["at"])
     distinct = runner.once_each(timed, ZIP_EVENTS.key, "at", options)
     return runner.start(distinct, store, OUTDATED_ANSWERS.name, pair, options)

@@ -10,13 +10,15 @@ from homereach.functions.affordability import AFFORDABLE_FROM_TIER
 from homereach.model.scoring import INDEX, TIER, score_zips
 from homereach.model.tables import Table, current_tables
 from homereach.operators.joins import skew_join
+from homereach.plans.refresh import trial_store
 from homereach.serving.lookups import answer_requests
-from homereach.serving.view import zip_answers
+from homereach.serving.view import one_answer_per_zip, stored_view
 from homereach.sources.feeds import typed_requests
 from homereach.store.catalog import Store
 from homereach.streaming import runner
 from homereach.streaming.replay import replay
 from homereach.streaming.runner import CATCH_UP, StreamOptions
+from homereach.workspace import materialize
 
 ANSWERED_REQUESTS = Table(
     "answered_requests",
@@ -88,9 +90,9 @@ def _new_requests(log: DataFrame, options: StreamOptions) -> DataFrame:
 
 
 def stream_zip_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every request, after streaming the whole log."""
-    store = Store.at(spark)
-    answers = zip_answers(current_tables(spark, data_dir))
+    """The stored view's answer to every request, after streaming the whole log."""
+    store = trial_store(current_tables(spark, data_dir))
+    answers = materialize(one_answer_per_zip(stored_view(store)))
     replay(store, data_dir, ["zip_requests"], partial(serve_lookups, store, answers))
     return store.partitioned(ANSWERED_REQUESTS).read().drop(runner.BATCH_ID)
 

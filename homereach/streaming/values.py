@@ -6,20 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from homereach.functions.affordability import tier_on_scale
-from homereach.model.scoring import (
-    INDEX,
-    TIER,
-    average_by_zip,
-    join_areas,
-    score_areas,
-    tier_ceilings,
-    tier_zips,
-)
+from homereach.functions.affordability import affordability_index, tier_on_scale
+from homereach.model.scoring import INDEX, TIER, join_areas, score_areas, tier_ceilings, tier_zips
 from homereach.model.tables import Table, Tables, current_tables
 from homereach.operators.joins import skew_join
+from homereach.operators.means import ordered_means
 from homereach.sources.feeds import checked_updates, newest_updates, usable
 from homereach.store.catalog import Store
+from homereach.store.layered import LayeredTable
 from homereach.streaming import runner
 from homereach.streaming.replay import replay
 from homereach.streaming.runner import CATCH_UP, StreamOptions
@@ -27,10 +21,8 @@ from homereach.workspace import materialize
 
 LATEST_VALUES = Table(
     "latest_home_values",
-    "zip string, month_end date, home_value double, published_at timestamp_ntz, "
-    "update_id bigint, zip_bucket int",
+    "zip string, month_end date, home_value double, published_at timestamp_ntz, update_id bigint",
     ("zip",),
-    partitions=("zip_bucket",),
 )
 TIER_ALERTS = Table(
     "tier_alerts",
@@ -40,46 +32,57 @@ TIER_ALERTS = Table(
     partitions=(runner.BATCH_ID,),
 )
 
+_OFFER = ("zip", "home_value")
+_COSTS = ("fmr_2br", "median_household_income")
+
+
+def latest_values(store: Store) -> LayeredTable:
+    """The store's table of each ZIP's newest update."""
+    return store.layered(LATEST_VALUES, newest_updates)
+
 
 def keep_latest_values(
-    store: Store, feed: DataFrame, buckets: int = 8, options: StreamOptions = CATCH_UP
+    store: Store, feed: DataFrame, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep each ZIP's newest value in the store.
 
-    A batch rewrites the buckets of ZIPs that it touches; their number is fixed for the life of
-    the table. Picking the newest is the same whatever came before, so no state is needed.
+    A batch writes only its own winners. Picking the newest is the same whatever came before, so
+    no state is needed.
     """
-    latest = store.partitioned(LATEST_VALUES)
-    bucket = F.pmod(F.hash("zip"), buckets)
-    updates = LATEST_VALUES.conform(usable(checked_updates(feed)).withColumn("zip_bucket", bucket))
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        latest.merge(batch, lambda stored, new: newest_updates(stored.unionByName(new)))
-
-    return runner.start(updates, store, LATEST_VALUES.name, merge, options)
+    updates = LATEST_VALUES.conform(usable(checked_updates(feed)))
+    return runner.start(updates, store, LATEST_VALUES.name, latest_values(store).add, options)
 
 
 class TierWatch:
     """Fixed scores, against which single updates are judged without ranking anything anew."""
 
     def __init__(self, tables: Tables):
-        inputs = ("zip", "median_home_value", "fmr_2br", "median_household_income")
-        areas = materialize(join_areas(tables).select(*inputs))
+        areas = materialize(join_areas(tables).select("zip", "median_home_value", *_COSTS))
         scores = tier_zips(score_areas(areas))
+        costs = areas.groupBy("zip", *_COSTS).agg(F.count("*").alias("areas"))
         tiers = scores.select("zip", F.col(TIER).alias("stored_tier"))
-        self._areas = materialize(skew_join(areas.drop("median_home_value"), tiers, ["zip"]))
+        self._costs = materialize(skew_join(costs, tiers, ["zip"]))
         self._scale = tier_ceilings(scores)
 
+    def area_indexes(self, updates: DataFrame) -> DataFrame:
+        """The index of each different value of a ZIP at each of its different costs."""
+        values = updates.select(*_OFFER).distinct()
+        index = affordability_index(F.col("home_value"), *map(F.col, _COSTS)).alias(INDEX)
+        priced = skew_join(values, self._costs, ["zip"])
+        return priced.select(*_OFFER, "stored_tier", "areas", index)
+
     def alerts(self, updates: DataFrame) -> DataFrame:
         """Of distinct, usable updates, those whose value would put the ZIP in another tier."""
-        values = updates.withColumnRenamed("home_value", "median_home_value")
-        scored = score_areas(skew_join(values, self._areas, ["zip"]))
-        return (
-            average_by_zip(scored, by=["update_id", "month_end", "stored_tier"])
+        # The mean adds an index once per area, so the areas are spelt out, but after the shuffle.
+        shuffled = self.area_indexes(updates).repartition(*_OFFER)
+        each = shuffled.select("*", F.explode(F.sequence(F.lit(1), "areas")))
+        moves = (
+            ordered_means(each, [*_OFFER, "stored_tier"], [INDEX])
             .withColumn("new_tier", tier_on_scale(F.col(INDEX), self._scale))
             .where(F.col("new_tier") != F.col("stored_tier"))
             .withColumnRenamed(INDEX, "new_index")
         )
+        return skew_join(updates.select("update_id", "month_end", *_OFFER), moves, _OFFER)
 
 
 def raise_tier_alerts(
@@ -101,7 +104,7 @@ def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ZIP's newest home value, after streaming the whole update feed."""
     store = Store.at(spark)
     replay(store, data_dir, ["home_value_updates"], partial(keep_latest_values, store))
-    return store.partitioned(LATEST_VALUES).read().drop("zip_bucket")
+    return latest_values(store).read()
 
 
 def stream_tier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,10 @@ from homereach.quality.sql import MATCH_TOTALS
 from homereach.serving.exports import read_records
 from homereach.store.catalog import Store
 from homereach.streaming import sql as streaming_sql
-from homereach.streaming.deliveries import YEARLY_RENTS
+from homereach.streaming.deliveries import YEARLY_RENTS, yearly_rents
 from homereach.streaming.outdated import OUTDATED_ANSWERS
 from homereach.streaming.requests import ANSWERED_REQUESTS, DAILY_DEMAND
-from homereach.streaming.values import LATEST_VALUES, TIER_ALERTS
+from homereach.streaming.values import LATEST_VALUES, TIER_ALERTS, latest_values
 from homereach.updates import sql as updates_sql
 from tests.comparing import assert_matches_sql
 
@@ -54,7 +54,9 @@ def test_a_stream_catches_up_with_its_landing_folder(refreshed, small_data, tmp_
         shutil.copy(f"{small_data}/{feed}.parquet", tmp_path / feed)
     run("stream", name, tmp_path, "--store", refreshed.root)
     table, query = STREAM_RESULTS[name]
-    assert_columns_match_sql(refreshed.partitioned(table).read(), table.key, small_data, query)
+    layered = {LATEST_VALUES: latest_values(refreshed), YEARLY_RENTS: yearly_rents(refreshed)}
+    stored = layered.get(table, refreshed.partitioned(table))
+    assert_columns_match_sql(stored.read(), table.key, small_data, query)
 
 
 def test_audit_and_export(spark, refreshed, small_data, tmp_path, capsys):

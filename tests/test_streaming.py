@@ -7,16 +7,21 @@ from urllib.parse import urlparse
 
 import pytest
 
-from homereach.model.tables import SOURCE_TABLES
-from homereach.streaming.deliveries import YEARLY_RENTS, ingest_rent_files
-from homereach.streaming.outdated import OUTDATED_ANSWERS, flag_outdated_answers
+from homereach.model.tables import COUNTIES, INCOMES, RENTS, SOURCE_TABLES, STATES, ZIPS
+from homereach.streaming.deliveries import ingest_rent_files, yearly_rents
+from homereach.streaming.outdated import (
+    OUTDATED_ANSWERS,
+    ZIP_EVENTS,
+    events_in_reach,
+    flag_outdated_answers,
+)
 from homereach.streaming.requests import count_demand, daily_demand
 from homereach.streaming.runner import StreamOptions, read_feed
 from homereach.streaming.values import (
-    LATEST_VALUES,
     TIER_ALERTS,
     TierWatch,
     keep_latest_values,
+    latest_values,
     raise_tier_alerts,
 )
 from tests.building import frame, tuples
@@ -52,10 +57,48 @@ def test_a_late_correction_does_not_displace_a_newer_month(store, deliver):
     later = [(3, "1", JANUARY, "30", NOON + HOUR, NOON), (4, "02", JANUARY, "40", NOON, NOON)]
     deliver(job, crash=True, home_value_updates=first)
     deliver(job, home_value_updates=[*first, *later, (5, "1", FEBRUARY, "$5", NOON + HOUR, NOON)])
-    latest = store.partitioned(LATEST_VALUES).read()
+    latest = latest_values(store).read()
     assert tuples(latest, "zip", "update_id") == [("00001", 1), ("00002", 4)]
 
 
+def test_a_small_batch_leaves_the_stored_files_untouched(store, deliver):
+    job = partial(keep_latest_values, store)
+    deliver(job, home_value_updates=[(n, str(n), JANUARY, "1", NOON, NOON) for n in range(500)])
+    before = set(latest_values(store).read().inputFiles())
+    deliver(job, home_value_updates=[(n, str(n), FEBRUARY, "2", NOON, NOON) for n in range(50)])
+    latest = latest_values(store).read()
+    assert before < set(latest.inputFiles())
+    assert tuples(latest.groupBy("home_value").count()) == [(1, 450), (2, 50)]
+
+
+def test_a_zip_that_is_hot_on_both_sides_is_scored_once_per_different_pair(spark):
+    contents = {
+        STATES: [("s", "state")],
+        COUNTIES: [("c", "county", "s")],
+        INCOMES: [("c", 60_000)],
+        ZIPS: [("hot", None, None, 40_000, "c"), ("dear", None, None, 900_000, "c")],
+        RENTS: [(str(n), "c", None, 1250 if n < 100 else 10_625) for n in range(400)],
+    }
+    watch = TierWatch({table: frame(spark, table.schema, rows) for table, rows in contents.items()})
+    schema = "update_id long, zip string, home_value double, month_end date"
+    updates = frame(spark, schema, [(n, "hot", [40_000, 990_000][n % 2]) for n in range(600)])
+    assert watch.area_indexes(updates).count() == 4
+    index = pytest.approx(0.25 * 10 + 0.75 * 1e7 / 1_075_000)
+    alerts = tuples(watch.alerts(updates), "update_id", "new_index", "new_tier")
+    assert alerts == [(n, index, 3) for n in range(1, 600, 2)]
+
+
+def test_a_late_row_pulls_in_only_the_days_next_to_it(spark, store):
+    def events(days):
+        rows = [{"day": date(2023, 3, day), "batch_id": 0} for day in days]
+        return frame(spark, ZIP_EVENTS.schema, rows)
+
+    stored = store.partitioned(ZIP_EVENTS)
+    stored.replace_partitions(events(range(1, 31)))
+    read = events_in_reach(stored, events([3, 28])).inputFiles()
+    assert sorted(int(Path(path).parts[-3][-2:]) for path in read) == [2, 3, 4, 27, 28, 29]
+
+
 def test_a_stream_goes_on_when_no_zip_is_scored(spark, store, deliver):
     watch = TierWatch({table: frame(spark, table.schema, []) for table in SOURCE_TABLES})
     for number in (1, 2):
@@ -111,7 +154,7 @@ def test_the_newest_delivery_wins_and_a_broken_one_removes_nothing(store, delive
     older = delivery(2, NOON - HOUR, "a,b,Area,100199999,1,20,1", "a,b,Area,pending,1,1,1", "end")
     deliver(job, crash=True, source_files=[older])
     deliver(job, source_files=[(3, "rents", 2023, "rents.csv", NOON + HOUR, None)])
-    stored = store.partitioned(YEARLY_RENTS).read()
+    stored = yearly_rents(store).read()
     assert tuples(stored, "fmr_2br", "file_id", "deliveries") == [(11, 1, 2)]
     assert tuples(store.read_quarantine("rent_deliveries"), "file_id", "line_no", "reason") == [
         (2, 3, "no_county_code"),
