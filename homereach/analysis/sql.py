@@ -1,9 +1,9 @@
 """DuckDB SQL that states the analyses."""
 
-from homereach.functions.sql import index, ordered_mean, percentile, tier, tier_among
+from homereach.functions.sql import finite, index, ordered_mean, percentile, tier, tier_among
 from homereach.history.sql import VALUE_HISTORY
 from homereach.model.sql import WITH_SCORES, ZIP_SCORES, ranked, scoring, source_tables
-from homereach.plans.sql import DELIVERED_METRICS
+from homereach.plans.sql import DELIVERED_METRICS, WITH_DELIVERED_SCORES
 from homereach.sources.sql import (
     CLEAN_HOME_VALUES,
     CLEAN_INCOME,
@@ -187,3 +187,38 @@ SELECT zip, count(*) AS estimated_requests, (sum(count(*)) OVER ())::BIGINT AS t
 FROM ({REQUESTS}) WHERE zip IS NOT NULL GROUP BY zip
 QUALIFY estimated_requests >= total_requests * 15e-4
 """
+
+
+def _index_with_rents_of(areas: str) -> str:
+    return f"""(
+    SELECT zip, {ordered_mean("area_index")} AS mixed_index FROM (
+        SELECT zip, {index("median_home_value", "fmr_2br")} AS area_index
+        FROM (SELECT zip, fmr_2br FROM {areas}) JOIN mixed_inputs USING (zip)
+    ) GROUP BY zip
+    )"""
+
+
+def _factor(after: str, before: str) -> str:
+    return finite(f"{after} / nullif({before}, 0)")
+
+
+INDEX_FACTORS = f"""
+WITH old_areas AS ({WITH_SCORES} FROM areas WHERE affordability_index IS NOT NULL),
+new_areas AS ({WITH_DELIVERED_SCORES} FROM areas WHERE affordability_index IS NOT NULL),
+mixed_inputs AS (
+    FROM (
+        SELECT zip, {ordered_mean("affordability_index")} AS old_index,
+               min(median_household_income) AS median_household_income
+        FROM old_areas GROUP BY zip
+    ) JOIN (
+        SELECT zip, {ordered_mean("affordability_index")} AS new_index,
+               min(median_home_value) AS median_home_value
+        FROM new_areas GROUP BY zip
+    ) USING (zip)
+)
+SELECT zip, old_index, new_index, {_factor("a.mixed_index", "old_index")} AS value_factor,
+       {_factor("b.mixed_index", "a.mixed_index")} AS rent_factor,
+       {_factor("new_index", "b.mixed_index")} AS income_factor
+FROM mixed_inputs JOIN {_index_with_rents_of("old_areas")} AS a USING (zip)
+JOIN {_index_with_rents_of("new_areas")} AS b USING (zip)
+"""

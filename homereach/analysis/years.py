@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from homereach.functions.numbers import ratio
 from homereach.history.series import MonthlySeries
 from homereach.model.scoring import INDEX, TIER, join_areas, rank_zips, score_areas, score_zips
-from homereach.model.tables import current_tables, normalize
+from homereach.model.tables import Tables, current_tables, normalize
 from homereach.operators.joins import skew_join, union_all
 from homereach.sources.cleaning import Sources, typed_homes, typed_income, typed_rents
 from homereach.sources.deliveries import RENTS, DeliveredLines
@@ -45,6 +45,18 @@ def rents_and_income_by_year(
     ]
 
 
+def delivered_tables(spark: SparkSession, data_dir: str, year: int) -> Tables:
+    """The five source tables that one year's deliveries make, with their keys unchecked."""
+    of_year = F.col("data_year") == year
+    files = read_input(spark, data_dir, "source_files").where(of_year)
+    responses = read_input(spark, data_dir, "income_responses").where(of_year)
+    lines, rows = concurrently(
+        spark,
+        [DeliveredLines.split(files).materialized, ResponseRows.decode(responses).materialized],
+    )
+    return normalize(Sources(lines.home_values(), lines.rents(), rows.income()))
+
+
 def rent_burden(rents: DataFrame, income: DataFrame) -> DataFrame:
     """Per year and county, the share of income that two bedrooms take, and how both grew."""
     county_year = ["data_year", "fips"]
@@ -124,18 +136,11 @@ def release_diff(
     spark: SparkSession, data_dir: str, next_year: int = CURRENT_YEAR + 1
 ) -> DataFrame:
     """The current scores beside those that the next year's deliveries would publish."""
-    of_next_year = F.col("data_year") == next_year
-
-    def current_scores() -> DataFrame:
-        return score_zips(current_tables(spark, data_dir))
-
-    def next_scores() -> DataFrame:
-        files = read_input(spark, data_dir, "source_files").where(of_next_year)
-        responses = read_input(spark, data_dir, "income_responses").where(of_next_year)
-        lines, rows = concurrently(
-            spark,
-            [DeliveredLines.split(files).materialized, ResponseRows.decode(responses).materialized],
-        )
-        return score_zips(normalize(Sources(lines.home_values(), lines.rents(), rows.income())))
-
-    return compare_releases(*concurrently(spark, [current_scores, next_scores]))
+    old, new = concurrently(
+        spark,
+        [
+            lambda: score_zips(current_tables(spark, data_dir)),
+            lambda: score_zips(delivered_tables(spark, data_dir, next_year)),
+        ],
+    )
+    return compare_releases(old, new)

@@ -6,6 +6,11 @@ from homereach.sources.sql import (
     CLEAN_HOME_VALUES,
     CLEAN_RENTS,
     HOME_VALUE_CELLS,
+    HOME_VALUE_RECORDS,
+    INCOME_COLUMNS,
+    INCOME_RESPONSE_ROWS,
+    RENT_RECORDS,
+    SPLIT_FILES,
     TYPED_HOMES,
     with_county_codes,
 )
@@ -133,3 +138,51 @@ WITH amounts AS (
 SELECT *, 6745e-4 * (median_home_value - county_median) / county_deviation AS robust_score
 FROM spread WHERE county_deviation <> 0 AND abs(robust_score) > 3.5
 """
+
+
+def _preview(source_name: str, rows: str) -> str:
+    return f"""(
+    SELECT '{source_name}' AS source_name, row_number() OVER (ORDER BY cleaned)::INT AS position,
+           count(*) OVER () AS cleaned_rows, *
+    FROM ({rows}) AS cleaned QUALIFY position <= 5
+    )"""
+
+
+CLEANED_PREVIEWS = f"""
+{_preview("home_values", CLEAN_HOME_VALUES)} UNION ALL BY NAME {_preview("rents", CLEAN_RENTS)}
+"""
+
+DELIVERY_ACCOUNTS = f"""
+WITH deliveries AS (
+    SELECT 'file' AS kind, file_id AS delivery_id, source_name, data_year, received_at AS arrived,
+           status = 'ok' AS accepted, len([line FOR line IN lines[2:] IF line <> '']) AS listed
+    FROM ({SPLIT_FILES})
+    UNION ALL
+    SELECT 'response', response_id, 'income', data_year, fetched_at,
+           coalesce(http_status < 400
+                    AND list_has_all(arrays[1], ['NAME', 'B19013_001E', 'state', 'county']), false),
+           len(arrays) - 1
+    FROM (SELECT *, try_cast(try_cast(body AS JSON) AS VARCHAR[][]) AS arrays FROM income_responses)
+), cleaned AS (
+    SELECT 'file' AS kind, file_id AS delivery_id, line_no AS place,
+           json_array(zip, city, state, metro, county, median_home_value) AS content
+    FROM ({HOME_VALUE_RECORDS})
+    UNION ALL
+    SELECT 'file', file_id, line_no,
+           json_array(state, county, hud_area_name, fips, fmr_1br, fmr_2br, fmr_3br)
+    FROM ({RENT_RECORDS})
+    UNION ALL
+    SELECT 'response', response_id, row_no,
+           json_array(state_fips, county_fips, county_full_name, median_household_income)
+    FROM (SELECT response_id, row_no, {INCOME_COLUMNS} FROM ({INCOME_RESPONSE_ROWS}))
+), numbered AS (
+    SELECT kind, delivery_id, row_number() OVER (
+        PARTITION BY source_name, data_year, content ORDER BY arrived, delivery_id, place) AS nth
+    FROM cleaned JOIN deliveries USING (kind, delivery_id)
+)
+SELECT kind, delivery_id, source_name, data_year, accepted, if(accepted, listed, 0) AS records,
+       if(accepted, listed, 0) - count(nth) AS set_aside,
+       count(*) FILTER (nth > 1) AS repeated, count(*) FILTER (nth = 1) AS fresh
+FROM deliveries LEFT JOIN numbered USING (kind, delivery_id)
+GROUP BY kind, delivery_id, source_name, data_year, accepted, listed
+"""

@@ -1,11 +1,14 @@
 """The reports that the command line can run on a folder of input tables."""
 
 from homereach.analysis import alternatives, demand, markets, places, quick_tiers, scenarios, years
+from homereach.analysis.attribution import explain_index_changes
 from homereach.history import price_index, spread, tiers, trends
 from homereach.learning import forecast, segments, values
 from homereach.learning.tiers import predict_missing_tiers
 from homereach.model import scoring
 from homereach.quality import coverage, crosswalk, integrity, matching, outliers, parsing, recovery
+from homereach.quality.previews import preview_cleaned_sources
+from homereach.quality.reconciliation import reconcile_deliveries
 from homereach.serving import lookups, texts, top_lists
 
 REPORTS = {
@@ -21,6 +24,9 @@ REPORTS = {
         top_lists.top_areas_national,
         top_lists.national_area_ranking,
         texts.zip_report_text,
+        texts.top_list_text,
+        preview_cleaned_sources,
+        reconcile_deliveries,
         matching.fips_match_stats,
         matching.unmatched_counties,
         matching.county_name_suggestions,
@@ -42,6 +48,7 @@ REPORTS = {
         years.county_rent_burden,
         years.yearly_affordability,
         years.release_diff,
+        explain_index_changes,
         markets.market_regions,
         demand.approx_distinct_zips,
         demand.frequent_zips,

@@ -1,6 +1,6 @@
 """DuckDB SQL that states the serving view and the answers taken from it."""
 
-from homereach.functions.sql import folded, percentile
+from homereach.functions.sql import folded, percentile, stripped
 from homereach.model.sql import TIER_TABLE, WITH_SCORES
 from homereach.sources.sql import NEWEST_MONTH, REQUESTS, TYPED_HOMES, USABLE_UPDATES
 
@@ -103,6 +103,23 @@ SELECT zip,
 FROM first_answers
 """
 
+TOP_LIST_LINES = f"""
+WITH listed AS ({TOP_LIST_ANSWERS}),
+typed AS (
+    SELECT DISTINCT request_id, ltrim(top_n, '0') AS n,
+           coalesce({stripped("state_name")}, {_MISSING}) AS state
+    FROM top_requests
+)
+SELECT request_id, 0 AS position,
+       if(status = 'ok', printf('Top %s affordable zip codes in %s:', n, state),
+          printf('Failed to retrieve top affordable zip codes for state %s.', state)) AS line
+FROM listed JOIN typed USING (request_id) WHERE position <= 1
+UNION ALL
+SELECT request_id, position, printf('Zip Code: %s, City: %s, Affordability Index: %.2f',
+                                    zip, coalesce(city, {_MISSING}), affordability_index)
+FROM listed WHERE position > 0
+"""
+
 MISSED_LOOKUPS = f"""
 {WITH_SCORES}
 SELECT zip,

@@ -4,8 +4,9 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from homereach.analysis import alternatives, demand, markets, places, scenarios, years
+from homereach.analysis import alternatives, attribution, demand, markets, places, scenarios, years
 from homereach.analysis import sql as analysis_sql
 from homereach.history import price_index, series, spread, tiers, trends
 from homereach.history import sql as history_sql
@@ -13,7 +14,15 @@ from homereach.model import scoring
 from homereach.model import sql as model_sql
 from homereach.plans import ingest, publish, refresh
 from homereach.plans import sql as plans_sql
-from homereach.quality import coverage, integrity, matching, outliers, parsing
+from homereach.quality import (
+    coverage,
+    integrity,
+    matching,
+    outliers,
+    parsing,
+    previews,
+    reconciliation,
+)
 from homereach.quality import sql as quality_sql
 from homereach.serving import lookups, texts, top_lists
 from homereach.serving import sql as serving_sql
@@ -26,6 +35,7 @@ from homereach.streaming.requests import stream_daily_demand, stream_zip_lookups
 from homereach.streaming.values import stream_latest_values, stream_tier_alerts
 from homereach.updates import rents, values
 from homereach.updates import sql as updates_sql
+from tests.building import plan_of
 from tests.comparing import assert_matches_sql
 
 DOES_NOT_SCALE = re.compile(
@@ -66,6 +76,10 @@ KEYS_UNCHECKED = {
     top_lists.top_areas_national: serving_sql.TOP_AREAS,
     top_lists.national_area_ranking: serving_sql.AREA_RANKING,
     texts.zip_report_text: serving_sql.REPORT_TEXTS,
+    texts.top_list_text: serving_sql.TOP_LIST_LINES,
+    previews.preview_cleaned_sources: quality_sql.CLEANED_PREVIEWS,
+    reconciliation.reconcile_deliveries: quality_sql.DELIVERY_ACCOUNTS,
+    attribution.explain_index_changes: analysis_sql.INDEX_FACTORS,
     matching.fips_match_stats: quality_sql.MATCH_TOTALS,
     matching.unmatched_counties: quality_sql.UNMATCHED_COUNTIES,
     matching.county_name_suggestions: quality_sql.COUNTY_SUGGESTIONS,
@@ -107,6 +121,20 @@ KEYS_UNCHECKED = {
 }
 
 
+@pytest.fixture(scope="module", autouse=True)
+def every_write_scales():
+    """Most of a job's work is in the tables that it writes on its way, so their plans count too."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *arguments, **options):
+        assert not DOES_NOT_SCALE.search(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield
+
+
 @pytest.fixture(scope="module")
 def started_jobs(request, spark, rough_data):
     """Run the selected jobs a few at a time; one alone leaves most cores idle on tiny input."""
@@ -129,8 +157,7 @@ def test_job_refuses_repeated_keys(spark, rough_data, job):
 
 
 @pytest.mark.parametrize("job", KEYS_UNCHECKED)
-def test_job_on_rough_input(rough_data, started_jobs, job, capsys):
+def test_job_on_rough_input(rough_data, started_jobs, job):
     result = started_jobs[job].result()
-    result.explain()
-    assert not DOES_NOT_SCALE.search(capsys.readouterr().out)
+    assert not DOES_NOT_SCALE.search(plan_of(result))
     assert_matches_sql(result, rough_data, KEYS_UNCHECKED[job])
