@@ -11,7 +11,7 @@ import numpy as np
 from homereach.llm.descent import Adam, sigmoid
 from homereach.llm.words import Ragged, scramble
 
-_BATCH_TEXTS = 32
+_BATCH_TEXTS, _BLOCK_WORDS = 32, 1 << 15
 _FILTER_RATE, _EMBEDDING_RATE = 0.01, 0.3
 _LABEL_NOISE = 0.01
 
@@ -50,9 +50,15 @@ class Network:
     def predict(self, texts: Ragged) -> np.ndarray:
         """The probability of label 1 for each row of word hashes."""
         padded = texts.padded(0, self._span)
-        responses = self._convolve(self._embed(padded.values))
-        peaks = np.maximum.reduceat(responses, padded.bounds[:-1], axis=1).T
-        return sigmoid(np.maximum(peaks, 0).astype(float) @ self.weights + self.bias)
+        owners, pooled = padded.owners, np.zeros((len(texts), len(self.weights)))
+        # Blocks keep the responses small however long a text is. Each reads a little further back.
+        for start in range(0, len(owners), _BLOCK_WORDS):
+            stop, overlap = start + _BLOCK_WORDS, min(start, self._span)
+            responses = self._convolve(self._embed(padded.values[start - overlap : stop]))
+            firsts = np.flatnonzero(np.diff(owners[start:stop], prepend=-1))
+            peaks = np.maximum.reduceat(responses, overlap + firsts, axis=1).T
+            np.maximum.at(pooled, owners[start + firsts], peaks)
+        return sigmoid(pooled @ self.weights + self.bias)
 
     def fit(self, texts: list[np.ndarray], labels: np.ndarray, steps: int) -> None:
         """Train all layers on the cross entropy of ``steps`` random batches of whole texts."""

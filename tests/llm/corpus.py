@@ -2,10 +2,11 @@
 
 import random
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.building import frame, plan_of
+
 SYLLABLES = {
     "en": "th ing er an wh st ed ly ou ea".split(),
     "de": "sch ung keit ei ü ach pf tz ge ver".split(),
@@ -18,22 +19,18 @@ CLASHING = (
     "verdict part vector count label toxic quality good both"
 ).split()
 
-ODD_TEXTS = [None, "", " \n\t ", "x", "123 !?", "😀 \x00   é", "same text", "same text"]
+HARD_TO_SPLIT = " \n\t\x00\x1c\x85\u00a0\u2003\u3000aeété01'sl.=😀—語"
+ODD_TEXTS = [None, "", " \n\t ", "x", "123 !?", "😀 \x00 \u2028 é", "same text", "same text"]
 
 
 def prose(seed: int, words: int, lang: str = "en") -> str:
-    draw = random.Random(seed)
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words))
-
-
-def rows_of(spark: SparkSession, rows: list[tuple], **types: pa.DataType) -> DataFrame:
-    listed = [dict(zip(types, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(listed, pa.schema(types))).coalesce(2)
+    draw, syllables = random.Random(seed), SYLLABLES[lang]
+    return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(words))
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Rows of id, text and optionally language, with a clashing column of each name."""
-    docs = rows_of(spark, rows, doc_id=pa.int64(), text=pa.string(), lang=pa.string())
+    docs = frame(spark, "doc_id long, text string, lang string", rows).coalesce(2)
     return docs.withColumns({name: F.lit("own") for name in CLASHING})
 
 
@@ -44,7 +41,7 @@ def odd_rows() -> list[tuple]:
 
 
 def labels(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
-    return rows_of(spark, rows, **{"doc_id": pa.int64(), name: pa.int32()})
+    return frame(spark, f"doc_id long, {name} int", rows)
 
 
 def by_id(result: DataFrame) -> dict:
@@ -52,5 +49,4 @@ def by_id(result: DataFrame) -> dict:
 
 
 def is_native(result: DataFrame) -> bool:
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    return not any(node in plan for node in ("Python", "Arrow", "Pandas", "ExistingRDD"))
+    return not any(node in plan_of(result) for node in ("Python", "Arrow", "Pandas", "ExistingRDD"))

@@ -14,10 +14,11 @@ from homereach.llm import bpe
 from homereach.llm.prefix_encoder import PrefixEncoder
 from homereach.llm.queries import token_digests, tokenizer_file
 from homereach.llm.word_cache import SPLIT_PATTERN
-from tests.llm.corpus import by_id, documents, odd_rows, rows_of
+from tests.building import frame
+from tests.llm.corpus import HARD_TO_SPLIT, by_id, documents, odd_rows
 
 ENGLISH, MULTILINGUAL = "byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"
-TRICKY = st.text(" \n\t\x00\x1c\x85  　aeété01'sl.=😀—語", max_size=40)
+TRICKY = st.text(HARD_TO_SPLIT, max_size=40)
 
 
 @cache
@@ -33,8 +34,9 @@ def codec(name=ENGLISH):
 
 @cache
 def library(name=ENGLISH, pattern=SPLIT_PATTERN):
-    encoding = tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks(name), special_tokens={})
-    return encoding.encode_ordinary
+    return tiktoken.Encoding(
+        name, pat_str=pattern, mergeable_ranks=ranks(name), special_tokens={}
+    ).encode_ordinary
 
 
 @pytest.mark.parametrize("name", [ENGLISH, MULTILINGUAL])
@@ -78,10 +80,8 @@ def test_edits_of_a_table(spark):
     ids = library()("we'l go over there")
     changes = [(ids, None, None, "!"), (ids, 4, None, "l"), (ids, 7, 12, None), (None, 3, 9, "new")]
     rows = [(i, *change) for i, change in enumerate(changes)]
-    number = pa.int64()
-    edits = rows_of(
-        spark, rows, doc_id=number, ids=pa.list_(number), start=number, end=number, replacement=pa.string()
-    )
+    schema = "doc_id long, ids array<long>, start int, end int, replacement string"
+    edits = frame(spark, schema, rows)
     expected = ["we'l go over there!", "we'll go over there", "we'l go there", "new"]
     found = [row.ids for row in bpe.apply_edits(edits, codec()).collect()]
     assert found == list(map(library(), expected))
@@ -91,13 +91,14 @@ def test_odd_rows_make_the_round_trip(spark):
     rows = [*odd_rows(), (20, "<|endoftext|>"), (21, "a" * 20_000)]
     encoded = bpe.encode(documents(spark, rows), codec())
     assert encoded.collect() == [(i, library()(text or "")) for i, text in rows]
-    assert bpe.decode(encoded, codec()).collect() == [(i, (text or "").encode()) for i, text in rows]
+    decoded = bpe.decode(encoded, codec()).collect()
+    assert decoded == [(i, (text or "").encode()) for i, text in rows]
 
 
 def test_ids_outside_the_vocabulary_decode_to_null(spark):
     rows = list(enumerate([[64], None, [64, None], [50256], [-1]]))
-    encoded = rows_of(spark, rows, doc_id=pa.int64(), ids=pa.list_(pa.int32()))
-    assert [row.decoded for row in bpe.decode(encoded, codec()).collect()] == [b"a", b""] + [None] * 3
+    decoded = bpe.decode(frame(spark, "doc_id long, ids array<int>", rows), codec())
+    assert [row.decoded for row in decoded.collect()] == [b"a", b"", None, None, None]
 
 
 def test_empty_table(spark):
@@ -108,5 +109,6 @@ def test_the_job_digests_ids_and_decoded_bytes(spark, small_data):
     found = by_id(token_digests(spark, small_data))
     for doc in spark.read.parquet(f"{small_data}/documents.parquet").collect():
         ids = library()(doc.text)
-        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), doc.text)]
+        texts = " ".join(map(str, ids)), doc.text
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
         assert list(found[doc.doc_id]) == [doc.doc_id, len(ids), *digests]

@@ -22,7 +22,8 @@ def tokens(text):
 
 
 def unigram_score(text, counts, total):
-    return sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in tokens(text))
+    smoothed_total = total + 0.1 * (len(counts) + 1)
+    return sum(math.log10((counts[token] + 0.1) / smoothed_total) for token in tokens(text))
 
 
 def sentences(seed):
@@ -66,12 +67,12 @@ def test_no_class_mixes_parts_of_speech(model):
 def test_probabilities_sum_to_one_after_every_history(model):
     counts = dict(model.vocabulary.collect())
     assert counts == Counter(token for text in TRAINING for token in tokens(text))
-    smoothed = np.bincount(classes_of(model, list(counts)), np.array(list(counts.values())) + 0.1, 8)
+    smoothed = np.bincount(classes_of(model, list(counts)), [n + 0.1 for n in counts.values()], 8)
     assert 10**model.tables.log_weights @ (smoothed + 0.1) == pytest.approx(np.ones((8, 8)))
 
 
 def test_scores_of_odd_rows_equal_a_loop_over_tokens(spark, model):
-    rows = [*odd_rows(), (30, sentences(1000)), (31, "THE\x0bdog runs élan rare39 rare39 new")]
+    rows = [*odd_rows(), (30, sentences(1000)), (31, "THE\x0bdog\u00a0runs élan rare39 rare39 new")]
     counts, texts = Counter(dict(model.vocabulary.collect())), dict(rows)
     scored = score_texts(documents(spark, rows), model).collect()
     assert Counter(row.doc_id for row in scored) == Counter(doc_id for doc_id, _ in rows)
@@ -83,7 +84,8 @@ def test_scores_of_odd_rows_equal_a_loop_over_tokens(spark, model):
             for at, word in enumerate(words)
         )
         assert (row.n_tokens, row.n_known) == (len(words), sum(word in counts for word in words))
-        assert row.unigram_score == pytest.approx(unigram_score(texts[row.doc_id], counts, counts.total()))
+        by_counts = unigram_score(texts[row.doc_id], counts, counts.total())
+        assert row.unigram_score == pytest.approx(by_counts)
         assert (row.score, row.perplexity) == pytest.approx((score, 10 ** (-score / len(words))))
 
 
@@ -102,7 +104,7 @@ def test_a_model_of_an_empty_table_knows_no_token(spark):
 
 
 def test_the_job_counts_exactly_and_holds_out_its_fold(spark, medium_data):
-    docs = dict(spark.read.parquet(f"{medium_data}/documents.parquet").select("doc_id", "text").collect())
+    docs = dict(row[:2] for row in spark.read.parquet(f"{medium_data}/documents.parquet").collect())
     held_out = {i for i in docs if zlib.crc32(str(i).encode()) % 10 == 0}
     counts = Counter(token for i in docs.keys() - held_out for token in tokens(docs[i]))
     scored, total = by_id(language_model_scores(spark, medium_data)), counts.total()

@@ -17,7 +17,8 @@ from tests.llm.corpus import documents, odd_rows, prose
 def edit_distance(first, second):
     row, steps = np.arange(len(second) + 1), np.arange(len(second) + 1)
     for symbol in first:
-        row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (np.array(second) != symbol)))
+        substituted = row[:-1] + (np.array(second) != symbol)
+        row = np.append(row[0] + 1, np.minimum(row[1:] + 1, substituted))
         row = np.minimum.accumulate(row - steps) + steps
     return row[-1]
 
@@ -83,7 +84,8 @@ def test_classes_equal_brute_force(spark, many_tasks):
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     rows = odd_rows()
-    return documents(spark, [*rows, (20, edited(rows[8][1], 50, random.Random(0))), (21, "SAME\ttext")])
+    long_copy = edited(rows[8][1], 50, random.Random(0))
+    return documents(spark, [*rows, (20, long_copy), (21, "SAME\ttext")])
 
 
 def test_classes_of_odd_rows(odd_docs):

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from homereach.llm.best_two_fit import best_two_fit
 from homereach.llm.packing import DocumentTokenizer, assemble_sequences, pack_documents, pack_pieces
 from homereach.llm.queries import packed_pieces, tokenizer_file
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import HARD_TO_SPLIT, documents, odd_rows
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +70,7 @@ def test_every_bin_is_as_full_as_a_plain_search_for_the_best_pair_makes_it(lengt
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(" \n\t\x1c\x85  　aé1'sl.😀—", max_size=20), min_size=1, max_size=5))
+@given(st.lists(st.text(HARD_TO_SPLIT, max_size=20), min_size=1, max_size=5))
 def test_word_by_word_ids_equal_those_of_whole_texts(tokenizer, ids_of, texts):
     texts = [*texts, "a <|endoftext|> b"]
     assert [ids.tolist() for ids in tokenizer.encode(pa.array(texts))] == list(map(ids_of, texts))

@@ -35,7 +35,8 @@ def data_dir(spark, tmp_path_factory):
 def test_each_stage_takes_out_what_it_should_and_nothing_else(spark, data_dir):
     docs = first = spark.read.parquet(f"{data_dir}/documents.parquet")
     expected = {8, *range(800, 1200)}
-    for name, goes in [("quality_rules", 0), ("toxicity", 1), ("near_duplicates", 4), ("secret_scan", None)]:
+    removed = {"quality_rules": 0, "toxicity": 1, "near_duplicates": 4, "secret_scan": None}
+    for name, goes in removed.items():
         docs = materialize(STAGES[name](spark, docs, data_dir))
         expected = {i for i in expected if i == 8 or i % 8 != goes}
         assert {row.doc_id for row in docs.collect()} == expected, name
@@ -48,12 +49,15 @@ def test_each_stage_takes_out_what_it_should_and_nothing_else(spark, data_dir):
     assert sorted(row.doc_id for row in packed.collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize("name, rows", [("toxicity", 11), ("secret_scan", 11), ("quality_rules", 1)])
+@pytest.mark.parametrize(
+    "name, rows", [("toxicity", 11), ("secret_scan", 11), ("quality_rules", 1)]
+)
 def test_a_stage_takes_odd_rows_that_have_no_labels(spark, data_dir, name, rows):
     assert len(STAGES[name](spark, documents(spark, odd_rows()), data_dir).collect()) == rows
 
 
 def test_empty_tables_pass_through_all_stages(spark, tmp_path, data_dir):
     for table in ("documents", "labels"):
-        spark.read.parquet(f"{data_dir}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+        empty = spark.read.parquet(f"{data_dir}/{table}.parquet").limit(0)
+        empty.write.parquet(f"{tmp_path}/{table}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -2,7 +2,12 @@ import numpy as np
 import pytest
 
 from homereach.llm.descent import sigmoid
-from homereach.llm.quality_classifier import estimate_prior, fit_quality, risk_gradient, score_quality
+from homereach.llm.quality_classifier import (
+    estimate_prior,
+    fit_quality,
+    risk_gradient,
+    score_quality,
+)
 from homereach.llm.queries import quality_scores
 from tests.llm.corpus import by_id, documents, labels, odd_rows, prose
 
@@ -20,7 +25,8 @@ def model(spark):
 
 
 def test_junk_is_recognised_without_any_bad_label(spark, model):
-    scored = by_id(score_quality(documents(spark, [(i, web_text(i)) for i in range(2000, 2300)]), model))
+    unseen = documents(spark, [(i, web_text(i)) for i in range(2000, 2300)])
+    scored = by_id(score_quality(unseen, model))
     assert np.mean([(row.score >= 0.7) == (i % 10 >= 3) for i, row in scored.items()]) > 0.97
     assert model.prior == pytest.approx(0.7, abs=0.06)
 

@@ -1,22 +1,36 @@
 import math
-from fractions import Fraction
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from homereach.llm.quality_rules import binomial_tail, certify, fit_cutoffs, judge, keep_good, measure
+from homereach.llm.quality_rules import (
+    binomial_tail,
+    certify,
+    fit_cutoffs,
+    judge,
+    keep_good,
+    measure,
+)
 from homereach.llm.queries import quality_verdicts
 from homereach.llm.sql import TEXT_COUNTS
+from tests.building import frame
 from tests.comparing import assert_matches_sql
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, is_native, labels, odd_rows, prose, rows_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    is_native,
+    labels,
+    odd_rows,
+    prose,
+)
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def severities(spark, rows):
-    return rows_of(spark, rows, stratum=pa.string(), severity=pa.float64())
+    return frame(spark, "stratum string, severity double", rows)
 
 
 def test_counts_by_hand(spark):
@@ -25,7 +39,7 @@ def test_counts_by_hand(spark):
         "a a a": [3, 3, 0, 0, 0],
         "a a a a": [4, 4, 0, 0, 4],
         "a b c x a b c a": [8, 8, 0, 0, 6],
-        "😀 <#>\x0bz": [2, 6, 3, 0, 0],
+        "😀\u00a0<#>\x0bz": [2, 6, 3, 0, 0],
         "x\n \nx\n \nx\r\nX\nx": [5, 5, 0, 2, 0],
     }
     measured = by_id(measure(documents(spark, list(enumerate(expected)))))
@@ -41,10 +55,10 @@ def test_counts_of_odd_and_very_long_texts_match_sql(spark, tmp_path):
 
 def test_the_binomial_tail_is_exact(spark):
     cases = [(0, 0), (0, 59), (1, 93), (7, 300), (20, 20), (900, 20_000)]
-    rows = rows_of(spark, cases, k=pa.int64(), n=pa.int64())
+    rows = frame(spark, "k long, n long", cases)
     tails = [row[0] for row in rows.select(binomial_tail(F.col("k"), F.col("n"), 0.05)).collect()]
-    exact = [Fraction(sum(math.comb(n, i) * 19 ** (n - i) for i in range(k + 1)), 20**n) for k, n in cases]
-    assert tails == pytest.approx(list(map(float, exact)), rel=1e-9)
+    exact = [sum(math.comb(n, i) * 19 ** (n - i) for i in range(k + 1)) / 20**n for k, n in cases]
+    assert tails == pytest.approx(exact, rel=1e-9)
 
 
 def test_each_stratum_gets_the_strictest_slack_that_its_holdout_certifies(spark):
@@ -97,7 +111,8 @@ def test_junk_goes_where_certified_and_good_rows_stay_unchanged(spark):
 
 def test_empty_tables(spark):
     measured = measure(empty := documents(spark, []))
-    assert keep_good(empty, judge(measured, fit_cutoffs(measured, labels(spark, "quality", [])))).isEmpty()
+    cutoffs = fit_cutoffs(measured, labels(spark, "quality", []))
+    assert keep_good(empty, judge(measured, cutoffs)).isEmpty()
 
 
 def test_the_job_matches_its_sql_and_the_labels(spark, medium_data):

@@ -5,15 +5,26 @@ import hashlib
 import random
 import re
 
-import pyarrow as pa
 import pytest
 
 from homereach.llm.queries import secret_spans
-from homereach.llm.secret_scan import find_secrets, fit_markov_models, labelled_tokens, redact_secrets
-from tests.llm.corpus import by_id, documents, is_native, odd_rows, prose, rows_of
-
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+from homereach.llm.secret_scan import (
+    find_secrets,
+    fit_markov_models,
+    labelled_tokens,
+    redact_secrets,
+)
+from tests.building import frame
+from tests.llm.corpus import by_id, documents, is_native, odd_rows, prose
+
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
+PATTERNS = [
+    ("assign", ASSIGNMENT, 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 RANDOM_KEY = "x9Qf3LzT0aVb7KpW2mYc8RdN"
 
 
@@ -36,8 +47,8 @@ def models(spark):
 @pytest.fixture(scope="module")
 def jumbles():
     draw = random.Random(0)
-    parts = ["token", "PassWD", "api_key", "ſecret", "=", " : ", '"', " ", "😀", "\n", "﻿", "AKIA"]
-    parts += ["ABCDEF123456", "0123456789abcdef", "abc", "token=", f" {RANDOM_KEY} "]
+    parts = ["token", "PassWD", "api_key", "ſecret", "=", " : ", '"', " ", "😀", "\n", "\ufeff"]
+    parts += ["AKIA", "ABCDEF123456", "0123456789abcdef", "abc", "token=", f" {RANDOM_KEY} "]
     return ["".join(draw.choices(parts, k=draw.randint(1, 60))) for _ in range(400)]
 
 
@@ -45,7 +56,8 @@ def test_pattern_spans_equal_a_plain_search(spark, models, jumbles):
     found = by_id(find_secrets(documents(spark, list(enumerate(jumbles))), models))
     for i, text in enumerate(jumbles):
         assert [tuple(s) for s in found[i].spans if s.kind != "random"] == pattern_spans(text)
-    assert {s.kind for row in found.values() for s in row.spans} == {"assign", "access", "hex", "random"}
+    kinds = {span.kind for row in found.values() for span in row.spans}
+    assert kinds == {"assign", "access", "hex", "random"}
 
 
 def test_redaction_masks_exactly_what_the_spans_cover(spark, models, jumbles):
@@ -77,8 +89,9 @@ def test_the_models_tell_unseen_keys_from_unseen_identifiers(spark, models):
 
 
 def test_the_labels_decide_what_counts_as_random(spark):
-    samples = [("ab" * 500, True), ("a" * 500 + "b" * 500, False), (None, True), ("é", None), ("", True)]
-    fitted = fit_markov_models(rows_of(spark, samples, token=pa.string(), is_random=pa.bool_()))
+    samples = [("ab" * 500, True), ("a" * 500 + "b" * 500, False)]
+    samples += [(None, True), ("é", None), ("", True)]
+    fitted = fit_markov_models(frame(spark, "token string, is_random boolean", samples))
     found = by_id(find_secrets(documents(spark, [(0, "ab" * 10), (1, "a" * 20)]), fitted))
     assert [tuple(span) for span in found[0].spans] == [("random", 0, 20)] and not found[1].spans
 

@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,12 +11,12 @@ from pyspark.sql import functions as F
 from homereach.llm.queries import nearest_vectors
 from homereach.llm.sql import NEAREST_VECTORS
 from homereach.llm.top_k import SortedLists, quantize, top_inner_products
+from tests.building import frame
 from tests.comparing import assert_matches_sql
-from tests.llm.corpus import rows_of
 
 
 def embeddings(spark, rows):
-    table = rows_of(spark, rows, vec_id=pa.int64(), embedding=pa.list_(pa.float64()))
+    table = frame(spark, "vec_id long, embedding array<double>", rows)
     return table.withColumns({name: F.lit(0) for name in ("vector", "shard", "score", "id")})
 
 
@@ -43,15 +42,15 @@ def test_shards_and_blocks_lose_nothing_among_odd_vectors(spark, many_tasks):
     draw = np.random.default_rng(1)
     usable = dict(enumerate(draw.normal(size=(60, 4)).tolist()))
     usable |= {i: [0.5] * 4 for i in range(60, 90)} | {90: [], 91: [-0.0001], -3: [0.0] * 6}
-    unusable = [(100, None), (101, [1.0, None]), (102, [math.nan]), (103, [-math.inf]), (None, [1.0])]
+    unusable = [*enumerate([None, [1.0, None], [math.nan], [-math.inf]], 100), (None, [1.0])]
     vectors = quantize(embeddings(spark, [*usable.items(), (0, usable[0]), *unusable]))
     found = top_inner_products(vectors.where("vec_id % 3 = 0"), vectors, 5, 16, 8)
 
     whole = {i: [math.floor(1024 * x) for x in vector] for i, vector in usable.items()}
     expected = []
     for query in (i for i in whole if i % 3 == 0):
-        scores = {i: sum(a * b for a, b in zip(whole[query], whole[i])) for i in whole if i != query}
-        best = sorted(scores, key=lambda i: (-scores[i], i))[:5]
+        scores = {i: sum(a * b for a, b in zip(whole[query], whole[i])) for i in whole}
+        best = sorted(scores.keys() - {query}, key=lambda i: (-scores[i], i))[:5]
         expected += [(query, rank, i, scores[i]) for rank, i in enumerate(best, 1)]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 

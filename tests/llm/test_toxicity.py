@@ -1,9 +1,9 @@
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
+from homereach.llm import convolution
 from homereach.llm.convolution import Network, Shape
 from homereach.llm.queries import toxicity_scores
 from homereach.llm.sampling import SampleBound, sample_texts
@@ -15,7 +15,8 @@ from homereach.llm.toxicity import (
     score_toxicity,
 )
 from homereach.llm.words import Ragged
-from tests.llm.corpus import by_id, documents, labels, odd_rows, prose, rows_of
+from tests.building import frame
+from tests.llm.corpus import by_id, documents, labels, odd_rows, prose
 
 # Made-up insults.
 INSULTS = ["blarg", "zonk", "quux"]
@@ -24,7 +25,8 @@ SMALL = Shape(row_bits=10)
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(i, prose(i, 40) + f" {INSULTS[i % 3]}, " * (i % 4 == 0) + prose(-i - 999, 9)) for i in range(400)]
+    middles = [f"{INSULTS[i % 3]}," if i % 4 == 0 else "" for i in range(400)]
+    rows = [(i, f"{prose(i, 40)} {word} {prose(i + 999, 9)}") for i, word in enumerate(middles)]
     marks = [(i, int(i % 4 == 0)) for i in range(400)] + [(1, None), (None, 1), (0, 1)]
     return fit_toxicity(documents(spark, rows), labels(spark, "toxic", marks), steps=100)
 
@@ -55,12 +57,12 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     levels = {"en": (0.1, 0.3), "de": (0.7, 0.9), "fr": (0.1, 0.9), None: (0.1, 0.2)}
     rows = [(lang, score, bool(i)) for lang, pair in levels.items() for i, score in enumerate(pair)]
     few = [("es", 0.1, False), ("es", 0.2, True)]
-    scored = rows_of(spark, rows * 20 + few, lang=pa.string(), score=pa.float64(), toxic=pa.bool_())
+    scored = frame(spark, "lang string, score double, toxic boolean", rows * 20 + few)
     thresholds = calibrate(scored)
     assert thresholds == {"en": 0.3, "de": 0.71, "fr": 0.5}
 
     docs = documents(spark, [(1, "a", "en"), (2, "a", "de"), (3, "a", None), (4, "a", "xx")])
-    assert [row.doc_id for row in keep_non_toxic(docs, ToxicityModel(0.6, thresholds)).collect()] == [2]
+    assert list(by_id(keep_non_toxic(docs, ToxicityModel(0.6, thresholds)))) == [2]
 
 
 def test_gradients_match_finite_differences():
@@ -73,8 +75,8 @@ def test_gradients_match_finite_differences():
     by_embeddings = np.zeros_like(network.embeddings)
     np.add.at(by_embeddings, rows, sparse)
 
-    layers = [network.filters, network.filter_bias, network.weights, network.bias, network.embeddings]
-    for layer, gradient in zip(layers, [*dense, by_embeddings]):
+    layers = [network.filters, network.filter_bias, network.weights, network.bias]
+    for layer, gradient in zip([*layers, network.embeddings], [*dense, by_embeddings]):
         losses, steepest = [], np.abs(gradient).argmax()
         for change in (1e-4, -2e-4, 1e-4):
             layer.flat[steepest] += change
@@ -82,6 +84,14 @@ def test_gradients_match_finite_differences():
         assert (losses[0] - losses[1]) / 2e-4 == pytest.approx(gradient.flat[steepest], rel=0.02)
 
 
+def test_a_score_depends_on_neither_neighbours_nor_block_borders(monkeypatch):
+    network, draw = Network(SMALL), np.random.default_rng(0)
+    texts = [draw.integers(1, 99, size).astype(np.uint32) for size in (0, 1, 40, 0, 9, 23)]
+    alone = [network.predict(Ragged.of_rows([text]))[0] for text in texts]
+    monkeypatch.setattr(convolution, "_BLOCK_WORDS", 7)
+    assert network.predict(Ragged.of_rows(texts)) == pytest.approx(alone, abs=1e-7)
+
+
 def test_wide_filters_learn_a_phrase_whose_words_are_harmless_alone():
     draw = np.random.default_rng(0)
     marks = np.arange(600) % 2 == 0
@@ -100,7 +110,7 @@ def test_a_sample_keeps_both_bounds_and_ignores_ids_and_copies(spark):
 
     def drawn(bound):
         random.shuffle(texts)
-        return sorted(row.text for row in sample_texts(documents(spark, list(enumerate(texts))), bound).collect())
+        return sorted(sample_texts(documents(spark, list(enumerate(texts))), bound).collect())
 
     few = drawn(SampleBound(texts=20, megabytes=0.004))
     assert len(set(few)) == len(few) == 20 and few == drawn(SampleBound(20, 0.004))
