@@ -23,16 +23,17 @@ def role(label: Column, without_label: str) -> Column:
 
 
 def least_squares(
-    rows: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()
+    rows: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = (), weight: str = "1D"
 ) -> dict[tuple, list[float]]:
     """Fit ``label`` linearly for each of a few ``by`` groups: the intercept, then the weights.
 
     One aggregation gives the sums of products for all groups at once, and only those reach the
-    Python process. Features must not be null; rows without a label are passed over.
+    Python process. Features must not be null; rows without a label are passed over. ``weight``
+    may name a column that says how much each row counts.
     """
     terms = ["1D", *features, label]
     pairs = list(combinations_with_replacement(range(len(terms)), 2))
-    products = ", ".join(f"sum({terms[i]} * {terms[j]})" for i, j in pairs)
+    products = ", ".join(f"sum({weight} * {terms[i]} * {terms[j]})" for i, j in pairs)
     sums = rows.dropna(subset=[label]).groupBy(*by).agg(F.expr(f"array({products})"))
 
     models = {}

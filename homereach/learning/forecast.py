@@ -28,8 +28,11 @@ _FEATURES = (*_LOOKBACKS, "growth_a_year_ago")
 _FASTEST_GROWTH = 0.05
 
 
-def forecast(series: MonthlySeries) -> DataFrame:
-    """Forecasts for each run, ZIP with a value at its start, and horizon."""
+def forecast(series: MonthlySeries, half_life_months: float = 2) -> DataFrame:
+    """Forecasts for each run, ZIP with a value at its start, and horizon.
+
+    Markets turn, so an example counts half as much for every ``half_life_months`` of its age.
+    """
     rows = materialize(series.rows.select("zip", "values"))
     newest = len(series.months) - 1
     cases = [(run, horizon, newest - back) for run, back in RUNS.items() for horizon in HORIZONS]
@@ -38,9 +41,14 @@ def forecast(series: MonthlySeries) -> DataFrame:
     start, horizon = F.col("start"), F.col("horizon")
 
     earlier_starts = F.when(start >= horizon, F.sequence(F.lit(0), start - horizon))
-    examples = _with_features(tasks.withColumn("start", F.explode(earlier_starts)))
-    examples = examples.withColumn("label", _growth(start, start + horizon))
-    models = fitting.least_squares(examples, _FEATURES, "label", by=["run", "horizon"])
+    examples = tasks.withColumn("now", start).withColumn("start", F.explode(earlier_starts))
+    examples = _with_features(examples).withColumns(
+        {
+            "label": _growth(start, start + horizon),
+            "weight": F.pow(F.lit(0.5), (F.col("now") - start) / half_life_months),
+        }
+    )
+    models = fitting.least_squares(examples, _FEATURES, "label", ["run", "horizon"], "weight")
 
     # Without anything to learn from, the forecast is that nothing changes.
     monthly = F.lit(0.0)
