@@ -8,8 +8,10 @@ unseen word has a class. All counts cover all training text. The tables over uni
 a fixed size and are broadcast. The vocabulary grows with the corpus and stays a Spark table.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -108,8 +110,7 @@ def fit_class_model(
     """
     texts = docs.select(whole_text().alias("text"))
     vocabulary = materialize(count_words(texts))
-    by_frequency = vocabulary.orderBy(F.desc("n"), "word")
-    common = by_frequency.limit(max(broadcast_words, own_units)).toArrow()
+    common = _commonest(vocabulary, max(broadcast_words, own_units))
     lexicon = Lexicon(common[0].combine_chunks(), common[1].to_numpy(), own_units, suffix_units)
 
     each_alone = np.arange(lexicon.units)
@@ -171,7 +172,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     """``(word, n)`` for all tokens of a ``text`` column, added up within each task first."""
     ship_package(texts.sparkSession)
 
-    def count(batches):
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], _COUNTING_SLICE):
                 counted = tokenize(batch["text"][part]).flatten().value_counts()
@@ -189,6 +190,15 @@ def witten_bell(ngrams: np.ndarray, unigram: np.ndarray) -> np.ndarray:
     return (ngrams + novelty * shorter) / (ngrams.sum(axis=-1, keepdims=True) + novelty)
 
 
+def _commonest(vocabulary: DataFrame, count: int) -> pa.Table:
+    """The most frequent words. Tallying counts by magnitude keeps the long tail out of the sort."""
+    magnitude = F.floor(F.log2("n"))
+    tallies = sorted(vocabulary.groupBy(magnitude).count().collect(), reverse=True)
+    totals = accumulate(words for _, words in tallies)
+    least = next((level for (level, _), total in zip(tallies, totals) if total >= count), 0)
+    return vocabulary.where(magnitude >= least).orderBy(F.desc("n"), "word").limit(count).toArrow()
+
+
 def _indexed_tokens(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     """Each text as places in a list of different words, and that list."""
     tokens = tokenize(texts)
