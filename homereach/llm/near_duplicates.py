@@ -12,7 +12,7 @@ in one class, yet the pairs of a bucket are never listed:
 4. Those few are compared with the rest of their buckets, in tiles of bounded size.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -189,7 +189,7 @@ def _further_links(
     def own(parts: str) -> Column:
         return F.pmod(F.xxhash64("node"), parts)
 
-    def tiles(parts: str, tile) -> Column:
+    def tiles(parts: str, tile: Callable[[Column], Column]) -> Column:
         return F.transform(F.sequence(F.lit(0), F.col(parts) - 1), tile)
 
     is_minor = F.col("clan") != F.col("largest")

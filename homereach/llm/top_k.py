@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from homereach.llm.tasks import ship_package
@@ -77,8 +77,8 @@ def top_inner_products(
     queries: DataFrame,
     candidates: DataFrame,
     k: int = 10,
-    shard_rows: int = 8192,
-    block_rows: int = 2048,
+    shard_rows: int = 1 << 16,
+    block_rows: int = 1 << 14,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
@@ -86,11 +86,13 @@ def top_inner_products(
     others if there are fewer than ``k``, and no row if there are none. Ties go to the smaller id.
     A shorter vector counts as padded with zeros. Scores beyond 64 bits are an error.
     """
-    ship_package(candidates.sparkSession)
-    shards = max(1, math.ceil(candidates.count() / shard_rows))
-    blocks = max(1, math.ceil(queries.count() / block_rows))
+    spark = candidates.sparkSession
+    ship_package(spark)
+    blocks = math.ceil(max(queries.count() / block_rows, 1))
+    to_fill_cores = spark.sparkContext.defaultParallelism / blocks
+    shards = math.ceil(max(candidates.count() / shard_rows, to_fill_cores))
 
-    def by_cell(rows: DataFrame, shard: Column, block: Column):
+    def by_cell(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
         spread = rows.select("vec_id", "vector", shard.alias("shard"), block.alias("block"))
         return spread.toDF("id", "components", "shard", "block").groupBy("shard", "block")
 
