@@ -234,20 +234,36 @@ def _link_tile(tile: pa.Table, method: OrderMinHash) -> pa.Table:
     nodes, clans, is_minor, asks, answers = (
         tile[name].to_numpy().copy() for name in ("node", "clan", "is_minor", "asks", "answers")
     )
-    order = np.argsort(labelled.values)
-    index, holders, sizes = labelled.values[order], labelled.owners[order], plain.sizes
-    links = []
+    index, sizes, links = _ShingleIndex(labelled), plain.sizes, []
     for text in np.flatnonzero(asks):
-        starts = np.searchsorted(index, labelled[text])
-        spans = np.searchsorted(index, labelled[text], "right") - starts
-        hits = np.arange(spans.sum()) + np.repeat(starts - np.cumsum(spans) + spans, spans)
-        shared, longer = np.bincount(holders[hits], minlength=len(tile)), sizes.clip(sizes[text])
+        # A similar text cannot lack more of this one's shingles than edits are allowed.
+        others = index.holders_of_rarest(text, method.allowed_edits(sizes[text]) + 1)
         # Two minor texts meet twice, each asking once.
-        is_due = answers & (clans != clans[text]) & (~is_minor | (nodes > nodes[text]))
-        for other in np.flatnonzero(is_due & (longer - shared <= method.allowed_edits(longer))):
-            if clans[other] != clans[text] and method.are_similar(
-                plain[text], plain[other], int(shared[other])
-            ):
+        is_due = answers[others] & (~is_minor[others] | (nodes[others] > nodes[text]))
+        others = others[is_due & (clans[others] != clans[text])]
+        shared, longer = index.shared(text, others), sizes[others].clip(sizes[text])
+        is_near = longer - shared <= method.allowed_edits(longer)
+        for other, both in zip(others[is_near], shared[is_near].tolist()):
+            if clans[other] != clans[text] and method.are_similar(plain[text], plain[other], both):
                 links.append((nodes[text], nodes[other]))
                 clans[clans == clans[other]] = clans[text]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "other"])
+
+
+class _ShingleIndex:
+    """Which of a tile's texts hold each labelled shingle."""
+
+    def __init__(self, labelled: Ragged):
+        _, numbers, counts = np.unique(labelled.values, return_inverse=True, return_counts=True)
+        self._shingles, self._counts = Ragged(numbers, labelled.bounds), counts
+        self._holders = Ragged.of_sizes(labelled.owners[np.argsort(numbers)], counts)
+
+    def holders_of_rarest(self, text: int, count: int) -> np.ndarray:
+        """The texts that have any of this one's ``count`` rarest shingles."""
+        own = self._shingles[text]
+        return np.unique(self._holders.take(own[np.argsort(self._counts[own])[:count]]).values)
+
+    def shared(self, text: int, others: np.ndarray) -> np.ndarray:
+        """How many shingles a text has in common with each of the others."""
+        theirs = self._shingles.take(others)
+        return theirs.totals(np.isin(theirs.values, self._shingles[text])).astype(np.int64)

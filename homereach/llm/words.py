@@ -59,6 +59,13 @@ class Ragged:
         """Per row, the sum of the weights that go with its values."""
         return np.bincount(self.owners, weights, len(self))
 
+    def take(self, rows: np.ndarray) -> "Ragged":
+        """These rows, in this order."""
+        starts, stops = self.bounds[rows], self.bounds[rows + 1]
+        sizes = stops - starts
+        places = np.arange(sizes.sum()) + np.repeat(stops - np.cumsum(sizes), sizes)
+        return Ragged.of_sizes(self.values[places], sizes)
+
     def padded(self, filler: int, count: int | np.ndarray) -> "Ragged":
         """The rows with ``count`` fillers after each."""
         values = np.insert(self.values, np.repeat(self.bounds[1:], count), filler)
