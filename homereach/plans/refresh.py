@@ -43,18 +43,11 @@ def refresh(
     The old release is served while the new one is written, checked and scored. Only then is the
     store emptied and filled again, which moves no data. The view goes first and comes back last,
     so a refresh that stops midway never serves a mixed store, and only needs running again.
+    The old snapshots stay until the new release is served.
     """
     try:
         checked = stages.check_sources(store, sources)
-        scored, tables = concurrently(
-            store.spark,
-            [
-                partial(stages.stage_metrics, store, checked.tables),
-                partial(stages.snapshot_sources, store, checked),
-            ],
-        )
-        tables |= stages.snapshot_tables(store, scored)
-
+        scored = stages.stage_metrics(store, checked.tables)
         store.drop_view(VIEW_NAME)
         for table in ALL_TABLES:
             store.withdraw(table)
@@ -62,11 +55,12 @@ def refresh(
         stages.publish_tables(store, scored, before_step)
         before_step(VIEW_NAME)
         publish_view(store)
+        report = stages.snapshot_load(store, checked, scored)
     except Exception as error:
         log.error("The refresh of %s failed: %s", store.root, error)
         raise
     log.info("The refresh of %s succeeded", store.root)
-    return stages.LoadReport(checked.match, checked.cleaned_previews, tables)
+    return report
 
 
 def stop_before(names: Collection[str]) -> stages.StepHook:

@@ -166,16 +166,18 @@ def snapshot_tables(store: Store, editions: Iterable[Edition]) -> dict[str, Tabl
     return dict(concurrently(store.spark, (partial(snapshot, edition) for edition in editions)))
 
 
-def snapshot_sources(store: Store, checked: CheckedSources) -> dict[str, TableReport]:
-    """`snapshot_tables` of the five source tables, and a snapshot of the cleaned income."""
-    reports, _ = concurrently(
+def snapshot_load(
+    store: Store, checked: CheckedSources, scored: Sequence[Edition] = ()
+) -> LoadReport:
+    """Write the snapshots of a load's tables and of its cleaned income, and report on the load."""
+    tables, _ = concurrently(
         store.spark,
         [
-            partial(snapshot_tables, store, checked.editions.values()),
+            partial(snapshot_tables, store, [*checked.editions.values(), *scored]),
             partial(store.write_snapshot, INCOME_SNAPSHOT, checked.cleaned_income),
         ],
     )
-    return reports
+    return LoadReport(checked.match, checked.cleaned_previews, tables)
 
 
 def reset(store: Store) -> ResetReport:
@@ -195,7 +197,7 @@ def store_sources(store: Store, sources: Sources) -> LoadReport:
     """Check and store the five source tables, with their snapshots."""
     checked = check_sources(store, sources)
     publish_sources(store, checked)
-    return LoadReport(checked.match, checked.cleaned_previews, snapshot_sources(store, checked))
+    return snapshot_load(store, checked)
 
 
 def store_metrics(store: Store) -> dict[str, TableReport]:

@@ -19,6 +19,7 @@ same with a shared metastore and with a catalog that ends with the session.
 
 import hashlib
 import json
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -55,6 +56,7 @@ class Store:
         self.root = files.absolute(spark, root)
         digest = hashlib.sha256(self.root.encode()).hexdigest()
         self.database = database or f"homereach_{digest[:12]}"
+        self._declared: dict[str, dict] = {}
         self._declare_database()
         self._declare_contents()
 
@@ -79,12 +81,16 @@ class Store:
         return f"`{self.database}`.{name}"
 
     def read(self, table: Table | str) -> DataFrame:
-        """A table or view as it is now. Read it again after changing it."""
-        return self.spark.table(self.qualified(table if isinstance(table, str) else table.name))
+        """A table or view as it is now, whoever changed it last. Read it again after a change."""
+        name = table if isinstance(table, str) else table.name
+        if not self._sync(name):
+            for beneath_view in ALL_TABLES:
+                self._sync(beneath_view.name)
+        return self.spark.table(self.qualified(name))
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """A table as it is now, or no rows if the store lacks it."""
-        if self.has(table.name):
+        if self._sync(table.name):
             return self.read(table)
         return constant_rows(self.spark, [], table.schema)
 
@@ -107,9 +113,7 @@ class Store:
 
     def publish(self, edition: Edition) -> None:
         """Make a staged edition the table's current one. No data is moved."""
-        table, content = edition.table, {"schema": edition.table.schema, "edition": edition.name}
-        self._record(table.name).write(content)
-        self._declare(table.name, **content)
+        self._point(edition.table, edition.name)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """`stage` and `publish` a table's rows, and return their number."""
@@ -140,7 +144,7 @@ class Store:
         if content := self._record(table.name).read():
             folder = self._folder(table.name, content["edition"])
             table.conform(rows).write.parquet(folder, mode="append")
-            self._declare(table.name, **content)
+            self._point(table, content["edition"])
         else:
             self.replace(table, rows)
 
@@ -210,24 +214,28 @@ class Store:
             raise ValueError(f"Database {self.database} belongs to {location}, not {self.root}")
 
     def _declare_contents(self) -> None:
-        stored = set()
-        for name in files.names_in(self.spark, f"{self.root}/tables"):
-            if content := self._record(name).read():
-                self._declare(name, **content)
-                stored.add(name)
-            elif name.isidentifier():
-                self._sql(f"DROP TABLE IF EXISTS {{database}}.{name}")
+        stored = set(filter(self._sync, files.names_in(self.spark, f"{self.root}/tables")))
         if stored >= {table.name for table in ALL_TABLES}:
             for name, query in self._recorded_views().items():
                 self._sql(f"CREATE VIEW IF NOT EXISTS {{database}}.{name} AS {query}")
 
-    def _declare(self, name: str, schema: str, edition: str) -> None:
-        """Make the catalog show this edition of a table as it is now."""
-        if self.has(name):
-            statement = f"ALTER TABLE {{database}}.{name} SET"
-        else:
-            statement = f"CREATE TABLE IF NOT EXISTS {{database}}.{name} ({schema}) USING parquet"
-        self._sql(f"{statement} LOCATION :path", path=self._folder(name, edition))
+    def _point(self, table: Table, edition: str) -> None:
+        content = {"schema": table.schema, "edition": edition, "change": uuid.uuid4().hex}
+        self._record(table.name).write(content)
+        self._sync(table.name)
+
+    def _sync(self, name: str) -> bool:
+        """Make the catalog agree with a table's record, and tell whether the table exists."""
+        content = self._record(name).read()
+        if content and content != self._declared.get(name):
+            table = f"{{database}}.{name}"
+            create = f"CREATE TABLE IF NOT EXISTS {table} ({content['schema']}) USING parquet"
+            statement = f"ALTER TABLE {table} SET" if self.has(name) else create
+            self._sql(f"{statement} LOCATION :path", path=self._folder(name, content["edition"]))
+        elif not content and self._declared.get(name):
+            self._sql(f"DROP TABLE IF EXISTS {{database}}.{name}")
+        self._declared[name] = content
+        return bool(content)
 
     def _recorded_views(self) -> dict[str, str]:
         return json.loads(files.read_text(self.spark, f"{self.root}/views.json") or "{}")

@@ -147,7 +147,7 @@ def test_the_old_release_is_served_until_the_new_one_is_scored(refreshed, source
     store, _ = refreshed
     monkeypatch.setattr(stages, "score_stored_zips", Mock(side_effect=OSError("lost")))
     with pytest.raises(OSError, match="lost"):
-        refresh(store, sources)
+        refresh(store, replace(sources, homes=sources.homes.limit(3)))
     assert_complete(store)
 
 

@@ -77,6 +77,17 @@ def test_a_staged_edition_is_unseen_until_it_is_published(spark, store):
     assert tuples(store.read(STATES), "state_fips") == [("02",)]
 
 
+def test_an_open_store_follows_the_changes_of_another_process(spark, store):
+    store.replace(STATES, states(spark, "01"))
+    reader = Store(spark, store.root, database=f"{store.database}_reader")
+    for codes in (["02"], ["03", "04"]):
+        for code in codes:
+            store.replace(STATES, states(spark, code))
+        assert tuples(reader.read(STATES), "state_fips") == [(codes[-1],)]
+    store.drop(STATES)
+    assert reader.read_or_empty(STATES).isEmpty() and not reader.contents()
+
+
 def test_a_record_that_was_cut_off_falls_back_on_the_one_before(spark, tmp_path):
     record = Record(spark, str(tmp_path))
     assert record.read() == {}
