@@ -12,7 +12,7 @@ in one class, yet the pairs of a bucket are never listed:
 4. Those few are compared with the rest of their buckets, in tiles of bounded size.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +23,15 @@ from pyspark.sql import functions as F
 from homereach.llm.expressions import whole_text
 from homereach.llm.order_minhash import OrderMinHash
 from homereach.llm.tasks import column_function, slices
+from homereach.llm.tiles import links_between_clans
 from homereach.llm.words import Ragged, hash_words
 from homereach.operators.components import connected_components
 from homereach.operators.joins import skew_join
 from homereach.workspace import materialize
 
+# The most bytes of word hashes along either side of a tile.
 TILE_BYTES = 1 << 20
 
-_LINKS = "node long, other long"
-
 
 def near_duplicate_classes(
     docs: DataFrame, method: OrderMinHash = OrderMinHash(), tile_bytes: int = TILE_BYTES
@@ -87,7 +87,10 @@ def _classify(
     words = _words_of(docs, texts.join(members.select("node").distinct(), "node"))
     spokes = members.where("node != centre.node")
     central = _links_to_centres(spokes, words, method)
-    further = _further_links(_unsettled(spokes, central), words, method, tile_bytes)
+    unsettled = _unsettled(spokes, central)
+    hopeful = _with_enough_in_common(unsettled.select("node", "clan").distinct(), words, method)
+    remaining = materialize(unsettled.join(hopeful, "node"))
+    further = links_between_clans(remaining, words, method, tile_bytes)
 
     links = central.select("node", F.col("centre.node").alias("other")).unionByName(further)
     labelled = texts.drop("sketches").join(connected_components(links), "node", "left")
@@ -129,10 +132,6 @@ def _packed_words(_: None, texts: pa.Array) -> pa.Array:
     return hash_words(texts).to_bytes()
 
 
-def _sequences(method: OrderMinHash, packed: pa.Array) -> tuple[Ragged, Ragged]:
-    return method.sequences(Ragged.of_bytes(packed, np.uint32))
-
-
 def _links_to_centres(spokes: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
     """The pairs of ``node`` and ``centre`` that pass the exact test."""
     pairs = spokes.select("node", "centre").distinct()
@@ -143,8 +142,8 @@ def _links_to_centres(spokes: DataFrame, words: DataFrame, method: OrderMinHash)
         for batch in batches:
             sizes = pc.binary_join_element_wise(batch["words"], batch["other_words"], b"")
             for rows in (batch[part] for part in slices(sizes)):
-                ours, our_labelled = _sequences(method, rows["words"])
-                theirs, their_labelled = _sequences(method, rows["other_words"])
+                ours, our_labelled = method.unpack(rows["words"])
+                theirs, their_labelled = method.unpack(rows["other_words"])
                 both = zip(our_labelled, their_labelled)
                 shared = (len(np.intersect1d(*pair, assume_unique=True)) for pair in both)
                 verdicts = list(map(method.are_similar, ours, theirs, shared))
@@ -170,47 +169,6 @@ def _in_several_clans(rows: DataFrame, key: str) -> DataFrame:
     return mixed.where("mixed").select(key)
 
 
-def _further_links(
-    unsettled: DataFrame, words: DataFrame, method: OrderMinHash, tile_bytes: int
-) -> DataFrame:
-    """Enough ``(node, other)`` links to join all clans that have similar texts in one bucket."""
-    hopeful = _with_enough_in_common(unsettled.select("node", "clan").distinct(), words, method)
-    members = materialize(unsettled.join(hopeful, "node"))
-
-    # A bucket's largest clan needs no comparison with itself, so it stays off the asking side.
-    clans = members.groupBy("bucket", "clan").agg(F.sum("bytes").alias("bytes"))
-    layouts = clans.groupBy("bucket").agg(
-        F.max(F.struct("bytes", "clan"))["clan"].alias("largest"),
-        F.ceil((F.sum("bytes") - F.max("bytes")) / tile_bytes).alias("rows"),
-        F.ceil(F.sum("bytes") / tile_bytes).alias("columns"),
-    )
-    placed = skew_join(members, layouts.where("rows > 0"), ["bucket"])
-
-    def own(parts: str) -> Column:
-        return F.pmod(F.xxhash64("node"), parts)
-
-    def tiles(parts: str, tile: Callable[[Column], Column]) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.col(parts) - 1), tile)
-
-    is_minor = F.col("clan") != F.col("largest")
-    across = tiles("columns", lambda column: own("rows") * F.col("columns") + column)
-    down = tiles("rows", lambda row: row * F.col("columns") + own("columns"))
-    dealt = placed.join(words, "node").withColumn(
-        "tile", F.explode(F.when(is_minor, F.array_union(across, down)).otherwise(down))
-    )
-    tiled = dealt.select(
-        *("bucket", "tile", "node", "clan", "words"),
-        is_minor.alias("is_minor"),
-        (is_minor & (F.expr("tile div columns") == own("rows"))).alias("asks"),
-        (F.col("tile") % F.col("columns") == own("columns")).alias("answers"),
-    )
-
-    def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, method)
-
-    return tiled.groupBy("bucket", "tile").applyInArrow(link, _LINKS)
-
-
 def _with_enough_in_common(nodes: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
     """``(node, bytes)`` of the texts whose shingles mostly occur in other clans as well."""
     labelled = column_function(words.sparkSession, _labelled_shingles, method, "array<long>")
@@ -224,46 +182,5 @@ def _with_enough_in_common(nodes: DataFrame, words: DataFrame, method: OrderMinH
 
 
 def _labelled_shingles(method: OrderMinHash, packed: pa.Array) -> pa.Array:
-    labelled = _sequences(method, packed)[1]
+    labelled = method.unpack(packed)[1]
     return Ragged(labelled.values.view(np.int64), labelled.bounds).to_lists()
-
-
-def _link_tile(tile: pa.Table, method: OrderMinHash) -> pa.Table:
-    """Align each asking text with those answering ones that share enough shingles with it."""
-    plain, labelled = _sequences(method, tile["words"].combine_chunks())
-    nodes, clans, is_minor, asks, answers = (
-        tile[name].to_numpy().copy() for name in ("node", "clan", "is_minor", "asks", "answers")
-    )
-    index, sizes, links = _ShingleIndex(labelled), plain.sizes, []
-    for text in np.flatnonzero(asks):
-        # A similar text cannot lack more of this one's shingles than edits are allowed.
-        others = index.holders_of_rarest(text, method.allowed_edits(sizes[text]) + 1)
-        # Two minor texts meet twice, each asking once.
-        is_due = answers[others] & (~is_minor[others] | (nodes[others] > nodes[text]))
-        others = others[is_due & (clans[others] != clans[text])]
-        shared, longer = index.shared(text, others), sizes[others].clip(sizes[text])
-        is_near = longer - shared <= method.allowed_edits(longer)
-        for other, both in zip(others[is_near], shared[is_near].tolist()):
-            if clans[other] != clans[text] and method.are_similar(plain[text], plain[other], both):
-                links.append((nodes[text], nodes[other]))
-                clans[clans == clans[other]] = clans[text]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "other"])
-
-
-class _ShingleIndex:
-    """Which of a tile's texts hold each labelled shingle."""
-
-    def __init__(self, labelled: Ragged):
-        _, numbers, counts = np.unique(labelled.values, return_inverse=True, return_counts=True)
-        self._shingles, self._counts = Ragged(numbers, labelled.bounds), counts
-        self._holders = Ragged.of_sizes(labelled.owners[np.argsort(numbers)], counts)
-
-    def holders_of_rarest(self, text: int, count: int) -> np.ndarray:
-        """The texts that have any of this one's ``count`` rarest shingles."""
-        own = self._shingles[text]
-        return np.unique(self._holders.take(own[np.argsort(self._counts[own])[:count]]).values)
-
-    def shared(self, text: int, others: np.ndarray) -> np.ndarray:
-        """How many shingles a text has in common with each of the others."""
-        theirs = self._shingles.take(others)
-        return theirs.totals(np.isin(theirs.values, self._shingles[text])).astype(np.int64)

@@ -47,7 +47,11 @@ class OrderMinHash:
         plain = shingles(words, self.shingle_words)
         return plain, Ragged(scramble(plain.values + occurrences(plain)), plain.bounds)
 
-    def allowed_edits(self, length):
+    def unpack(self, words: pa.Array) -> tuple[Ragged, Ragged]:
+        """The `sequences` of a binary column of word hashes."""
+        return self.sequences(Ragged.of_bytes(words, np.uint32))
+
+    def allowed_edits(self, length: int | np.ndarray) -> np.ndarray:
         """The greatest distance at which texts are similar, given the longer one's shingles."""
         return np.floor(length * (1 - self.similarity) + 1e-9).astype(np.int64)
 
