@@ -9,7 +9,7 @@ a fixed size and are broadcast. The vocabulary grows with the corpus and stays a
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import accumulate
 
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homereach.llm.exchange import exchange_classes
+from homereach.llm.exchange import exchange_at_once, exchange_classes
 from homereach.llm.expressions import whole_text
 from homereach.llm.tasks import column_function, count_cells, ship_package, slices
 from homereach.llm.words import Ragged, scramble
@@ -66,6 +66,14 @@ class Lexicon:
         units = 1 + np.where(ranks < min(self.own_units, absent), ranks, shared)
         return np.append(self.counts, 0)[ranks], np.where(content.sizes, units, _END_UNIT)
 
+    def units_of(self, finer: "Lexicon") -> np.ndarray:
+        """This lexicon's unit for each unit of the same lexicon with more ``own_units``."""
+        units = np.full(finer.units, _END_UNIT)
+        words = finer.words[: finer.own_units]
+        units[1 : 1 + len(words)] = self.look_up(words)[1]
+        units[-self.suffix_units :] = np.arange(self.units)[-self.suffix_units :]
+        return units
+
     @cached_property
     def _ranks(self) -> dict[str, int]:
         return {word: rank for rank, word in enumerate(self.words.to_numpy(zero_copy_only=False))}
@@ -98,13 +106,18 @@ def fit_class_model(
     docs: DataFrame,
     classes: int = 64,
     order: int = 3,
-    own_units: int = 1535,
+    own_units: int = 20_000,
+    core_units: int = 1535,
     suffix_units: int = 512,
     sweeps: int = 10,
     broadcast_words: int = 1 << 18,
 ) -> ClassModel:
     """Learn from the ``text`` of all rows; see `tokenize` for the tokens.
 
+    The ``own_units`` commonest words are exchanged singly. The first ``core_units`` of them shape
+    the classes, along with the suffixes, by one exact move after another. The others start in
+    their suffix's class, and move together after one more pass over the texts.
+
     ``broadcast_words`` is how many of the commonest words are looked up within a task. The counts
     of all others are fetched by a join, so beyond ``own_units`` it affects only speed.
     """
@@ -113,9 +126,12 @@ def fit_class_model(
     common = _commonest(vocabulary, max(broadcast_words, own_units))
     lexicon = Lexicon(common[0].combine_chunks(), common[1].to_numpy(), own_units, suffix_units)
 
-    each_alone = np.arange(lexicon.units)
-    bigrams = _count_ngrams(texts, lexicon, each_alone, (lexicon.units,) * 2)
-    class_of = exchange_classes(bigrams, classes, sweeps)
+    core = replace(lexicon, own_units=min(core_units, own_units))
+    core_of = core.units_of(lexicon)
+    bigrams = _count_ngrams(texts, lexicon, core_of, (core.units,) * 2)
+    class_of = exchange_classes(bigrams, classes, sweeps)[core_of]
+    neighbours = _count_neighbours(texts, lexicon, class_of, classes)
+    class_of = exchange_at_once(neighbours, class_of, slice(1 + core.own_units, 1 + own_units))
     ngrams = _count_ngrams(texts, lexicon, class_of, (classes,) * order)
 
     unit_types = count_cells(vocabulary.select("word"), _units, lexicon, lexicon.units)
@@ -227,6 +243,21 @@ def _count_ngrams(
     return count_cells(texts, cells, lexicon, int(np.prod(shape))).reshape(shape)
 
 
+def _count_neighbours(
+    texts: DataFrame, lexicon: Lexicon, class_of: np.ndarray, classes: int
+) -> np.ndarray:
+    """For each unit, how often each class comes before it and after it."""
+
+    def cells(shared: Lexicon, some: pa.Array) -> np.ndarray:
+        tokens, words = _indexed_tokens(some)
+        units = _units(shared, words)[tokens.values]
+        # Each text's end is also the history of the next, so the texts can be read as one ring.
+        before, after = np.roll(class_of[units], 1), np.roll(class_of[units], -1)
+        return np.concatenate([2 * units * classes + before, (2 * units + 1) * classes + after])
+
+    return count_cells(texts, cells, lexicon, lexicon.units * 2 * classes).reshape(-1, 2, classes)
+
+
 def _units(lexicon: Lexicon, words: pa.Array) -> np.ndarray:
     return lexicon.look_up(words)[1]
 

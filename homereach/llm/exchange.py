@@ -26,6 +26,23 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int) -> np.ndarr
     return class_of
 
 
+def exchange_at_once(neighbours: np.ndarray, class_of: np.ndarray, movable: slice) -> np.ndarray:
+    """The classes after each of the ``movable`` words has gone to its best class, all at once.
+
+    ``neighbours[word, 0]`` counts the classes before the word, and ``[word, 1]`` those after it.
+    The words must each be rare beside a class, so that a move leaves the classes' own counts
+    much as they are. A word moves only for a gain that chance would hardly give it.
+    """
+    classes = neighbours.shape[-1]
+    of_class = np.stack([neighbours[class_of == own].sum(axis=0) + 1 for own in range(classes)])
+    log_shares = np.log(of_class / of_class.sum(axis=-1, keepdims=True))
+    fits = np.tensordot(neighbours[movable], log_shares, ([1, 2], [1, 2]))
+    fits[np.arange(len(fits)), class_of[movable]] += 2 * np.log(classes)
+    moved = class_of.copy()
+    moved[movable] = fits.argmax(axis=1)
+    return moved
+
+
 def _move(word: int, bigrams: np.ndarray, class_of: np.ndarray, between: np.ndarray) -> None:
     """Take a word out of its class and put it into the best one, keeping the counts current."""
     own, itself = class_of[word], bigrams[word, word]

@@ -64,6 +64,16 @@ def test_no_class_mixes_parts_of_speech(model):
     assert sum(map(len, used)) == len(set().union(*used))
 
 
+def test_words_outside_the_core_move_to_their_part_of_speech(spark):
+    extra = [sentences(seed).replace("dog", "yak") for seed in range(8)]
+    extra += [sentences(seed).replace("red", "shy") for seed in range(8)]
+    docs = documents(spark, list(enumerate(TRAINING + extra)))
+    model = fit_class_model(docs, classes=7, own_units=30, core_units=11, suffix_units=1)
+    yak, shy, by_suffix = classes_of(model, ["yak", "shy", "unseen"])
+    adjectives, nouns = classes_of(model, GRAMMAR[1]), classes_of(model, GRAMMAR[2])
+    assert yak in nouns and shy in adjectives and by_suffix not in nouns + adjectives
+
+
 def test_probabilities_sum_to_one_after_every_history(model):
     counts = dict(model.vocabulary.collect())
     assert counts == Counter(token for text in TRAINING for token in tokens(text))
