@@ -104,11 +104,12 @@ def check_sources(store: Store, sources: Sources) -> CheckedSources:
     one of them was rejected.
     """
     others = {table: rows for table, rows in normalize(sources).items() if table != ZIPS}
+    rents = sources.rents.select("state", "county", *RENTS.columns)
     (zips, match, homes_preview), rents_preview, *staged = concurrently(
         store.spark,
         [
             partial(_stage_zips, store, sources),
-            preview(sources.rents.select("state", "county", *RENTS.columns).distinct()).collect,
+            lambda: preview(rents.distinct()).collect(),
             *(partial(store.stage, table, rows) for table, rows in others.items()),
         ],
     )
@@ -231,12 +232,13 @@ def _stage_zips(store: Store, sources: Sources) -> tuple[Edition, MatchReport, l
         for name, case in (("matched", has_code), ("unmatched", ~has_code))
     )
     cleaned = materialize(counted.observe(seen, *totals)).drop("count")
+    unmatched = cleaned.where(~has_code).select("state", "county")
     edition, sample, first_rows = concurrently(
         store.spark,
         [
-            partial(store.stage, ZIPS, cleaned.select(*ZIPS.columns).distinct()),
-            preview_counties(cleaned.where(~has_code).select("state", "county").distinct()).collect,
-            preview(cleaned).collect,
+            lambda: store.stage(ZIPS, cleaned.select(*ZIPS.columns).distinct()),
+            lambda: preview_counties(unmatched.distinct()).collect(),
+            lambda: preview(cleaned).collect(),
         ],
     )
     match = MatchReport(**seen.get, unmatched_counties=sample)

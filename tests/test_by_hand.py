@@ -19,7 +19,8 @@ from homereach.history.price_index import price_index
 from homereach.history.series import MonthlySeries
 from homereach.history.tiers import tier_transitions
 from homereach.quality import coverage, crosswalk, outliers, parsing, previews, reconciliation
-from homereach.serving import lookups, texts
+from homereach.serving import lookups, texts, view
+from homereach.streaming.requests import stream_zip_lookups
 from homereach.streaming.values import stream_tier_alerts
 from tests.building import frame, tuples
 
@@ -285,6 +286,12 @@ def test_tier_alerts(country):
     )
 
 
+def test_streamed_lookups_are_answered_from_the_stored_view(country, monkeypatch):
+    monkeypatch.setattr(view, "VIEW_QUERY", view.VIEW_QUERY.replace("zips.city", "'Stored' city"))
+    answers = country(stream_zip_lookups).where("found")
+    assert_rows(answers, "request_id city affordability_index", (3, "Stored", 100))
+
+
 def test_every_delivered_record_is_accounted_for(country):
     assert_rows(
         country(reconciliation.reconcile_deliveries),

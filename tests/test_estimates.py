@@ -156,6 +156,14 @@ def test_a_backtest_sees_nothing_of_the_months_that_it_predicts(spark, small_dat
     assert backtests[0] == pytest.approx(backtests[1], rel=1e-9)
 
 
+def test_even_the_first_month_is_learned_from(spark):
+    months = [f"m_{year}_{month:02}_28 double" for year in (2020, 2021) for month in range(1, 13)]
+    schema = f"regionname string, state string, {', '.join(months)}"
+    wide = frame(spark, schema, [("old", "a", 100, 101), ("new", "a", *[None] * 23, 200)])
+    (row,) = forecast(MonthlySeries.from_wide(wide)).where("horizon = 1").collect()
+    assert row.forecast_value == pytest.approx(202)
+
+
 def test_a_single_month_is_forecast_to_stay(spark):
     wide = frame(spark, "regionname string, state string, m_2024_01_31 string", [("1", "a", "5")])
     forecasts = forecast(MonthlySeries.from_wide(wide))
