@@ -93,9 +93,8 @@ def fit_cutoffs(
     the guarantee is then one for the pool.
     """
     marks = labels.select("doc_id", (F.col("quality").cast("int") == 1).alias("good")).dropna()
-    labelled = materialize(
-        measured.where("NOT base_failed").join(marks, "doc_id").drop("doc_id").distinct()
-    )
+    passed = measured.where("NOT base_failed")
+    labelled = materialize(passed.join(marks.distinct(), "doc_id").drop("doc_id").distinct())
     proposes = F.pmod("text_hash", F.lit(_PROPOSAL_FOLDS)) == 0
     proposed = _propose(labelled.where(proposes))
     holdout = labelled.where(~proposes & F.col("good"))

@@ -25,7 +25,7 @@ def sample_texts(docs: DataFrame, bound: SampleBound, among: DataFrame | None =
     texts = docs.select("doc_id", whole_text().alias("text")).withColumn("lot", F.xxhash64("text"))
     lots = texts.select("doc_id", "lot", (F.octet_length("text") / 1e6).alias("megabytes"))
     if among is not None:
-        lots = lots.join(among.select("doc_id"), "doc_id")
+        lots = lots.join(among.select("doc_id"), "doc_id", "left_semi")
     fitting = lots.groupBy("lot").agg(F.max("megabytes").alias("megabytes"))
     first = fitting.where(F.col("megabytes") <= bound.megabytes).orderBy("lot").limit(bound.texts)
     so_far = F.sum("megabytes").over(Window.orderBy("lot"))
