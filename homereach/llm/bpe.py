@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from homereach.llm.expressions import whole_text
 from homereach.llm.prefix_encoder import PrefixEncoder
-from homereach.llm.tasks import column_function, ship_package, slices
+from homereach.llm.tasks import column_function, prepare_workers, slices
 from homereach.llm.word_cache import SPLIT_PATTERN, WordCache, safe_cuts
 from homereach.llm.words import Ragged
 
@@ -123,7 +123,7 @@ def apply_edits(edits: DataFrame, codec: Codec) -> DataFrame:
     ``start`` up to ``end``. A null start appends, a null end inserts, and a null replacement
     deletes. The result equals the encoding of the whole edited text.
     """
-    ship_package(edits.sparkSession)
+    prepare_workers(edits.sparkSession)
     shared = edits.sparkSession.sparkContext.broadcast(codec)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

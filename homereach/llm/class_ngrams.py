@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from homereach.llm.exchange import exchange_at_once, exchange_classes
 from homereach.llm.expressions import whole_text
-from homereach.llm.tasks import column_function, count_cells, ship_package, slices
+from homereach.llm.tasks import column_function, count_cells, prepare_workers, slices
 from homereach.llm.words import Ragged, scramble
 from homereach.operators.joins import skew_join
 from homereach.workspace import materialize
@@ -186,7 +186,7 @@ def tokenize(texts: pa.Array) -> pa.ListArray:
 
 def count_words(texts: DataFrame) -> DataFrame:
     """``(word, n)`` for all tokens of a ``text`` column, added up within each task first."""
-    ship_package(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

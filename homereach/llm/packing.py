@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from homereach.functions.literals import constant_array
 from homereach.llm.best_two_fit import best_two_fit
 from homereach.llm.expressions import whole_text
-from homereach.llm.tasks import ship_package, slices
+from homereach.llm.tasks import prepare_workers, slices
 from homereach.llm.word_cache import ID_TYPE, WordCache, safe_cuts
 from homereach.llm.words import Ragged
 from homereach.workspace import materialize, shuffle_tasks
@@ -90,7 +90,7 @@ def cut_documents(
     ``ids`` are little-endian unsigned 32-bit integers, and ``start`` counts those before them.
     Repeated rows are cut repeatedly, and other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

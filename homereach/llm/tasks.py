@@ -18,6 +18,7 @@ from homereach import files
 from homereach.workspace import shared_folder
 
 _SLICE_SIZE = 1 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
 
 
 def slices(values: pa.Array, size: int = _SLICE_SIZE) -> Iterator[slice]:
@@ -36,7 +37,7 @@ def column_function[Model](
     size: int = _SLICE_SIZE,
 ) -> Callable[[Column], Column]:
     """``compute(model, values)`` as a function of one column. The model must be of bounded size."""
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -55,7 +56,7 @@ def count_cells[Model](
 
     Each task fills its own table, and only the non-zero entries are shuffled and added up.
     """
-    ship_package(values.sparkSession)
+    prepare_workers(values.sparkSession)
     shared = values.sparkSession.sparkContext.broadcast(model)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,8 +75,14 @@ def count_cells[Model](
 
 
 @cache
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable in the executors' Python workers, once per session."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Once per session: make this library importable on the executors, and bound their batches.
+
+    Spark's default hands a worker 64 MB of text at a time, which both sides hold several times
+    over outside the heap. A session that has chosen its own limit keeps it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():
         # It was imported from an archive, which spark-submit has distributed already.

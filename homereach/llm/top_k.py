@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from homereach.llm.tasks import ship_package
+from homereach.llm.tasks import prepare_workers
 from homereach.operators.ordering import first_rows
 from homereach.workspace import materialize
 
@@ -87,7 +87,7 @@ def top_inner_products(
     A shorter vector counts as padded with zeros. Scores beyond 64 bits are an error.
     """
     spark = candidates.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     blocks = math.ceil(max(queries.count() / block_rows, 1))
     to_fill_cores = spark.sparkContext.defaultParallelism / blocks
     shards = math.ceil(max(candidates.count() / shard_rows, to_fill_cores))
