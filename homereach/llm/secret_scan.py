@@ -118,10 +118,10 @@ def labelled_tokens(
         for is_random, tokens in ((False, ordinary), (True, random))
         for token in tokens
     ]
-    rows = sample_texts(docs, bound).select(F.explode(phrases).alias("phrase"))
+    rows = sample_texts(docs, bound).select(F.explode(phrases).alias("phrase")).distinct()
     # The phrases are few bytes but much work, so their size must not decide the number of tasks.
     dealt = rows.repartition(docs.sparkSession.sparkContext.defaultParallelism, "phrase")
-    return dealt.distinct().select(F.inline(F.array(*labelled)))
+    return dealt.select(F.inline(F.array(*labelled)))
 
 
 def find_secrets(docs: DataFrame, models: MarkovModels) -> DataFrame:
