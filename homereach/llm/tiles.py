@@ -7,12 +7,15 @@ column, and gives only the links that join its clans.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homereach.llm.order_minhash import OrderMinHash
 from homereach.llm.words import Ragged
 from homereach.operators.joins import skew_join
+from homereach.workspace import shuffle_tasks
+
+_TILES_PER_TASK, _FEWEST_TEXTS = 4, 100
 
 
 def links_between_clans(
@@ -44,11 +47,22 @@ def links_between_clans(
 
 def _layouts(members: DataFrame, tile_bytes: int) -> DataFrame:
     """Per bucket with several clans: the ``largest``, and how many ``rows`` and ``columns``."""
-    clans = members.groupBy("bucket", "clan").agg(F.sum("bytes").alias("bytes"))
+    # Large tiles copy the texts less often, but there must be enough tiles to even out the tasks.
+    (total,) = members.agg(F.zeroifnull(F.sum("bytes"))).first()
+    even_bytes = max(total / (_TILES_PER_TASK * shuffle_tasks(members.sparkSession)), 1)
+
+    def parts(size: Column, texts: Column) -> Column:
+        for_balance = F.least(size / even_bytes, texts / _FEWEST_TEXTS)
+        return F.ceil(F.least(F.greatest(size / tile_bytes, for_balance), texts))
+
+    clans = members.groupBy("bucket", "clan").agg(
+        F.sum("bytes").alias("bytes"), F.count("*").alias("texts")
+    )
+    size, texts, largest = F.sum("bytes"), F.sum("texts"), F.max(F.struct("bytes", "texts", "clan"))
     layouts = clans.groupBy("bucket").agg(
-        F.max(F.struct("bytes", "clan"))["clan"].alias("largest"),
-        F.ceil((F.sum("bytes") - F.max("bytes")) / tile_bytes).alias("rows"),
-        F.ceil(F.sum("bytes") / tile_bytes).alias("columns"),
+        largest["clan"].alias("largest"),
+        parts(size - largest["bytes"], texts - largest["texts"]).alias("rows"),
+        parts(size, texts).alias("columns"),
     )
     return layouts.where("rows > 0")
 
