@@ -19,6 +19,7 @@ from homereach.llm.expressions import whole_text
 from homereach.llm.tasks import column_function, count_cells
 from homereach.llm.words import Ragged
 from homereach.operators.ordering import first_rows
+from homereach.workspace import materialize
 
 UNDETERMINED = "und"
 
@@ -67,9 +68,7 @@ def fit_languages(
     *frequencies, texts = count_cells(known.select("text"), _buckets_and_text, None, _BUCKETS + 1)
     idf = (1 + np.log((1 + texts) / (1 + np.array(frequencies)))).astype(np.float32)
 
-    lots = known.withColumn("lot", F.xxhash64("text"))
-    drawn = first_rows(lots.drop("text").distinct(), ["lang"], [F.asc("lot")], sample_per_language)
-    sample = lots.join(F.broadcast(drawn), ["lang", "lot"], "left_semi").distinct()
+    sample = _sample(known, sample_per_language)
     vector = column_function(spark, _packed_vectors, idf, "binary")
 
     def cluster(rows: pa.Table) -> pa.Table:
@@ -120,6 +119,17 @@ def spherical_k_means(vectors: Ragged, clusters: int) -> np.ndarray:
     return centroids.astype(np.float32)
 
 
+def _sample(known: DataFrame, per_language: int) -> DataFrame:
+    """Of each language, the different texts that have the least hashes, as ``lot``."""
+    texts = known.withColumn("lot", F.xxhash64("text"))
+    lots = materialize(texts.drop("text").distinct())
+    # Hashes are spread evenly, so only a low range of a large language's has to be sorted.
+    sized = lots.join(F.broadcast(lots.groupBy("lang").count()), "lang")
+    low = sized.where(F.col("lot") / 2.0**64 + 0.5 <= (2 * per_language + 50) / F.col("count"))
+    drawn = first_rows(low, ["lang"], [F.asc("lot")], per_language)
+    return texts.join(F.broadcast(drawn), ["lang", "lot"], "left_semi").distinct()
+
+
 @cache
 def _character_kinds() -> np.ndarray:
     kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
