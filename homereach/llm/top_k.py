@@ -1,8 +1,4 @@
-"""Exact search for the greatest inner products by the threshold algorithm.
-
-The algorithm (Fagin, Lotem and Naor, PODS 2001) reads down one sorted list per dimension and
-scores each row it meets. The values at the current depth bound the score of every row not yet met,
-and it stops once that bound cannot beat the k-th result.
+"""Exact search for the greatest inner products by the threshold algorithm of `sorted_lists`.
 
 Candidates are hashed into shards and queries into blocks, both of bounded size. A task searches
 one shard for one block, and the shards' results are merged. Nothing is broadcast.
@@ -12,51 +8,17 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from homereach.llm.sorted_lists import SortedLists
 from homereach.llm.tasks import prepare_workers
 from homereach.operators.ordering import first_rows
 from homereach.workspace import materialize
 
 _RESULT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
-
-
-class SortedLists:
-    """The rows of an integer matrix, sorted along each dimension."""
-
-    def __init__(self, vectors: np.ndarray):
-        self._vectors = vectors
-        ascending = np.argsort(vectors.T, axis=1).astype(np.int32)
-        # A query's negative component is best served by the least values.
-        self._lists = np.stack([ascending, ascending[:, ::-1]])
-
-    def search(
-        self, query: np.ndarray, k: int, excluded: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The best ``k`` rows outside a mask, their scores, and the depth to which lists were read.
-
-        Of equal scores the earlier row wins.
-        """
-        size, met = len(self._vectors), excluded.copy()
-        dimensions = np.flatnonzero(query) if query.any() else np.zeros(1, int)
-        weights = query[dimensions]
-        directions = (weights > 0).astype(int)
-        rows, scores, depth = np.empty(0, np.int64), np.empty(0, np.int64), 0
-        while not met.all():
-            reached = np.zeros(size, bool)
-            deeper = min(size, depth + depth // 2 + k)
-            reached[self._lists[directions, dimensions, depth:deeper]] = True
-            fresh, depth = np.flatnonzero(reached & ~met), deeper
-            met |= reached
-            rows, scores = _best(rows, scores, fresh, self._vectors[fresh] @ query, k)
-            if len(rows) == k and depth < size:
-                frontier = self._lists[directions, dimensions, depth]
-                bound = weights @ self._vectors[frontier, dimensions]
-                # A row not yet met that only equals the k-th score still wins if it comes earlier.
-                if scores[-1] > bound or scores[-1] == bound and rows[-1] < met.argmin():
-                    break
-        return rows, scores, depth
+_QUERIES_TOGETHER = 512
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -115,28 +77,30 @@ def _each_of(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
-def _best(
-    rows: np.ndarray, scores: np.ndarray, fresh: np.ndarray, fresh_scores: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    contends = fresh_scores >= scores[-1] if len(rows) == k else slice(None)
-    rows, scores = np.append(rows, fresh[contends]), np.append(scores, fresh_scores[contends])
-    order = np.lexsort((rows, -scores))[:k]
-    return rows[order], scores[order]
-
-
 def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
     if not len(shard) or not len(block):
         return _RESULT.empty_table()
-    vectors, queries = _matrices(shard["components"], block["components"])
-    if np.abs(vectors, dtype=float).max(axis=0) @ np.abs(queries, dtype=float).max(axis=0) >= 2**63:
-        raise OverflowError("Inner products may not fit into 64 bits; quantize at a smaller scale")
-    lists, ids, found = SortedLists(vectors), shard["id"].to_numpy(), []
-    for query_id, query in zip(block["id"].to_numpy(), queries):
-        rows, scores, _ = lists.search(query, k, ids == query_id)
-        found.append([np.full(len(rows), query_id), ids[rows], scores])
+    vectors, queries = _in_exact_type(*_matrices(shard["components"], block["components"]))
+    ids, query_ids = shard["id"].to_numpy(), block["id"].to_numpy()
+    own = pc.index_in(block["id"], shard["id"].combine_chunks()).fill_null(-1).to_numpy()
+    lists, found = SortedLists(vectors), []
+    for start in range(0, len(queries), _QUERIES_TOGETHER):
+        some = slice(start, start + _QUERIES_TOGETHER)
+        leaders, _ = lists.search(queries[some], k, own[some])
+        taken = np.nonzero(leaders.rows != leaders.vacant)
+        scores = leaders.scores[taken].astype(np.int64)
+        found.append([query_ids[some][taken[0]], ids[leaders.rows[taken]], scores])
     return pa.table(list(np.concatenate(found, axis=1)), _RESULT)
 
 
+def _in_exact_type(vectors: np.ndarray, queries: np.ndarray) -> list[np.ndarray]:
+    """Doubles multiply many times faster than integers, and are as exact for sums below 2**53."""
+    greatest = np.abs(vectors, dtype=float).max(axis=0) @ np.abs(queries, dtype=float).max(axis=0)
+    if greatest >= 2**63:
+        raise OverflowError("Inner products may not fit into 64 bits; quantize at a smaller scale")
+    return [side.astype(float) if greatest < 2**52 else side for side in (vectors, queries)]
+
+
 def _matrices(first: pa.ChunkedArray, second: pa.ChunkedArray) -> list[np.ndarray]:
     """Two list columns as matrices of one width."""
     vectors = pa.concat_arrays([*first.chunks, *second.cast(first.type).chunks])

@@ -8,9 +8,11 @@ from hypothesis.extra.numpy import arrays
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from homereach.llm import sorted_lists
 from homereach.llm.queries import nearest_vectors
+from homereach.llm.sorted_lists import SortedLists
 from homereach.llm.sql import NEAREST_VECTORS
-from homereach.llm.top_k import SortedLists, quantize, top_inner_products
+from homereach.llm.top_k import quantize, top_inner_products
 from tests.building import frame
 from tests.comparing import assert_matches_sql
 
@@ -24,18 +26,45 @@ def embeddings(spark, rows):
 @given(
     arrays(np.int64, st.tuples(st.integers(1, 40), st.integers(1, 4)), elements=st.integers(-3, 3)),
     st.integers(1, 6),
+    st.sampled_from([1, 2, 40]),
+    st.sampled_from([1, 7, 40]),
+    st.sampled_from([np.int64, np.float64]),
 )
-def test_search_equals_brute_force_under_many_ties(vectors, k):
-    rows, scores, _ = SortedLists(vectors).search(vectors[0], k, np.arange(len(vectors)) == 0)
-    expected = sorted((-int(vectors[0] @ vector), row) for row, vector in enumerate(vectors) if row)
-    assert list(zip(-scores, rows)) == expected[:k]
-
-
-def test_search_stops_once_the_bound_is_beaten():
+def test_search_equals_brute_force_under_many_ties(vectors, k, together, per_product, dtype):
+    typed, own = vectors.astype(dtype), np.arange(len(vectors))[:together]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sorted_lists, "_ROWS_PER_PRODUCT", per_product)
+        leaders, _ = SortedLists(typed).search(typed[own], k, own)
+    for query, rows, scores in zip(own, leaders.rows, leaders.scores):
+        others = (row for row in range(len(vectors)) if row != query)
+        expected = sorted((-int(vectors[query] @ vectors[row]), row) for row in others)
+        taken = rows != leaders.vacant
+        assert list(zip(-scores[taken], rows[taken])) == expected[:k]
+
+
+def test_each_query_stops_once_its_own_bound_is_beaten():
     vectors = np.random.default_rng(0).normal(0, 1000, (20_000, 3)).astype(np.int64)
-    query = np.array([5, -3, 2])
-    rows, _, depth = SortedLists(vectors).search(query, 10, np.zeros(len(vectors), bool))
-    assert list(rows) == list(np.argsort(-vectors @ query)[:10]) and depth < 1000
+    queries = np.array([[5, -3, 2], [0, 0, -1]])
+    leaders, depths = SortedLists(vectors).search(queries, 10, np.array([-1, -1]))
+    assert (leaders.rows == np.argsort(-queries @ vectors.T, kind="stable")[:, :10]).all()
+    assert depths[1] < depths[0] < 1000
+
+
+def test_a_block_of_many_queries_equals_brute_force(spark):
+    whole = np.random.default_rng(2).integers(-9, 10, (1200, 8))
+    whole[::3] = whole[0]
+    vectors = quantize(embeddings(spark, list(enumerate(whole.astype(float).tolist()))), scale=1)
+    found = top_inner_products(vectors, vectors, 3).orderBy("query_id", "rank").collect()
+    scores = whole @ whole.T
+    np.fill_diagonal(scores, scores.min() - 1)
+    assert [row.vec_id for row in found] == list(np.argsort(-scores, kind="stable")[:, :3].flat)
+
+
+def test_scores_too_large_for_doubles_are_still_exact(spark):
+    rows = [(i, [2.0**30, float(i + 1)]) for i in range(3)]
+    vectors = quantize(embeddings(spark, rows), scale=1)
+    found = top_inner_products(vectors.where("vec_id = 0"), vectors).collect()
+    assert sorted(found) == [(0, 1, 2, 2**60 + 3), (0, 2, 1, 2**60 + 2)]
 
 
 def test_shards_and_blocks_lose_nothing_among_odd_vectors(spark, many_tasks):
