@@ -6,7 +6,6 @@ of bounded size. Each piece then finds its slot by its rank among the pieces of
 """
 
 import json
-import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, chain, pairwise
@@ -142,6 +141,18 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def lanes_by_length(counts: dict[int, int], capacity: int, parts: int) -> list[int]:
+    """For each length from 0, how many lanes its pieces are dealt into.
+
+    No lane gets more than one of so many equal ``parts``, of either all tokens or all pieces.
+    Empty documents have hardly any tokens, yet there may be too many of them for one task.
+    """
+    pieces = np.array([counts.get(length, 0) for length in range(capacity + 1)])
+    tokens = pieces * np.arange(capacity + 1)
+    shares = np.maximum(pieces / max(pieces.sum(), 1), tokens / max(tokens.sum(), 1))
+    return np.ceil(shares * parts).astype(int).tolist()
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     """Whether a tokenizer does nothing but split by the usual pattern and merge bytes."""
     split, model = definition["pre_tokenizer"] or {}, definition["model"]
@@ -187,9 +198,7 @@ def _with_rank(pieces: DataFrame, counts: dict[int, int], capacity: int) -> Data
     A frequent length is hashed into several lanes, which are numbered in different tasks. There
     are at most as many lanes as lengths, plus a few for each task.
     """
-    tokens = sum(length * items for length, items in counts.items())
-    per_lane = max(tokens, 1) / (_LANES_PER_TASK * shuffle_tasks(pieces.sparkSession))
-    lanes = [math.ceil(size * counts.get(size, 0) / per_lane) for size in range(capacity + 1)]
+    lanes = lanes_by_length(counts, capacity, _LANES_PER_TASK * shuffle_tasks(pieces.sparkSession))
     first_lanes = list(accumulate(lanes, initial=0))
 
     length = F.col("length").cast("int")

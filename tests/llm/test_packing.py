@@ -11,7 +11,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from homereach.llm.best_two_fit import best_two_fit
-from homereach.llm.packing import DocumentTokenizer, assemble_sequences, pack_documents, pack_pieces
+from homereach.llm.packing import (
+    DocumentTokenizer,
+    assemble_sequences,
+    lanes_by_length,
+    pack_documents,
+    pack_pieces,
+)
 from homereach.llm.queries import packed_pieces, tokenizer_file
 from tests.llm.corpus import HARD_TO_SPLIT, documents, odd_rows
 
@@ -117,6 +123,15 @@ def test_a_mass_of_equal_rows_gets_a_slot_each(spark, many_tasks):
         pack_pieces(pieces, 32)
 
 
+def test_empty_documents_are_shared_among_tasks_though_they_have_few_tokens():
+    counts = {1: 10**9, 700: 10**9, 2048: 10**9}
+    lanes, tokens = lanes_by_length(counts, 2048, 1600), sum(counts) * 10**9
+    for length, pieces in counts.items():
+        assert pieces / lanes[length] <= 3 * 10**9 / 1600
+        assert length * pieces / lanes[length] <= tokens / 1600
+    assert sum(lanes) <= 2 * 1600 + len(counts)
+
+
 def test_empty_table(spark, tokenizer):
     assert pack_documents(documents(spark, []), tokenizer).isEmpty()
 
