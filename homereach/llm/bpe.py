@@ -22,6 +22,7 @@ from homereach.llm.word_cache import SPLIT_PATTERN, WordCache, safe_cuts
 from homereach.llm.words import Ragged
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
+_ID_LISTS = pa.list_(pa.int32())
 
 
 class Codec:
@@ -49,8 +50,7 @@ class Codec:
         rows = Ragged.of_sizes(
             ids.flatten().fill_null(-1).to_numpy(), ids.value_lengths().fill_null(0).to_numpy()
         )
-        outside = (rows.values < 0) | (rows.values >= len(self._tokens))
-        tokens = self._tokens.take(pa.array(rows.values, mask=outside))
+        tokens = self._spell(rows.values)
         content = Ragged.of_bytes(tokens.fill_null(b"") if tokens.null_count else tokens)
         decoded = Ragged(content.values, content.bounds[rows.bounds]).to_bytes()
         if not tokens.null_count:
@@ -63,10 +63,18 @@ class Codec:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
-    def edit(self, ids: np.ndarray, start: int | None, end: int | None, new: str) -> np.ndarray:
+    def edit(
+        self, ids: np.ndarray, start: int | None, end: int | None, new: str
+    ) -> np.ndarray | None:
         """The ids after characters ``start`` to ``end`` are replaced; see `apply_edits`."""
-        tokens = Ragged.of_bytes(self._tokens.take(ids))
-        text = tokens.values.tobytes().decode()
+        spellings = self._spell(ids)
+        if spellings.null_count:
+            return None
+        tokens = Ragged.of_bytes(spellings)
+        try:
+            text = tokens.values.tobytes().decode()
+        except UnicodeDecodeError:
+            return None
         start = len(text) if start is None else max(start, 0)
         head, tail = text[:start].encode(), text[max(start, end or 0) :].encode()
 
@@ -79,6 +87,10 @@ class Codec:
         (packed,) = self._encode_words([between])
         return np.concatenate([ids[:first], np.frombuffer(packed, "<i4"), ids[last:]])
 
+    def _spell(self, ids: np.ndarray) -> pa.Array:
+        """The bytes of each id; null for an unknown one."""
+        return self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
+
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         packed = []
         for word in words:
@@ -121,7 +133,8 @@ def apply_edits(edits: DataFrame, codec: Codec) -> DataFrame:
 
     A row has the ``ids`` that `encode` gave, and the ``replacement`` of the characters from
     ``start`` up to ``end``. A null start appends, a null end inserts, and a null replacement
-    deletes. The result equals the encoding of the whole edited text.
+    deletes. The result equals the encoding of the whole edited text. It is null where the ids
+    hold a null or an unknown id, or end within a character.
     """
     prepare_workers(edits.sparkSession)
     shared = edits.sparkSession.sparkContext.broadcast(codec)
@@ -130,10 +143,10 @@ def apply_edits(edits: DataFrame, codec: Codec) -> DataFrame:
         for rows in (batch[part] for batch in batches for part in slices(batch["ids"])):
             changes = zip(*(rows[name].to_pylist() for name in ("start", "end", "replacement")))
             edited = [
-                shared.value.edit(ids.values.to_numpy(), *change)
+                shared.value.edit(ids.values.fill_null(-1).to_numpy(), *change)
                 for ids, change in zip(rows["ids"], changes)
             ]
-            yield pa.record_batch({"doc_id": rows[0], "ids": Ragged.of_rows(edited).to_lists()})
+            yield pa.record_batch({"doc_id": rows[0], "ids": pa.array(edited, _ID_LISTS)})
 
     return edits.select(
         F.col("doc_id").cast("long"),

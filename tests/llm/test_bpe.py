@@ -87,6 +87,15 @@ def test_edits_of_a_table(spark):
     assert found == list(map(library(), expected))
 
 
+def test_an_edit_of_ids_that_spell_no_text_gives_null(spark):
+    # The broken lists of ids are made up for the test.
+    lists = [[64, None], [50256], [-1], library()("😀")[:1], [64]]
+    rows = [(i, ids, None, None, "!") for i, ids in enumerate(lists)]
+    schema = "doc_id long, ids array<int>, start int, end int, replacement string"
+    found = bpe.apply_edits(frame(spark, schema, rows), codec()).collect()
+    assert [row.ids for row in found] == [None, None, None, None, library()("a!")]
+
+
 def test_odd_rows_make_the_round_trip(spark):
     rows = [*odd_rows(), (20, "<|endoftext|>"), (21, "a" * 20_000)]
     encoded = bpe.encode(documents(spark, rows), codec())
