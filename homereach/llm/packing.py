@@ -8,6 +8,7 @@ of bounded size. Each piece then finds its slot by its rank among the pieces of
 import json
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
@@ -35,20 +36,12 @@ _LANES_PER_TASK = 8
 class DocumentTokenizer:
     """A tokenizer in the JSON format of the ``tokenizers`` library, applied to Arrow columns.
 
-    Special tokens are not added, and their spelling in a text is ordinary text.
+    Special tokens are not added, and their spelling in a text is ordinary text. The vocabulary is
+    built on first use, so the submitting process holds only the definition.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        plain = _is_plain_byte_level(json.loads(definition))
-        self._words = WordCache(self._encode_words) if plain else None
 
     @classmethod
     def from_file(cls, path: str) -> "DocumentTokenizer":
@@ -62,6 +55,26 @@ class DocumentTokenizer:
         """The ids of each whole text."""
         return self._words.encode(texts) if self._words else self._encode(texts.to_pylist())
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        vocabulary = self._tokenizer.get_vocab()
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        return sizes
+
+    @cached_property
+    def _words(self) -> WordCache | None:
+        plain = _is_plain_byte_level(json.loads(self._definition))
+        return WordCache(self._encode_words) if plain else None
+
     def _encode(self, texts: list[str]) -> Ragged:
         encode = self._tokenizer.encode_batch_fast
         ids = [encode([text], add_special_tokens=False)[0].ids for text in texts]
