@@ -2,14 +2,14 @@
 
     P(word | history) = P(its class | the classes before) * P(word | its class)
 
-Exchange clustering sorts *units* into classes. A frequent word is a unit of its own. Rarer words
-have too few neighbours to be placed alone, and share a unit with words that end alike; so even an
-unseen word has a class. All counts cover all training text. The tables over units and classes have
-a fixed size and are broadcast. The vocabulary grows with the corpus and stays a Spark table.
+Exchange clustering places every word that was seen more than once by its own neighbours. A word
+seen once or never shares the class of the once-seen words that end alike. All counts cover all
+training text. The vocabulary, with each word's count and class, grows with the corpus and stays a
+Spark table. The tables over classes and the commonest words have a fixed size and are broadcast.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
 
@@ -18,13 +18,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from homereach.llm.exchange import exchange_at_once, exchange_classes
 from homereach.llm.expressions import whole_text
+from homereach.llm.sharded_exchange import PIECES, Layout, exchange_all, neighbour_pieces
 from homereach.llm.tasks import column_function, count_cells, prepare_workers, slices
 from homereach.llm.words import Ragged, scramble
 from homereach.operators.joins import skew_join
-from homereach.workspace import materialize
+from homereach.workspace import materialize, shuffle_tasks, temporary_scratch
 
 SMOOTHING = 0.1
 
@@ -32,47 +33,42 @@ SMOOTHING = 0.1
 _END_UNIT = 0
 _SUFFIX_BYTES = 3
 _COUNTING_SLICE = 8 << 20
-_PARTIAL_SCORE = (
-    "n_tokens long, n_known long, log_counts double, log_classes double, "
-    "rare array<struct<word string, n long>>"
+_SHARD_TOKENS = 2_000_000
+_PARTIAL_TEXT = (
+    "n_tokens long, n_known long, log_counts double, classes binary, "
+    "rare array<struct<word string, place long>>"
 )
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The commonest words, most frequent first, with their counts; and how words form units."""
+    """The commonest words, most frequent first, with their counts; and how words form units.
+
+    Each of the first ``core_units`` words is a unit. Any other starts in the unit of its suffix.
+    """
 
     words: pa.Array
     counts: np.ndarray
-    own_units: int
+    core_units: int
     suffix_units: int
 
     @property
     def units(self) -> int:
         """The number of units."""
-        return 1 + self.own_units + self.suffix_units
+        return 1 + self.core_units + self.suffix_units
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's count, or 0 if it isn't among the commonest, and its unit."""
-        absent = len(self.counts)
+        """Each word's rank, or -1 if it isn't among the commonest, and its unit."""
         spellings = words.to_numpy(zero_copy_only=False)
-        ranks = np.fromiter((self._ranks.get(word, absent) for word in spellings), np.int64)
+        ranks = np.fromiter((self._ranks.get(word, -1) for word in spellings), np.int64)
         content, suffix = Ragged.of_bytes(words), np.zeros(len(words), np.uint64)
         for back in range(1, _SUFFIX_BYTES + 1):
             reaches = content.sizes >= back
             places = content.bounds[1:][reaches] - back
             suffix[reaches] = suffix[reaches] << 8 | content.values[places]
-        shared = self.own_units + (scramble(suffix) % self.suffix_units).astype(np.int64)
-        units = 1 + np.where(ranks < min(self.own_units, absent), ranks, shared)
-        return np.append(self.counts, 0)[ranks], np.where(content.sizes, units, _END_UNIT)
-
-    def units_of(self, finer: "Lexicon") -> np.ndarray:
-        """This lexicon's unit for each unit of the same lexicon with more ``own_units``."""
-        units = np.full(finer.units, _END_UNIT)
-        words = finer.words[: finer.own_units]
-        units[1 : 1 + len(words)] = self.look_up(words)[1]
-        units[-self.suffix_units :] = np.arange(self.units)[-self.suffix_units :]
-        return units
+        shared = self.core_units + (scramble(suffix) % self.suffix_units).astype(np.int64)
+        units = 1 + np.where((ranks >= 0) & (ranks < self.core_units), ranks, shared)
+        return ranks, np.where(content.sizes, units, _END_UNIT)
 
     @cached_property
     def _ranks(self) -> dict[str, int]:
@@ -80,33 +76,39 @@ class Lexicon:
 
 
 @dataclass(frozen=True)
-class ClassTables:
-    """The bounded part of a model.
-
-    ``log_weights`` holds, for each n-gram of classes, the log10 probability of the last class
-    divided by that class's smoothed size. A word's smoothed count completes its probability.
-    """
+class WordClasses:
+    """``word``, ``n`` and ``class`` of all training tokens, and the classes by rank and by unit."""
 
+    table: DataFrame
     lexicon: Lexicon
-    class_of: np.ndarray
-    log_weights: np.ndarray
+    of_rank: np.ndarray
+    of_unit: np.ndarray
+    classes: int
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The tables, the ``(word, n)`` counts of all training tokens, and their totals."""
+    """The words with their classes, the weights of the classes, and the training text's totals.
+
+    ``log_weights`` holds, for each n-gram of classes, the log10 probability of the last class
+    divided by that class's smoothed size. A word's smoothed count completes its probability.
+    """
 
-    tables: ClassTables
-    vocabulary: DataFrame
+    words: WordClasses
+    log_weights: np.ndarray
     tokens: int
     types: int
 
+    @property
+    def vocabulary(self) -> DataFrame:
+        """The ``(word, n)`` counts of all training tokens."""
+        return self.words.table.select("word", "n")
+
 
 def fit_class_model(
     docs: DataFrame,
     classes: int = 64,
     order: int = 3,
-    own_units: int = 20_000,
     core_units: int = 1535,
     suffix_units: int = 512,
     sweeps: int = 10,
@@ -114,34 +116,31 @@ def fit_class_model(
 ) -> ClassModel:
     """Learn from the ``text`` of all rows; see `tokenize` for the tokens.
 
-    The ``own_units`` commonest words are exchanged singly. The first ``core_units`` of them shape
-    the classes, along with the suffixes, by one exact move after another. The others start in
-    their suffix's class, and move together after one more pass over the texts.
+    All words seen more than once are exchanged, for up to ``sweeps`` sweeps. The ``core_units``
+    commonest are heavy enough to change a class, so they and the suffix groups make one exact
+    move after another. The others start in their suffix's class and move side by side in Spark.
 
     ``broadcast_words`` is how many of the commonest words are looked up within a task. The counts
-    of all others are fetched by a join, so beyond ``own_units`` it affects only speed.
+    and classes of all others are fetched by a join, so it affects only speed.
     """
     texts = docs.select(whole_text().alias("text"))
     vocabulary = materialize(count_words(texts))
-    common = _commonest(vocabulary, max(broadcast_words, own_units))
-    lexicon = Lexicon(common[0].combine_chunks(), common[1].to_numpy(), own_units, suffix_units)
-
-    core = replace(lexicon, own_units=min(core_units, own_units))
-    core_of = core.units_of(lexicon)
-    bigrams = _count_ngrams(texts, lexicon, core_of, (core.units,) * 2)
-    class_of = exchange_classes(bigrams, classes, sweeps)[core_of]
-    neighbours = _count_neighbours(texts, lexicon, class_of, classes)
-    class_of = exchange_at_once(neighbours, class_of, slice(1 + core.own_units, 1 + own_units))
-    ngrams = _count_ngrams(texts, lexicon, class_of, (classes,) * order)
-
-    unit_types = count_cells(vocabulary.select("word"), _units, lexicon, lexicon.units)
+    common = _commonest(vocabulary, max(broadcast_words, core_units))
+    lexicon = Lexicon(common[0].combine_chunks(), common[1].to_numpy(), core_units, suffix_units)
+    words = _cluster(texts, vocabulary, lexicon, classes, sweeps)
+
+    shape = (classes,) * order
+    with temporary_scratch(docs.sparkSession):
+        classified = _classify(texts, words).select("classes")
+        ngrams = count_cells(classified, _ngram_cells, shape, classes**order).reshape(shape)
+
+    types = np.zeros(classes, np.int64)
+    for own, count in words.table.groupBy("class").count().collect():
+        types[own] = count
     # Each class also holds one unknown word.
-    sizes = ngrams.reshape(-1, classes).sum(axis=0) + SMOOTHING * (
-        np.bincount(class_of, unit_types, classes) + 1
-    )
+    sizes = ngrams.reshape(-1, classes).sum(axis=0) + SMOOTHING * (types + 1)
     log_weights = np.log10(witten_bell(ngrams, sizes / sizes.sum()) / sizes)
-    tables = ClassTables(lexicon, class_of, log_weights)
-    return ClassModel(tables, vocabulary, int(ngrams.sum()), int(unit_types.sum()))
+    return ClassModel(words, log_weights, int(ngrams.sum()), int(types.sum()))
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -151,30 +150,17 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     under the class model. A null or empty text is just its end token. Repeated rows are scored
     repeatedly, and other columns are ignored. A model without training text knows no token.
     """
-    within_task = column_function(docs.sparkSession, _partial_scores, model.tables, _PARTIAL_SCORE)
-    scored = docs.select("doc_id", within_task(whole_text()).alias("part"))
-    row = F.monotonically_increasing_id().alias("row")
-    parts = materialize(scored.select("doc_id", "part.*", row))
-
-    counts = model.vocabulary.select("word", F.col("n").alias("seen"))
-    rare = skew_join(parts.select("row", F.inline("rare")), counts, ["word"], "left")
-    seen, n = F.coalesce("seen", F.lit(0)), F.col("n")
-    fetched = rare.groupBy("row").agg(
-        F.sum(F.when(seen > 0, n)).alias("rare_known"),
-        F.sum(n * F.log10(seen + SMOOTHING)).alias("rare_log_counts"),
-    )
-    whole = parts.join(fetched, "row", "left").fillna(0, ["rare_known", "rare_log_counts"])
-
-    n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts") + F.col("rare_log_counts")
+    log_classes = column_function(docs.sparkSession, _log_classes, model.log_weights, "double")
+    classified = _classify(docs.select("doc_id", whole_text().alias("text")), model.words)
+    n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts")
     log_total = float(np.log10(model.tokens + SMOOTHING * (model.types + 1)))
-    score = log_counts + F.col("log_classes")
-    return whole.select(
+    return classified.withColumn("score", log_counts + log_classes("classes")).select(
         "doc_id",
         n_tokens,
-        (F.col("n_known") + F.col("rare_known")).alias("n_known"),
+        "n_known",
         (log_counts - n_tokens * log_total).alias("unigram_score"),
-        score.alias("score"),
-        F.pow(F.lit(10), -score / n_tokens).alias("perplexity"),
+        "score",
+        F.pow(F.lit(10), -F.col("score") / n_tokens).alias("perplexity"),
     )
 
 
@@ -222,63 +208,129 @@ def _indexed_tokens(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     return Ragged(encoded.indices.to_numpy(), tokens.offsets.to_numpy()), encoded.dictionary
 
 
-def _ngram_cells(tokens: Ragged, symbols: np.ndarray, start: int, shape: tuple) -> np.ndarray:
-    """For each token, the flat index of the n-gram of symbols that ends with it."""
-    current = symbols[tokens.values]
-    cells = current.copy()
-    for back in range(1, len(shape)):
-        current = np.roll(current, 1)
-        current[tokens.bounds[:-1]] = start
-        cells += current * shape[0] ** back
-    return cells
-
-
-def _count_ngrams(
-    texts: DataFrame, lexicon: Lexicon, symbol_of: np.ndarray, shape: tuple
-) -> np.ndarray:
-    def cells(shared: Lexicon, some: pa.Array) -> np.ndarray:
-        tokens, words = _indexed_tokens(some)
-        return _ngram_cells(tokens, symbol_of[_units(shared, words)], symbol_of[_END_UNIT], shape)
-
-    return count_cells(texts, cells, lexicon, int(np.prod(shape))).reshape(shape)
+def _identify(lexicon: Lexicon, words: pa.Array) -> pa.StructArray:
+    """Each word's rank, unit, lot and key. Only a word without a rank needs a hash as its key.
 
+    Two words whose 61-bit hashes agree would share a class, but keep their own counts.
+    """
+    ranks, units = lexicon.look_up(words)
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(words))
+    hashes = (hashes >> 3).astype(np.int64)
+    keys = np.where(ranks >= 0, lexicon.units + ranks, hashes | 1 << 61)
+    keys = np.where(units <= lexicon.core_units, units, keys)
+    columns = {"rank": ranks, "unit": units, "lot": hashes >> 53, "key": keys}
+    return pa.record_batch(columns).to_struct_array()
 
-def _count_neighbours(
-    texts: DataFrame, lexicon: Lexicon, class_of: np.ndarray, classes: int
-) -> np.ndarray:
-    """For each unit, how often each class comes before it and after it."""
 
-    def cells(shared: Lexicon, some: pa.Array) -> np.ndarray:
-        tokens, words = _indexed_tokens(some)
-        units = _units(shared, words)[tokens.values]
-        # Each text's end is also the history of the next, so the texts can be read as one ring.
-        before, after = np.roll(class_of[units], 1), np.roll(class_of[units], -1)
-        return np.concatenate([2 * units * classes + before, (2 * units + 1) * classes + after])
+def _cluster(
+    texts: DataFrame, vocabulary: DataFrame, lexicon: Lexicon, classes: int, sweeps: int
+) -> WordClasses:
+    spark = texts.sparkSession
+    tokens = vocabulary.agg(F.sum("n")).first()[0] or 0
+    layout = Layout(lexicon.units, classes, max(shuffle_tasks(spark), tokens // _SHARD_TOKENS))
+    shared = spark.sparkContext.broadcast(lexicon)
 
-    return count_cells(texts, cells, lexicon, lexicon.units * 2 * classes).reshape(-1, 2, classes)
+    def neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"], _COUNTING_SLICE):
+                # Each text's end is also the history of the next, so the texts form one ring.
+                ring, words = _indexed_tokens(batch["text"][part])
+                _, units, lots, keys = map(np.asarray, _identify(shared.value, words).flatten())
+                yield from neighbour_pieces(layout, ring.values, keys, units, lots).to_batches()
+
+    of_unit, placed = exchange_all(texts.mapInArrow(neighbours, PIECES), layout, sweeps)
+
+    identity = "rank long, unit long, lot long, key long"
+    identify = column_function(spark, _identify, lexicon, identity)
+    named = vocabulary.withColumn("identity", identify("word")).select("word", "n", "identity.*")
+    own = F.coalesce("class", F.get(F.lit(of_unit), F.col("unit").cast("int"))).alias("class")
+    table = materialize(named.join(placed, "key", "left").select("word", "n", own, "rank"))
+    ranked = table.where(F.col("rank") >= 0).select("rank", "class").toArrow()
+    of_rank = np.zeros(len(lexicon.counts), np.int64)
+    of_rank[ranked["rank"].to_numpy()] = ranked["class"].to_numpy()
+    return WordClasses(table.drop("rank"), lexicon, of_rank, of_unit, classes)
+
+
+def _classify(docs: DataFrame, words: WordClasses) -> DataFrame:
+    """Replace ``text`` by ``n_tokens``, ``n_known``, ``log_counts`` and its tokens' ``classes``."""
+    classes, dtype = words.classes, _class_type(words.classes)
+    tables = words.lexicon, words.of_rank.astype(dtype), words.of_unit.astype(dtype)
+    within_task = column_function(docs.sparkSession, _partial_texts, tables, _PARTIAL_TEXT)
+    others, row = docs.drop("text").columns, F.monotonically_increasing_id().alias("row")
+    parts = materialize(docs.withColumn("part", within_task("text")).select(*others, "part.*", row))
+
+    rare = skew_join(parts.select("row", F.inline("rare")), words.table, ["word"], "left")
+    # A text's rare words lie in different tasks, so partial lists would save nothing.
+    by_row = rare.select("row", "place", "n", "class").repartition("row")
+    fetched = by_row.groupBy("row").agg(
+        F.count("n").alias("rare_known"),
+        F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_log_counts"),
+        F.collect_list(F.col("place") * classes + F.col("class")).alias("found"),
+    )
+    whole = parts.join(fetched, "row", "left").fillna(0, ["rare_known", "rare_log_counts"])
+    whole = whole.select(
+        *others,
+        "n_tokens",
+        (F.col("n_known") + F.col("rare_known")).alias("n_known"),
+        (F.col("log_counts") + F.col("rare_log_counts")).alias("log_counts"),
+        "classes",
+        "found",
+    )
 
+    def fill_in(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, found = Ragged.of_bytes(batch["classes"], dtype), batch["found"]
+            places, own = np.divmod(found.flatten().to_numpy(), classes)
+            starts = np.repeat(tokens.bounds[:-1], found.value_lengths().fill_null(0).to_numpy())
+            filled = Ragged(tokens.values.copy(), tokens.bounds)
+            filled.values[starts + places] = own
+            rest = batch.drop_columns(["classes", "found"])
+            yield rest.append_column("classes", filled.to_bytes())
 
-def _units(lexicon: Lexicon, words: pa.Array) -> np.ndarray:
-    return lexicon.look_up(words)[1]
+    return whole.mapInArrow(fill_in, whole.drop("found").schema)
 
 
-def _partial_scores(tables: ClassTables, texts: pa.Array) -> pa.Array:
-    """All of each text's score but the counts of its rare words, and a list of those."""
+def _partial_texts(tables: tuple[Lexicon, np.ndarray, np.ndarray], texts: pa.Array) -> pa.Array:
+    """What the commonest words tell of each text, and its others, classed by suffix for now."""
+    lexicon, of_rank, of_unit = tables
     tokens, words = _indexed_tokens(texts)
-    counts, units = tables.lexicon.look_up(words)
-    start, shape = tables.class_of[_END_UNIT], tables.log_weights.shape
-    cells = _ngram_cells(tokens, tables.class_of[units], start, shape)
-    is_common = (counts > 0)[tokens.values]
-
-    text_and_word = (tokens.owners * len(words) + tokens.values)[~is_common]
-    text_and_word, repeats = np.unique(text_and_word, return_counts=True)
-    text, word = np.divmod(text_and_word, len(words))
-    rare = pa.StructArray.from_arrays([words.take(word), pa.array(repeats)], ["word", "n"])
+    ranks, units = lexicon.look_up(words)
+    is_common = ranks >= 0
+    classes, log_counts = of_unit[units], np.zeros(len(words))
+    classes[is_common] = of_rank[ranks[is_common]]
+    log_counts[is_common] = np.log10(lexicon.counts[ranks[is_common]] + SMOOTHING)
+
+    at = np.flatnonzero(~is_common[tokens.values])
+    bounds = np.searchsorted(at, tokens.bounds)
+    places = pa.array(at - np.repeat(tokens.bounds[:-1], np.diff(bounds)))
+    rare = pa.StructArray.from_arrays([words.take(tokens.values[at]), places], ["word", "place"])
     columns = {
         "n_tokens": tokens.sizes.astype(np.int64),
-        "n_known": tokens.totals(is_common).astype(np.int64),
-        "log_counts": tokens.totals(np.log10(counts + SMOOTHING)[tokens.values] * is_common),
-        "log_classes": tokens.totals(tables.log_weights.take(cells)),
-        "rare": pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), rare),
+        "n_known": tokens.sizes - np.diff(bounds),
+        "log_counts": tokens.totals(log_counts[tokens.values]),
+        "classes": Ragged(classes[tokens.values], tokens.bounds).to_bytes(),
+        "rare": pa.ListArray.from_arrays(bounds, rare),
     }
     return pa.record_batch(columns).to_struct_array()
+
+
+def _class_type(classes: int) -> np.dtype:
+    return np.min_scalar_type(classes - 1)
+
+
+def _ngram_cells(shape: tuple, classified: pa.Array) -> np.ndarray:
+    """For each token, the flat index of the n-gram of classes that ends with it."""
+    tokens = Ragged.of_bytes(classified, _class_type(shape[0]))
+    current = tokens.values.astype(np.int64)
+    cells, ends = current.copy(), current[tokens.bounds[1:] - 1]
+    for back in range(1, len(shape)):
+        current = np.roll(current, 1)
+        current[tokens.bounds[:-1]] = ends
+        cells += current * shape[0] ** back
+    return cells
+
+
+def _log_classes(log_weights: np.ndarray, classified: pa.Array) -> pa.Array:
+    tokens = Ragged.of_bytes(classified, _class_type(len(log_weights)))
+    return pa.array(tokens.totals(log_weights.take(_ngram_cells(log_weights.shape, classified))))

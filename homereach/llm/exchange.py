@@ -9,14 +9,18 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int) -> np.ndarr
     Every word in turn moves to the class in which the class bigram model is most likely, until
     none moves or the sweeps are used up. No move ever lowers the likelihood.
     """
-    frequency = bigrams.sum(axis=1)
-    by_frequency = np.argsort(-frequency, kind="stable")
     class_of = np.empty(len(bigrams), np.int64)
-    class_of[by_frequency] = np.arange(len(bigrams)) % classes
-    between = np.zeros((classes, classes))
-    for word, own in enumerate(class_of):
-        between[own] += np.bincount(class_of, bigrams[word], classes)
+    class_of[np.argsort(-bigrams.sum(axis=1), kind="stable")] = np.arange(len(bigrams)) % classes
+    return exchange_from(bigrams, class_of, classes, sweeps, len(bigrams))
 
+
+def exchange_from(
+    bigrams: np.ndarray, start: np.ndarray, classes: int, sweeps: int, movable: int
+) -> np.ndarray:
+    """`exchange_classes` from the given classes, moving only the first ``movable`` words."""
+    frequency = bigrams[:movable].sum(axis=1)
+    by_frequency = np.argsort(-frequency, kind="stable")
+    class_of, between = start.copy(), class_bigrams(bigrams, start, classes)
     for _ in range(sweeps):
         earlier = class_of.copy()
         for word in by_frequency[: np.count_nonzero(frequency)]:
@@ -26,21 +30,33 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int) -> np.ndarr
     return class_of
 
 
-def exchange_at_once(neighbours: np.ndarray, class_of: np.ndarray, movable: slice) -> np.ndarray:
-    """The classes after each of the ``movable`` words has gone to its best class, all at once.
+def exchange_at_once(
+    neighbours: np.ndarray, class_of: np.ndarray, between: np.ndarray
+) -> np.ndarray:
+    """The best class for each of some words, given the bigram counts ``between`` all classes.
 
     ``neighbours[word, 0]`` counts the classes before the word, and ``[word, 1]`` those after it.
     The words must each be rare beside a class, so that a move leaves the classes' own counts
     much as they are. A word moves only for a gain that chance would hardly give it.
     """
-    classes = neighbours.shape[-1]
-    of_class = np.stack([neighbours[class_of == own].sum(axis=0) + 1 for own in range(classes)])
+    of_class = np.stack([between.T, between], axis=1) + 1
     log_shares = np.log(of_class / of_class.sum(axis=-1, keepdims=True))
-    fits = np.tensordot(neighbours[movable], log_shares, ([1, 2], [1, 2]))
-    fits[np.arange(len(fits)), class_of[movable]] += 2 * np.log(classes)
-    moved = class_of.copy()
-    moved[movable] = fits.argmax(axis=1)
-    return moved
+    fits = np.tensordot(neighbours, log_shares, ([1, 2], [1, 2]))
+    fits[np.arange(len(fits)), class_of] += 2 * np.log(len(between))
+    return fits.argmax(axis=1)
+
+
+def class_bigrams(bigrams: np.ndarray, class_of: np.ndarray, classes: int) -> np.ndarray:
+    """The bigram counts of words, added up by their classes."""
+    between = np.zeros((classes, classes))
+    for word, own in enumerate(class_of):
+        between[own] += np.bincount(class_of, bigrams[word], classes)
+    return between
+
+
+def log_likelihood(between: np.ndarray) -> float:
+    """That of the class bigram model, less the part that is the same for all choices of classes."""
+    return float(_rise(0, between).sum() - 2 * _rise(0, between.sum(axis=1)).sum())
 
 
 def _move(word: int, bigrams: np.ndarray, class_of: np.ndarray, between: np.ndarray) -> None:

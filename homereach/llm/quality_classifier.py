@@ -3,22 +3,27 @@
 Web text is a mixture of good and bad. Given the share of good text, the loss on the bad part is
 the loss on all of it less that share of the loss on trusted text. Training minimises this
 unbiased risk and keeps it from falling below zero (Kiryo et al., NeurIPS 2017). The share is
-estimated from the same two samples (Garg et al., NeurIPS 2021).
+estimated from the same two sides (Garg et al., NeurIPS 2021). The trusted side is a bounded sample.
+The unlabelled side is every different text, as a Spark table of features.
 """
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from homereach.llm.descent import Adam, sigmoid
 from homereach.llm.expressions import whole_text
 from homereach.llm.sampling import SampleBound, sample_texts
 from homereach.llm.tasks import column_function
-from homereach.llm.words import Ragged, hash_words, occurrences, shingles
+from homereach.llm.words import Ragged, hash_words, occurrences, scramble, shingles
+from homereach.workspace import materialize, temporary_scratch
 
 # The features are the shares of these groups of characters, and of repeated runs of words.
 _CHARACTER_GROUPS = (
@@ -41,6 +46,10 @@ _EXTRA_BYTES, _EXTRA_WORDS = 30, 5
 
 _STEPS, _RATE, _WEIGHT_DECAY = 600, 0.05, 2e-4
 _PRIOR_DOUBT = 0.1
+_STEPS_PER_PASS = 20
+
+# Applies a function to all unlabelled rows, a batch at a time, and adds up the vectors it gives.
+type Total = Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -60,20 +69,25 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from the ``docs`` whose ``doc_id`` is in ``trusted``, against all ``docs``.
 
-    ``sample`` bounds each of the two sides. ``prior`` is the share of good texts among ``docs``,
-    and is estimated unless given. With nothing trusted, every score is 0.5.
+    ``sample`` bounds the trusted side, and the unlabelled texts that guide the steps between two
+    passes over all of them. ``prior`` is the share of good texts among ``docs``, and is estimated
+    from all of them unless given. Copies count once. With nothing trusted, every score is 0.5.
     """
     positive, unlabelled = (_sampled_features(docs, sample, among) for among in (trusted, None))
     if not len(positive) or not len(unlabelled):
         return QualityModel(np.zeros(_FEATURES), 0.0, 0.5)
 
     centre, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.02
-    positive, unlabelled = (
-        np.column_stack([(side - centre) / spread, np.ones(len(side))])
-        for side in (positive, unlabelled)
-    )
-    prior = estimate_prior(positive, unlabelled) if prior is None else prior
-    fitted = _descend(lambda at: risk_gradient(at, positive, unlabelled, prior), positive.shape[1])
+
+    def scaled(side: np.ndarray) -> np.ndarray:
+        return np.column_stack([(side - centre) / spread, np.ones(len(side))])
+
+    positive, unlabelled = scaled(positive), scaled(unlabelled)
+    with temporary_scratch(docs.sparkSession):
+        features = materialize(_all_features(docs))
+        total = partial(_total, features, scaled) if features.count() > len(unlabelled) else None
+        prior = estimate_prior(positive, unlabelled, total) if prior is None else prior
+        fitted = _lower_risk(positive, unlabelled, prior, total)
     weights = fitted[:-1] / spread
     return QualityModel(weights, float(fitted[-1] - weights @ centre), prior)
 
@@ -88,37 +102,48 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.select("doc_id", score(whole_text()).alias("score"))
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+def estimate_prior(
+    positive: np.ndarray, unlabelled: np.ndarray, total: Total | None = None
+) -> float:
     """The share of positives among the unlabelled rows, by best bin estimation.
 
     A classifier learns to tell the two samples apart on half of each. Above a high score there
-    are only positives, so on the other halves the ratio of the two samples' shares up there is
+    are only positives, so on the other halves the ratio of the two sides' shares up there is
     the answer. The halves then swap roles. One standard error is taken off the mean: too high a
     prior lets junk pass as good, whereas too low a prior costs little.
+
+    If ``unlabelled`` is a sample, ``total`` gives the histogram of scores over all rows.
     """
-    if min(len(positive), len(unlabelled)) < 2:
+    halves = [(positive[half::2], _half(unlabelled, half)) for half in (0, 1)]
+    if not all(len(side) for sides in halves for side in sides):
         return 0.5
-    halves = [(positive[start::2], unlabelled[start::2]) for start in (0, 1)]
-    ratios = []
-    for learned, (ours, theirs) in zip(halves, reversed(halves)):
-        direction = _separate(*learned)
-        ratios.append(_best_bin_ratio(np.sort(ours @ direction), np.sort(theirs @ direction)))
+    ratios, rows = [], 0
+    for half in (0, 1):
+        direction = _separate(*halves[1 - half])
+        ours = np.sort(positive[half::2] @ direction)
+        tally = partial(_histogram, half, direction, ours)
+        theirs = total(tally) if total else tally(unlabelled)
+        ratios.append(_best_bin_ratio(ours, theirs))
+        rows += theirs.sum()
     ratio = min(np.mean(ratios), 1.0)
-    return float(np.clip(ratio - np.sqrt(ratio * (1 - ratio) / len(unlabelled)), 0.01, 0.99))
+    return float(np.clip(ratio - np.sqrt(ratio * (1 - ratio) / rows), 0.01, 0.99))
 
 
 def risk_gradient(
-    weights: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float
+    weights: np.ndarray,
+    positive: np.ndarray,
+    unlabelled: np.ndarray,
+    prior: float,
+    correction: np.ndarray | float = 0.0,
 ) -> np.ndarray:
     """The direction that lowers the non-negative risk under the sigmoid loss, negated.
 
     A negative estimate of the loss on bad text can only come from overfitting. The step then
-    goes back towards zero instead.
+    goes back towards zero instead. ``correction`` is added to the unlabelled loss and its slopes.
     """
-    ours, theirs = sigmoid(positive @ weights), sigmoid(unlabelled @ weights)
-    by_ours = prior * (ours * (1 - ours)) @ positive / len(positive)
-    by_bad = (theirs * (1 - theirs)) @ unlabelled / len(unlabelled) - by_ours
-    return by_bad - by_ours if theirs.mean() >= prior * ours.mean() else -by_bad
+    ours = prior * _loss_and_slopes(weights, positive) / len(positive)
+    bad = _loss_and_slopes(weights, unlabelled) / len(unlabelled) + correction - ours
+    return bad[1:] - ours[1:] if bad[0] >= 0 else -bad[1:]
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -142,14 +167,52 @@ def _separate(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     return _descend(gradient, ours.shape[1])
 
 
+def _half(rows: np.ndarray, half: int) -> np.ndarray:
+    """One half of some rows, by a hash, so that a row is in the same half of any sample."""
+    return rows[scramble(rows.view(np.uint64).sum(axis=1)) % 2 == half]
+
+
+def _histogram(half: int, direction: np.ndarray, cuts: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """How many scores of one half of the rows reach none of the sorted cuts, one, two and so on."""
+    reached = np.searchsorted(cuts, _half(rows, half) @ direction, "right")
+    return np.bincount(reached, minlength=len(cuts) + 1)
+
+
 def _best_bin_ratio(ours: np.ndarray, theirs: np.ndarray) -> float:
-    """For two sorted samples, the ratio of their shares above the cut where its bound is least."""
-    ours_above = 1 - np.searchsorted(ours, ours) / len(ours)
-    ratios = (1 - np.searchsorted(theirs, ours) / len(theirs)) / ours_above
-    doubt = sum(np.sqrt(np.log(4 / _PRIOR_DOUBT) / (2 * len(side))) for side in (ours, theirs))
+    """The ratio of shares of a histogram and its sorted cuts, above the cut of the least bound."""
+    below = np.searchsorted(ours, ours)
+    ours_above = 1 - below / len(ours)
+    ratios = (1 - np.cumsum(theirs)[below] / theirs.sum()) / ours_above
+    doubt = sum(np.sqrt(np.log(4 / _PRIOR_DOUBT) / (2 * n)) for n in (len(ours), theirs.sum()))
     return ratios[np.argmin(ratios + doubt / ours_above)]
 
 
+def _loss_and_slopes(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sum of the rows' scores, followed by its gradient."""
+    scores = sigmoid(rows @ weights)
+    return np.append(scores.sum(), (scores * (1 - scores)) @ rows)
+
+
+def _lower_risk(
+    positive: np.ndarray, unlabelled: np.ndarray, prior: float, total: Total | None
+) -> np.ndarray:
+    """Descend on the risk over all unlabelled rows, with the sample as a control variate.
+
+    A pass over all rows gives the exact loss and gradient. Until the next pass the sample only
+    tells how they change (after Johnson and Zhang, NeurIPS 2013).
+    """
+    steps, correction = count(), 0.0
+
+    def gradient(at: np.ndarray) -> np.ndarray:
+        nonlocal correction
+        if total and next(steps) % _STEPS_PER_PASS == 0:
+            sums = total(lambda rows: np.append(_loss_and_slopes(at, rows), len(rows)))
+            correction = sums[:-1] / sums[-1] - _loss_and_slopes(at, unlabelled) / len(unlabelled)
+        return risk_gradient(at, positive, unlabelled, prior, correction)
+
+    return _descend(gradient, positive.shape[1])
+
+
 def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
     """Weights, of which the last is the bias, that a gradient leads to from zero."""
     weights = np.zeros(size)
@@ -172,3 +235,22 @@ def _sampled_features(docs: DataFrame, bound: SampleBound, among: DataFrame | No
     features = column_function(docs.sparkSession, _packed_features, None, "binary")
     rows = sample_texts(docs, bound, among).select(features("text")).collect()
     return np.frombuffer(b"".join(sorted(row[0] for row in rows))).reshape(-1, _FEATURES)
+
+
+def _all_features(docs: DataFrame) -> DataFrame:
+    """The packed ``features`` of every different text."""
+    features = column_function(docs.sparkSession, _packed_features, None, "binary")
+    rows = docs.select(F.xxhash64(whole_text()), features(whole_text()).alias("features"))
+    return rows.distinct().select("features")
+
+
+def _total(features: DataFrame, scaled: Callable, measure: Callable) -> np.ndarray:
+    """The sum of the vectors that ``measure`` gives for all batches of scaled features."""
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (Ragged.of_bytes(batch[0], np.float64).values for batch in batches)
+        sums = sum((measure(scaled(some.reshape(-1, _FEATURES))) for some in rows), np.zeros(1))
+        yield pa.record_batch({"place": np.arange(len(sums)), "amount": sums})
+
+    summed = features.mapInArrow(add, "place long, amount double").groupBy("place").sum("amount")
+    return np.array([amount for _, amount in sorted(summed.collect())])

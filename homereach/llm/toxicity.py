@@ -1,10 +1,12 @@
 """Toxicity scores from a convolutional network, with a decision threshold for each language.
 
 The network is fitted on a bounded sample and sees nothing but the text. The thresholds come from
-all labelled documents that were held back from fitting. Scoring shuffles nothing.
+all labelled documents, each scored by a network that wasn't fitted on it. Scoring shuffles nothing.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from homereach.llm.sampling import SampleBound, sample_texts
 from homereach.llm.tasks import column_function
 from homereach.llm.words import Ragged, hash_words, shingles
 from homereach.operators.ordering import first_row
+from homereach.workspace import materialize
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -48,6 +51,16 @@ class ToxicityModel:
         return F.coalesce(own, F.lit(DEFAULT_THRESHOLD))
 
 
+class _Example(NamedTuple):
+    """A sampled text. Its ``lot`` is the hash by which its rows are found again."""
+
+    words: np.ndarray
+    toxic: bool
+    lot: int
+    fold: int
+    is_copy: bool
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -60,19 +73,25 @@ def fit_toxicity(
 
     The two sample bounds limit what the submitting process holds while it trains. Null labels
     are ignored. Without toxic examples every score is 0; with only toxic ones it is 1.
+
+    Every labelled row counts for its language's threshold: with the network's own score if its
+    text is outside the sample, and otherwise with that of a network fitted without its fold.
     """
     held_back = text_fold(_CALIBRATION_FOLDS) == 0
     marks = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
-    toxic = _sampled_words(docs.where(~held_back), marks.where("toxic"), toxic_sample)
-    clean = _sampled_words(docs.where(~held_back), marks.where("NOT toxic"), clean_sample)
-    if not toxic or not clean:
-        return ToxicityModel(float(bool(toxic)))
+    toxic = _sampled_examples(docs.where(~held_back), marks, True, toxic_sample)
+    clean = _sampled_examples(docs.where(~held_back), marks, False, clean_sample)
+    network = _fit_network(toxic + clean, shape, steps)
+    if not isinstance(network, Network):
+        return ToxicityModel(network)
 
-    network = Network(shape)
-    network.fit(toxic + clean, np.repeat([True, False], [len(toxic), len(clean)]), steps)
-    score = ToxicityModel(network).score(docs.sparkSession)
-    scored = docs.where(held_back).select("doc_id", "lang", score.alias("score"))
-    return ToxicityModel(network, calibrate(scored.distinct().join(marks.distinct(), "doc_id")))
+    out_of_fold = _score_out_of_fold(docs.sparkSession, toxic + clean, shape, steps)
+    score, lot = ToxicityModel(network).score(docs.sparkSession), F.xxhash64(whole_text())
+    # Scoring before the join with the labels keeps the texts out of the shuffle.
+    scored = docs.select("doc_id", "lang", lot.alias("lot"), score.alias("score")).distinct()
+    labelled = scored.join(marks.distinct(), "doc_id").join(F.broadcast(out_of_fold), "lot", "left")
+    unbiased = labelled.withColumn("score", F.coalesce("out_of_fold", "score"))
+    return ToxicityModel(network, calibrate(unbiased))
 
 
 def calibrate(scored: DataFrame) -> dict[str, float]:
@@ -133,16 +152,54 @@ def _example(_: None, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([words.to_bytes(), marks.to_lists()], ["words", "marks"])
 
 
-def _sampled_words(docs: DataFrame, among: DataFrame, bound: SampleBound) -> list[np.ndarray]:
-    """The word hashes of a sample, without near copies, which share a least shingle hash.
+def _sampled_examples(
+    docs: DataFrame, marks: DataFrame, toxic: bool, bound: SampleBound
+) -> list[_Example]:
+    """A sample of one label. A near copy shares a least shingle hash, and its original's fold."""
+    example = column_function(docs.sparkSession, _example, None, "words binary, marks array<long>")
+    sample = sample_texts(docs, bound, marks.where(F.col("toxic") == toxic)).select(
+        example("text").alias("example"),
+        F.xxhash64("text").alias("lot"),
+        text_fold(_CALIBRATION_FOLDS).alias("fold"),
+    )
+    fold_of, examples = {}, []
+    for words, least, lot, own in sorted(sample.select("example.*", "lot", "fold").collect()):
+        earlier = [fold_of[mark] for mark in least if mark in fold_of]
+        fold = earlier[0] if earlier else own
+        examples.append(_Example(np.frombuffer(words, np.uint32), toxic, lot, fold, bool(earlier)))
+        fold_of.update(dict.fromkeys(least, fold))
+    return examples
+
+
+def _fit_network(examples: list[_Example], shape: Shape, steps: int) -> Network | float:
+    """A network fitted without near copies, or a constant unless both labels occur.
 
     Thirty variants of one toxic page would make each of its rare words look like an insult.
     """
-    example = column_function(docs.sparkSession, _example, None, "words binary, marks array<long>")
-    sample = sample_texts(docs, bound, among).select(example("text").alias("example"))
-    seen, texts = set(), []
-    for words, marks in sorted(sample.select("example.*").collect()):
-        if seen.isdisjoint(marks):
-            texts.append(np.frombuffer(words, np.uint32))
-        seen.update(marks)
-    return texts
+    originals = [example for example in examples if not example.is_copy]
+    toxic = np.array([example.toxic for example in originals], bool)
+    if toxic.all() or not toxic.any():
+        return float(toxic.any())
+    network = Network(shape)
+    network.fit([example.words for example in originals], toxic, steps)
+    return network
+
+
+def _score_out_of_fold(
+    spark: SparkSession, examples: list[_Example], shape: Shape, steps: int
+) -> DataFrame:
+    """``(lot, out_of_fold)`` for the sample. Each fold's network is fitted in a task of its own."""
+    shared, folds = spark.sparkContext.broadcast(examples), sorted({e.fold for e in examples})
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fold in (folds[at] for batch in batches for at in batch["id"].to_pylist()):
+            network = _fit_network([e for e in shared.value if e.fold != fold], shape, steps)
+            left_out = [e for e in shared.value if e.fold == fold]
+            scores, words = np.empty(len(left_out)), Ragged.of_rows([e.words for e in left_out])
+            scores[:] = network.predict(words) if isinstance(network, Network) else network
+            yield pa.record_batch({"lot": [e.lot for e in left_out], "score": scores})
+
+    tasks = spark.range(0, len(folds), numPartitions=len(folds))
+    scored = tasks.mapInArrow(score, "lot long, score double")
+    # A text whose rows have both labels is in the sample twice.
+    return materialize(scored.groupBy("lot").agg(F.avg("score").alias("out_of_fold")))

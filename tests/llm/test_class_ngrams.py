@@ -37,11 +37,13 @@ TRAINING = [sentences(seed) for seed in range(100)] + [None, " "]
 @pytest.fixture(scope="module")
 def model(spark):
     docs = documents(spark, list(enumerate(TRAINING)))
-    return fit_class_model(docs, classes=8, own_units=11, suffix_units=4, broadcast_words=15)
+    return fit_class_model(docs, classes=8, core_units=11, suffix_units=4, broadcast_words=15)
 
 
 def classes_of(model, words):
-    return model.tables.class_of[model.tables.lexicon.look_up(pa.array(words))[1]].tolist()
+    known = dict(model.words.table.select("word", "class").collect())
+    by_suffix = model.words.of_unit[model.words.lexicon.look_up(pa.array(words))[1]].tolist()
+    return [known.get(word, unseen) for word, unseen in zip(words, by_suffix)]
 
 
 def test_exchange_ends_where_no_single_move_is_better():
@@ -68,17 +70,48 @@ def test_words_outside_the_core_move_to_their_part_of_speech(spark):
     extra = [sentences(seed).replace("dog", "yak") for seed in range(8)]
     extra += [sentences(seed).replace("red", "shy") for seed in range(8)]
     docs = documents(spark, list(enumerate(TRAINING + extra)))
-    model = fit_class_model(docs, classes=7, own_units=30, core_units=11, suffix_units=1)
+    model = fit_class_model(docs, classes=7, core_units=11, suffix_units=1)
     yak, shy, by_suffix = classes_of(model, ["yak", "shy", "unseen"])
     adjectives, nouns = classes_of(model, GRAMMAR[1]), classes_of(model, GRAMMAR[2])
     assert yak in nouns and shy in adjectives and by_suffix not in nouns + adjectives
 
 
+def test_words_of_any_rank_are_placed_by_their_own_neighbours(spark):
+    # All 22,000 words end alike, and both kinds reach down to the last ranks.
+    kinds = [[f"{i:05d}ing" for i in range(first, 22_000, 2)] for first in (0, 1)]
+    frames = ["the {} runs ", "we {} it "]
+    texts = [frame.format(word) * 4 for frame, words in zip(frames, kinds) for word in words]
+    texts += ["the dog runs " * 50_000, "we see it " * 50_000, "the onceing runs"]
+    docs = documents(spark, list(enumerate(texts)))
+    model = fit_class_model(docs, classes=8, core_units=7, broadcast_words=100)
+    nouns, verbs = (set(classes_of(model, words)) for words in kinds)
+    assert nouns.isdisjoint(verbs)
+    assert classes_of(model, ["onceing"]) == classes_of(model, ["nevering"])
+
+    probes = [f"the {words[-1]} runs" for words in kinds]
+    scored = by_id(score_texts(documents(spark, list(enumerate(probes))), model))
+    assert scored[0].score > scored[1].score + 3
+
+
+def test_the_model_depends_on_neither_shards_nor_broadcast_words(spark, configure):
+    draw = random.Random(0)
+    texts = [
+        " ".join(f"{at % 5}w{int(draw.paretovariate(0.4))}" for at in range(50)) for _ in range(200)
+    ]
+    docs, models = documents(spark, list(enumerate(texts))), []
+    for shards, words in ((1, 10_000), (7, 10)):
+        configure({"spark.sql.shuffle.partitions": str(shards)})
+        models.append(fit_class_model(docs, 6, core_units=10, sweeps=3, broadcast_words=words))
+    one, many = models
+    assert sorted(one.words.table.collect()) == sorted(many.words.table.collect())
+    assert np.array_equal(one.log_weights, many.log_weights)
+
+
 def test_probabilities_sum_to_one_after_every_history(model):
     counts = dict(model.vocabulary.collect())
     assert counts == Counter(token for text in TRAINING for token in tokens(text))
     smoothed = np.bincount(classes_of(model, list(counts)), [n + 0.1 for n in counts.values()], 8)
-    assert 10**model.tables.log_weights @ (smoothed + 0.1) == pytest.approx(np.ones((8, 8)))
+    assert 10**model.log_weights @ (smoothed + 0.1) == pytest.approx(np.ones((8, 8)))
 
 
 def test_scores_of_odd_rows_equal_a_loop_over_tokens(spark, model):
@@ -90,7 +123,7 @@ def test_scores_of_odd_rows_equal_a_loop_over_tokens(spark, model):
         words = tokens(texts[row.doc_id])
         classes = classes_of(model, ["", "", *words])
         score = sum(
-            math.log10(counts[word] + 0.1) + model.tables.log_weights[*classes[at : at + 3]]
+            math.log10(counts[word] + 0.1) + model.log_weights[*classes[at : at + 3]]
             for at, word in enumerate(words)
         )
         assert (row.n_tokens, row.n_known) == (len(words), sum(word in counts for word in words))
@@ -107,7 +140,7 @@ def test_shuffled_words_are_far_less_likely(spark, model):
 
 
 def test_a_model_of_an_empty_table_knows_no_token(spark):
-    model = fit_class_model(empty := documents(spark, []), own_units=3, suffix_units=2)
+    model = fit_class_model(empty := documents(spark, []), core_units=3, suffix_units=2)
     assert score_texts(empty, model).isEmpty()
     row = score_texts(documents(spark, [(0, "a b")]), model).first()
     assert (row.n_tokens, row.n_known, model.tokens) == (3, 0, 0) and -math.inf < row.score < 0

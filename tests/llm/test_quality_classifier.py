@@ -9,6 +9,7 @@ from homereach.llm.quality_classifier import (
     score_quality,
 )
 from homereach.llm.queries import quality_scores
+from homereach.llm.sampling import SampleBound, sample_texts
 from tests.llm.corpus import by_id, documents, labels, odd_rows, prose
 
 
@@ -31,6 +32,20 @@ def test_junk_is_recognised_without_any_bad_label(spark, model):
     assert model.prior == pytest.approx(0.7, abs=0.06)
 
 
+def test_texts_outside_the_sample_enter_the_prior_and_the_risk(spark):
+    bound = SampleBound(texts=300, megabytes=1)
+    rows = [(i, web_text(i)) for i in range(2000)]
+    drawn = {row.text for row in sample_texts(documents(spark, rows), bound).collect()}
+    # The sample keeps its 70% of good texts, while the whole corpus has far fewer.
+    rows = [(i, text) for i, text in rows if text in drawn or i % 10 < 5]
+    good = [(i, 1) for i, _ in rows if i % 10 >= 3]
+    docs, share = documents(spark, rows), len(good) / len(rows)
+    model = fit_quality(docs, labels(spark, "quality", good), bound)
+    assert share < 0.5 and model.prior == pytest.approx(share, abs=0.06)
+    scored = by_id(score_quality(docs, model))
+    assert np.mean([(row.score >= 0.7) == (i % 10 >= 3) for i, row in scored.items()]) > 0.97
+
+
 @pytest.mark.parametrize("prior", [0.3, 0.6, 0.9])
 def test_the_prior_is_estimated(prior):
     draw = np.random.default_rng(0)

@@ -65,6 +65,16 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     assert list(by_id(keep_non_toxic(docs, ToxicityModel(0.6, thresholds)))) == [2]
 
 
+def test_every_labelled_row_counts_for_its_threshold_sampled_or_not(spark):
+    # Each language has just the 20 rows of each label that it needs, and "es" one toxic row less.
+    langs = ["en"] * 40 + ["de"] * 40 + ["es"] * 39
+    rows = [(i, f"{prose(i, 30)} {INSULTS[0] * (i % 2)}", lang) for i, lang in enumerate(langs)]
+    marks = labels(spark, "toxic", [(i, i % 2) for i in range(len(rows))])
+    half = SampleBound(texts=30, megabytes=1)
+    model = fit_toxicity(documents(spark, rows), marks, half, half, SMALL, steps=20)
+    assert set(model.thresholds) == {"en", "de"}
+
+
 def test_gradients_match_finite_differences():
     network = Network(SMALL)
     # At a bias of zero the padding sits on the kink of the activation.
