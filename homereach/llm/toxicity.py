@@ -76,6 +76,7 @@ def fit_toxicity(
 
     Every labelled row counts for its language's threshold: with the network's own score if its
     text is outside the sample, and otherwise with that of a network fitted without its fold.
+    One fold of the six is never sampled. See `calibrate` for the fewest rows a language needs.
     """
     held_back = text_fold(_CALIBRATION_FOLDS) == 0
     marks = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
