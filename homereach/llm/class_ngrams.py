@@ -9,7 +9,7 @@ Spark table. The tables over classes and the commonest words have a fixed size a
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import accumulate
 
@@ -23,9 +23,9 @@ from xxhash import xxh3_64_intdigest
 from homereach.llm.expressions import whole_text
 from homereach.llm.sharded_exchange import PIECES, Layout, exchange_all, neighbour_pieces
 from homereach.llm.tasks import column_function, count_cells, prepare_workers, slices
-from homereach.llm.words import Ragged, scramble
+from homereach.llm.words import Ragged, WordIndex, scramble
 from homereach.operators.joins import skew_join
-from homereach.workspace import materialize, shuffle_tasks, temporary_scratch
+from homereach.workspace import materialize, release_shuffles, shuffle_tasks, temporary_scratch
 
 SMOOTHING = 0.1
 
@@ -57,10 +57,22 @@ class Lexicon:
         """The number of units."""
         return 1 + self.core_units + self.suffix_units
 
+    @cached_property
+    def log_counts(self) -> np.ndarray:
+        """The log10 of each smoothed count."""
+        return np.log10(self.counts + SMOOTHING)
+
+    def ranks_of(self, words: pa.Array) -> np.ndarray:
+        """Each word's rank, or -1 if it isn't among the commonest."""
+        return self._index.find(words)
+
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's rank, or -1 if it isn't among the commonest, and its unit."""
-        spellings = words.to_numpy(zero_copy_only=False)
-        ranks = np.fromiter((self._ranks.get(word, -1) for word in spellings), np.int64)
+        """Each word's rank and its unit."""
+        ranks = self.ranks_of(words)
+        return ranks, self.units_of(words, ranks)
+
+    def units_of(self, words: pa.Array, ranks: np.ndarray) -> np.ndarray:
+        """The unit of each word, given its rank."""
         content, suffix = Ragged.of_bytes(words), np.zeros(len(words), np.uint64)
         for back in range(1, _SUFFIX_BYTES + 1):
             reaches = content.sizes >= back
@@ -68,16 +80,19 @@ class Lexicon:
             suffix[reaches] = suffix[reaches] << 8 | content.values[places]
         shared = self.core_units + (scramble(suffix) % self.suffix_units).astype(np.int64)
         units = 1 + np.where((ranks >= 0) & (ranks < self.core_units), ranks, shared)
-        return ranks, np.where(content.sizes, units, _END_UNIT)
+        return np.where(content.sizes, units, _END_UNIT)
 
     @cached_property
-    def _ranks(self) -> dict[str, int]:
-        return {word: rank for rank, word in enumerate(self.words.to_numpy(zero_copy_only=False))}
+    def _index(self) -> WordIndex:
+        return WordIndex(self.words)
 
 
 @dataclass(frozen=True)
 class WordClasses:
-    """``word``, ``n`` and ``class`` of all training tokens, and the classes by rank and by unit."""
+    """``word``, ``n`` and ``class`` of all training tokens, and the classes by rank and by unit.
+
+    The table's ``has_moved`` tells whether a word's class differs from that of its unit.
+    """
 
     table: DataFrame
     lexicon: Lexicon
@@ -127,12 +142,15 @@ def fit_class_model(
     vocabulary = materialize(count_words(texts))
     common = _commonest(vocabulary, max(broadcast_words, core_units))
     lexicon = Lexicon(common[0].combine_chunks(), common[1].to_numpy(), core_units, suffix_units)
+    release_shuffles(docs.sparkSession)
     words = _cluster(texts, vocabulary, lexicon, classes, sweeps)
+    release_shuffles(docs.sparkSession)
 
     shape = (classes,) * order
     with temporary_scratch(docs.sparkSession):
-        classified = _classify(texts, words).select("classes")
-        ngrams = count_cells(classified, _ngram_cells, shape, classes**order).reshape(shape)
+        moved = replace(words, table=words.table.where("has_moved"))
+        classified = _classify(texts, moved).select("classes")
+        ngrams = count_cells(classified, _text_cells, shape, classes**order).reshape(shape)
 
     types = np.zeros(classes, np.int64)
     for own, count in words.table.groupBy("class").count().collect():
@@ -179,6 +197,7 @@ def count_words(texts: DataFrame) -> DataFrame:
             for part in slices(batch["text"], _COUNTING_SLICE):
                 counted = tokenize(batch["text"][part]).flatten().value_counts()
                 yield pa.record_batch(counted.flatten(), ["word", "n"])
+        pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -238,14 +257,17 @@ def _cluster(
                 ring, words = _indexed_tokens(batch["text"][part])
                 _, units, lots, keys = map(np.asarray, _identify(shared.value, words).flatten())
                 yield from neighbour_pieces(layout, ring.values, keys, units, lots).to_batches()
+        pa.default_memory_pool().release_unused()
 
     of_unit, placed = exchange_all(texts.mapInArrow(neighbours, PIECES), layout, sweeps)
 
     identity = "rank long, unit long, lot long, key long"
     identify = column_function(spark, _identify, lexicon, identity)
     named = vocabulary.withColumn("identity", identify("word")).select("word", "n", "identity.*")
-    own = F.coalesce("class", F.get(F.lit(of_unit), F.col("unit").cast("int"))).alias("class")
-    table = materialize(named.join(placed, "key", "left").select("word", "n", own, "rank"))
+    first = F.get(F.lit(of_unit), F.col("unit").cast("int"))
+    own = F.coalesce("class", first)
+    columns = "word", "n", own.alias("class"), (own != first).alias("has_moved"), "rank"
+    table = materialize(named.join(placed, "key", "left").select(*columns))
     ranked = table.where(F.col("rank") >= 0).select("rank", "class").toArrow()
     of_rank = np.zeros(len(lexicon.counts), np.int64)
     of_rank[ranked["rank"].to_numpy()] = ranked["class"].to_numpy()
@@ -253,63 +275,59 @@ def _cluster(
 
 
 def _classify(docs: DataFrame, words: WordClasses) -> DataFrame:
-    """Replace ``text`` by ``n_tokens``, ``n_known``, ``log_counts`` and its tokens' ``classes``."""
+    """Replace ``text`` by ``n_tokens``, ``n_known``, ``log_counts`` and its tokens' ``classes``.
+
+    The step that uses the classes completes them with `_token_classes`. A Python step for that
+    alone would give every task a second worker, and executors keep their idle workers in memory.
+    """
     classes, dtype = words.classes, _class_type(words.classes)
     tables = words.lexicon, words.of_rank.astype(dtype), words.of_unit.astype(dtype)
     within_task = column_function(docs.sparkSession, _partial_texts, tables, _PARTIAL_TEXT)
     others, row = docs.drop("text").columns, F.monotonically_increasing_id().alias("row")
     parts = materialize(docs.withColumn("part", within_task("text")).select(*others, "part.*", row))
 
-    rare = skew_join(parts.select("row", F.inline("rare")), words.table, ["word"], "left")
+    rare = skew_join(parts.select("row", F.inline("rare")), words.table, ["word"])
+    found = F.when(F.col("has_moved"), F.col("place") * classes + F.col("class")).alias("found")
     # A text's rare words lie in different tasks, so partial lists would save nothing.
-    by_row = rare.select("row", "place", "n", "class").repartition("row")
+    by_row = rare.select("row", "n", found).repartition("row")
     fetched = by_row.groupBy("row").agg(
         F.count("n").alias("rare_known"),
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_log_counts"),
-        F.collect_list(F.col("place") * classes + F.col("class")).alias("found"),
+        F.sum(F.log10(F.col("n") + SMOOTHING)).alias("rare_log_counts"),
+        F.collect_list("found").alias("found"),
     )
     whole = parts.join(fetched, "row", "left").fillna(0, ["rare_known", "rare_log_counts"])
-    whole = whole.select(
+    n_known = F.col("n_known") + F.col("rare_known")
+    of_unknown = (F.col("n_tokens") - n_known) * float(np.log10(SMOOTHING))
+    return whole.select(
         *others,
         "n_tokens",
-        (F.col("n_known") + F.col("rare_known")).alias("n_known"),
-        (F.col("log_counts") + F.col("rare_log_counts")).alias("log_counts"),
-        "classes",
-        "found",
+        n_known.alias("n_known"),
+        (F.col("log_counts") + F.col("rare_log_counts") + of_unknown).alias("log_counts"),
+        F.struct("classes", "found").alias("classes"),
     )
 
-    def fill_in(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, found = Ragged.of_bytes(batch["classes"], dtype), batch["found"]
-            places, own = np.divmod(found.flatten().to_numpy(), classes)
-            starts = np.repeat(tokens.bounds[:-1], found.value_lengths().fill_null(0).to_numpy())
-            filled = Ragged(tokens.values.copy(), tokens.bounds)
-            filled.values[starts + places] = own
-            rest = batch.drop_columns(["classes", "found"])
-            yield rest.append_column("classes", filled.to_bytes())
-
-    return whole.mapInArrow(fill_in, whole.drop("found").schema)
-
 
 def _partial_texts(tables: tuple[Lexicon, np.ndarray, np.ndarray], texts: pa.Array) -> pa.Array:
     """What the commonest words tell of each text, and its others, classed by suffix for now."""
     lexicon, of_rank, of_unit = tables
-    tokens, words = _indexed_tokens(texts)
-    ranks, units = lexicon.look_up(words)
-    is_common = ranks >= 0
-    classes, log_counts = of_unit[units], np.zeros(len(words))
-    classes[is_common] = of_rank[ranks[is_common]]
-    log_counts[is_common] = np.log10(lexicon.counts[ranks[is_common]] + SMOOTHING)
-
-    at = np.flatnonzero(~is_common[tokens.values])
+    split = tokenize(texts)
+    words = split.flatten()
+    tokens = Ragged(lexicon.ranks_of(words), split.offsets.to_numpy())
+    # Rank -1 reads the appended entries.
+    classes = np.append(of_rank, of_unit[:1])[tokens.values]
+    log_counts = np.append(lexicon.log_counts, 0)
+
+    at = np.flatnonzero(tokens.values < 0)
+    others = words.take(at)
+    classes[at] = of_unit[lexicon.units_of(others, tokens.values[at])]
     bounds = np.searchsorted(at, tokens.bounds)
     places = pa.array(at - np.repeat(tokens.bounds[:-1], np.diff(bounds)))
-    rare = pa.StructArray.from_arrays([words.take(tokens.values[at]), places], ["word", "place"])
+    rare = pa.StructArray.from_arrays([others, places], ["word", "place"])
     columns = {
         "n_tokens": tokens.sizes.astype(np.int64),
         "n_known": tokens.sizes - np.diff(bounds),
         "log_counts": tokens.totals(log_counts[tokens.values]),
-        "classes": Ragged(classes[tokens.values], tokens.bounds).to_bytes(),
+        "classes": Ragged(classes, tokens.bounds).to_bytes(),
         "rare": pa.ListArray.from_arrays(bounds, rare),
     }
     return pa.record_batch(columns).to_struct_array()
@@ -319,9 +337,23 @@ def _class_type(classes: int) -> np.dtype:
     return np.min_scalar_type(classes - 1)
 
 
-def _ngram_cells(shape: tuple, classified: pa.Array) -> np.ndarray:
+def _token_classes(classes: int, classified: pa.StructArray) -> Ragged:
+    """Each text's classes, with those that were fetched for its rare words filled in."""
+    provisional, found = classified.flatten()
+    tokens = Ragged.of_bytes(provisional, _class_type(classes))
+    places, own = np.divmod(found.flatten().to_numpy(), classes)
+    starts = np.repeat(tokens.bounds[:-1], found.value_lengths().fill_null(0).to_numpy())
+    filled = Ragged(tokens.values.copy(), tokens.bounds)
+    filled.values[starts + places] = own
+    return filled
+
+
+def _text_cells(shape: tuple, classified: pa.StructArray) -> np.ndarray:
+    return _ngram_cells(shape, _token_classes(shape[0], classified))
+
+
+def _ngram_cells(shape: tuple, tokens: Ragged) -> np.ndarray:
     """For each token, the flat index of the n-gram of classes that ends with it."""
-    tokens = Ragged.of_bytes(classified, _class_type(shape[0]))
     current = tokens.values.astype(np.int64)
     cells, ends = current.copy(), current[tokens.bounds[1:] - 1]
     for back in range(1, len(shape)):
@@ -331,6 +363,6 @@ def _ngram_cells(shape: tuple, classified: pa.Array) -> np.ndarray:
     return cells
 
 
-def _log_classes(log_weights: np.ndarray, classified: pa.Array) -> pa.Array:
-    tokens = Ragged.of_bytes(classified, _class_type(len(log_weights)))
-    return pa.array(tokens.totals(log_weights.take(_ngram_cells(log_weights.shape, classified))))
+def _log_classes(log_weights: np.ndarray, classified: pa.StructArray) -> pa.Array:
+    tokens = _token_classes(len(log_weights), classified)
+    return pa.array(tokens.totals(log_weights.take(_ngram_cells(log_weights.shape, tokens))))

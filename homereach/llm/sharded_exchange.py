@@ -6,8 +6,11 @@ A word's *symbol* is its unit, or ``units + class`` once it has a class of its o
 between shards in a second table, the *post*. Only the bigram counts of symbols are collected.
 """
 
+import math
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -18,6 +21,7 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from homereach import files
 from homereach.llm.exchange import (
     class_bigrams,
     exchange_at_once,
@@ -26,13 +30,14 @@ from homereach.llm.exchange import (
     log_likelihood,
 )
 from homereach.llm.words import Ragged, scramble
-from homereach.workspace import materialize, scratch_folder, temporary_scratch
+from homereach.workspace import scratch_folder, temporary_scratch
 
 PIECES = "shard int, sender int, packed binary"
 
 _PIECES = pa.schema({"shard": pa.int32(), "sender": pa.int32(), "packed": pa.binary()})
 _BEFORE, _AFTER = 0, 1
 _BANDS = 32
+_BLOCK_WORDS = 2048
 
 
 @dataclass(frozen=True)
@@ -48,6 +53,11 @@ class Layout:
         """The number of symbols."""
         return self.units + self.classes
 
+    @property
+    def district(self) -> int:
+        """How many consecutive shards have their post bundled."""
+        return math.isqrt(self.shards - 1) + 1
+
 
 class _Shard(NamedTuple):
     """Words by key, their neighbours by word and side, and the words that each shard asks for."""
@@ -62,10 +72,33 @@ class _Shard(NamedTuple):
     readers: np.ndarray
     wanted: np.ndarray
 
-    @property
-    def rows(self) -> np.ndarray:
-        """For each neighbour, twice its word's place plus its side."""
-        return np.repeat(np.arange(len(self.sizes)), self.sizes)
+    def blocks(self) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """Runs of words, where their neighbours stand, and the row of each of these.
+
+        A row is twice the word's place in the run plus the side.
+        """
+        stop = 0
+        for first in range(0, len(self.keys), _BLOCK_WORDS):
+            sizes = self.sizes[2 * first : 2 * (first + _BLOCK_WORDS)]
+            rows = np.repeat(np.arange(len(sizes)), sizes)
+            start, stop = stop, stop + len(rows)
+            yield slice(first, first + _BLOCK_WORDS), slice(start, stop), rows
+
+
+class _Post:
+    """What the shards have sent, relayed to its readers and dealt out as the shards are."""
+
+    def __init__(self, sent: DataFrame, layout: Layout):
+        self._spark = sent.sparkSession
+        self._path = scratch_folder(self._spark, "post")
+        sent.groupBy("shard").applyInArrow(_relay, PIECES).write.parquet(self._path)
+        relayed = self._spark.read.schema(PIECES).parquet(self._path)
+        self.rows = relayed.repartition(layout.shards, "shard").persist(StorageLevel.DISK_ONLY)
+
+    def discard(self) -> None:
+        """Free the disk that it takes."""
+        self.rows.unpersist()
+        files.discard(self._spark, self._path)
 
 
 def neighbour_pieces(
@@ -80,9 +113,14 @@ def neighbour_pieces(
     order = np.lexsort((keys, keys % layout.shards))
     keys, starts, lots, ring = keys[order], starts[order], lots[order], np.argsort(order)[ring]
     following, is_unit, width = np.roll(ring, -1), keys < layout.units, len(keys)
-    after = ((2 * ring + _AFTER) * width + following)[~is_unit[ring] | is_unit[following]]
-    before = ((2 * following + _BEFORE) * width + ring)[~is_unit[following]]
-    cells, counts = np.unique(np.concatenate([after, before]), return_counts=True)
+    cells = np.concatenate(
+        [
+            ((2 * ring + _AFTER) * width + following)[~is_unit[ring] | is_unit[following]],
+            ((2 * following + _BEFORE) * width + ring)[~is_unit[following]],
+        ]
+    )
+    del ring, following
+    cells, counts = np.unique(cells, return_counts=True)
     rows, others = np.divmod(cells, width)
     words, sizes = np.unique(rows >> 1, return_counts=True)
     links = Ragged.of_sizes(2 * keys[others] + (rows & 1), sizes)
@@ -110,36 +148,43 @@ def exchange_all(pieces: DataFrame, layout: Layout, sweeps: int) -> tuple[np.nda
     merged = pieces.repartition(layout.shards, "shard").groupBy("shard").applyInArrow(merge, PIECES)
     # Unlike a table of files, a cache keeps its partitioning, so that sweeps shuffle only the post.
     shards = merged.repartition(layout.shards, "shard").persist(StorageLevel.DISK_ONLY)
-    try:
-        with temporary_scratch(spark):
-            class_of, post = _sweep(shards, layout, sweeps)
-            listing, schema = partial(_list_classes, class_of), "key long, class long"
-            _visit(shards, post, layout, listing, schema).write.parquet(path)
-    finally:
-        shards.unpersist()
+    with temporary_scratch(spark), ExitStack() as cleanup:
+        cleanup.callback(shards.unpersist)
+        class_of, post = _sweep(shards, layout, sweeps, cleanup)
+        listing, schema = partial(_list_classes, class_of), "key long, class long"
+        _visit(shards, post, layout, listing, schema).write.parquet(path)
     return class_of[: layout.units], spark.read.schema(schema).parquet(path)
 
 
-def _sweep(shards: DataFrame, layout: Layout, sweeps: int) -> tuple[np.ndarray, DataFrame]:
-    """The class of each symbol, and the last post."""
+def _sweep(
+    shards: DataFrame, layout: Layout, sweeps: int, cleanup: ExitStack
+) -> tuple[np.ndarray, _Post]:
+    """The class of each symbol, and the last post, which lasts until ``cleanup``."""
 
     def announce(group: pa.Table) -> pa.Table:
         shard = _Shard(*_unpack_all(group))
-        return _send(group["shard"][0].as_py(), shard, shard.starts)
+        return _send(layout, group["shard"][0].as_py(), shard, shard.starts)
+
+    def deliver(sent: DataFrame) -> _Post:
+        delivered = _Post(sent, layout)
+        cleanup.callback(delivered.rows.unpersist)
+        return delivered
 
     units, classes = layout.units, layout.classes
-    post = materialize(shards.groupBy("shard").applyInArrow(announce, PIECES))
+    post = deliver(shards.groupBy("shard").applyInArrow(announce, PIECES))
     bigrams = _count_symbols(shards, post, layout)
     class_of = np.append(exchange_classes(bigrams[:units, :units], classes, sweeps), range(classes))
     between, one_in = class_bigrams(bigrams, class_of, classes), 1
     for sweep in range(sweeps):
         move = partial(_move_words, layout, class_of, between, sweep, one_in)
-        moved = materialize(_visit(shards, post, layout, move))
+        moved = deliver(_visit(shards, post, layout, move))
         bigrams = _count_symbols(shards, moved, layout)
         gain = log_likelihood(class_bigrams(bigrams, class_of, classes)) - log_likelihood(between)
         if gain < 0:
+            moved.discard()
             one_in *= 2
             continue
+        post.discard()
         earlier, class_of = class_of, exchange_from(bigrams, class_of, classes, 1, units)
         post, between = moved, class_bigrams(bigrams, class_of, classes)
         if one_in == 1 and gain == 0 and np.array_equal(earlier, class_of):
@@ -155,15 +200,23 @@ def _merge(layout: Layout, pieces: pa.Table) -> _Shard:
     """
     keys, starts, lots, sizes, links, counts = _unpack_all(pieces)
     keys, first, words = np.unique(keys, return_index=True, return_inverse=True)
-    encoded = pa.array(links >> 1).dictionary_encode()
-    others = encoded.dictionary.to_numpy()
+    starts, lots, cells = starts[first], lots[first], np.repeat(2 * words, sizes)
+    # Arrays with an entry for each neighbour set a worker's peak, so they are reused or let go.
+    cells += links & 1
+    links >>= 1
+    encoded = pa.array(links).dictionary_encode()
+    others = encoded.dictionary.to_numpy().astype(np.int64)
     outer = np.flatnonzero(others >= layout.units)
     outer = outer[np.lexsort((others[outer], others[outer] % layout.shards))]
     place_of, width = others.copy(), layout.units + len(outer)
     place_of[outer] = np.arange(layout.units, width)
+    del words, sizes, links
 
-    rows = np.repeat(2 * words, sizes) + (links & 1)
-    cells, counts = _add_up(rows * width + place_of[encoded.indices.to_numpy()], counts)
+    cells *= width
+    cells += place_of[encoded.indices.to_numpy()]
+    del encoded
+    pa.default_memory_pool().release_unused()
+    cells, counts = _add_up(cells, counts)
     rows, places = np.divmod(cells, width)
     seen = np.bincount(rows, counts, 2 * len(keys))[_BEFORE::2]
     sizes = np.bincount(rows, minlength=2 * len(keys))
@@ -171,28 +224,51 @@ def _merge(layout: Layout, pieces: pa.Table) -> _Shard:
     is_outer = places >= layout.units
     homes = (others[outer] % layout.shards)[places[is_outer] - layout.units]
     asked, _ = np.unique(homes * len(keys) + (rows[is_outer] >> 1), return_counts=True)
-    own = keys, starts[first], lots[first], np.flatnonzero(seen > 1)
+    own = keys, starts, lots, np.flatnonzero(seen > 1)
     return _Shard(*own, sizes, places, counts, *np.divmod(asked, len(keys)))
 
 
-def _send(number: int, shard: _Shard, symbols: np.ndarray) -> pa.Table:
-    """A shard's post: all its symbols for itself, from sender -1, and those that are asked for."""
-    asked = [(reader, _pack(symbols[shard.wanted[run]])) for reader, run in _runs(shard.readers)]
-    return pa.concat_tables([_pieces(-1, [(number, _pack(symbols))]), _pieces(number, asked)])
+def _send(layout: Layout, number: int, shard: _Shard, symbols: np.ndarray) -> pa.Table:
+    """A shard's post: all its symbols for itself, from sender -1, and those that are asked for.
+
+    The latter go in one bundle for each district of readers, to the relay between the shard's
+    district and theirs. A row for each reader would make as many rows as there are pairs of shards.
+    """
+    first_relay, bundles = number - number % layout.district, []
+    for district, run in _runs(shard.readers // layout.district):
+        readers = shard.readers[run]
+        firsts = np.flatnonzero(np.diff(readers, prepend=-1))
+        bundle = _pack(readers[firsts], firsts, symbols.take(shard.wanted[run]))
+        bundles.append((first_relay + district, bundle))
+    return pa.concat_tables([_pieces(-1, [(number, _pack(symbols))]), _pieces(number, bundles)])
+
+
+def _relay(group: pa.Table) -> pa.Table:
+    """Regroup bundles into a row for each reader. Relays are numbered in their senders' order."""
+    number, own, by_reader = group["shard"][0].as_py(), [], defaultdict(list)
+    for piece in group.sort_by("sender").to_pylist():
+        if piece["sender"] < 0:
+            own.append((number, piece["packed"]))
+            continue
+        readers, firsts, symbols = _unpack(piece["packed"])
+        for reader, asked in zip(readers.tolist(), np.split(symbols, firsts[1:]), strict=True):
+            by_reader[reader].append(asked)
+    joined = [(reader, _pack(np.concatenate(asked))) for reader, asked in by_reader.items()]
+    return pa.concat_tables([_pieces(-1, own), _pieces(number, joined)])
 
 
 def _visit(
-    shards: DataFrame, post: DataFrame, layout: Layout, work: Callable, schema: str = PIECES
+    shards: DataFrame, post: _Post, layout: Layout, work: Callable, schema: str = PIECES
 ) -> DataFrame:
     """``work(number, shard, its words' symbols, their neighbours' symbols)`` for every shard."""
 
     def visit(group: pa.Table, received: pa.Table) -> pa.Table:
         shard = _Shard(*_unpack_all(group))
         own, outer = np.split(_unpack_all(received.sort_by("sender"))[0], [len(shard.keys)])
-        beside = np.concatenate([np.arange(layout.units), outer])[shard.places]
+        beside = np.concatenate([np.arange(layout.units, dtype=np.int32), outer])[shard.places]
         return work(group["shard"][0].as_py(), shard, own, beside)
 
-    return shards.groupBy("shard").cogroup(post.groupBy("shard")).applyInArrow(visit, schema)
+    return shards.groupBy("shard").cogroup(post.rows.groupBy("shard")).applyInArrow(visit, schema)
 
 
 def _move_words(
@@ -207,37 +283,44 @@ def _move_words(
     beside: np.ndarray,
 ) -> pa.Table:
     movable, classes = shard.movable, layout.classes
-    # Words that move with their unit share one spare slot.
-    slots = np.full(len(own), len(movable))
-    slots[movable] = np.arange(len(movable))
-    rows = (2 * slots[:, None] + [_BEFORE, _AFTER]).ravel()
-    cells = np.repeat(rows * classes, shard.sizes) + class_of[beside]
-    neighbours = np.bincount(cells, shard.counts, (len(movable) + 1) * 2 * classes)
-    current = class_of[own[movable]]
-    best = exchange_at_once(neighbours.reshape(-1, 2, classes)[:-1], current, between)
+    current, best = class_of[own[movable]], np.empty(len(movable), np.int64)
+    for words, span, rows in shard.blocks():
+        run = slice(*np.searchsorted(movable, np.array([words.start, words.stop], movable.dtype)))
+        moving = run.stop - run.start
+        # Words that move with their unit share one spare slot.
+        slots = np.full(_BLOCK_WORDS, moving)
+        slots[movable[run] - words.start] = np.arange(moving)
+        firsts = (2 * slots[:, None] + [_BEFORE, _AFTER]).ravel() * classes
+        cells = firsts[rows] + class_of.take(beside[span])
+        neighbours = np.bincount(cells, shard.counts[span], (moving + 1) * 2 * classes)
+        best[run] = exchange_at_once(neighbours.reshape(-1, 2, classes)[:-1], current[run], between)
     lots = scramble(scramble(shard.lots[movable].astype(np.uint64)) + np.uint64(sweep))
     own[movable] = layout.units + np.where(lots <= 2**64 / one_in, best, current)
-    return _send(number, shard, own)
+    return _send(layout, number, shard, own)
 
 
 def _list_classes(
     class_of: np.ndarray, number: int, shard: _Shard, own: np.ndarray, beside: np.ndarray
 ) -> pa.Table:
-    return pa.table({"key": shard.keys[shard.movable], "class": class_of[own[shard.movable]]})
+    keys = shard.keys[shard.movable].astype(np.int64)
+    return pa.table({"key": keys, "class": class_of[own[shard.movable]]})
 
 
-def _count_symbols(shards: DataFrame, post: DataFrame, layout: Layout) -> np.ndarray:
+def _count_symbols(shards: DataFrame, post: _Post, layout: Layout) -> np.ndarray:
     """The bigram counts of symbols over all text."""
     width = layout.symbols
     band_size = width**2 // _BANDS + 1
 
     def count(number: int, shard: _Shard, own: np.ndarray, beside: np.ndarray) -> pa.Table:
-        rows = shard.rows
-        word, is_after = own[rows >> 1], rows & 1 == _AFTER
-        # A pair without a unit is held twice, and counted where its first word is.
-        once = is_after | (shard.places < layout.units)
-        cells = np.where(is_after, word * width + beside, beside * width + word)
-        totals = np.bincount(cells, shard.counts * once)
+        counts = shard.counts.astype(np.min_scalar_type(shard.counts.sum(dtype=np.int64)))
+        totals = np.zeros(width**2, counts.dtype)
+        for words, span, rows in shard.blocks():
+            word, other = own[words].astype(np.int64)[rows >> 1], beside[span].astype(np.int64)
+            is_after = rows & 1 == _AFTER
+            # A pair without a unit is held twice, and counted where its first word is.
+            once = is_after | (shard.places[span] < layout.units)
+            cells = np.where(is_after, word * width + other, other * width + word)
+            np.add.at(totals, cells, counts[span] * once)
         cells = np.flatnonzero(totals > 0)
         bands = [
             (band, _pack(np.diff(cells[run], prepend=band * band_size), totals[cells[run]]))
@@ -259,10 +342,11 @@ def _count_symbols(shards: DataFrame, post: DataFrame, layout: Layout) -> np.nda
 
 
 def _add_up(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different cells in order, each with the sum of its counts."""
-    order = np.argsort(cells)
-    firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
-    return cells[order[firsts]], np.add.reduceat(counts[order], firsts)
+    """The different cells in order, each with the sum of its counts. Sorts ``cells`` in place."""
+    counts = counts[np.argsort(cells)]
+    cells.sort()
+    firsts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+    return cells[firsts], np.add.reduceat(counts, firsts, dtype=np.int64)
 
 
 def _runs(numbers: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -280,9 +364,10 @@ def _pack(*columns: np.ndarray) -> bytes:
     """Compress arrays of whole numbers from 0, with their bytes of equal weight side by side."""
     planes = []
     for column in columns:
-        digits = column.astype("<i8").view(np.uint8)
         width = (int(column.max(initial=1)).bit_length() + 7) // 8
-        planes.append([digits[place::8].tobytes() for place in range(width)])
+        whole = np.ascontiguousarray(column, _whole_type(width))
+        digits = whole.view(np.uint8).reshape(-1, whole.itemsize)
+        planes.append([digits[:, place].copy().tobytes() for place in range(width)])
     plain = pickle.dumps(planes)
     return len(plain).to_bytes(8) + pa.compress(plain, "zstd", asbytes=True)
 
@@ -290,13 +375,18 @@ def _pack(*columns: np.ndarray) -> bytes:
 def _unpack(packed: bytes) -> list[np.ndarray]:
     columns = []
     for planes in pickle.loads(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd")):
-        digits = np.zeros(8 * len(planes[0]), np.uint8)
+        whole = np.zeros(len(planes[0]), _whole_type(len(planes)))
         for place, plane in enumerate(planes):
-            digits[place::8] = np.frombuffer(plane, np.uint8)
-        columns.append(digits.view("<i8"))
+            whole.view(np.uint8)[place :: whole.itemsize] = np.frombuffer(plane, np.uint8)
+        columns.append(whole)
     return columns
 
 
+def _whole_type(width: int) -> str:
+    """A signed type that holds any unsigned number of so many bytes."""
+    return "<i4" if width < 4 else "<i8"
+
+
 def _unpack_all(pieces: pa.Table) -> list[np.ndarray]:
     """The columns of all pieces, laid end to end."""
     unpacked = [_unpack(packed.as_py()) for packed in pieces["packed"]]

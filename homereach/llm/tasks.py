@@ -22,7 +22,11 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 <
 
 
 def slices(values: pa.Array, size: int = _SLICE_SIZE) -> Iterator[slice]:
-    """Cut texts or lists into runs of about ``size`` bytes or elements. No value is ever cut."""
+    """Cut texts or lists into runs of about ``size`` bytes or elements. No value is ever cut.
+
+    Structs are measured by their first field.
+    """
+    values = values.field(0) if pa.types.is_struct(values.type) else values
     measure = pc.list_value_length if hasattr(values, "values") else pc.binary_length
     run = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64) // size
     cuts = [*np.flatnonzero(np.diff(run, prepend=-1)).tolist(), len(values)]

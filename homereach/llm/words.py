@@ -9,6 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+_SHORT_BYTES = 15
+_LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -83,6 +86,52 @@ class Ragged:
         )
 
 
+class WordIndex:
+    """Finds words in a list of different words, exactly and without a Python object for each.
+
+    Short words are compared as two numbers, within hash buckets. Arrow looks up the longer ones.
+    """
+
+    def __init__(self, words: pa.Array):
+        heads, tails, is_short = _as_numbers(words)
+        self._long_places = np.append(np.flatnonzero(~is_short), -1)
+        self._long_words = words.take(self._long_places[:-1])
+        self._bits = len(words).bit_length() + 1
+        short = np.flatnonzero(is_short)
+        buckets = self._buckets(heads[short], tails[short])
+        sizes = np.bincount(buckets, minlength=1 << self._bits)
+        self._bounds = np.append(0, np.cumsum(sizes)).astype(np.int32)
+        # A last entry that equals no word gives the empty buckets at the end something to read.
+        self._places = np.append(short[np.argsort(buckets * len(words) + short)], -1)
+        self._heads = np.append(heads, _LOW_BYTES[-1])[self._places]
+        self._tails = np.append(tails, _LOW_BYTES[-1])[self._places]
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """Each word's place in the list, or -1."""
+        heads, tails, is_short = _as_numbers(words)
+        buckets = self._buckets(heads, tails)
+        entries = self._bounds[buckets].astype(np.int64)
+        is_equal = (self._heads[entries] == heads) & (self._tails[entries] == tails)
+        places = np.where(is_equal, self._places[entries], -1)
+
+        at = np.flatnonzero(is_short & ~is_equal)
+        entries, stops = entries[at] + 1, self._bounds[buckets[at] + 1]
+        while len(further := np.flatnonzero(entries < stops)):
+            at, entries, stops = at[further], entries[further], stops[further]
+            is_equal = (self._heads[entries] == heads[at]) & (self._tails[entries] == tails[at])
+            places[at[is_equal]] = self._places[entries[is_equal]]
+            entries = np.where(is_equal, stops, entries + 1)
+
+        at = np.flatnonzero(~is_short)
+        among_long = pc.index_in(words.take(at), self._long_words).fill_null(-1)
+        places[at] = self._long_places[among_long.to_numpy()]
+        return places
+
+    def _buckets(self, heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
+        hashes = scramble(heads + tails * np.uint64(1_000_003))
+        return (hashes >> (64 - self._bits)).view(np.int64)
+
+
 def hash_words(texts: pa.Array) -> Ragged:
     """A 32-bit hash, never 0, of each lower-cased word between white space."""
     split = pc.utf8_split_whitespace(texts)
@@ -124,3 +173,14 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
     mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
     return mixed ^ (mixed >> 31)
+
+
+def _as_numbers(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's first eight bytes, its next seven with its length, and whether that is all."""
+    content = Ragged.of_bytes(words)
+    starts, sizes = content.bounds[:-1], np.minimum(content.sizes, _SHORT_BYTES + 1)
+    padded = np.append(content.values, np.zeros(16, np.uint8))
+    windows = np.ndarray(len(content.values) + 1, "V16", padded, strides=1)
+    heads, tails = windows[starts].view("<u8").reshape(-1, 2).T
+    tails = (tails & _LOW_BYTES.take(sizes - 8, mode="clip")) << 8 | sizes.view(np.uint64)
+    return heads & _LOW_BYTES.take(sizes, mode="clip"), tails, sizes <= _SHORT_BYTES

@@ -1,5 +1,6 @@
 """Where jobs keep intermediate results, and how they run independent actions side by side."""
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -85,6 +86,15 @@ def write_counted(rows: DataFrame, path: str, **options: str) -> int:
     return written.get["rows"]
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the disk that is held by shuffles which no frame can read any more.
+
+    Spark finds them only when garbage is collected, which it asks for every half hour by itself.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session's shuffles are sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import sys
 import zlib
 from collections import Counter
 
@@ -8,9 +9,19 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from homereach.llm.class_ngrams import fit_class_model, score_texts
+from homereach.llm.class_ngrams import Lexicon, fit_class_model, score_texts
 from homereach.llm.exchange import exchange_classes
 from homereach.llm.queries import language_model_scores
+from homereach.llm.sharded_exchange import (
+    Layout,
+    _merge,
+    _relay,
+    _send,
+    _unpack_all,
+    neighbour_pieces,
+)
+from homereach.llm.words import WordIndex
+from tests.building import plan_of
 from tests.llm.corpus import by_id, documents, odd_rows
 
 GRAMMAR = [["the", "a"], ["red", "old", "Élan"], ["dog", "cat", "fox", "hen"], ["runs", "sleeps"]]
@@ -107,6 +118,53 @@ def test_the_model_depends_on_neither_shards_nor_broadcast_words(spark, configur
     assert np.array_equal(one.log_weights, many.log_weights)
 
 
+def test_a_scoring_task_needs_one_python_worker(spark, model):
+    plan = plan_of(score_texts(documents(spark, [(0, sentences(1))]), model))
+    assert re.findall(r"- (\w*(?:Arrow|Python|Pandas)\w*)", plan) == ["ArrowEvalPython"]
+
+
+def test_looking_up_words_keeps_no_object_for_each_common_word():
+    words = pa.array([f"word{rank}" for rank in range(100_000)])
+    lexicon, before = Lexicon(words, np.ones(len(words)), 10, 4), sys.getallocatedblocks()
+    assert lexicon.look_up(pa.array(["word99999", "other"]))[0].tolist() == [99_999, -1]
+    assert sys.getallocatedblocks() - before < 10_000
+
+
+@pytest.mark.parametrize("listed", [0, 1, 3000])
+def test_the_word_index_finds_what_a_dict_finds(listed):
+    draw = random.Random(0)
+    ends = ("".join(draw.choices("ab\x00é😀", k=draw.randint(0, 4))) for _ in range(20_000))
+    words = ["a" * draw.randint(0, 18) + end for end in ends]
+    places = {word: place for place, word in enumerate([*dict.fromkeys(words)][:listed])}
+    index = WordIndex(pa.array(list(places), pa.string()))
+    assert index.find(pa.array(words)[5:]).tolist() == [places.get(word, -1) for word in words[5:]]
+    assert index.find(pa.array([], pa.string())).tolist() == []
+
+
+def test_all_neighbours_symbols_arrive_without_a_row_for_each_pair_of_shards():
+    def groups(*tables):
+        rows = pa.concat_tables(tables)
+        numbers = rows["shard"].to_numpy()
+        return {number: rows.filter(numbers == number) for number in set(numbers.tolist())}
+
+    layout, keys = Layout(units=1, classes=2, shards=97), np.arange(1, 3001)
+    ring = np.random.default_rng(0).integers(len(keys), size=40_000)
+    pieces = neighbour_pieces(layout, ring, keys, 0 * keys, 0 * keys)
+    shards = {number: _merge(layout, own) for number, own in groups(pieces).items()}
+    sent = [_send(layout, number, shard, shard.keys) for number, shard in shards.items()]
+    relayed = [_relay(bundles) for bundles in groups(*sent).values()]
+    assert sum(map(len, sent + relayed)) < layout.shards**2 / 4
+
+    pairs = Counter()
+    for number, received in groups(*relayed).items():
+        shard, (symbols,) = shards[number], _unpack_all(received.sort_by("sender"))
+        rows = np.repeat(np.arange(len(shard.sizes)), shard.sizes)
+        beside = symbols[len(shard.keys) + shard.places - layout.units]
+        for row, other, count in zip(rows, beside, shard.counts):
+            pairs[symbols[row // 2], other] += count * (row % 2)
+    assert pairs == Counter(zip(keys[ring], keys[np.roll(ring, -1)]))
+
+
 def test_probabilities_sum_to_one_after_every_history(model):
     counts = dict(model.vocabulary.collect())
     assert counts == Counter(token for text in TRAINING for token in tokens(text))
