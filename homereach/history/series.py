@@ -22,6 +22,7 @@ from homereach.sources.inputs import read_input
 from homereach.sources.layout import period_columns, text_columns
 from homereach.store.catalog import Store
 from homereach.store.partitioned import PartitionedTable
+from homereach.workspace import shuffle_tasks
 
 # The last three columns say where a value came from, so that later updates can be merged in.
 VALUE_HISTORY = Table(
@@ -114,10 +115,17 @@ def _calendar_months(days: Iterable[date]) -> list[date]:
 
 
 def store_history(store: Store, series: MonthlySeries) -> PartitionedTable:
-    """Write the series' months to the history table, in place of what it had for them."""
+    """Write the series' months to the history table, in place of what it had for them.
+
+    A writing task sorts its rows by month. Tasks that are sized for compact series would each
+    sort a row for every month of them, so the long rows are dealt out again by their own size.
+    """
+    # Spark splits a month only between the tasks that sent it, so those must not be merged.
+    dealt = series.rows.repartition(shuffle_tasks(store.spark), F.xxhash64("zip"))
+    cells = series.exploded(dealt).select("zip", "month_end", "home_value")
     origin = {"in_release": F.lit(True), "published_at": F.lit(None), "update_id": F.lit(None)}
     history = store.partitioned(VALUE_HISTORY)
-    history.replace_partitions(series.exploded().withColumns(origin))
+    history.replace_partitions(cells.hint("rebalance", "month_end").withColumns(origin))
     return history
 
 

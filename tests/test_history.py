@@ -4,6 +4,7 @@ from functools import reduce
 from operator import add
 
 import pytest
+from pyspark.sql import functions as F
 
 from homereach.history.series import MonthlySeries, store_history
 from homereach.history.tiers import monthly_indexes, monthly_tier_backfill, store_monthly_tiers
@@ -109,6 +110,28 @@ def test_two_dates_in_one_month_are_both_stored_and_the_later_stands_for_it(spar
     assert tuples(monthly, "month_end", "home_value") == [(JANUARY, 20)]
 
 
+def test_no_task_writes_more_of_the_history_as_the_source_grows(spark, store, configure):
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        }
+    )
+    months = [f"m_{year}_{month:02d}_28" for year in (2020, 2021, 2022) for month in range(1, 13)]
+    columns = ["string(id) regionname", "'a' state", *(f"'100' {month}" for month in months)]
+
+    def most_rows_of_a_task(zips):
+        wide = spark.range(zips, numPartitions=zips // 1000).selectExpr(*columns)
+        history = store_history(store, MonthlySeries.of_every_date(wide)).read()
+        task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1).alias("task")
+        written = [row["count"] for row in history.select(task).groupBy("task").count().collect()]
+        assert sum(written) == zips * len(months)
+        return max(written)
+
+    assert most_rows_of_a_task(2000) * 2 > most_rows_of_a_task(10_000)
+
+
 def test_backfilling_one_month_again_replaces_that_month_alone(spark, small_data, store):
     everything = monthly_tier_backfill(spark, small_data, store.root)
     rows_before, files_before = tuples(everything), set(everything.inputFiles())
